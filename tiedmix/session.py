@@ -3,7 +3,9 @@
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
+def local_session(
+    cores: int | str = "*", memory: str = "8g", settings: dict | None = None
+) -> SparkSession:
     """Return a local session tuned for many short jobs that pass Arrow batches to Python."""
     spark = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -14,6 +16,7 @@ def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
         .config("spark.python.unix.domain.socket.enabled", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config(map=settings or {})
         .getOrCreate()
     )
     spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
