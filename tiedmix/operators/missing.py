@@ -83,8 +83,10 @@ def complete_vectors(rows: DataFrame, column: str, model: Mixture) -> DataFrame:
     dims = F.sequence(F.lit(0), F.lit(model.d - 1))
     gaps = F.filter(dims, lambda dim: ~is_finite(F.get(column, dim)))
     imputed_dims = F.when(is_usable(column, model.d), F.array().cast("array<int>")).otherwise(gaps)
-    return rows.where(F.size(column) == model.d).withColumns(
-        {column: impute(column, model), "imputed_dims": imputed_dims}
+    return (
+        rows.where(F.size(column) == model.d)
+        .withColumn("imputed_dims", imputed_dims)
+        .withColumn(column, impute(column, model))
     )
 
 
