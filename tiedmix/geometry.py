@@ -7,6 +7,8 @@ NumPy's inner loops run along the long axis. Centres are ``k x d``, one per row,
 import numpy as np
 
 _LARGEST = np.finfo(float).max
+# How many point-to-centre figures are held at once, however many centres there are.
+_RANKING_CELLS = 1 << 17
 
 
 def local_origin(centres: np.ndarray) -> np.ndarray:
@@ -44,16 +46,25 @@ def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     One matrix product ranks the centres. Points whose best two are within that product's
     floating-point error are settled by `exact_distances`.
     """
+    (d, n), k = points.shape, len(centres)
     origin = local_origin(centres)
-    moved_points, moved_centres = points - origin[:, None], centres - origin
-    centre_norms = squared_norms(moved_centres.T)
+    centre_norms = squared_norms((centres - origin).T)
+    # With a row of ones under the points, the product gives |c|^2 - 2 c.x in one step.
+    ranker = np.column_stack([-2 * (centres - origin), centre_norms])
+    moved = np.empty((d + 1, n))
+    moved[d] = 1
+    np.subtract(points, origin[:, None], out=moved[:d])
+
+    labels, numbers = np.empty(n, np.intp), np.arange(k, dtype=np.min_scalar_type(k))[:, None]
+    step = max(1, _RANKING_CELLS // k)
     with np.errstate(over="ignore", invalid="ignore"):
-        ranking = (-2 * moved_centres) @ moved_points
-        ranking += centre_norms[:, None]
-        slack = 1e-12 * (squared_norms(moved_points) + centre_norms.max())
-        contenders = ranking <= ranking.min(axis=0) + slack
-    labels = contenders.argmax(axis=0)
-    unsettled = np.flatnonzero(contenders.sum(axis=0, dtype=np.int32) != 1)
-    if unsettled.size:
-        labels[unsettled] = exact_distances(points[:, unsettled], centres).argmin(axis=0)
+        slack = 1e-12 * (squared_norms(moved[:d]) + centre_norms.max())
+        for first in range(0, n, step):
+            part = slice(first, first + step)
+            ranking = ranker @ moved[:, part]
+            contenders = ~(ranking > ranking.min(axis=0) + slack[part])
+            labels[part] = (contenders * numbers).max(axis=0)
+            if np.count_nonzero(contenders) > contenders.shape[1]:
+                close = first + np.flatnonzero(contenders.sum(axis=0) > 1)
+                labels[close] = exact_distances(points[:, close], centres).argmin(axis=0)
     return labels

@@ -87,8 +87,8 @@ def _correlation_factor(covariance: np.ndarray) -> np.ndarray | None:
 def normalize(log_scores: np.ndarray) -> Posterior:
     """Turn ``k x n`` log scores into shares and the log of their total, without underflow."""
     best = log_scores.max(axis=0)
-    shares = np.exp(log_scores - best)
-    total = sum(shares)
+    shares = log_scores - best
+    total = sum(np.exp(shares, out=shares))
     shares /= total
     return Posterior(shares, best + np.log(total))
 

@@ -100,6 +100,13 @@ class Moments:
         """The scatter of all components together."""
         return self.scatter.sum(axis=0) if self.scatter.ndim == 3 else self.scatter
 
+    def overall(self) -> "Moments":
+        """Return the moments of the same points taken as a single component."""
+        n_rows = self.mass.sum(keepdims=True)
+        mean = self.mass @ self.means / n_rows
+        gaps = self.means - mean
+        return Moments(n_rows, mean[None], self.pooled_scatter + (gaps.T * self.mass) @ gaps)
+
     def lost_precision(self, sums: Sums, ridge: float) -> bool:
         """Tell whether the anchors of ``sums`` were so far off that four digits cancelled."""
         kept = _diagonal(self.scatter) + ridge * self.mass.sum()

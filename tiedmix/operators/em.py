@@ -14,13 +14,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tiedmix.errors import ArgumentError
-from tiedmix.mixture import MODEL_SCHEMA, Formulas, Mixture
+from tiedmix.mixture import MODEL_SCHEMA, Formulas, Mixture, normalize
 from tiedmix.moments import Moments, Sums, component_sums, pooled_sums
 from tiedmix.plans.blocks import Block, PointBlocks, Procedure
 from tiedmix.plans.frames import local_frame
 
 DEFAULT_ITERATIONS = 20
 DEFAULT_TOLERANCE = 0.01
+# Subtracting terms of up to this size per point leaves a log-density with eleven good decimals.
+_MAX_QUADRATIC_TERMS = 1e5
 
 TRAINED_SCHEMA = f"{MODEL_SCHEMA}, log_likelihood double, num_iterations int"
 _TRACE_SCHEMA = (
@@ -116,19 +118,54 @@ def likelihood_sums(model: Mixture, block: Block) -> Sums:
     return {"n_rows": len(log_density), "log_likelihood": log_density.sum()}
 
 
-def _usual_expectation(settings: EmSettings) -> Expectation:
-    return literal_expectation if settings.literal else standard_expectation
+def _linear_expectation(model: Mixture, centre: np.ndarray, block: Block) -> Sums:
+    """Sum a block about one centre, leaving out every term that is quadratic in the points."""
+    offsets, points = model.means - centre, block.points - centre.T
+    slopes = offsets @ model.precision
+    scores = slopes @ points
+    scores += (np.log(model.weights) - (slopes * offsets).sum(axis=1) / 2)[:, None]
+    memberships, log_totals = normalize(scores)
+    shift = memberships @ points.T
+    return {"mass": memberships.sum(axis=1), "shift": shift, "log_likelihood": log_totals.sum()}
 
 
-def _precise_moments(
-    model: Mixture, sums: Sums, settings: EmSettings, expectation: Expectation
-) -> Procedure:
-    """Return the moments of a scan, scanning again if the means moved too far for its sums."""
-    moments = Moments.from_sums(sums, model.means)
-    if moments.lost_precision(sums, settings.ridge):
-        sums = yield partial(expectation, model, moments.means)
-        moments = Moments.from_sums(sums, moments.means)
-    return moments
+class _Scans:
+    """The scans of one training run.
+
+    Under a shared covariance, memberships are linear in the point, and all that is quadratic adds
+    up to the data's overall scatter, which no iteration changes. Once the first scan has measured
+    that, a point costs ``k d`` operations instead of ``d^2``. The shortcut subtracts large terms,
+    so it is taken only while those are of modest size.
+    """
+
+    def __init__(self, settings: EmSettings, expectation: Expectation | None = None):
+        usual = literal_expectation if settings.literal else standard_expectation
+        self._expectation, self._ridge = expectation or usual, settings.ridge
+        self._overall: Moments | None = None
+        self.n_rows = 0
+
+    def measure(self, model: Mixture) -> Procedure:
+        """Return the sums of all points under a model, and the anchors that they are about."""
+        overall = self._overall
+        if overall:
+            quadratic = model.precision * overall.scatter
+            if np.abs(quadratic).sum() < _MAX_QUADRATIC_TERMS * self.n_rows:
+                sums = yield partial(_linear_expectation, model, overall.means)
+                sums["log_likelihood"] += self.n_rows * model.log_constant() - quadratic.sum() / 2
+                return {**sums, "spread": overall.scatter}, overall.means
+        sums = yield partial(self._expectation, model, model.means)
+        self.n_rows = int(sums["n_rows"])
+        return sums, model.means
+
+    def moments(self, model: Mixture, sums: Sums, anchors: np.ndarray) -> Procedure:
+        """Return the moments of a measurement, repeating it if its anchors were too far off."""
+        moments = Moments.from_sums(sums, anchors)
+        if moments.lost_precision(sums, self._ridge):
+            sums = yield partial(self._expectation, model, moments.means)
+            moments = Moments.from_sums(sums, moments.means)
+        if self._overall is None and self._expectation is standard_expectation:
+            self._overall = moments.overall()
+        return moments
 
 
 def em(
@@ -142,21 +179,20 @@ def em(
     The standard objective is the updated model's log-likelihood, compared from the second
     iteration on. The literal one is its membership-weighted log-likelihood, first compared with 0.
     """
-    expectation = expectation or _usual_expectation(settings)
-    sums = None
+    scans, measured = _Scans(settings, expectation), None
     while not fit.finished(settings):
-        sums = sums or (yield partial(expectation, fit.model, fit.model.means))
-        n_rows = int(sums["n_rows"])
-        moments = yield from _precise_moments(fit.model, sums, settings, expectation)
+        if measured is None or settings.literal:
+            measured = yield from scans.measure(fit.model)
+        moments = yield from scans.moments(fit.model, *measured)
         model = moments.to_mixture(settings.formulas, settings.ridge)
         if settings.literal:
-            sums, objective = None, moments.expected_log_likelihood(model, settings.formulas)
+            objective = moments.expected_log_likelihood(model, settings.formulas)
         else:
-            sums = yield partial(expectation, model, model.means)
-            objective = float(sums["log_likelihood"])
+            measured = yield from scans.measure(model)
+            objective = float(measured[0]["log_likelihood"])
         comparable = settings.literal or fit.num_iterations > 0
         converged = comparable and abs(objective - fit.log_likelihood) < settings.tolerance
-        fit = Fit(model, objective, fit.num_iterations + 1, n_rows, converged)
+        fit = Fit(model, objective, fit.num_iterations + 1, scans.n_rows, converged)
         if on_iteration:
             on_iteration(fit, moments)
     return fit
@@ -174,13 +210,13 @@ def em_step(
     rows: DataFrame, column: str | Column, model: Mixture, settings: EmSettings = EmSettings()
 ) -> DataFrame:
     """Advance a model by one iteration. Returns a one-row model table with ``n_rows``."""
-    expectation = _usual_expectation(settings)
 
     def step():
-        sums = yield partial(expectation, model, model.means)
-        moments = yield from _precise_moments(model, sums, settings, expectation)
+        scans = _Scans(settings)
+        measured = yield from scans.measure(model)
+        moments = yield from scans.moments(model, *measured)
         updated = moments.to_mixture(settings.formulas, settings.ridge)
-        return {**updated.as_row(), "n_rows": int(sums["n_rows"])}
+        return {**updated.as_row(), "n_rows": scans.n_rows}
 
     row = PointBlocks.of(rows, column, model.d).run(step())
     return local_frame(rows.sparkSession, [row], f"{MODEL_SCHEMA}, n_rows bigint")

@@ -72,7 +72,8 @@ class Clustering(NamedTuple):
 
 def _assign(points: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     labels = nearest_centre(points, centroids)
-    return labels, points - centroids.T.take(labels, axis=1)
+    nearest = centroids.T.take(labels, axis=1)
+    return labels, np.subtract(points, nearest, out=nearest)
 
 
 def _scaled(points: np.ndarray, divisors: np.ndarray | None) -> np.ndarray:
@@ -86,16 +87,16 @@ def assignment_sums(
 
     It also counts the points that ``previous`` centroids would put into another cluster.
     """
+    k = len(centroids)
 
     def sum_block(block: Block) -> Sums:
         points = _scaled(block.points, divisors)
         labels, residuals = _assign(points, centroids)
-        per_cluster = partial(np.bincount, labels, minlength=len(centroids))
         before = labels if previous is None else nearest_centre(points, previous)
         return {
-            "n_members": per_cluster(),
-            "shift": np.array([per_cluster(coordinates) for coordinates in residuals]).T,
-            "squared_error": per_cluster(squared_norms(residuals)),
+            "n_members": np.bincount(labels, minlength=k),
+            "shift": np.array([np.bincount(labels, offsets, k) for offsets in residuals]).T,
+            "squared_error": np.bincount(labels, squared_norms(residuals), k),
             "n_reassigned": np.count_nonzero(labels != before),
         }
 

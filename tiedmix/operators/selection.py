@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiedmix.mixture import Mixture
-from tiedmix.moments import Sums
-from tiedmix.operators.em import EmSettings, Fit, em, likelihood_sums, standard_expectation
-from tiedmix.plans.blocks import Block, PointBlocks, raise_failure
+from tiedmix.operators.em import EmSettings, Fit, em, likelihood_sums
+from tiedmix.plans.blocks import PointBlocks, own_tag, raise_failure
 from tiedmix.plans.frames import local_frame
 from tiedmix.sources.tables import replace_table
 
@@ -89,10 +88,6 @@ def select_model(
     return local_frame(spark, report, _CANDIDATE_SCHEMA)
 
 
-def _outside_fold(fold: int, model: Mixture, anchors: np.ndarray, block: Block) -> Sums | None:
-    return None if block.tag == fold else standard_expectation(model, anchors, block)
-
-
 def cross_validate(
     rows: DataFrame,
     column: str | Column,
@@ -108,10 +103,11 @@ def cross_validate(
     settings.require_standard("cross-validation")
     fold_of_row = F.pmod(key, F.lit(n_folds))
     with PointBlocks.of(rows, column, start.d, tag=fold_of_row).cached() as blocks:
-        runs = {n: em(Fit(start), settings, partial(_outside_fold, n)) for n in range(n_folds)}
-        fits = {fold: raise_failure(fit) for fold, fit in blocks.run_each(runs).items()}
+        runs = {fold: em(Fit(start), settings) for fold in range(n_folds)}
+        outcomes = blocks.run_each(runs, route=lambda fold: set(range(n_folds)) - {fold})
+        fits = {fold: raise_failure(outcome) for fold, outcome in outcomes.items()}
         tests = {fold: partial(likelihood_sums, fit.model) for fold, fit in fits.items()}
-        held_out = blocks.sum_each(tests, by_tag=True)
+        held_out = blocks.sum_each(tests, own_tag)
     report = []
     for fold, fit in fits.items():
         test = held_out.get(fold)

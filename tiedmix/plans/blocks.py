@@ -15,7 +15,7 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel, TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import BinaryType, StructType
@@ -25,10 +25,12 @@ from tiedmix.functions.vectors import as_vector, is_usable
 from tiedmix.moments import Sums, add_sums
 from tiedmix.plans.arrow import chunks, rows_by_key, to_arrow, to_points
 from tiedmix.plans.frames import arrow_schema, sum_arrays
+from tiedmix.session import default_setting
 
 # A block and the arrays derived from it should fit in a core's cache.
-_BLOCK_ROWS = 8192
+_BLOCK_ROWS = 16384
 _BLOCK_BYTES = 1 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # How much input a task sorts by tag at once; more gives fuller blocks when there are many tags.
 _SORT_BYTES = 32 << 20
 # Results of up to this many tasks are fetched as they are. Beyond it, Spark merges them first.
@@ -59,6 +61,20 @@ Procedure = Generator[Kernel, Sums, Any]
 """An iterative algorithm: it yields a kernel for each scan it needs, is sent that kernel's totals
 over the whole table, and returns its result. Several procedures can thus share their scans."""
 
+Route = Callable[[Any], set]
+"""Gives, for a block's tag, the keys of the kernels that are to see the block."""
+
+
+def own_tag(tag: Any) -> set:
+    """Route each block to the one kernel whose key is the block's tag."""
+    return {tag}
+
+
+def _fetch(results: DataFrame) -> list[Row]:
+    """Run a scan. Handing blocks over one by one is three times as fast as in Spark's 64 MB lots."""
+    with default_setting(results.sparkSession, _BATCH_BYTES_SETTING, str(_BLOCK_BYTES)):
+        return results.collect()
+
 
 def split_block(tag: Any, points: np.ndarray) -> Iterator[Block]:
     """Cut points into equal blocks that fit in a core's cache."""
@@ -164,15 +180,15 @@ class PointBlocks:
         return self.sum_each({0: kernel}).get(0)
 
     def sum_each(
-        self, kernels: Mapping[Hashable, Kernel], by_tag: bool = False
+        self, kernels: Mapping[Hashable, Kernel], route: Route | None = None
     ) -> dict[Hashable, Sums]:
-        """Total several kernels in one scan. With ``by_tag`` each sees only its key's blocks."""
+        """Total several kernels in one scan. Without a ``route`` each one sees every block."""
         slots = {key: (slot, kernel) for slot, (key, kernel) in enumerate(kernels.items())}
 
         def partial_sums(blocks):
             totals = {}
             for block in blocks:
-                for key in slots.keys() & {block.tag} if by_tag else slots:
+                for key in slots.keys() & route(block.tag) if route else slots:
                     slot, kernel = slots[key]
                     if (sums := kernel(block)) is not None:
                         totals[slot] = add_sums(totals.get(slot), sums)
@@ -187,7 +203,7 @@ class PointBlocks:
         if self.n_tasks > MAX_DIRECT_TASKS:
             partials = sum_arrays(partials, ["slot", "name", "shape"], "values")
         keys, totals = list(kernels), {}
-        for slot, name, shape, values in partials.collect():
+        for slot, name, shape, values in _fetch(partials):
             sums = totals.setdefault(keys[slot], {})
             sums[name] = sums.get(name, 0.0) + np.reshape(values, shape)
         return totals
@@ -197,7 +213,7 @@ class PointBlocks:
         return raise_failure(self.run_each({0: procedure})[0])
 
     def run_each(
-        self, procedures: Mapping[Hashable, Procedure], by_tag: bool = False
+        self, procedures: Mapping[Hashable, Procedure], route: Route | None = None
     ) -> dict[Hashable, Any]:
         """Run procedures side by side, one scan serving all that are still going.
 
@@ -206,7 +222,7 @@ class PointBlocks:
         outcomes = {}
         kernels = {key: next(procedure) for key, procedure in procedures.items()}
         while kernels:
-            totals, waiting, kernels = self.sum_each(kernels, by_tag), list(kernels), {}
+            totals, waiting, kernels = self.sum_each(kernels, route), list(kernels), {}
             for key in waiting:
                 try:
                     kernels[key] = procedures[key].send(require_rows(totals.get(key)))
@@ -249,7 +265,7 @@ class PointBlocks:
         if self.n_tasks > MAX_DIRECT_TASKS:
             entries = entries.groupBy("slot").agg(F.min("time"), F.min_by("point", "time"))
         earliest = [{} for _ in weighers]
-        for slot, _, point in sorted(entries.collect()):
+        for slot, _, point in sorted(_fetch(entries)):
             earliest[slot // count].setdefault(slot, point)
         return [np.reshape(list(points.values()), (-1, d)) for points in earliest]
 

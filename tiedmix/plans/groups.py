@@ -17,7 +17,7 @@ from tiedmix.errors import TrainingError
 from tiedmix.functions.vectors import as_vector, is_usable
 from tiedmix.mixture import Mixture
 from tiedmix.moments import add_sums
-from tiedmix.plans.blocks import PointBlocks, Procedure, split_block
+from tiedmix.plans.blocks import PointBlocks, Procedure, own_tag, split_block
 from tiedmix.plans.frames import broadcast_if_small, local_frame, pages
 from tiedmix.sources.models import models_per_scan
 from tiedmix.sources.workspace import materialize
@@ -74,7 +74,7 @@ def iterate_groups(
         procedures = {group.key: large_group() for group in page}
         members = keyed.where(F.col("key").isin(list(procedures)))
         with PointBlocks.of(members, "points", model.d, tag=F.col("key")).cached() as blocks:
-            outcomes = blocks.run_each(procedures, by_tag=True)
+            outcomes = blocks.run_each(procedures, own_tag)
         finished = local_frame(rows.sparkSession, _result_rows(outcomes), result_schema)
         result = result.unionByName(materialize(finished))
     return result.withColumnRenamed("key", key)

@@ -1,12 +1,28 @@
-"""A Spark session for one machine. On a cluster, bring your own session."""
+"""Spark sessions and their settings."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Apply a setting for the length of a ``with`` block, unless the session has chosen its own."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 def local_session(
     cores: int | str = "*", memory: str = "8g", settings: dict | None = None
 ) -> SparkSession:
-    """Return a local session tuned for many short jobs that pass Arrow batches to Python."""
+    """Return a session for one machine, tuned for many short jobs. On a cluster, bring your own."""
     spark = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName("tiedmix")

@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tiedmix.session import default_setting
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -23,7 +25,6 @@ def start_stream(
     works off what has arrived and ends. ``state_on_disk`` keeps state in RocksDB instead of on the
     heap, unless the session names a state store itself.
     """
-    conf = rows.sparkSession.conf
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = (
         rows.writeStream.foreachBatch(handle)
@@ -31,13 +32,10 @@ def start_stream(
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(**trigger)
     )
-    if not state_on_disk or conf.get(_STATE_STORE, None):
+    if not state_on_disk:
         return writer.start()
-    conf.set(_STATE_STORE, _ROCKSDB)
-    try:
+    with default_setting(rows.sparkSession, _STATE_STORE, _ROCKSDB):
         return writer.start()
-    finally:
-        conf.unset(_STATE_STORE)
 
 
 def replay_state(batch: DataFrame) -> None:
