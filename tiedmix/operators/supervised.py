@@ -18,9 +18,9 @@ from tiedmix.sources.models import load_model
 
 def _label_sums(components: dict, anchors: np.ndarray, block: Block) -> Sums:
     """Sum a block whose tag is the label of all its points."""
-    memberships = np.zeros((len(anchors), block.points.shape[1]))
-    memberships[components[block.tag]] = 1
-    return pooled_sums(block.points, memberships, anchors)
+    own = np.arange(len(anchors)) == components[block.tag]
+    sums = pooled_sums(block.points, np.ones((1, block.points.shape[1])), anchors[own])
+    return {**sums, "mass": own * sums["mass"], "shift": own[:, None] * sums["shift"]}
 
 
 def _class_moments(blocks: PointBlocks) -> tuple[Moments, dict]:

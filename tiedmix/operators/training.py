@@ -24,7 +24,7 @@ from tiedmix.plans.frames import local_frame
 from tiedmix.sources.models import load_model, save_model
 from tiedmix.sources.tables import (
     Table,
-    check_output_name,
+    check_output,
     read_table,
     replace_table,
     vector_column,
@@ -59,7 +59,7 @@ def train(
         raise ArgumentError(f"k must be at least 1, not {k}")
     rows = read_table(spark, data_table)
     vectors = vector_column(rows, column)
-    check_output_name(output_table)
+    check_output(spark, output_table)
     if initial_model_table is None:
         fit = fit_from_scratch(rows, vectors, k, settings)
     else:

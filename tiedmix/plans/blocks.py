@@ -7,6 +7,7 @@ reduces every partition to a few model-sized arrays, and only those move.
 The cache keeps its lineage: blocks on a lost executor are packed again from the source.
 """
 
+import gc
 from collections.abc import Callable, Generator, Hashable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -76,6 +77,15 @@ def _fetch(results: DataFrame) -> list[Row]:
         return results.collect()
 
 
+def _settle_worker() -> None:
+    """Exempt a worker's imported modules from the garbage collection that follows every task.
+
+    Walking them takes longer than a short scan does, and holds up the worker's next task.
+    """
+    if len(gc.get_objects()) > 50_000:
+        gc.freeze()
+
+
 def split_block(tag: Any, points: np.ndarray) -> Iterator[Block]:
     """Cut points into equal blocks that fit in a core's cache."""
     count = max(-(-points.shape[1] // _BLOCK_ROWS), -(-points.nbytes // _BLOCK_BYTES))
@@ -273,6 +283,7 @@ class PointBlocks:
         decode, d = self.decode, self.d
 
         def scan_blocks(batches):
+            _settle_worker()
             return task(decode(batches, d))
 
         return self.frame.mapInArrow(scan_blocks, from_arrow_schema(schema))

@@ -86,25 +86,25 @@ def infer_dimension(rows: DataFrame, column: str | Column) -> int:
     return found.d
 
 
-def check_output_name(table: str | None) -> None:
-    """Reject an output name that is null, empty or the text ``null``."""
+def check_output(spark: SparkSession, table: str | None) -> None:
+    """Reject an output name that is null, empty or the text ``null``.
+
+    A path is also refused if it holds anything but the files of an earlier table, so that a
+    mistyped name cannot cost unrelated data.
+    """
     if table in (None, "", "null"):
         raise ArgumentError(f"{table!r} is not a valid name for an output table")
+    for name in Folder(spark, table).names() if "/" in table else ():
+        if not name.startswith(_TABLE_FILE_PREFIXES):
+            raise ArgumentError(f"will not replace {table!r}: {name!r} is not part of a table")
 
 
 def replace_table(rows: DataFrame, table: str) -> DataFrame:
-    """Replace a table with these rows and return the stored table.
-
-    A path is refused if it holds anything but the files of an earlier table, so that a mistyped
-    name cannot cost unrelated data.
-    """
-    check_output_name(table)
+    """Replace a table with these rows, after `check_output`, and return the stored table."""
     spark, writer = rows.sparkSession, rows.write.mode("overwrite")
+    check_output(spark, table)
     if "/" not in table:
         writer.saveAsTable(table)
         return spark.table(table)
-    for name in Folder(spark, table).names():
-        if not name.startswith(_TABLE_FILE_PREFIXES):
-            raise ArgumentError(f"will not replace {table!r}: {name!r} is not part of a table")
     writer.parquet(table)
     return spark.read.schema(rows.schema).parquet(table)

@@ -5,9 +5,11 @@ decimal number, ``NULL``, ``NaN`` or a signed ``Infinity``, in any case. Either
 for null. Blank lines and the end marker ``\\.`` are ignored, and every other line is bad.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiedmix.errors import ArgumentError
 from tiedmix.sources.tables import replace_table
 
 # Possessive quantifiers keep matching linear in the line's length, and free of recursion.
@@ -28,7 +30,10 @@ def read_lines(spark: SparkSession, path: str, streaming: bool = False, **option
     Lines end at CR, LF or both. ``file_name`` is the file's full path.
     """
     reader = spark.readStream if streaming else spark.read
-    files = reader.options(recursiveFileLookup=True, **options).text(path)
+    try:
+        files = reader.options(recursiveFileLookup=True, **options).text(path)
+    except AnalysisException as error:
+        raise ArgumentError(f"the text files {path!r} do not exist or cannot be read") from error
     return files.select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line_text")
     )
