@@ -81,7 +81,7 @@ def test_a_table_without_usable_rows(spark):
     assert reports.exemplars(rows, "points", PAIR, "pid", 3).isEmpty()
 
 
-@pytest.mark.parametrize("numbers_per_scan", [1, 1000], ids=["a model per pass", "one pass"])
+@pytest.mark.parametrize("numbers_per_scan", [1, 1000], ids=["joined", "sent with the tasks"])
 def test_scoring_by_chosen_model(spark, six, monkeypatch, numbers_per_scan):
     monkeypatch.setattr(models, "NUMBERS_PER_SCAN", numbers_per_scan)
     catalog = catalog_of(spark, pair=PAIR, triple=TRIPLE, narrow=Mixture.around([[0]]))

@@ -15,10 +15,10 @@ from tiedmix.jobs import aggregates, reports, scoring
 from tiedmix.operators import aggregates as aggregate_operators
 from tiedmix.operators.em import em
 from tiedmix.operators.grouped import fit_by_group, weights_by_group
-from tiedmix.plans import frames
+from tiedmix.plans import frames, quantiles
 from tiedmix.plans.blocks import PointBlocks
 from tiedmix.plans.top_k import lowest_per_group
-from tiedmix.session import default_setting
+from tiedmix.session import default_settings
 from tiedmix.sources import models
 
 GROUPS = {
@@ -60,7 +60,7 @@ def expected_weights(iterations):
 
 @pytest.mark.parametrize("task_rows", ROUTES)
 def test_weights_by_group_across_arrow_batches(spark, skewed, task_rows):
-    with default_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
         weights = weights_by_group(skewed, "site", "points", PAIR, 5, task_rows=task_rows)
         assert_rows(weights, expected_weights(5))
 
@@ -95,6 +95,20 @@ def test_top_k_when_one_item_fills_the_lowest_places(spark):
     assert_rows(lowest_per_group(table, "g", "item", "value", 4, "rank"), expected)
 
 
+@pytest.mark.parametrize("tasks_per_shard", [1, 1024])
+def test_quantiles_keep_their_error_bound(spark, monkeypatch, tasks_per_shard):
+    monkeypatch.setattr(quantiles, "TASKS_PER_SHARD", tasks_per_shard)
+    random, levels = np.random.default_rng(0), [0.001, 0.05, 0.5, 1.0]
+    groups = [np.sort(np.append(random.normal(size=n), np.zeros(n // 2))) for n in (1, 7, 40_000)]
+    rows = frame(spark, [(g, v) for g, values in enumerate(groups) for v in values], "g int, v double")
+    found = sorted(quantiles.quantiles_per_group(rows, "g", "v", levels, 200).collect())
+    for (_, n_rows, estimates), values in zip(found, groups, strict=True):
+        assert n_rows == len(values)
+        for level, estimate in zip(levels, estimates):
+            ranks = 1 + np.flatnonzero(values == estimate)
+            assert np.abs(ranks - level * n_rows).min() <= n_rows / 200 + 1
+
+
 def test_training_survives_the_loss_of_its_cache(spark):
     x = GROUPS["hot"]
     with PointBlocks.of(point_frame(spark, x).coalesce(1), "points", 2).cached() as blocks:

@@ -27,6 +27,7 @@ from tiedmix.operators.requests import output_location, run_requests
 from tiedmix.operators.selection import cross_validate, rank_models, select_model
 from tiedmix.operators.split_merge import split_merge_search
 from tiedmix.operators.supervised import classify, fit_classifier, start_from_memberships, with_labels
+from tiedmix.plans import blocks
 from tiedmix.sources.models import model_frame
 from tiedmix.sources.versions import Versions
 
@@ -61,8 +62,9 @@ def test_known_result(spark, six, out, formulas):
     assert_rows(stored, [TRAINED[formulas]])
 
 
-@pytest.mark.parametrize("partitions", [1, 40])
-def test_result_does_not_depend_on_partitioning(six, partitions):
+@pytest.mark.parametrize("partitions", [1, 9, 20], ids=["fetched", "merged", "merged twice"])
+def test_result_does_not_depend_on_partitioning(six, monkeypatch, partitions):
+    monkeypatch.setattr(blocks, "MAX_DIRECT_TASKS", 4)
     fit = fit_mixture(six.repartition(partitions), "points", PAIR)
     assert_rows([(*plain(fit.model), *fit[1:3])], [TRAINED["standard"]])
 

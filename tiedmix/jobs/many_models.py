@@ -72,10 +72,14 @@ def catalog_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restructured_mixture(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, start: str = "start"
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Improve a model by splits and merges, store the result, and list the steps that were taken."""
-    samples, model = table(spark, data_dir, "samples"), stored_model(spark, data_dir, start)
+    """Repair the poorest of the restart models by splits and merges, store it and list the steps."""
+    samples = table(spark, data_dir, "samples")
+    restarts = model_group(spark, data_dir, "restart")
+    ranking = selection.rank_models(samples, "points", FEATURES, restarts)
+    poorest = ranking.orderBy("log_likelihood", "model_name").first()
+    model = stored_model(spark, data_dir, poorest.model_name if poorest else "start")
     steps = split_merge_search(samples, "points", model)
     replace_table(steps[-1].fit.to_frame(spark), f"{output_folder(spark, out_dir)}/model")
     return steps_frame(spark, steps)

@@ -1,7 +1,5 @@
 """Jobs that train one mixture, from various kinds of input."""
 
-from dataclasses import replace
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,12 +63,11 @@ def resumed_mixture(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, first_budget: int = 3
 ) -> DataFrame:
     """Train in two sittings: ``first_budget`` iterations, then the rest from what was stored."""
-    out, settings = output_folder(spark, out_dir), EmSettings()
+    out = output_folder(spark, out_dir)
     samples, start = table(spark, data_dir, "samples"), stored_model(spark, data_dir, "start")
-    first, final = (
-        training.train_resumable(samples, "points", start, f"{out}/progress", budget)
-        for budget in (replace(settings, max_iterations=first_budget), settings)
-    )
+    progress = f"{out}/progress"
+    first = training.train_resumable(samples, "points", start, progress, EmSettings(first_budget))
+    final = training.train_resumable(samples, "points", None, progress)
     stored = replace_table(final.to_frame(spark), f"{out}/model")
     return model_cells(stored).withColumn("resumed_after", F.lit(first.num_iterations))
 

@@ -35,7 +35,7 @@ class Start(NamedTuple):
 
 
 def start_from_points(
-    rows: DataFrame, column: str, k: int, *, d: int | None = None, seed: int = 0
+    rows: DataFrame, column: str | Column, k: int, *, d: int | None = None, seed: int = 0
 ) -> Start:
     """Build a start from k-means++ clusters: their means, equal weights, identity covariance."""
     clustering = kmeans(rows, column, k, d=d, seed=seed)

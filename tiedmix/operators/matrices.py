@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tiedmix.errors import ArgumentError
 from tiedmix.functions.matrices import collect_ordered
+from tiedmix.plans.frames import broadcast_if_small
+from tiedmix.sources.workspace import materialize
 
 # A tall matrix is worked on in bands of this many row numbers, each in whatever task gets it.
 BAND_ROWS = 4096
@@ -80,18 +82,26 @@ def densify(
 def _ordered_arrays(rows: DataFrame, column: str, order: str, keys: Sequence[str]) -> DataFrame:
     """Return ``(*keys, arrays)``: each group's non-null arrays by ``order``, nulls last, then value.
 
-    The result of a group is one cell, so it must fit in one. The sorting does not have to: bands of
-    ``order`` are sorted apart, and the last task only joins them up.
+    A group's result is one cell and must fit in one, but a tall group is not sorted in one task:
+    its later bands are sorted apart and only joined up at the end. The first band, which is all
+    that most groups have, skips that step and is shuffled once.
     """
-    position, array = F.col(order), F.col(column)
-    entry = F.when(array.isNotNull(), F.struct(position.alias("position"), array.alias("array")))
-    band = F.col("band")
-    return (
-        rows.groupBy(*keys, F.floor(position / BAND_ROWS).alias("band"))
-        .agg(F.sort_array(F.collect_list(entry)).getField("array").alias("arrays"))
-        .groupBy(*keys)
-        .agg(F.flatten(collect_ordered("arrays", band.isNull(), band)).alias("arrays"))
+    position, array = F.col("position"), F.col("array")
+    rows = rows.select(*keys, F.col(order).alias("position"), F.col(column).alias("array"))
+    first_band = rows.where(position.isNull() | (position < BAND_ROWS)).select(
+        *keys, position, F.when(array.isNull(), F.array()).otherwise(F.array(array)).alias("arrays")
+    )
+    later_bands = (
+        rows.where(position >= BAND_ROWS)
+        .groupBy(*keys, F.floor(position / BAND_ROWS))
+        .agg(
+            F.min(position).alias("position"),
+            F.array_compact(collect_ordered(array, position)).alias("arrays"),
+        )
+        .select(first_band.columns)
     )
+    in_order = collect_ordered("arrays", position.isNull(), position)
+    return first_band.union(later_bands).groupBy(*keys).agg(F.flatten(in_order).alias("arrays"))
 
 
 def concat_arrays(rows: DataFrame, column: str, order: str, keys: Sequence[str] = ()) -> DataFrame:
@@ -102,9 +112,21 @@ def concat_arrays(rows: DataFrame, column: str, order: str, keys: Sequence[str]
 
 
 def stack_arrays(rows: DataFrame, column: str, order: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Stack each group's arrays, in order: ``(*keys, n_rows, matrix)``, null if they are ragged."""
-    arrays = F.col("arrays")
-    ragged = F.exists(arrays, lambda array: F.size(array) != F.size(F.get(arrays, 0)))
-    return _ordered_arrays(rows, column, order, keys).select(
-        *keys, F.size(arrays).cast("bigint").alias("n_rows"), F.when(~ragged, arrays).alias("matrix")
+    """Stack each group's arrays, in order: ``(*keys, n_rows, matrix)``.
+
+    If their lengths differ the matrix is null. That is settled first, so the arrays of such a group
+    are never gathered, however many they are.
+    """
+    length = F.array_size(column)
+    ragged = materialize(
+        rows.groupBy(*keys)
+        .agg(F.count(column).alias("n_rows"), (F.min(length) < F.max(length)).alias("ragged"))
+        .where("ragged")
+        .drop("ragged")
+    )
+    skipped = broadcast_if_small(ragged.select(F.struct(*keys).alias("skipped")), ragged.count())
+    even = rows.join(skipped, F.struct(*keys) == F.col("skipped"), "left_anti")
+    stacked = _ordered_arrays(even, column, order, keys).select(
+        *keys, F.size("arrays").cast("bigint").alias("n_rows"), F.col("arrays").alias("matrix")
     )
+    return stacked.unionByName(ragged, allowMissingColumns=True)

@@ -15,6 +15,7 @@ from tiedmix.moments import Sums
 from tiedmix.operators.scoring import usable_with_scores
 from tiedmix.plans.blocks import Block, PointBlocks
 from tiedmix.plans.frames import local_frame
+from tiedmix.plans.quantiles import quantiles_per_group
 from tiedmix.plans.top_k import lowest_per_group
 from tiedmix.sources.workspace import materialize
 
@@ -90,28 +91,19 @@ def outliers(
 
 
 def density_quantiles(
-    rows: DataFrame, column: str, model: Mixture, per_mille: Sequence[int], accuracy: int = 10_000
+    rows: DataFrame, column: str, model: Mixture, per_mille: Sequence[int], accuracy: int = 2500
 ) -> DataFrame:
     """Estimate quantiles of the log-density within each component, as outlier thresholds.
 
-    A threshold is one row's log-density, and its rank is off by at most ``n_rows / accuracy``. The
-    sketches are built within each task and merged, so no component is sorted.
+    A threshold is one row's log-density, and its rank is off by at most ``n_rows / accuracy``.
     """
+    scored = usable_with_scores(rows, column, model, ("component", "log_density"))
     levels = [level / 1000 for level in per_mille]
     return (
-        usable_with_scores(rows, column, model, ("component", "log_density"))
-        .groupBy("component")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.percentile_approx("log_density", levels, accuracy).alias("thresholds"),
-        )
-        .select("*", F.posexplode("thresholds").alias("position", "threshold"))
-        .select(
-            "component",
-            F.get(F.lit(list(per_mille)), "position").alias("per_mille"),
-            "n_rows",
-            "threshold",
-        )
+        quantiles_per_group(scored, "component", "log_density", levels, accuracy)
+        .select("*", F.posexplode("quantiles").alias("position", "threshold"))
+        .withColumn("per_mille", F.get(F.lit(list(per_mille)), "position"))
+        .select("component", "per_mille", "n_rows", "threshold")
     )
 
 

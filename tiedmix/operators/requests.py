@@ -4,8 +4,10 @@ import hashlib
 import re
 from collections import defaultdict
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Row
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tiedmix.mixture import MODEL_COLUMNS, Mixture
@@ -14,8 +16,10 @@ from tiedmix.plans.blocks import PointBlocks
 from tiedmix.plans.frames import local_frame, pages
 from tiedmix.sources.models import check_models
 from tiedmix.sources.tables import replace_table, vector_column, vector_columns
+from tiedmix.sources.workspace import materialize
 
 _REQUESTS_AT_ONCE = 32
+_INPUTS_AT_ONCE = 4
 _OUTCOME_SCHEMA = (
     "request_id bigint, status string, n_rows bigint, num_iterations int, log_likelihood double"
 )
@@ -64,20 +68,25 @@ def screen_requests(
     )
 
 
-def _train_together(accepted: list[Row], tables: Mapping[str, DataFrame]) -> dict:
-    """Train some requests; those that read the same vectors share their scans."""
+def _train_together(
+    spark: SparkSession, accepted: list[Row], tables: Mapping[str, DataFrame]
+) -> dict:
+    """Train some requests side by side; those that read the same vectors share their scans."""
     by_input = defaultdict(dict)
     for request in accepted:
         start = Mixture.from_row(request)
         settings = EmSettings(request.max_num_iterations, request.tolerance)
         source = (request.data_table, request.data_col_name, start.d)
         by_input[source][request.request_id] = em(Fit(start), settings)
-    outcomes = {}
-    for (table, column, d), procedures in by_input.items():
-        rows = tables[table]
-        with PointBlocks.of(rows, vector_column(rows, column), d).cached() as blocks:
-            outcomes |= blocks.run_each(procedures)
-    return outcomes
+
+    def train_on(source: tuple) -> dict:
+        table, column, d = source
+        with PointBlocks.of(tables[table], vector_column(tables[table], column), d).cached() as blocks:
+            return blocks.run_each(by_input[source])
+
+    with ThreadPoolExecutor(_INPUTS_AT_ONCE) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(train_on), key) for key in by_input]
+        return {request: outcome for run in runs for request, outcome in run.result().items()}
 
 
 def run_requests(
@@ -89,12 +98,12 @@ def run_requests(
     ``request_id`` order, so the last one to use a name keeps it. Other requests write nothing.
     """
     spark = requests.sparkSession
-    screened = screen_requests(requests, tables, catalog)
+    screened = materialize(screen_requests(requests, tables, catalog))
     rejected = screened.where(F.col("status").isNotNull()).select("request_id", "status")
     report = local_frame(spark, [], _OUTCOME_SCHEMA).unionByName(rejected, allowMissingColumns=True)
     accepted = screened.where(F.col("status").isNull()).orderBy("request_id")
     for page in pages(accepted, _REQUESTS_AT_ONCE):
-        outcomes, finished = _train_together(page, tables), []
+        outcomes, finished = _train_together(spark, page, tables), []
         for request in page:
             fit, outcome = outcomes[request.request_id], {"status": "failed"}
             if isinstance(fit, Fit):

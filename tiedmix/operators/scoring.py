@@ -1,7 +1,7 @@
 """Applying models to every row of a table. Rows with unusable vectors stay, with null scores."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -12,15 +12,16 @@ from tiedmix.errors import InvalidModelError
 from tiedmix.functions.gaussian import DEFAULT_SCORES, score, score_points, score_type
 from tiedmix.functions.matrices import array_literal
 from tiedmix.functions.vectors import is_usable, squared_distance
-from tiedmix.mixture import Mixture
+from tiedmix.mixture import MODEL_COLUMNS, Mixture
 from tiedmix.plans.arrow import rows_by_key, to_arrow, usable_points, with_nulls
-from tiedmix.sources.models import valid_models
+from tiedmix.plans.frames import local_frame
+from tiedmix.sources.models import check_models, valid_models
 
 ASSIGNMENT = ("component", "log_density")
 
 
 def with_scores(
-    rows: DataFrame, column: str, model: Mixture, fields: Sequence[str] = DEFAULT_SCORES
+    rows: DataFrame, column: str | Column, model: Mixture, fields: Sequence[str] = DEFAULT_SCORES
 ) -> DataFrame:
     """Add the given fields of `score` as columns. Works on streams too."""
     scored = rows.withColumn("_score", score(column, model, fields))
@@ -52,16 +53,21 @@ def centroid_distances(rows: DataFrame, key: str, column: str, centroids: np.nda
     )
 
 
-def _assign_by_name(name: str, column: str, models: Mapping[str, Mixture], d: int) -> Column:
-    def assign(names: pa.Array, vectors: pa.Array) -> pa.Array:
+def _assignment_udf(d: int, known: Mapping[str, Mixture]) -> Callable[..., Column]:
+    """Return a UDF of a model's name, a vector and, unless the model is ``known``, its columns."""
+
+    def assign(names: pa.Array, vectors: pa.Array, *model_columns: pa.Array) -> pa.Array:
         usable, points = usable_points(vectors, d)
-        component, log_density = np.empty(points.shape[1], np.int32), np.empty(points.shape[1])
-        for chosen, at in rows_by_key(names.filter(usable)):
-            scores = score_points(points.take(at, axis=1), models[chosen], ASSIGNMENT)
+        usable_rows = np.flatnonzero(usable)
+        component, log_density = np.empty(len(usable_rows), np.int32), np.empty(len(usable_rows))
+        for name, at in rows_by_key(names.filter(usable)):
+            row = usable_rows[at[0]]
+            model = known.get(name) or Mixture(*(column[row].as_py() for column in model_columns))
+            scores = score_points(points.take(at, axis=1), model, ASSIGNMENT)
             component[at], log_density[at] = scores.values()
         return with_nulls(to_arrow({"component": component, "log_density": log_density}), usable)
 
-    return F.arrow_udf(assign, score_type(ASSIGNMENT))(name, column)
+    return F.arrow_udf(assign, score_type(ASSIGNMENT))
 
 
 def score_by_chosen_model(
@@ -77,19 +83,25 @@ def score_by_chosen_model(
 
     ``choices`` has one ``model_name`` per key. Rows without a choice, or whose choice is absent,
     invalid or not ``d``-dimensional, get the ``fallback`` model. Adds ``model_name``,
-    ``component`` and ``log_density``. Only names are joined to the rows; the models travel with
-    the tasks, one bounded page of the catalog per pass.
+    ``component`` and ``log_density``.
+
+    If the valid models fit one page of `valid_models`, they travel with the tasks and only their
+    names are joined to the rows. The models of a larger catalog are joined to the rows themselves.
     """
-    model_pages = list(valid_models(catalog, d))
-    names = [name for page in model_pages for name in page]
-    if fallback not in names:
+    known, *further_pages = list(islice(valid_models(catalog, d), 2)) or [{}]
+    if further_pages:
+        known, model_columns = {}, MODEL_COLUMNS
+        valid = check_models(catalog).where(F.col("d") == d).select("model_name", *MODEL_COLUMNS)
+    else:
+        model_columns = ()
+        names = ({"model_name": name} for name in known)
+        valid = local_frame(rows.sparkSession, names, "model_name string")
+    if valid.where(F.col("model_name") == fallback).isEmpty():
         raise InvalidModelError(f"the fallback model {fallback!r} is absent or invalid")
-    chosen = choices.select(key, "model_name").where(F.col("model_name").isin(names))
+
+    chosen = choices.select(key, "model_name").join(valid, "model_name", "left_semi")
     routed = rows.join(chosen, key, "left").fillna({"model_name": fallback})
-    scored_pages = (
-        routed.where(F.col("model_name").isin(list(page)))
-        .withColumn("_score", _assign_by_name("model_name", column, page, d))
-        .select(*rows.columns, "model_name", "_score.*")
-        for page in model_pages
-    )
-    return reduce(DataFrame.unionByName, scored_pages)
+    if model_columns:
+        routed = routed.join(valid, "model_name")
+    scores = _assignment_udf(d, known)("model_name", column, *model_columns)
+    return routed.withColumn("_score", scores).select(*rows.columns, "model_name", "_score.*")

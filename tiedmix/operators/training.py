@@ -105,18 +105,21 @@ def stored_fit(versions: Versions) -> Fit | None:
 def train_resumable(
     rows: DataFrame,
     column: str | Column,
-    start: Mixture,
+    start: Mixture | None,
     progress_folder: str,
     settings: EmSettings = EmSettings(),
 ) -> Fit:
     """Train, storing the state after every iteration, and continue from what is already stored.
 
     The iteration cap counts across runs, and the result equals that of an uninterrupted run. A run
-    that has finished is returned as it is, without reading any points.
+    that has finished is returned as it is, without reading any points. Only the first run needs a
+    ``start``.
     """
     progress = Versions(rows.sparkSession, progress_folder)
     fit = stored_fit(progress) or Fit(start)
-    if fit.model.means.shape != start.means.shape:
+    if fit.model is None:
+        raise ArgumentError(f"{progress_folder!r} holds no run to continue, and no start is given")
+    if start and start.means.shape != fit.model.means.shape:
         raise InvalidModelError(f"{progress_folder!r} holds the progress of another model")
     if fit.finished(settings):
         return fit
@@ -124,7 +127,7 @@ def train_resumable(
     def store(reached: Fit, _):
         progress.write_row(reached.num_iterations, reached.as_row())
 
-    with PointBlocks.of(rows, column, start.d).cached() as blocks:
+    with PointBlocks.of(rows, column, fit.model.d).cached() as blocks:
         return blocks.run(em(fit, settings, on_iteration=store))
 
 

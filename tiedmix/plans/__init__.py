@@ -1 +1 @@
-"""Recurring ways to lay work out on a cluster: repeated scans, skewed groups and top-k lists."""
+"""Ways to lay work out on a cluster: repeated scans, skewed groups, top-k lists and quantiles."""

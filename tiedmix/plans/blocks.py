@@ -8,6 +8,7 @@ The cache keeps its lineage: blocks on a lost executor are packed again from the
 """
 
 import gc
+import math
 from collections.abc import Callable, Generator, Hashable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -16,7 +17,7 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel, TaskContext
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import BinaryType, StructType
@@ -26,12 +27,13 @@ from tiedmix.functions.vectors import as_vector, is_usable
 from tiedmix.moments import Sums, add_sums
 from tiedmix.plans.arrow import chunks, rows_by_key, to_arrow, to_points
 from tiedmix.plans.frames import arrow_schema, sum_arrays
-from tiedmix.session import default_setting
+from tiedmix.session import default_settings
 
 # A block and the arrays derived from it should fit in a core's cache.
 _BLOCK_ROWS = 16384
 _BLOCK_BYTES = 1 << 20
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Handing blocks to Python one by one is three times as fast as in Spark's usual 64 MB batches.
+_SCAN_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": _BLOCK_BYTES}
 # How much input a task sorts by tag at once; more gives fuller blocks when there are many tags.
 _SORT_BYTES = 32 << 20
 # Results of up to this many tasks are fetched as they are. Beyond it, Spark merges them first.
@@ -71,10 +73,13 @@ def own_tag(tag: Any) -> set:
     return {tag}
 
 
-def _fetch(results: DataFrame) -> list[Row]:
-    """Run a scan. Handing blocks over one by one is three times as fast as in Spark's 64 MB lots."""
-    with default_setting(results.sparkSession, _BATCH_BYTES_SETTING, str(_BLOCK_BYTES)):
-        return results.collect()
+def _sums_batch(totals: Mapping[int, Sums]) -> pa.RecordBatch:
+    rows = [
+        {"slot": slot, "name": name, "shape": np.shape(values), "values": np.ravel(values) * 1.0}
+        for slot, sums in totals.items()
+        for name, values in sums.items()
+    ]
+    return pa.RecordBatch.from_pylist(rows, _SUMS_SCHEMA)
 
 
 def _settle_worker() -> None:
@@ -132,6 +137,7 @@ class PointBlocks:
         """Take the vectors of exactly ``d`` finite numbers, each with the value of ``tag``.
 
         With ``allow_missing`` only the length is checked, and null elements arrive as NaN.
+        Counting the partitions runs any shuffle in the plan of ``rows``, so store a costly input.
         """
         wanted = F.size(column) == d if allow_missing else is_usable(column, d)
         frame = rows.where(wanted).select(
@@ -202,20 +208,16 @@ class PointBlocks:
                     slot, kernel = slots[key]
                     if (sums := kernel(block)) is not None:
                         totals[slot] = add_sums(totals.get(slot), sums)
-            rows = [
-                {"slot": slot, "name": name, "shape": np.shape(values), "values": np.ravel(values)}
-                for slot, sums in totals.items()
-                for name, values in ((name, np.asarray(sums[name], float)) for name in sums)
-            ]
-            yield pa.RecordBatch.from_pylist(rows, _SUMS_SCHEMA)
-
-        partials = self._map(partial_sums, _SUMS_SCHEMA)
-        if self.n_tasks > MAX_DIRECT_TASKS:
-            partials = sum_arrays(partials, ["slot", "name", "shape"], "values")
+            yield _sums_batch(totals)
+
+        def merge(partials):
+            return sum_arrays(partials, ["slot", "name", "shape"], "values")
+
+        fetched = self._scan(partial_sums, _SUMS_SCHEMA, merge)
         keys, totals = list(kernels), {}
-        for slot, name, shape, values in _fetch(partials):
-            sums = totals.setdefault(keys[slot], {})
-            sums[name] = sums.get(name, 0.0) + np.reshape(values, shape)
+        for part, values in zip(fetched.drop_columns("values").to_pylist(), fetched["values"]):
+            sums, name = totals.setdefault(keys[part["slot"]], {}), part["name"]
+            sums[name] = sums.get(name, 0.0) + values.values.to_numpy().reshape(part["shape"])
         return totals
 
     def run(self, procedure: Procedure) -> Any:
@@ -271,22 +273,37 @@ class PointBlocks:
             columns = [slots, times.ravel()[slots], to_arrow(winners.reshape(-1, d)[slots].T)]
             yield pa.record_batch(columns, schema=_DRAWS_SCHEMA)
 
-        entries = self._map(race, _DRAWS_SCHEMA)
-        if self.n_tasks > MAX_DIRECT_TASKS:
-            entries = entries.groupBy("slot").agg(F.min("time"), F.min_by("point", "time"))
+        def merge(entries):
+            winner = F.min("time").alias("time"), F.min_by("point", "time").alias("point")
+            return entries.groupBy("slot").agg(*winner)
+
+        fetched = self._scan(race, _DRAWS_SCHEMA, merge)
         earliest = [{} for _ in weighers]
-        for slot, _, point in sorted(_fetch(entries)):
-            earliest[slot // count].setdefault(slot, point)
+        for entry in fetched.sort_by([("slot", "ascending"), ("time", "ascending")]).to_pylist():
+            earliest[entry["slot"] // count].setdefault(entry["slot"], entry["point"])
         return [np.reshape(list(points.values()), (-1, d)) for points in earliest]
 
-    def _map(self, task: Callable[[Iterator[Block]], Iterator], schema: pa.Schema) -> DataFrame:
+    def _scan(
+        self,
+        task: Callable[[Iterator[Block]], Iterator[pa.RecordBatch]],
+        schema: pa.Schema,
+        merge: Callable[[DataFrame], DataFrame],
+    ) -> pa.Table:
+        """Reduce each partition by ``task`` and fetch the results, merged first if they are many."""
         decode, d = self.decode, self.d
 
         def scan_blocks(batches):
             _settle_worker()
             return task(decode(batches, d))
 
-        return self.frame.mapInArrow(scan_blocks, from_arrow_schema(schema))
+        results = self.frame.mapInArrow(scan_blocks, from_arrow_schema(schema))
+        if self.n_tasks > MAX_DIRECT_TASKS**2:
+            # One shuffle block per task, instead of one per task and reducer.
+            results = results.repartition(math.isqrt(self.n_tasks), F.spark_partition_id())
+        if self.n_tasks > MAX_DIRECT_TASKS:
+            results = merge(results)
+        with default_settings(results.sparkSession, _SCAN_SETTINGS):
+            return results.toArrow()
 
 
 def require_rows(sums: Sums | None) -> Sums:

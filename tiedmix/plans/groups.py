@@ -70,7 +70,8 @@ def iterate_groups(
     if n_large:
         small = small.join(broadcast_if_small(large, n_large), "key", "left_anti")
     result = small_groups(small, result_schema)
-    for page in pages(large, models_per_scan(model.k, model.d)) if n_large else ():
+    page_size = models_per_scan(model.k, model.d)
+    for page in pages(large.coalesce(1 + n_large // page_size), page_size) if n_large else ():
         procedures = {group.key: large_group() for group in page}
         members = keyed.where(F.col("key").isin(list(procedures)))
         with PointBlocks.of(members, "points", model.d, tag=F.col("key")).cached() as blocks:

@@ -18,7 +18,7 @@ from tiedmix.operators.em import standard_expectation
 from tiedmix.operators.kmeans import assignment_sums
 from tiedmix.plans.blocks import Kernel, PointBlocks
 from tiedmix.sources.versions import Versions
-from tiedmix.streaming.runner import replay_state, start_stream
+from tiedmix.streaming.runner import STATE_ON_DISK, replay_state, start_stream
 
 Arrays = dict[str, np.ndarray]
 
@@ -50,10 +50,11 @@ def maintain_em_step(
         F.array_contains(column, 0), F.transform(column, lambda element: element + 0)
     ).otherwise(F.col(column))
     usable = rows.where(is_usable(column, model.d)).withColumn(column, without_negative_zeros)
+    stored = totals.read_row()
+    sums = stored and _to_arrays(stored)
 
     def handle(batch: DataFrame, number: int) -> None:
-        stored = totals.read_row()
-        sums = stored and _to_arrays(stored)
+        nonlocal sums
         if totals.has(number):
             replay_state(batch)
         else:
@@ -70,7 +71,7 @@ def maintain_em_step(
         row = _to_lists(dict(zip(MODEL_COLUMNS, parameters)))
         published.write_row(number, {**row, "n_rows": int(sums["n_rows"])})
 
-    return start_stream(usable.dropDuplicates(), handle, folder, interval, state_on_disk=True)
+    return start_stream(usable.dropDuplicates(), handle, folder, interval, settings=STATE_ON_DISK)
 
 
 class DailyLearner(Protocol):
@@ -152,10 +153,12 @@ def learn_daily(
     towards the open day, which is when it really arrived.
     """
     published = learned_models(rows.sparkSession, folder)
-    published.write_row(0, {**learner.columns(learner.initial()), "n_days": 0})
+    last = published.read_row() or {**learner.columns(learner.initial()), "n_days": 0}
+    version = published.latest() or 0
+    published.write_row(version, last)
 
     def handle(batch: DataFrame, number: int) -> None:
-        version, last = published.latest(), published.read_row()
+        nonlocal version, last
         dated = batch.dropna(subset=arrival)
         with PointBlocks.of(dated, column, d, tag=F.unix_date(utc_day(arrival))).cached() as blocks:
             for (day,) in sorted(blocks.tags().collect()):

@@ -39,7 +39,7 @@ class DriftMonitor:
         folder: str,
         column: str,
         *,
-        max_drop: float = 0.25,
+        max_drop: float = 0.2,
         window: int = 2,
         min_rows: int = 100,
         settings: EmSettings = EmSettings(max_iterations=5),

@@ -5,10 +5,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tiedmix.session import default_setting
+from tiedmix.session import default_settings
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
+}
+"""Settings for a query whose state grows with the rows, and so cannot stay on the heap."""
 
 
 def start_stream(
@@ -17,13 +22,13 @@ def start_stream(
     folder: str,
     interval: str | None,
     output_mode: str = "append",
-    state_on_disk: bool = False,
+    settings: dict | None = None,
 ) -> StreamingQuery:
     """Call ``handle`` with each micro-batch and its number, checkpointing into ``folder``.
 
     With an ``interval`` such as ``"1 minute"`` the query runs until it is stopped; without one it
-    works off what has arrived and ends. ``state_on_disk`` keeps state in RocksDB instead of on the
-    heap, unless the session names a state store itself.
+    works off what has arrived and ends. The query keeps any ``settings`` that the session does not
+    make itself.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = (
@@ -32,9 +37,9 @@ def start_stream(
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(**trigger)
     )
-    if not state_on_disk:
-        return writer.start()
-    with default_setting(rows.sparkSession, _STATE_STORE, _ROCKSDB):
+    # Streams cannot coalesce their shuffles, and every partition of state has a fixed cost.
+    one_per_core = {"spark.sql.shuffle.partitions": rows.sparkSession.sparkContext.defaultParallelism}
+    with default_settings(rows.sparkSession, one_per_core | (settings or {})):
         return writer.start()
 
 
