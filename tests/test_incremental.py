@@ -79,14 +79,20 @@ def test_weekly_training_continues_after_the_last_stored_week(spark, out):
     x, days = draw(PAIR, 105), [0] * 25 + [6.999] * 25 + [7] * 5 + [14] * 50
     rows = frame(spark, [*zip(x, map(day, days)), (FAR, None)], "x array<double>, at timestamp")
 
-    def retrain(known):
-        return retrain_weekly(known, "x", "at", PAIR, out, EmSettings(3), min_rows=10)
+    def retrain(known, **options):
+        stored = retrain_weekly(known, "x", "at", PAIR, out, EmSettings(3), min_rows=10, **options)
+        return stored.drop("revision")
+
+    def expected(n_first):
+        first = brute.train(x[:n_first], plain(PAIR), 3)
+        third = brute.train(x[55:], first.model, 3)
+        weeks = [(MONDAY.date(), first, n_first), (day(14).date(), third, 50)]
+        return [(week, *run.model, *run[1:], n_rows) for week, run, n_rows in weeks]
 
     assert retrain(rows.limit(5)).isEmpty()
-    assert retrain(rows.where(rows.at < day(14))).count() == 1
-    first_week = files_in(f"{out}/version=20250303")
-    stored = retrain(rows).drop("converged")
-    first = brute.train(x[:50], plain(PAIR), 3)
-    runs = {date(2025, 3, 3): first, date(2025, 3, 17): brute.train(x[55:], first.model, 3)}
-    assert_rows(stored, [(week, *run.model, *run[1:], 50) for week, run in runs.items()])
-    assert first_week and files_in(f"{out}/version=20250303") == first_week
+    assert_rows(retrain(rows.where(rows.at < day(1))), expected(25)[:1])
+    assert_rows(retrain(rows), expected(25))
+    before = files_in(out)
+    assert retrain(rows).count() == 2 and files_in(out) == before
+    assert_rows(retrain(rows, refit_from=day(7).date()), expected(25))
+    assert_rows(retrain(rows, refit_from=MONDAY.date()), expected(50))

@@ -17,7 +17,7 @@ from tiedmix.operators.em import em
 from tiedmix.operators.grouped import fit_by_group, weights_by_group
 from tiedmix.plans import frames, quantiles
 from tiedmix.plans.blocks import PointBlocks
-from tiedmix.plans.top_k import lowest_per_group
+from tiedmix.plans.top_k import first_per_key, lowest_per_group
 from tiedmix.session import default_settings
 from tiedmix.sources import models
 
@@ -95,6 +95,11 @@ def test_top_k_when_one_item_fills_the_lowest_places(spark):
     assert_rows(lowest_per_group(table, "g", "item", "value", 4, "rank"), expected)
 
 
+def test_a_hot_key_is_cut_to_one_row_before_the_shuffle(skewed):
+    plan = plan_of(first_per_key(skewed, "site", "points"))
+    assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
+
+
 @pytest.mark.parametrize("tasks_per_shard", [1, 1024])
 def test_quantiles_keep_their_error_bound(spark, monkeypatch, tasks_per_shard):
     monkeypatch.setattr(quantiles, "TASKS_PER_SHARD", tasks_per_shard)

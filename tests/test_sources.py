@@ -105,6 +105,10 @@ def test_only_a_table_is_ever_replaced(spark, tmp_path):
     rows = point_frame(spark, SIX_POINTS)
     replace_table(rows, f"{tmp_path}/table")
     assert replace_table(rows.limit(2), f"{tmp_path}/table").count() == 2
+    stored = replace_table(rows, f"{tmp_path}/with space")
+    with pytest.raises(ArgumentError, match="also the input"):
+        replace_table(stored, f"{tmp_path}/with space/")
+    assert stored.count() == 6
     (tmp_path / "notes.txt").write_text("keep")
     for path in (tmp_path, tmp_path / "notes.txt"):
         with pytest.raises(ArgumentError, match="will not replace"):

@@ -1,23 +1,18 @@
 """A table of scores, one row per point, that follows corrections without rescoring the rest."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiedmix.mixture import Mixture
 from tiedmix.operators.scoring import ASSIGNMENT, with_scores
+from tiedmix.plans.top_k import first_per_key
 from tiedmix.sources.versions import Versions
 
 _SCORE_COLUMNS = ("pid", *ASSIGNMENT, "change_id")
 
 
-def _first_per_pid(rows: DataFrame, *order) -> DataFrame:
-    """Keep one row per pid. Spark applies the limit in each task too, so a hot pid stays small."""
-    place = F.row_number().over(Window.partitionBy("pid").orderBy(*order))
-    return rows.withColumn("place", place).where("place = 1").drop("place")
-
-
 def _last_change(changes: DataFrame) -> DataFrame:
-    return _first_per_pid(changes, F.desc("changed_at"), F.desc("change_id"))
+    return first_per_key(changes, "pid", F.desc("changed_at"), F.desc("change_id"))
 
 
 class ScoredTable:
@@ -39,8 +34,8 @@ class ScoredTable:
         A pid keeps its latest row; ties go to the higher log-density, then the lower component.
         """
         scored = with_scores(points, "points", self.model, ASSIGNMENT)
-        latest = _first_per_pid(
-            scored, F.desc("received_at"), F.desc_nulls_last("log_density"), "component"
+        latest = first_per_key(
+            scored, "pid", F.desc("received_at"), F.desc_nulls_last("log_density"), "component"
         )
         table = latest.withColumn("change_id", F.lit(None).cast("bigint"))
         self._scores.write(0, table.select(*_SCORE_COLUMNS))

@@ -40,8 +40,8 @@ def train(
     initial_model_table: Table | None,
     output_table: str,
     k: int,
-    max_iterations: int = DEFAULT_ITERATIONS,
-    tolerance: float = DEFAULT_TOLERANCE,
+    max_iterations: int | None = None,
+    tolerance: float | None = None,
     *,
     formulas: Formulas = Formulas.STANDARD,
     ridge: float = 0.0,
@@ -52,14 +52,20 @@ def train(
     have a start built from the data. Vectors that are not wholly finite, or not of the model's
     length, are skipped. ``output_table`` is replaced only once training has succeeded, with
     ``weight_vector``, ``mean_matrix``, ``covariance_matrix``, ``log_likelihood`` and
-    ``num_iterations``, and can itself serve as an initial model table.
+    ``num_iterations``, and can itself serve as an initial model table. The stopping rule defaults
+    to 20 iterations and a tolerance of 0.01.
     """
-    settings = EmSettings(max_iterations, tolerance, formulas, ridge)
+    settings = EmSettings(
+        DEFAULT_ITERATIONS if max_iterations is None else max_iterations,
+        DEFAULT_TOLERANCE if tolerance is None else tolerance,
+        formulas,
+        ridge,
+    )
     if k is None or k < 1:
         raise ArgumentError(f"k must be at least 1, not {k}")
     rows = read_table(spark, data_table)
     vectors = vector_column(rows, column)
-    check_output(spark, output_table)
+    check_output(spark, output_table, rows)
     if initial_model_table is None:
         fit = fit_from_scratch(rows, vectors, k, settings)
     else:
@@ -94,7 +100,7 @@ def train_from_text(
     )
 
 
-def stored_fit(versions: Versions) -> Fit | None:
+def _stored_fit(versions: Versions) -> Fit | None:
     """Read and validate the latest stored state of a training run, if there is one."""
     row = versions.read_row()
     if row is None:
@@ -116,7 +122,7 @@ def train_resumable(
     ``start``.
     """
     progress = Versions(rows.sparkSession, progress_folder)
-    fit = stored_fit(progress) or Fit(start)
+    fit = _stored_fit(progress) or Fit(start)
     if fit.model is None:
         raise ArgumentError(f"{progress_folder!r} holds no run to continue, and no start is given")
     if start and start.means.shape != fit.model.means.shape:

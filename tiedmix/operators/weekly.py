@@ -2,29 +2,32 @@
 
 from datetime import date, datetime, time, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiedmix.functions.dates import utc_week
 from tiedmix.functions.vectors import is_usable
 from tiedmix.mixture import Mixture
 from tiedmix.operators.em import TRAINED_SCHEMA, EmSettings, Fit, em
-from tiedmix.operators.training import stored_fit
 from tiedmix.plans.blocks import PointBlocks
 from tiedmix.plans.frames import local_frame
+from tiedmix.plans.top_k import first_per_key
 from tiedmix.sources.versions import Versions
 
-_WEEKLY_SCHEMA = f"week_start date, {TRAINED_SCHEMA}, n_rows bigint, converged boolean"
+_WEEKLY_SCHEMA = f"week_start date, {TRAINED_SCHEMA}, n_rows bigint, revision bigint"
 
 
-def _version(week: date) -> int:
-    return int(f"{week:%Y%m%d}")
+def _bounds(week: date) -> tuple[datetime, datetime]:
+    begin = datetime.combine(week, time(), timezone.utc)
+    return begin, begin + timedelta(weeks=1)
 
 
-def _in_week(timestamp: str, week: date) -> Column:
-    """Select a week by a plain range, which Parquet and partitioned tables can prune by."""
-    begin = datetime.combine(week, time(), timezone.utc)
-    return (F.col(timestamp) >= begin) & (F.col(timestamp) < begin + timedelta(weeks=1))
+def weekly_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Return the model table that `retrain_weekly` keeps: the latest fit of each ``week_start``."""
+    revisions = Versions(spark, folder)
+    if revisions.latest() is None:
+        return local_frame(spark, [], _WEEKLY_SCHEMA)
+    return first_per_key(revisions.read_all(), "week_start", F.desc("revision"))
 
 
 def retrain_weekly(
@@ -34,28 +37,37 @@ def retrain_weekly(
     start: Mixture,
     folder: str,
     settings: EmSettings = EmSettings(),
+    *,
     min_rows: int = 100,
+    refit_from: date | None = None,
 ) -> DataFrame:
-    """Fit each UTC week's rows, starting from the week before, and return all stored weeks.
+    """Fit each UTC week's rows, starting from the week before, and return `weekly_models`.
 
-    Each model is stored in ``folder`` under its Monday as soon as it is fitted, and a later call
-    continues after the last stored week. Weeks with under ``min_rows`` usable rows are skipped.
+    Each model is upserted under its Monday as soon as it is fitted, and a later call continues
+    after the week that was stored last. Pass the Monday ``refit_from`` to redo stored weeks, as
+    after late rows. Weeks with under ``min_rows`` usable rows are skipped.
     """
     spark = rows.sparkSession
-    models = Versions(spark, folder)
-    fit, last_stored = stored_fit(models) or Fit(start), models.latest() or 0
-    weeks = (
-        rows.where(is_usable(column, start.d) & F.col(timestamp).isNotNull())
-        .groupBy(utc_week(timestamp))
-        .count()
-        .where(F.col("count") >= min_rows)
-    )
+    revisions = Versions(spark, folder)
+    if refit_from is None:
+        previous = revisions.read_row()
+    else:
+        kept = weekly_models(spark, folder).where(F.col("week_start") < refit_from)
+        previous = kept.orderBy(F.desc("week_start")).first()
+    model, measured = start, F.col(timestamp)
+    if previous:
+        model = Mixture.from_row(previous)
+        rows = rows.where(measured >= _bounds(previous["week_start"])[1])
+
+    usable = rows.where(is_usable(column, model.d) & measured.isNotNull())
+    weeks = usable.groupBy(utc_week(measured)).count().where(F.col("count") >= min_rows)
     for week, n_rows in sorted(weeks.collect()):
-        if _version(week) <= last_stored:
-            continue
-        points = PointBlocks.of(rows.where(_in_week(timestamp, week)), column, start.d)
+        # A plain range, unlike the week itself, lets the scan skip files and partitions.
+        begin, end = _bounds(week)
+        points = PointBlocks.of(rows.where((measured >= begin) & (measured < end)), column, model.d)
         with points.cached(n_rows) as blocks:
-            fit = blocks.run(em(Fit(fit.model), settings))
-        row = {"week_start": week, **fit.as_row()}
-        models.write(_version(week), local_frame(spark, [row], _WEEKLY_SCHEMA))
-    return models.read_all() if fit.num_iterations else local_frame(spark, [], _WEEKLY_SCHEMA)
+            fit = blocks.run(em(Fit(model), settings))
+        model, revision = fit.model, revisions.next_number()
+        row = {"week_start": week, **fit.as_row(), "revision": revision}
+        revisions.write(revision, local_frame(spark, [row], _WEEKLY_SCHEMA))
+    return weekly_models(spark, folder)

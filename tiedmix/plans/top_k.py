@@ -1,8 +1,8 @@
-"""The first few distinct items of every group, without shuffling the table."""
+"""The first rows of every group, however large a group is."""
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiedmix.plans.arrow import chunks, key_codes
@@ -10,6 +10,12 @@ from tiedmix.plans.arrow import chunks, key_codes
 _CHUNK_BYTES = 8 << 20
 
 
+def first_per_key(rows: DataFrame, key: str, *order: str | Column) -> DataFrame:
+    """Keep one row per key. Spark applies the limit in each task too, so a hot key stays small."""
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+
+
 def lowest_per_group(
     rows: DataFrame, group: str, item: str, value: str, limit: int, rank: str
 ) -> DataFrame:

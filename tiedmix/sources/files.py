@@ -3,6 +3,9 @@
 They go through Hadoop, so they reach every store that Spark is configured for.
 """
 
+from collections.abc import Iterable
+from urllib.parse import urlsplit
+
 from pyspark.sql import SparkSession
 
 
@@ -24,6 +27,14 @@ class Folder:
         """Tell whether a relative path exists."""
         return self._fs.exists(self._child(name))
 
+    def holds_any(self, files: Iterable[str]) -> bool:
+        """Tell whether any of the files, given as URIs, lies in this folder."""
+        own = urlsplit(self._fs.makeQualified(self._root).toUri().toString())
+        return any(
+            file.netloc == own.netloc and file.path.startswith(f"{own.path}/")
+            for file in map(urlsplit, files)
+        )
+
     def write(self, name: str, content: bytes) -> None:
         """Write a small file at a relative path."""
         stream = self._fs.create(self._child(name))

@@ -86,23 +86,29 @@ def infer_dimension(rows: DataFrame, column: str | Column) -> int:
     return found.d
 
 
-def check_output(spark: SparkSession, table: str | None) -> None:
+def check_output(spark: SparkSession, table: str | None, source: DataFrame | None = None) -> None:
     """Reject an output name that is null, empty or the text ``null``.
 
-    A path is also refused if it holds anything but the files of an earlier table, so that a
-    mistyped name cannot cost unrelated data.
+    So that a mistyped path cannot cost data, it is also refused if it holds anything but the files
+    of an earlier table, or if ``source`` is read from it.
     """
     if table in (None, "", "null"):
         raise ArgumentError(f"{table!r} is not a valid name for an output table")
-    for name in Folder(spark, table).names() if "/" in table else ():
+    if "/" not in table:
+        return
+    folder = Folder(spark, table)
+    names = folder.names()
+    for name in names:
         if not name.startswith(_TABLE_FILE_PREFIXES):
             raise ArgumentError(f"will not replace {table!r}: {name!r} is not part of a table")
+    if names and source is not None and folder.holds_any(source.inputFiles()):
+        raise ArgumentError(f"will not replace {table!r}: it is also the input")
 
 
 def replace_table(rows: DataFrame, table: str) -> DataFrame:
     """Replace a table with these rows, after `check_output`, and return the stored table."""
     spark, writer = rows.sparkSession, rows.write.mode("overwrite")
-    check_output(spark, table)
+    check_output(spark, table, rows)
     if "/" not in table:
         writer.saveAsTable(table)
         return spark.table(table)
