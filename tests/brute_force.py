@@ -136,7 +136,8 @@ def condition(x: np.ndarray, model: Model):
         slopes = np.linalg.solve(marginal.covariance, across)
         z[rows] = memberships(observed, marginal)
         total += log_density(observed, marginal).sum()
-        uncertainty[np.ix_(m, m)] += len(rows) * (model.covariance[np.ix_(m, m)] - across.T @ slopes)
+        unexplained = model.covariance[np.ix_(m, m)] - across.T @ slopes
+        uncertainty[np.ix_(m, m)] += len(rows) * unexplained
         for completed, mean in zip(filled, model.means):
             completed[np.ix_(rows, m)] = mean[m] + (observed - mean[o]) @ slopes
     return z, filled, uncertainty, total
@@ -214,7 +215,8 @@ def adjusted_rand(first, second) -> float:
 
 def cells(model: Model, *figures) -> list[tuple]:
     """List a model as ``(param, i, j, val, *figures)``."""
-    matrices = {"weight": model.weights[:, None], "mean": model.means, "covariance": model.covariance}
+    weights, means, covariance = model
+    matrices = {"weight": weights[:, None], "mean": means, "covariance": covariance}
     return [
         (param, i, j, value, *figures)
         for param, matrix in matrices.items()

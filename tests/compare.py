@@ -33,7 +33,8 @@ def _close(actual, expected, tolerance: float) -> bool:
         return len(actual) == len(expected) and all(_close(a, e, tolerance) for a, e in pairs)
     if isinstance(actual, float) and isinstance(expected, (int, float)):
         both_nan = math.isnan(actual) and math.isnan(expected)
-        return both_nan or math.isclose(actual, expected, rel_tol=tolerance, abs_tol=tolerance / 1e3)
+        floor = tolerance / 1000
+        return both_nan or math.isclose(actual, expected, rel_tol=tolerance, abs_tol=floor)
     return actual == expected
 
 

@@ -10,7 +10,9 @@ from tiedmix.sources.workspace import CHECKPOINT_SETTING
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = local_session(4, "4g", {"spark.sql.warehouse.dir": tmp_path_factory.mktemp("tables")})
+    """A session with four cores, in which a task gets two attempts."""
+    settings = {"spark.sql.warehouse.dir": tmp_path_factory.mktemp("tables")}
+    session = local_session("4,2", "4g", settings)
     if not session.conf.get(CHECKPOINT_SETTING, None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     return session

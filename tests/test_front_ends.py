@@ -59,7 +59,7 @@ def test_command_line(spark, wine_file, out, capsys):
         status, printed = main(arguments), capsys.readouterr()
         return printed.err if status else json.loads(printed.out)
 
-    wines, start, model, scored = (f"{out}/{name}" for name in ("wines", "start", "model", "scored"))
+    wines, start, model, scored = f"{out}/wines", f"{out}/start", f"{out}/model", f"{out}/scored"
     assert run("load", wine_file, wines, f"{out}/bad") == {"points": 10, "bad_lines": 0}
     assert "do not exist" in run("load", f"{out}/absent", wines, f"{out}/bad")
     assert run("init", wines, start, "-k", "2") == {"k": 2, "d": 13}

@@ -42,7 +42,9 @@ def test_scores_follow_changes_in_any_order(spark, out, order):
         [(4, 3, None, False, day(1)), (5, 4, HIGH, False, day(4)), (6, 5, FAR, None, day(2))],
     ]
     deliveries[1] += [(7, 6, HIGH, False, day(1))] * 2 + [(8, 7, None, True, day(1))]
-    schema = "change_id long, pid long, points array<double>, withdrawn boolean, changed_at timestamp"
+    schema = (
+        "change_id long, pid long, points array<double>, withdrawn boolean, changed_at timestamp"
+    )
     expected = [(1, FAR, None), (2, HIGH, None), (3, None, 4), (5, FAR, 6), (6, HIGH, 7)]
 
     table = ScoredTable(spark, out, PAIR)
@@ -69,7 +71,10 @@ def test_daily_statistics_merge_late_rows_once(spark, out):
 
     weights, means, covariance = brute.maximize(x[:60], brute.memberships(x[:60], plain(PAIR)))
     tuesday = date(2025, 3, 4)
-    summary = [(tuesday, c, a, 60, weights[c], m, covariance[a, a]) for (c, a), m in np.ndenumerate(means)]
+    summary = [
+        (tuesday, component, dim, 60, weights[component], mean, covariance[dim, dim])
+        for (component, dim), mean in np.ndenumerate(means)
+    ]
     assert_rows(statistics.rolling_summary(3, min_rows=31), summary)
     cells = [(tuesday, *at, value) for at, value in np.ndenumerate(covariance)]
     assert_rows(statistics.rolling_covariance(3, min_rows=31), cells)

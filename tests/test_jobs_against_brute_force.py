@@ -82,7 +82,8 @@ def test_training_progress(spark, data_dir, x, models, trained):
 
 
 def test_requests(spark, data_dir, out, models):
-    outcomes = {row.request_id: row for row in training.request_outcomes(spark, data_dir, out).collect()}
+    report = training.request_outcomes(spark, data_dir, out)
+    outcomes = {row.request_id: row for row in report.collect()}
     requests = sorted(brute.read(data_dir, "train_requests"), key=lambda row: row["request_id"])
     assert len(outcomes) == len(requests)
     outputs = {}
@@ -95,7 +96,8 @@ def test_requests(spark, data_dir, out, models):
             points = brute.usable(data_dir, table, column, start.means.shape[1])[1]
             cap, tolerance = request["max_num_iterations"] or 20, request["tolerance"] or 0.01
             try:
-                run = outputs[request["output_model_table"]] = brute.train(points, start, cap, tolerance)
+                run = brute.train(points, start, cap, tolerance)
+                outputs[request["output_model_table"]] = run
                 expected = ("trained", len(points), run.iterations, run.log_likelihood)
             except brute.Degenerate:
                 expected = ("failed", None, None, None)
@@ -116,16 +118,19 @@ def test_embeddings(spark, data_dir):
     labels = np.array([row["label"] for row in rows])
     names = sorted(set(labels) - {None})
     means = np.array([8 * points[labels == name].mean(axis=0) for name in names])
-    run = brute.train(8 * points, brute.Model(np.full(len(names), 1 / len(names)), means, np.eye(64)))
+    start = brute.Model(np.full(len(names), 1 / len(names)), means, np.eye(64))
+    run = brute.train(8 * points, start)
     assert_rows(training.embedding_mixture(spark, data_dir), brute.summary(run, names))
 
 
 def test_line_items(spark, data_dir):
     columns = ("l_quantity", "l_extendedprice", "l_discount", "l_tax")
-    points = np.array([[row[c] for c in columns] for row in brute.read(data_dir, "lineitem")], float)
+    rows = brute.read(data_dir, "lineitem")
+    points = np.array([[row[column] for column in columns] for row in rows], float)
     points = points[np.isfinite(points).all(axis=1)] * [0.1, 1 / 20000, 50, 50]
     start = brute.Model(np.array([0.5, 0.3, 0.2]), np.outer([1, 2, 3], np.ones(4)), np.eye(4))
-    assert_rows(training.line_item_mixture(spark, data_dir), brute.cells(*brute.train(points, start)))
+    run = brute.train(points, start)
+    assert_rows(training.line_item_mixture(spark, data_dir), brute.cells(*run))
 
 
 def test_training_from_grades(spark, data_dir):
@@ -191,7 +196,8 @@ def test_classifier(spark, data_dir, out, samples, x):
     points, one_hot, _, names = _labelled(data_dir)
     z = brute.memberships(x, brute.maximize(points, one_hot))
     result = training.classified_samples(spark, data_dir, out)
-    assert_rows(result.dropna(), [(r["pid"], names[s.argmax()], s.max()) for r, s in zip(samples, z)])
+    expected = [(row["pid"], names[s.argmax()], s.max()) for row, s in zip(samples, z)]
+    assert_rows(result.dropna(), expected)
     assert result.count() == len(brute.read(data_dir, "samples"))
     assert spark.read.parquet(f"{out}/model").first().labels == names
 
@@ -247,7 +253,8 @@ def test_best_size(spark, data_dir, out, x):
     for name, (model, total, iterations) in runs.items():
         k = len(model.weights)
         p = 14 * k + 90
-        expected.append((name, k, iterations, total, 2 * p - 2 * total, p * np.log(len(x)) - 2 * total))
+        aic, bic = 2 * p - 2 * total, p * np.log(len(x)) - 2 * total
+        expected.append((name, k, iterations, total, aic, bic))
     best = min(expected, key=lambda row: row[-1])[0]
     assert_rows(many_models.best_size(spark, data_dir, out), [(*r, r[0] == best) for r in expected])
     assert_rows(stored_cells(spark, f"{out}/model"), brute.cells(*runs[best]))
@@ -278,7 +285,7 @@ def test_cross_validation(spark, data_dir, samples, x, models):
 def test_catalog_ranking(spark, data_dir, x, models):
     totals = {n: brute.log_density(x, m).sum() for n, m in models.items() if m.means.shape[1] == 13}
     expected = [
-        (name, len(models[name].weights), len(x), total, 1 + sum(t > total for t in totals.values()))
+        (name, len(models[name].means), len(x), total, 1 + sum(t > total for t in totals.values()))
         for name, total in totals.items()
     ]
     assert_rows(many_models.catalog_ranking(spark, data_dir), expected)

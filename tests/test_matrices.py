@@ -8,7 +8,13 @@ from tests.compare import assert_rows
 from tiedmix import ArgumentError, register_functions
 from tiedmix.functions.matrices import array_to_2d, identity_matrix, uniform_weights
 from tiedmix.functions.vectors import is_usable, squared_distance, vector_status
-from tiedmix.operators.matrices import BAND_ROWS, concat_arrays, densify, diagonal_cells, stack_arrays
+from tiedmix.operators.matrices import (
+    BAND_ROWS,
+    concat_arrays,
+    densify,
+    diagonal_cells,
+    stack_arrays,
+)
 from tiedmix.operators.profiling import dimension_profile
 
 CELLS = "m int, r int, c int, v double"
@@ -25,7 +31,7 @@ def test_reshaping_in_python_and_in_sql(spark):
         ([1, 1, 7], [[7.0]]),
         *((packed, None) for packed in (None, [], [1], [1, 1], [0, 0], [0, 5], [1, 1, 7, 8])),
         *(([r, c, 7, 8], None) for r, c in ((-1, -2), (4, 0.5), (None, 2), (2, None), (NAN, NAN))),
-        *(([r, c, 7, 8, 9], None) for r, c in ((1.5, 2), (INF, 1), (1e300, 1e300), (1, 2.0**32 + 3))),
+        *(([r, c, 7, 8, 9], None) for r, c in ((1.5, 2), (INF, 1), (1e300, 1e300), (1, 2**32 + 3))),
     ]
     rows = point_frame(spark, [packed for packed, _ in cases])
     for matrix in (array_to_2d("points"), F.expr("array_to_2d(points)")):
@@ -69,13 +75,15 @@ def test_order_of_stacked_arrays(spark):
     rows = frame(spark, [*rows, (3, 7, [1.0]), (3, 2, [2.0])], "m int, r int, v array<double>")
     flat = [value for _, array in ordered for value in array]
     assert_rows(concat_arrays(rows, "v", "r", ["m"]), [(1, 12, flat), (2, 0, []), (3, 2, [2, 1])])
-    assert_rows(stack_arrays(rows, "v", "r", ["m"]), [(1, 12, None), (2, 0, []), (3, 2, [[2], [1]])])
+    stacked = stack_arrays(rows, "v", "r", ["m"])
+    assert_rows(stacked, [(1, 12, None), (2, 0, []), (3, 2, [[2], [1]])])
 
 
 def test_vector_checks(spark):
     rows = point_frame(spark, [[1e308, -1e308], *ODD_VECTORS, [NAN, None]])
     statuses = ["ok", "null_array", *["wrong_length"] * 3, "null_element", *["not_finite"] * 3]
-    checks = (vector_status({"points": 2}), is_usable("points", 2), F.expr("is_usable_vector(points, 2)"))
+    in_sql = F.expr("is_usable_vector(points, 2)")
+    checks = (vector_status({"points": 2}), is_usable("points", 2), in_sql)
     expected = [(pid, s, s == "ok", s == "ok") for pid, s in enumerate([*statuses, "null_element"])]
     assert_rows(rows.select("pid", *checks), expected)
 
@@ -83,7 +91,8 @@ def test_vector_checks(spark):
 def test_all_routes_to_a_squared_distance_agree(spark):
     rows, other = point_frame(spark, [[4.0, 6.0], *ODD_VECTORS[:5]]), F.lit([1.0, 2.0])
     in_sql = F.expr("squared_distance(points, array(1D, 2D))")
-    for distance in (squared_distance("points", other), squared_distance("points", other, 2), in_sql):
+    in_python = [squared_distance("points", other, d) for d in (None, 2)]
+    for distance in (*in_python, in_sql):
         assert_rows(rows.select("pid", distance), enumerate([25.0] + [None] * 5))
 
 

@@ -87,11 +87,13 @@ def test_scoring_by_chosen_model(spark, six, monkeypatch, numbers_per_scan):
     catalog = catalog_of(spark, pair=PAIR, triple=TRIPLE, narrow=Mixture.around([[0]]))
     choices = [(0, "triple"), (1, "Triple"), (2, "narrow"), (3, None), (6, "triple")]
     choices = frame(spark, choices, "pid bigint, model_name string")
-    result = score_by_chosen_model(six.where("pid < 8"), "points", 2, "pid", choices, catalog, "pair")
+    rows = six.where("pid < 8")
+    result = score_by_chosen_model(rows, "points", 2, "pid", choices, catalog, "pair")
     expected = [(6, "triple", None, None), (7, "pair", None, None)]
     for pid, x in enumerate(SIX_POINTS):
         joint = brute.log_joint(np.array([x]), plain(PAIR if pid else TRIPLE))[0]
-        expected.append((pid, "pair" if pid else "triple", joint.argmax(), np.logaddexp.reduce(joint)))
+        name = "pair" if pid else "triple"
+        expected.append((pid, name, joint.argmax(), np.logaddexp.reduce(joint)))
     assert_rows(result.drop("points"), expected)
     with pytest.raises(InvalidModelError, match="narrow"):
         score_by_chosen_model(six, "points", 2, "pid", choices, catalog, "narrow")
@@ -100,7 +102,10 @@ def test_scoring_by_chosen_model(spark, six, monkeypatch, numbers_per_scan):
 @pytest.mark.parametrize("formulas", FIRST_SHARES)
 def test_grouped_aggregates_take_memberships_as_given(spark, formulas):
     literal, random = formulas == "literal", np.random.default_rng(0)
-    groups = {key: (draw(PAIR, 40, len(str(key))), random.uniform(-1, 3, (40, 2))) for key in (7, None)}
+    groups = {
+        key: (draw(PAIR, 40, seed), random.uniform(-1, 3, (40, 2)))
+        for seed, key in enumerate([7, None])
+    }
     rows = [(key, *row) for key, group in groups.items() for row in zip(*group)]
     rows += [(7, v, [1.0, 0.0]) for v in ODD_VECTORS] + [(8, [1.0, 0.0], v) for v in ODD_VECTORS]
     rows = frame(spark, rows, "site int, x array<double>, z array<double>")
@@ -116,7 +121,8 @@ def test_grouped_aggregates_take_memberships_as_given(spark, formulas):
         covariance_rows += [(key, *at, value, 40) for at, value in np.ndenumerate(covariance)]
 
     assert_rows(aggregates.update_weight(rows, "x", "z", 2, 2, ["site"]), means_rows)
-    assert_rows(aggregates.update_covariance(rows, "x", "z", PAIR, formulas, "site"), covariance_rows)
+    covariances = aggregates.update_covariance(rows, "x", "z", PAIR, formulas, "site")
+    assert_rows(covariances, covariance_rows)
     totals = aggregates.log_likelihood(rows, "x", "z", PAIR, formulas, ["site"])
     assert_rows(totals.select("site", "expected_log_likelihood"), [(s[0], s[3]) for s in steps])
 

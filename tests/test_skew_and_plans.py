@@ -1,9 +1,11 @@
 """What makes the library scale: both routes for groups, top-k pruning, and the shape of plans."""
 
+import os
 import re
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,7 +53,8 @@ def plan_of(result: DataFrame) -> str:
 def test_fit_by_group(skewed, task_rows):
     fitted = fit_by_group(skewed, "site", "points", PAIR, min_rows=20, task_rows=task_rows)
     runs = {key: brute.train(GROUPS[key], plain(PAIR)) for key in ("hot", "warm", "cool")}
-    assert_rows(fitted, [(key, *run.model, *run[1:], len(GROUPS[key])) for key, run in runs.items()])
+    expected = [(key, *run.model, *run[1:], len(GROUPS[key])) for key, run in runs.items()]
+    assert_rows(fitted, expected)
 
 
 def expected_weights(iterations):
@@ -105,7 +108,8 @@ def test_quantiles_keep_their_error_bound(spark, monkeypatch, tasks_per_shard):
     monkeypatch.setattr(quantiles, "TASKS_PER_SHARD", tasks_per_shard)
     random, levels = np.random.default_rng(0), [0.001, 0.05, 0.5, 1.0]
     groups = [np.sort(np.append(random.normal(size=n), np.zeros(n // 2))) for n in (1, 7, 40_000)]
-    rows = frame(spark, [(g, v) for g, values in enumerate(groups) for v in values], "g int, v double")
+    rows = [(group, value) for group, values in enumerate(groups) for value in values]
+    rows = frame(spark, rows, "g int, v double")
     found = sorted(quantiles.quantiles_per_group(rows, "g", "v", levels, 200).collect())
     for (_, n_rows, estimates), values in zip(found, groups, strict=True):
         assert n_rows == len(values)
@@ -121,6 +125,17 @@ def test_training_survives_the_loss_of_its_cache(spark):
         assert_rows([figures(blocks.run(run))], [brute.train(x, plain(PAIR), 4)])
 
 
+def test_a_task_that_dies_midway_is_counted_once(spark):
+    def dies_at_first(block):
+        if block.tag and TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return {"n_rows": block.points.shape[1]}
+
+    rows = spark.range(0, 1000, 1, 3).select(F.array("id").alias("x"))
+    with PointBlocks.of(rows, "x", 1, tag=F.get("x", 0) > 900).cached() as blocks:
+        assert blocks.sum(dies_at_first)["n_rows"] == 1000
+
+
 def test_nothing_stays_cached_or_set_after_a_failed_fit(spark):
     settings = spark.conf.getAll
     with pytest.raises(TrainingError):
@@ -146,7 +161,12 @@ def test_many_blocks_per_task(spark):
 
 @pytest.mark.parametrize(
     "job",
-    [scoring.memberships, scoring.log_densities, scoring.codebook_labels, scoring.euclidean_distances],
+    [
+        scoring.memberships,
+        scoring.log_densities,
+        scoring.codebook_labels,
+        scoring.euclidean_distances,
+    ],
 )
 def test_scoring_reads_two_columns_and_never_shuffles(spark, medium_dir, job):
     plan = plan_of(job(spark, medium_dir))

@@ -16,7 +16,8 @@ from tiedmix.sources.versions import Versions
 GOOD_LINES = {
     "1 | {1.5, -2}": (1, [1.5, -2.0]),
     "\t+007\t|\t{ .5 ,\t5. , 5.e2,+1E-2 }  ": (7, [0.5, 5.0, 500.0, 0.01]),
-    "-9223372036854775808|{NULL,null,nAn,-INFINITY,+Infinity}": (-(2**63), [None, None, NAN, -INF, INF]),
+    "-9223372036854775808|{NULL,null,nAn}": (-(2**63), [None, None, NAN]),
+    "0|{-INFINITY,+Infinity}": (0, [-INF, INF]),
     "000000000000000000000002|{1e999,1e-999,0.1000000000000000055511}": (2, [INF, 0.0, 0.1]),
     "3|{}": (3, []),
     "4|{ \t}": (4, []),
@@ -62,7 +63,8 @@ def test_text_is_split_into_points_and_quarantine(spark, tmp_path):
     points = load_text(spark, f"{tmp_path}/text", f"{tmp_path}/points", f"{tmp_path}/bad")
     assert points.dtypes == [("pid", "bigint"), ("points", "array<double>")]
     assert_rows(points, [*GOOD_LINES.values()] * 3)
-    bad = [(Path(name).name, text) for name, text in spark.read.parquet(f"{tmp_path}/bad").collect()]
+    quarantined = spark.read.parquet(f"{tmp_path}/bad").collect()
+    bad = [(Path(name).name, text) for name, text in quarantined]
     assert_rows(bad, [(name, line) for name in ("lf", "cr", "crlf") for line in BAD_LINES])
 
 

@@ -86,7 +86,8 @@ def test_a_late_outlier_joins_two_episodes(spark, feed):
         burst(3, 15.001, 5, 0) + burst(4, 0, 10) + burst(1, 152),
         burst(4, 20),
     ]
-    feed.run(lambda: monitoring.monitor_outliers(feed.rows, "points", PAIR, 30, feed.folder), deliveries)
+    call = (feed.rows, "points", PAIR, 30, feed.folder)
+    feed.run(lambda: monitoring.monitor_outliers(*call), deliveries)
     far, farther = brute.mahalanobis(np.array([FAR, FARTHER]), plain(PAIR)).min(axis=1)
     expected = [
         (1, minute(0), minute(2), 3, far),
@@ -112,7 +113,9 @@ def test_em_step_counts_a_repeated_delivery_once(spark, feed):
     assert_rows(learning.learned_models(spark, feed.folder).read(), [(*expected, 31)])
 
 
-@pytest.mark.parametrize("learner", [learning.OnlineEm(PAIR), learning.SequentialKMeans(PAIR.means)])
+@pytest.mark.parametrize(
+    "learner", [learning.OnlineEm(PAIR), learning.SequentialKMeans(PAIR.means)], ids=["em", "means"]
+)
 def test_daily_learning_does_not_depend_on_the_batches(spark, tmp_path, learner):
     days = np.repeat([0, 1, 2, 7], 20)
     rows = [(0, vector, 1, minute(1440 * day)) for vector, day in zip(draw(PAIR, 80), days)]
@@ -155,7 +158,8 @@ def test_text_lines_are_scored_or_quarantined_once(spark, feed):
 
 
 def test_rows_keep_the_scores_of_the_model_that_met_them(spark, feed):
-    registry, other = serving.ModelRegistry(spark, f"{feed.folder}/served"), Mixture.around([FAR, NEAR])
+    registry = serving.ModelRegistry(spark, f"{feed.folder}/served")
+    other = Mixture.around([FAR, NEAR])
 
     def run(*rows):
         feed.deliver([(pid, NEAR, 1, None) for pid in rows])

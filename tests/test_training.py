@@ -7,7 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force as brute
-from tests.builders import NAN, ODD_VECTORS, PAIR, SIX_POINTS, draw, figures, frame, plain, point_frame
+from tests.builders import (
+    NAN,
+    ODD_VECTORS,
+    PAIR,
+    SIX_POINTS,
+    draw,
+    figures,
+    frame,
+    plain,
+    point_frame,
+)
 from tests.compare import assert_rows
 from tiedmix import (
     ArgumentError,
@@ -26,7 +36,12 @@ from tiedmix.operators.missing import complete_vectors, fit_with_missing
 from tiedmix.operators.requests import output_location, run_requests
 from tiedmix.operators.selection import cross_validate, rank_models, select_model
 from tiedmix.operators.split_merge import split_merge_search
-from tiedmix.operators.supervised import classify, fit_classifier, start_from_memberships, with_labels
+from tiedmix.operators.supervised import (
+    classify,
+    fit_classifier,
+    start_from_memberships,
+    with_labels,
+)
 from tiedmix.plans import blocks
 from tiedmix.sources.models import model_frame
 from tiedmix.sources.versions import Versions
@@ -96,8 +111,8 @@ def test_training_builds_its_own_start(spark, out):
     ("offsets", "start"),
     [
         pytest.param([[1e9, -1e9]], [[0, 0]], id="start far from the data"),
-        pytest.param([[1e9, 1e9], [1e9 + 3, 1e9]], [[1e9, 1e9], [1e9 + 2, 1e9]], id="shared offset"),
-        pytest.param([[0, 0], [3, 0], [1e9, 1e9]], [[0, 0], [2, 0], [1e9, 1e9]], id="remote cluster"),
+        pytest.param([[1e9, 1e9], [1e9 + 3, 1e9]], [[1e9, 1e9], [1e9 + 2, 1e9]], id="offset"),
+        pytest.param([[0, 0], [3, 0], [1e9, 1e9]], [[0, 0], [2, 0], [1e9, 1e9]], id="one remote"),
     ],
 )
 def test_large_coordinates_do_not_cancel(spark, offsets, start):

@@ -1,5 +1,7 @@
 """The errors this library raises on purpose."""
 
+NO_USABLE_ROWS = "no usable rows: no vector has the right length and only finite numbers"
+
 
 class MixtureError(Exception):
     """Base class of every error below."""

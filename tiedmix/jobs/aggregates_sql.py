@@ -50,7 +50,8 @@ STEP_PER_SITE = f"""{scored("live", _SITED)},
 totals AS (
     SELECT site, component, dim, count(*) AS n_rows, avg(z) AS weight, sum(z * v) / sum(z) AS mean,
            avg(z * r * r) AS variance, sum(z * log_joint) AS expected
-    FROM (SELECT site, component, z, log_joint, {EACH_DIM}, unnest(x) AS v, unnest(r) AS r FROM terms)
+    FROM (SELECT site, component, z, log_joint, {EACH_DIM}, unnest(x) AS v, unnest(r) AS r
+          FROM terms)
     GROUP BY site, component, dim
 )
 SELECT site, component, dim, n_rows, weight, if(weight < 1e-9, NULL, mean) AS mean,

@@ -16,7 +16,8 @@ CODEBOOK_SIZE = 256
 
 
 def _per_coordinate(clusters: DataFrame, *figures: str) -> DataFrame:
-    return clusters.select("cluster_id", F.posexplode("centroid").alias("dim", "centroid"), *figures)
+    coordinates = F.posexplode("centroid").alias("dim", "centroid")
+    return clusters.select("cluster_id", coordinates, *figures)
 
 
 def label_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +56,7 @@ def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge how well the means in service separate the samples."""
+    """Measure how well the means in service separate the samples."""
     centroids = stored_model(spark, data_dir, "live").means
     return kmeans.silhouette(table(spark, data_dir, "samples"), "points", centroids)
 

@@ -74,7 +74,7 @@ def catalog_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def restructured_mixture(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Repair the poorest of the restart models by splits and merges, store it and list the steps."""
+    """Repair the poorest restart model by splits and merges, store it and list the steps."""
     samples = table(spark, data_dir, "samples")
     restarts = model_group(spark, data_dir, "restart")
     ranking = selection.rank_models(samples, "points", FEATURES, restarts)

@@ -34,7 +34,8 @@ def unlikely_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate low quantiles and the median of the log-density in each component."""
-    return reports.density_quantiles(*_samples_and_model(spark, data_dir), per_mille=(1, 10, 50, 500))
+    inputs = _samples_and_model(spark, data_dir)
+    return reports.density_quantiles(*inputs, per_mille=(1, 10, 50, 500))
 
 
 def source_drift(spark: SparkSession, data_dir: str) -> DataFrame:

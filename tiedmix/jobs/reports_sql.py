@@ -61,6 +61,7 @@ counts AS (
     FROM counts
 )
 SELECT cluster_id, component, n_rows, purity,
-       coalesce((together - by_chance) / nullif((same_label + same_component) / 2 - by_chance, 0), 1)
+       coalesce((together - by_chance)
+                / nullif((same_label + same_component) / 2 - by_chance, 0), 1)
            AS adjusted_rand
 FROM (SELECT *, same_label * same_component / nullif(every, 0) AS by_chance FROM pairs)"""

@@ -78,13 +78,16 @@ def scores_by_source_model(spark: SparkSession, data_dir: str) -> DataFrame:
     samples, sources, catalog = (
         table(spark, data_dir, name) for name in ("samples", "sample_sources", "mixture_models")
     )
-    scored = score_by_chosen_model(samples, "points", FEATURES, "source_id", sources, catalog, "live")
+    scored = score_by_chosen_model(
+        samples, "points", FEATURES, "source_id", sources, catalog, fallback="live"
+    )
     return scored.select("pid", "model_name", "component", "log_density")
 
 
 def corrected_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep one score per point up to date with the corrections, additions and withdrawals."""
-    scores = ScoredTable(spark, output_folder(spark, out_dir), stored_model(spark, data_dir, "live"))
+    model = stored_model(spark, data_dir, "live")
+    scores = ScoredTable(spark, output_folder(spark, out_dir), model)
     scores.create(table(spark, data_dir, "samples"))
     scores.apply(table(spark, data_dir, "sample_changes"))
     return scores.read()

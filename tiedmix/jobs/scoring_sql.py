@@ -48,5 +48,6 @@ CORRECTED_SCORES = f"""{scored("live", _SAMPLES_AND_CHANGES)}
 SELECT pid, component, log_density, change_id FROM assigned
 QUALIFY NOT withdrawn AND 1 = row_number() OVER (
     PARTITION BY pid
-    ORDER BY change_id IS NULL, known_at DESC, change_id DESC, log_density DESC NULLS LAST, component
+    ORDER BY change_id IS NULL, known_at DESC, change_id DESC, log_density DESC NULLS LAST,
+             component
 )"""

@@ -24,7 +24,9 @@ def hourly_figures(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Keep each hour's points, outliers and fit per component up to date."""
     out, model = output_folder(spark, out_dir), stored_model(spark, data_dir, "live")
     samples = _arriving_samples(spark, data_dir)
-    query = monitoring.monitor_hourly(samples, "points", "measured_at", model, OUTLIER_DISTANCE, out)
+    query = monitoring.monitor_hourly(
+        samples, "points", "measured_at", model, OUTLIER_DISTANCE, out
+    )
     query.awaitTermination()
     return monitoring.hourly_figures(spark, out).read()
 
@@ -52,7 +54,8 @@ def _learn_daily(
     spark: SparkSession, data_dir: str, out_dir: str | None, learner: learning.DailyLearner
 ) -> DataFrame:
     out, samples = output_folder(spark, out_dir), _arriving_samples(spark, data_dir)
-    learning.learn_daily(samples, "points", FEATURES, "received_at", learner, out).awaitTermination()
+    query = learning.learn_daily(samples, "points", FEATURES, "received_at", learner, out)
+    query.awaitTermination()
     return learning.learned_models(spark, out).read()
 
 

@@ -80,7 +80,8 @@ def training_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Work off the queue of training requests, and report what became of each."""
-    requests, catalog = (table(spark, data_dir, name) for name in ("train_requests", "mixture_models"))
+    requests = table(spark, data_dir, "train_requests")
+    catalog = table(spark, data_dir, "mixture_models")
     tables = {name: table(spark, data_dir, name) for name in TRAINABLE_TABLES}
     return run_requests(requests, tables, catalog, output_folder(spark, out_dir))
 
@@ -109,7 +110,8 @@ def line_item_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit three components to quantity, price, discount and tax, each scaled to about 0 to 5."""
     point = F.expr("array(l_quantity / 10, l_extendedprice / 20000, l_discount * 50, l_tax * 50)")
     start = Mixture([0.5, 0.3, 0.2], [[1] * 4, [2] * 4, [3] * 4], np.eye(4))
-    return model_cells(fit_mixture(table(spark, data_dir, "lineitem"), point, start).to_frame(spark))
+    fit = fit_mixture(table(spark, data_dir, "lineitem"), point, start)
+    return model_cells(fit.to_frame(spark))
 
 
 def mixture_from_grades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +162,8 @@ def classified_samples(spark: SparkSession, data_dir: str, out_dir: str | None =
     model, labels = supervised.fit_classifier(labelled, "points", "cluster_id", FEATURES)
     classifier = supervised.with_labels(model_frame(spark, model), labels)
     stored = replace_table(classifier, _model_table(spark, out_dir))
-    classified = supervised.classify(table(spark, data_dir, "samples"), "points", stored, "cluster_id")
+    samples = table(spark, data_dir, "samples")
+    classified = supervised.classify(samples, "points", stored, "cluster_id")
     return classified.select("pid", "cluster_id", "probability")
 
 

@@ -38,7 +38,8 @@ WITH RECURSIVE raw AS MATERIALIZED (
           GROUP BY a)
 ), models AS (
     SELECT 0 AS t, weight_vector AS w,
-           list_transform(mean_matrix, lambda r: list_transform(r, lambda v, a: v - centre[a])) AS mu,
+           list_transform(mean_matrix, lambda r:
+               list_transform(r, lambda v, a: v - centre[a])) AS mu,
            covariance_matrix AS s, 0::DOUBLE AS likelihood_before
     FROM ({start}), overall
     UNION ALL (
@@ -46,7 +47,8 @@ WITH RECURSIVE raw AS MATERIALIZED (
             SELECT t, c, list_transform(m[:-2], lambda r: -list_dot_product(r, mean)) AS slope,
                    ln(weight) - (list_dot_product(slope, mean) + m[-1][1] + len(mean) * ln(2 * pi())
                                  - list_dot_product(flatten(m[:-2]), flatten(total))) / 2 AS level
-            FROM (SELECT t, m, generate_subscripts(w, 1) AS c, unnest(w) AS weight, unnest(mu) AS mean
+            FROM (SELECT t, m, generate_subscripts(w, 1) AS c, unnest(w) AS weight,
+                         unnest(mu) AS mean
                   FROM (SELECT *, {_SWEPT} AS m FROM models WHERE t <= {max_iterations})), overall
         ), shares AS (
             SELECT *, best + ln(sum(exp(score - best)) OVER (PARTITION BY n)) AS log_total,
@@ -56,7 +58,8 @@ WITH RECURSIVE raw AS MATERIALIZED (
                   FROM centred, components)
         ), updated AS (
             SELECT t, c, max(weight) AS weight, list(mean ORDER BY a) AS mean, max(fit) AS fit
-            FROM (SELECT t, c, a, avg(z) AS weight, sum(z * v) / sum(z) AS mean, sum(log_total) AS fit
+            FROM (SELECT t, c, a, avg(z) AS weight, sum(z * v) / sum(z) AS mean,
+                         sum(log_total) AS fit
                   FROM (SELECT *, generate_subscripts(x, 1) AS a, unnest(x) AS v FROM shares)
                   GROUP BY t, c, a)
             GROUP BY t, c
@@ -78,7 +81,8 @@ WITH RECURSIVE raw AS MATERIALIZED (
     FROM (SELECT *, unnest(['weight', 'mean', 'covariance']) AS param,
                  unnest([list_transform(w, lambda v: [v]), mu, s]) AS matrix FROM final)
 )
-SELECT param, (i - 1)::INTEGER AS i, (j - 1)::INTEGER AS j, v + if(param = 'mean', centre[j], 0) AS val,
+SELECT param, (i - 1)::INTEGER AS i, (j - 1)::INTEGER AS j,
+       v + if(param = 'mean', centre[j], 0) AS val,
        log_likelihood, t AS num_iterations
 FROM (SELECT *, generate_subscripts(r, 1) AS j, unnest(r) AS v FROM matrix_rows)"""
 

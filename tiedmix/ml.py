@@ -26,7 +26,11 @@ from tiedmix.sources.tables import vector_column
 
 
 class _MixtureParams(
-    HasFeaturesCol, HasPredictionCol, HasProbabilityCol, DefaultParamsReadable, DefaultParamsWritable
+    HasFeaturesCol,
+    HasPredictionCol,
+    HasProbabilityCol,
+    DefaultParamsReadable,
+    DefaultParamsWritable,
 ):
     formulas = Param(Params._dummy(), "formulas", "standard or literal", TypeConverters.toString)
 
@@ -52,7 +56,8 @@ class TiedMixtureModel(Model, _MixtureParams):
         return Mixture.from_row(self.getOrDefault(self.trained))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        shares = memberships(self._features(dataset), self.mixture, self.getOrDefault(self.formulas))
+        formulas = self.getOrDefault(self.formulas)
+        shares = memberships(self._features(dataset), self.mixture, formulas)
         probability = self.getProbabilityCol()
         component = F.array_position(probability, F.array_max(probability)) - 1
         return dataset.withColumn(probability, shares).withColumn(

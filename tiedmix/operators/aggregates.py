@@ -80,7 +80,7 @@ class GroupTotals:
         self._totals = {}
 
     def add(self, keys, vectors, memberships=None) -> Iterator[tuple[object, Sums]]:
-        """Take in usable rows, by default with their posteriors. Yields totals if too many pile up."""
+        """Add usable rows, by default with their posteriors. Yields totals if too many pile up."""
         model = self._model
         points = to_points(vectors, model.d)
         if memberships is None:
@@ -184,7 +184,7 @@ def log_likelihood(
     normalizing constant that ``formulas`` selects. The second is the data's log-likelihood.
     """
     offset = float(model.log_constant(formulas) - model.log_constant())
-    terms = F.zip_with(memberships, "score.log_joint", lambda share, joint: share * (joint + offset))
+    terms = F.zip_with(memberships, "score.log_joint", lambda z, joint: z * (joint + offset))
 
     def total(value: Column | str) -> Column:
         return F.coalesce(F.sum(value), F.lit(0.0))

@@ -125,8 +125,12 @@ def _linear_expectation(model: Mixture, centre: np.ndarray, block: Block) -> Sum
     scores = slopes @ points
     scores += (np.log(model.weights) - (slopes * offsets).sum(axis=1) / 2)[:, None]
     memberships, log_totals = normalize(scores)
-    shift = memberships @ points.T
-    return {"mass": memberships.sum(axis=1), "shift": shift, "log_likelihood": log_totals.sum()}
+    return {
+        "n_rows": len(log_totals),
+        "mass": memberships.sum(axis=1),
+        "shift": memberships @ points.T,
+        "log_likelihood": log_totals.sum(),
+    }
 
 
 class _Scans:
@@ -152,7 +156,10 @@ class _Scans:
             if np.abs(quadratic).sum() < _MAX_QUADRATIC_TERMS * self.n_rows:
                 sums = yield partial(_linear_expectation, model, overall.means)
                 sums["log_likelihood"] += self.n_rows * model.log_constant() - quadratic.sum() / 2
-                return {**sums, "spread": overall.scatter}, overall.means
+                if sums["n_rows"] == self.n_rows:
+                    return {**sums, "spread": overall.scatter}, overall.means
+                # A lost partition came back different, as that of a random sample may.
+                self._overall = None
         sums = yield partial(self._expectation, model, model.means)
         self.n_rows = int(sums["n_rows"])
         return sums, model.means
@@ -223,7 +230,8 @@ def em_step(
 
 
 def _reassignments(models: list[Mixture], block: Block) -> Sums:
-    labels = [model.log_joint(model.fast_distances(block.points)).argmax(axis=0) for model in models]
+    joints = (model.log_joint(model.fast_distances(block.points)) for model in models)
+    labels = [joint.argmax(axis=0) for joint in joints]
     return {"n_reassigned": np.count_nonzero(np.diff(labels, axis=0), axis=1)}
 
 
@@ -244,7 +252,9 @@ def convergence_trace(
         {
             "iteration": fit.num_iterations,
             "log_likelihood": fit.log_likelihood,
-            "expected_log_likelihood": moments.expected_log_likelihood(fit.model, settings.formulas),
+            "expected_log_likelihood": moments.expected_log_likelihood(
+                fit.model, settings.formulas
+            ),
             "min_weight": fit.model.weights.min(),
             "n_reassigned": int(count),
         }

@@ -123,7 +123,9 @@ def weights_by_group(
             for _ in range(iterations):
                 posteriors = _posteriors(densities, weights.repeat(sizes, axis=1))
                 weights = np.add.reduceat(posteriors, sizes.cumsum() - sizes, axis=1) / sizes
-            yield pa.record_batch({"key": keys, "n_rows": sizes, "weight_vector": to_arrow(weights)})
+            yield pa.record_batch(
+                {"key": keys, "n_rows": sizes, "weight_vector": to_arrow(weights)}
+            )
 
     def reweigh_small_groups(small: DataFrame, schema: StructType) -> DataFrame:
         return small.repartition("key").sortWithinPartitions("key").mapInArrow(reweigh, schema)

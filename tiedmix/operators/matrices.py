@@ -26,7 +26,8 @@ def _every_row(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """List rows 1 to ``height`` of each matrix, dealing a tall one's bands out to many tasks."""
     first, height = F.col("first_row"), F.col("height")
     last = F.least(first.cast("bigint") + (BAND_ROWS - 1), height).cast("int")
-    bands = shapes.withColumn("first_row", F.explode(F.sequence(F.lit(1), height, F.lit(BAND_ROWS))))
+    band_starts = F.sequence(F.lit(1), height, F.lit(BAND_ROWS))
+    bands = shapes.withColumn("first_row", F.explode(band_starts))
     # The band list is tiny compared with what it expands to, so Spark must not coalesce it.
     n_tasks = int(shapes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return bands.repartition(n_tasks, *keys, first).select(
@@ -65,7 +66,8 @@ def densify(
         F.col(col).cast("int").alias("col_no"),
         F.col(val).cast("double").alias("val"),
     ).where("row_no >= 1 AND col_no >= 1 AND val IS NOT NULL AND NOT isnan(val)")
-    shapes = kept.groupBy(*keys).agg(F.max("row_no").alias("height"), F.max("col_no").alias("width"))
+    extent = F.max("row_no").alias("height"), F.max("col_no").alias("width")
+    shapes = kept.groupBy(*keys).agg(*extent)
     entries = (
         kept.groupBy(*keys, "row_no", "col_no")
         .agg(F.max("val").alias("val"))
@@ -80,7 +82,7 @@ def densify(
 
 
 def _ordered_arrays(rows: DataFrame, column: str, order: str, keys: Sequence[str]) -> DataFrame:
-    """Return ``(*keys, arrays)``: each group's non-null arrays by ``order``, nulls last, then value.
+    """Return ``(*keys, arrays)``: a group's non-null arrays by ``order``, nulls last, then value.
 
     A group's result is one cell and must fit in one, but a tall group is not sorted in one task:
     its later bands are sorted apart and only joined up at the end. The first band, which is all

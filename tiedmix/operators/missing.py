@@ -70,7 +70,8 @@ def impute(vector: str | Column, model: Mixture) -> Column:
         for part in _condition(model, points):
             candidates = part.residuals + model.means[:, None, :]
             expected = np.einsum("kn,kna->na", part.memberships, candidates)
-            completed[part.gaps, part.positions[:, None]] = np.take_along_axis(expected, part.gaps, 1)
+            at_gaps = np.take_along_axis(expected, part.gaps, axis=1)
+            completed[part.gaps, part.positions[:, None]] = at_gaps
         return completed
 
     fill = vector_udf(fill_gaps, model.d, "array<double>", allow_missing=True)

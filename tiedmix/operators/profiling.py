@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiedmix.errors import TrainingError
+from tiedmix.errors import NO_USABLE_ROWS, TrainingError
 from tiedmix.functions.vectors import is_usable, vector_status
 from tiedmix.plans.frames import local_frame
 from tiedmix.sources.tables import replace_table
@@ -45,7 +45,7 @@ def standard_deviations(rows: DataFrame, column: str, d: int) -> np.ndarray:
     """Return each dimension's population standard deviation, or 1 where it is constant."""
     found = _elements(rows, column, d).groupBy("dim").agg(F.stddev_pop("element")).collect()
     if not found:
-        raise TrainingError("no usable rows: no vector has the right length and only finite numbers")
+        raise TrainingError(NO_USABLE_ROWS)
     return np.array([deviation or 1.0 for _, deviation in sorted(found)])
 
 

@@ -27,7 +27,8 @@ def component_profile(
 
     ``n_uncertain`` counts the assigned rows whose posterior is under ``certainty``.
     """
-    shares = usable_with_scores(rows, column, model, ("component", "memberships", "distance")).select(
+    scored = usable_with_scores(rows, column, model, ("component", "memberships", "distance"))
+    shares = scored.select(
         F.col("component").alias("assigned_to"),
         "distance",
         F.posexplode_outer("memberships").alias("component", "share"),

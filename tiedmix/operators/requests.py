@@ -35,7 +35,7 @@ def output_location(folder: str, name: str) -> str:
 def screen_requests(
     requests: DataFrame, tables: Mapping[str, DataFrame], catalog: DataFrame
 ) -> DataFrame:
-    """Fill in defaults, attach each request's model and add ``status``: its first fault, or null."""
+    """Fill in defaults, attach each request's model and add its first fault as ``status``."""
     models = check_models(catalog).select(
         F.col("model_name").alias("initial_model"),
         F.col("status").alias("model_status"),
@@ -81,7 +81,8 @@ def _train_together(
 
     def train_on(source: tuple) -> dict:
         table, column, d = source
-        with PointBlocks.of(tables[table], vector_column(tables[table], column), d).cached() as blocks:
+        rows = tables[table]
+        with PointBlocks.of(rows, vector_column(rows, column), d).cached() as blocks:
             return blocks.run_each(by_input[source])
 
     with ThreadPoolExecutor(_INPUTS_AT_ONCE) as pool:

@@ -54,7 +54,8 @@ def likeliest(fits: Mapping[str, Fit], margin: float = 0.1) -> str | None:
     Starts that reach the same optimum differ by noise, and the margin keeps the choice stable.
     """
     highest = max((fit.log_likelihood for fit in fits.values()), default=0.0)
-    return min((n for n, fit in fits.items() if highest - fit.log_likelihood <= margin), default=None)
+    near_best = (name for name, fit in fits.items() if highest - fit.log_likelihood <= margin)
+    return min(near_best, default=None)
 
 
 def select_model(

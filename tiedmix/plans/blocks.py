@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import BinaryType, StructType
 
-from tiedmix.errors import TrainingError
+from tiedmix.errors import NO_USABLE_ROWS, TrainingError
 from tiedmix.functions.vectors import as_vector, is_usable
 from tiedmix.moments import Sums, add_sums
 from tiedmix.plans.arrow import chunks, rows_by_key, to_arrow, to_points
@@ -47,7 +47,9 @@ _SUMS_SCHEMA = pa.schema(
         "values": pa.list_(pa.float64()),
     }
 )
-_DRAWS_SCHEMA = pa.schema({"slot": pa.int64(), "time": pa.float64(), "point": pa.list_(pa.float64())})
+_DRAWS_SCHEMA = pa.schema(
+    {"slot": pa.int64(), "time": pa.float64(), "point": pa.list_(pa.float64())}
+)
 
 
 class Block(NamedTuple):
@@ -245,7 +247,10 @@ class PointBlocks:
         return {key: outcomes[key] for key in procedures}
 
     def draw(
-        self, weighers: Sequence[Callable[[np.ndarray], np.ndarray]], count: int, seed: Sequence[int]
+        self,
+        weighers: Sequence[Callable[[np.ndarray], np.ndarray]],
+        count: int,
+        seed: Sequence[int],
     ) -> list[np.ndarray]:
         """Draw ``count`` points with replacement for each weigher, in one scan.
 
@@ -289,7 +294,7 @@ class PointBlocks:
         schema: pa.Schema,
         merge: Callable[[DataFrame], DataFrame],
     ) -> pa.Table:
-        """Reduce each partition by ``task`` and fetch the results, merged first if they are many."""
+        """Reduce each partition by ``task`` and fetch the results, merged first if many."""
         decode, d = self.decode, self.d
 
         def scan_blocks(batches):
@@ -309,7 +314,7 @@ class PointBlocks:
 def require_rows(sums: Sums | None) -> Sums:
     """Pass on the totals of a scan, or fail if it met no point."""
     if sums is None:
-        raise TrainingError("no usable rows: no vector has the right length and only finite numbers")
+        raise TrainingError(NO_USABLE_ROWS)
     return sums
 
 

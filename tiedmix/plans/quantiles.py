@@ -14,9 +14,9 @@ TASKS_PER_SHARD = 1024
 def quantiles_per_group(
     rows: DataFrame, group: str, value: str, levels: Sequence[float], accuracy: int
 ) -> DataFrame:
-    """Return ``(group, n_rows, quantiles)``: values whose ranks err by ``n_rows / accuracy`` at most.
+    """Return ``(group, n_rows, quantiles)``, with ranks off by at most ``n_rows / accuracy``.
 
-    ``percentile_approx`` alone would leave one task to merge a group's sketches from all partitions.
+    With ``percentile_approx`` alone, one task would merge a group's sketches from all partitions.
     Here the sketches are merged per shard of partitions into evenly spaced marks, which are then
     ranked by the rows that they stand for. Each of the two steps gets half of the allowed error.
     """

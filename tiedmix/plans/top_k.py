@@ -1,7 +1,6 @@
 """The first rows of every group, however large a group is."""
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +28,7 @@ def lowest_per_group(
     def local_leaders(batches):
         for chunk in chunks(batches, _CHUNK_BYTES):
             lowest = chunk.group_by([group, item], use_threads=False).aggregate([(value, "min")])
-            lowest = pa.table([lowest[group], lowest[item], lowest[f"{value}_min"]], chunk.column_names)
+            lowest = lowest.rename_columns({f"{value}_min": value}).select(chunk.column_names)
             ordered = lowest.sort_by(
                 [(name, "ascending") for name in (group, value, item)], null_placement="at_start"
             )

@@ -18,7 +18,8 @@ _SQL_FUNCTIONS = {
         coalesce(size(x) = d AND array_max(x) < double('inf')
                  AND NOT array_contains(x, double('-inf')), false)""",
     "squared_distance(x ARRAY<DOUBLE>, y ARRAY<DOUBLE>) RETURNS DOUBLE": """
-        aggregate(zip_with(x, y, (a, b) -> (a - b) * (a - b)), 0D, (total, term) -> total + term)""",
+        aggregate(zip_with(x, y, (a, b) -> (a - b) * (a - b)),
+                  0D, (total, term) -> total + term)""",
     "closest_centroid(centroids ARRAY<ARRAY<DOUBLE>>, x ARRAY<DOUBLE>) RETURNS INT": """
         array_min(filter(
             transform(centroids, (centroid, position) -> named_struct(

@@ -75,7 +75,7 @@ def maintain_em_step(
 
 
 class DailyLearner(Protocol):
-    """A model that is updated once a day, from sums taken under its state at the start of the day."""
+    """A model that is updated once a day, from sums taken under its state at the day's start."""
 
     def initial(self) -> Arrays:
         """Return the state before the first day."""
@@ -117,7 +117,7 @@ class OnlineEm:
 
 @dataclass(frozen=True)
 class SequentialKMeans:
-    """k-means that never reassigns: a centroid is the mean of all rows that were ever given to it."""
+    """k-means that never reassigns: a centroid is the mean of all rows ever given to it."""
 
     centroids: np.ndarray
 
@@ -170,7 +170,9 @@ def learn_daily(
     return start_stream(rows.select(column, arrival), handle, folder, interval)
 
 
-def _apply_day(learner: DailyLearner, last: dict, blocks: PointBlocks, number: int, day: int) -> dict:
+def _apply_day(
+    learner: DailyLearner, last: dict, blocks: PointBlocks, number: int, day: int
+) -> dict:
     """Return the row to publish after ``last``, given one day's part of micro-batch ``number``."""
     state, sums, open_day, n_days = learner.initial(), None, day, last["n_days"] + 1
     if progress := last.get("progress"):

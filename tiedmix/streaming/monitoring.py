@@ -129,7 +129,8 @@ def monitor_outliers(
     than in streaming state, because a late one may join two episodes of any age and size.
     """
     spark = rows.sparkSession
-    outliers, episodes = Versions(spark, f"{folder}/outliers"), Versions(spark, f"{folder}/episodes")
+    outliers = Versions(spark, f"{folder}/outliers")
+    episodes = Versions(spark, f"{folder}/episodes")
     alerts = outlier_alerts(spark, folder)
     located = rows.dropna(subset=["source_id", "measured_at"])
     far_rows = (

@@ -27,7 +27,7 @@ class DriftMonitor:
     A model's baseline is the best average log-density that it has reached on a micro-batch. When a
     micro-batch falls more than ``max_drop`` below that, the model is refitted on the last
     ``window`` micro-batches in another thread and then published. Scoring goes on meanwhile.
-    Micro-batches with under ``min_rows`` scored rows are too noisy to be judged.
+    Micro-batches with under ``min_rows`` scored rows are too noisy to be checked.
 
     Use it as a context manager, so that a refit under way is finished on the way out.
     """
@@ -66,7 +66,7 @@ class DriftMonitor:
             refit.result()
 
     def history(self) -> DataFrame:
-        """Return one row for every micro-batch that was judged."""
+        """Return one row for every micro-batch that was checked."""
         if self._last_check is None:
             return local_frame(self._checks.spark, [], _CHECK_SCHEMA)
         return self._checks.read_all()

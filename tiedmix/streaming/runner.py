@@ -38,7 +38,8 @@ def start_stream(
         .trigger(**trigger)
     )
     # Streams cannot coalesce their shuffles, and every partition of state has a fixed cost.
-    one_per_core = {"spark.sql.shuffle.partitions": rows.sparkSession.sparkContext.defaultParallelism}
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    one_per_core = {"spark.sql.shuffle.partitions": cores}
     with default_settings(rows.sparkSession, one_per_core | (settings or {})):
         return writer.start()
 
