@@ -9,7 +9,7 @@ from tiedmix.functions.gaussian import drop_negligible, memberships_udf, score_u
 from tiedmix.mixture import Formulas, Mixture
 from tiedmix.moments import Sums
 from tiedmix.operators.aggregates import GroupTotals
-from tiedmix.plans.arrow import to_arrow, usable_points, with_nulls
+from tiedmix.plans.arrow import rows_by_key, to_arrow, usable_points, with_nulls
 from tiedmix.plans.frames import arrow_schema
 
 # Spark inlines these into the calling query, so they cost the same as built-in expressions.
@@ -38,26 +38,27 @@ _SQL_FUNCTIONS = {
         THEN transform(sequence(1, d), i -> transform(sequence(1, d), j -> double(i = j))) END""",
 }
 
-
-def _runs_of_equal_rows(*columns: pa.Array):
-    """Yield ``(start, length)`` of each run of consecutive rows that agree in all columns."""
-    rows = pa.StructArray.from_arrays(columns, [str(n) for n in range(len(columns))])
-    start = 0
-    for end in range(1, len(rows) + 1):
-        if end == len(rows) or not rows[end].equals(rows[start]):
-            yield start, end - start
-            start = end
+_E_STEPS = {"gmm_e_step": Formulas.STANDARD, "gmm_e_step_literal": Formulas.LITERAL}
+_E_STEP_FUNCTION = """
+    CREATE OR REPLACE TEMPORARY FUNCTION {name}(
+        x ARRAY<DOUBLE>, weights ARRAY<DOUBLE>, means ARRAY<ARRAY<DOUBLE>>,
+        covariance ARRAY<ARRAY<DOUBLE>>
+    ) RETURNS ARRAY<DOUBLE>
+    RETURN {name}_by_key(x, xxhash64(weights, means, covariance), weights, means, covariance)"""
 
 
 def _e_step_udf(formulas: Formulas):
-    def e_step(x: pa.Array, weights: pa.Array, means: pa.Array, covariance: pa.Array) -> pa.Array:
-        parts = []
-        for start, length in _runs_of_equal_rows(weights, means, covariance):
-            model = Mixture(*(column[start].as_py() for column in (weights, means, covariance)))
-            usable, points = usable_points(x.slice(start, length), model.d)
+    """Return a UDF of a vector, a key that is equal for equal models, and the model's columns."""
+
+    def e_step(vectors: pa.Array, keys: pa.Array, *model_columns: pa.Array) -> pa.Array:
+        parts, positions = [], []
+        for _, at in rows_by_key(keys):
+            model = Mixture(*(column[at[0]].as_py() for column in model_columns))
+            usable, points = usable_points(vectors.take(at), model.d)
             shares = drop_negligible(model.memberships(model.distances(points), formulas))
             parts.append(with_nulls(to_arrow(shares), usable))
-        return pa.concat_arrays(parts)
+            positions.append(at)
+        return pa.concat_arrays(parts).take(np.concatenate(positions).argsort())
 
     return F.arrow_udf(e_step, "array<double>")
 
@@ -73,8 +74,9 @@ def register_functions(spark: SparkSession) -> None:
     """
     for signature, body in _SQL_FUNCTIONS.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
-    spark.udf.register("gmm_e_step", _e_step_udf(Formulas.STANDARD))
-    spark.udf.register("gmm_e_step_literal", _e_step_udf(Formulas.LITERAL))
+    for name, formulas in _E_STEPS.items():
+        spark.udf.register(f"{name}_by_key", _e_step_udf(formulas))
+        spark.sql(_E_STEP_FUNCTION.format(name=name))
 
 
 def _term_shapes(model: Mixture) -> dict[str, tuple]:

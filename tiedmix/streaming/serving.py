@@ -74,10 +74,12 @@ def score_stream(
     folder: str,
     interval: str | None = None,
     after_batch: Callable[[int], None] | None = None,
+    keep_vectors: bool = True,
 ) -> StreamingQuery:
     """Store every row with the name and the scores of the model in service when it arrived.
 
-    ``after_batch`` is called with each micro-batch's number once its rows are stored.
+    ``after_batch`` is called with each micro-batch's number once its rows are stored. Leaving out
+    the vectors saves most of the writing, but a `DriftMonitor` needs them.
     """
     scored = scored_rows(rows.sparkSession, folder)
     registry.current()
@@ -85,7 +87,8 @@ def score_stream(
     def handle(batch: DataFrame, number: int) -> None:
         served = registry.current()
         named = batch.withColumn("model_name", F.lit(served.name))
-        scored.write(number, with_scores(named, column, served.model, ASSIGNMENT))
+        scores = with_scores(named, column, served.model, ASSIGNMENT)
+        scored.write(number, scores if keep_vectors else scores.drop(column))
         if after_batch:
             after_batch(number)
 
