@@ -34,7 +34,7 @@ GROUPS = {
 ROUTES = [
     pytest.param(10_000, id="all in tasks"),
     pytest.param(100, id="mixed"),
-    pytest.param(0, id="all by scans"),
+    pytest.param(1, id="all by scans"),
 ]
 
 

@@ -5,7 +5,7 @@ its points stay where they were read and it is iterated by table scans, which a
 large groups share. Both routes use every row and give the same result.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import numpy as np
@@ -20,7 +20,7 @@ from tiedmix.moments import add_sums
 from tiedmix.plans.blocks import PointBlocks, Procedure, own_tag, split_block
 from tiedmix.plans.frames import broadcast_if_small, local_frame, pages
 from tiedmix.sources.models import models_per_scan
-from tiedmix.sources.workspace import materialize
+from tiedmix.sources.workspace import materialize, output_folder
 
 # The most point data of one group that a single task is given.
 TASK_BYTES = 32 << 20
@@ -57,28 +57,59 @@ def iterate_groups(
     rows, and the result schema. ``large_group`` makes the procedure for one larger group, which
     returns that group's result rows; a group whose procedure fails gives none.
     """
-    task_rows = TASK_BYTES // (8 * model.d) if task_rows is None else task_rows
+    task_rows = task_rows or TASK_BYTES // (8 * model.d)
     keyed = rows.where(F.col(key).isNotNull()).select(
         F.col(key).alias("key"), F.col(column).alias("points")
     )
     result_schema = StructType([keyed.schema["key"], *StructType.fromDDL(schema)])
     # Counting before the usability filter reads only the key, and errs on the safe side.
-    large = materialize(keyed.groupBy("key").count().where(F.col("count") > task_rows))
+    sizes = keyed.groupBy("key").agg(F.ceil(F.count("*") / task_rows).alias("n_tasks"))
+    large = materialize(sizes.where("n_tasks > 1"))
     n_large = large.count()
 
-    small = keyed.where(is_usable("points", model.d)).withColumn("points", as_vector("points"))
-    if n_large:
-        small = small.join(broadcast_if_small(large, n_large), "key", "left_anti")
-    result = small_groups(small, result_schema)
-    page_size = models_per_scan(model.k, model.d)
-    for page in pages(large.coalesce(1 + n_large // page_size), page_size) if n_large else ():
-        procedures = {group.key: large_group() for group in page}
-        members = keyed.where(F.col("key").isin(list(procedures)))
+    usable = keyed.where(is_usable("points", model.d)).withColumn("points", as_vector("points"))
+    if not n_large:
+        return small_groups(usable, result_schema).withColumnRenamed("key", key)
+
+    spark = rows.sparkSession
+    finished, page_size = output_folder(spark), models_per_scan(model.k, model.d)
+    for members, keys in _large_group_pages(usable, large, n_large, page_size):
         with PointBlocks.of(members, "points", model.d, tag=F.col("key")).cached() as blocks:
-            outcomes = blocks.run_each(procedures, own_tag)
-        finished = local_frame(rows.sparkSession, _result_rows(outcomes), result_schema)
-        result = result.unionByName(materialize(finished))
-    return result.withColumnRenamed("key", key)
+            outcomes = blocks.run_each({group: large_group() for group in keys}, own_tag)
+        local_frame(spark, _result_rows(outcomes), result_schema).write.parquet(finished, "append")
+
+    small = usable.join(broadcast_if_small(large, n_large), "key", "left_anti")
+    return (
+        small_groups(small, result_schema)
+        .unionByName(spark.read.schema(result_schema).parquet(finished))
+        .withColumnRenamed("key", key)
+    )
+
+
+def _large_group_pages(
+    usable: DataFrame, large: DataFrame, n_large: int, page_size: int
+) -> Iterator[tuple[DataFrame, list]]:
+    """Yield the rows and the keys of the large groups, at most ``page_size`` groups at a time.
+
+    If one page will not do, those rows are first stored in parts, each group salted over as many
+    tasks as its size needs. A page then reads its own part instead of the whole table.
+    """
+    n_parts = 1 if n_large <= page_size else 2 * n_large // page_size
+    part = F.pmod(F.xxhash64("key"), F.lit(n_parts)) if n_parts > 1 else F.lit(0)
+    members = usable.withColumn("part", part)
+    if n_parts > 1:
+        folder = output_folder(usable.sparkSession)
+        salted = (
+            members.withColumn("split", F.spark_partition_id())
+            .join(broadcast_if_small(large, n_large), "key")
+            .repartition("key", F.pmod("split", "n_tasks"))
+        )
+        salted.select(members.columns).write.partitionBy("part").parquet(folder)
+        members = usable.sparkSession.read.schema(members.schema).parquet(folder)
+    for number in range(n_parts):
+        for page in pages(large.where(part == number).coalesce(1), page_size):
+            keys = [group.key for group in page]
+            yield members.where((F.col("part") == number) & F.col("key").isin(keys)), keys
 
 
 def _result_rows(outcomes: dict) -> Iterable[dict]:
