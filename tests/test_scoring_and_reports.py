@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 from tests import brute_force as brute
 from tests.builders import ODD_VECTORS, PAIR, SIX_POINTS, draw, frame, plain, point_frame
 from tests.compare import assert_rows
-from tiedmix import InvalidModelError, Mixture, register_functions, register_mixture, with_scores
+from tiedmix import (
+    EmSettings,
+    InvalidModelError,
+    Mixture,
+    em_step,
+    register_functions,
+    register_mixture,
+    with_scores,
+)
 from tiedmix.functions.centroids import closest_centroid
 from tiedmix.functions.dates import utc_day, utc_hour, utc_week
 from tiedmix.functions.gaussian import memberships
@@ -134,6 +142,23 @@ def test_grouped_aggregates_take_memberships_as_given(spark, formulas):
     assert_rows(spark.sql(statement, rows=rows), steps)
 
 
+@pytest.mark.parametrize(
+    ("formulas", "objective"), [("standard", -16.842554796), ("literal", -17.612761733)]
+)
+def test_the_single_steps_compose_to_one_iteration(six, formulas, objective):
+    rows = six.withColumn("z", memberships("points", PAIR, formulas))
+    updated = sorted(aggregates.update_weight(rows, "points", "z", 2, 2).collect())
+    weights = [row.weight for row in updated if row.dim == 0]
+    means = np.reshape([row.mean for row in updated], (2, 2))
+    moved = Mixture(weights, means, PAIR.covariance)
+    cells = sorted(aggregates.update_covariance(rows, "points", "z", moved, formulas).collect())
+    model = Mixture(weights, means, np.reshape([cell.covariance for cell in cells], (2, 2)))
+
+    assert_rows(em_step(six, "points", PAIR, EmSettings(formulas=formulas)), [(*plain(model), 6)])
+    total = aggregates.log_likelihood(rows, "points", "z", model, formulas).first()
+    assert total.expected_log_likelihood == pytest.approx(objective, abs=1e-8)
+
+
 def test_agreement_ignores_how_labels_are_numbered(six):
     for label, figures in (("if(pid < 3, 9, -4)", (1.0, 1.0)), ("5", (1.0, 0.0))):
         counts = reports.label_agreement(six.withColumn("l", F.expr(label)), "points", PAIR, "l")

@@ -111,6 +111,8 @@ def test_em_step_counts_a_repeated_delivery_once(spark, feed):
     distinct = np.vstack([x, x[1]])
     expected = brute.maximize(distinct, brute.memberships(distinct, plain(PAIR)))
     assert_rows(learning.learned_models(spark, feed.folder).read(), [(*expected, 31)])
+    with pytest.raises(InvalidModelError, match="another model"):
+        learning.maintain_em_step(feed.rows, "points", Mixture.around(PAIR.means), feed.folder)
 
 
 @pytest.mark.parametrize(

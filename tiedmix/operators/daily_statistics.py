@@ -7,6 +7,7 @@ from tiedmix.functions.dates import utc_day
 from tiedmix.functions.matrices import array_literal
 from tiedmix.mixture import Mixture
 from tiedmix.operators.aggregates import add_up_sums, group_sums
+from tiedmix.sources.models import model_folder
 from tiedmix.sources.versions import Versions
 
 # Below this weight a component's mean rests on next to nothing, and is not reported.
@@ -14,14 +15,11 @@ MIN_WEIGHT = 1e-9
 
 
 class DailyStatistics:
-    """A stored table of `group_sums` per UTC ``measured_day``, under one model's posteriors.
-
-    Sums under different models cannot be added, so each model has its own sub-folder.
-    """
+    """A stored table of `group_sums` per UTC ``measured_day``, under one model's posteriors."""
 
     def __init__(self, spark: SparkSession, folder: str, model: Mixture):
         self.model = model
-        self._snapshots = Versions(spark, f"{folder}/model-{model.digest[:16]}")
+        self._snapshots = Versions(spark, model_folder(folder, model))
 
     def add_load(self, number: int, rows: DataFrame, column: str, timestamp: str) -> None:
         """Merge a load into the stored days, late rows included.

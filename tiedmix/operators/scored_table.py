@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tiedmix.mixture import Mixture
 from tiedmix.operators.scoring import ASSIGNMENT, with_scores
 from tiedmix.plans.top_k import first_per_key
+from tiedmix.sources.models import model_folder
 from tiedmix.sources.versions import Versions
 
 _SCORE_COLUMNS = ("pid", *ASSIGNMENT, "change_id")
@@ -25,8 +26,8 @@ class ScoredTable:
 
     def __init__(self, spark: SparkSession, folder: str, model: Mixture):
         self.model = model
-        self._scores = Versions(spark, f"{folder}/scores")
-        self._changes = Versions(spark, f"{folder}/changes")
+        self._scores = Versions(spark, f"{model_folder(folder, model)}/scores")
+        self._changes = Versions(spark, f"{model_folder(folder, model)}/changes")
 
     def create(self, points: DataFrame) -> None:
         """Score ``(pid, points, received_at)`` rows, unless the table exists.

@@ -20,7 +20,7 @@ from pyspark import StorageLevel, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import BinaryType, StructType
+from pyspark.sql.types import StructType
 
 from tiedmix.errors import NO_USABLE_ROWS, TrainingError
 from tiedmix.functions.vectors import as_vector, is_usable
@@ -112,10 +112,19 @@ def _blocks_from_tagged_rows(batches: Iterable[pa.RecordBatch], d: int) -> Itera
             yield from split_block(tag, points.take(positions, axis=1))
 
 
+def _pack(points: np.ndarray) -> tuple[str, bytes]:
+    """Return a block's element type and bytes: single precision, at half the size, if lossless."""
+    with np.errstate(over="ignore"):
+        narrow = points.astype(np.float32)
+    kept = narrow if (narrow == points).all() else points
+    return kept.dtype.str, kept.tobytes()
+
+
 def _blocks_from_packed(batches: Iterable[pa.RecordBatch], d: int) -> Iterator[Block]:
     for batch in batches:
-        for tag, packed in zip(batch["tag"].to_pylist(), batch["points"]):
-            yield Block(tag, np.frombuffer(packed.as_buffer()).reshape(d, -1))
+        for tag, element_type, packed in zip(*batch.columns):
+            points = np.frombuffer(packed.as_buffer(), element_type.as_py())
+            yield Block(tag.as_py(), points.astype(float, copy=False).reshape(d, -1))
 
 
 @dataclass(frozen=True)
@@ -172,12 +181,14 @@ class PointBlocks:
         Pass ``n_rows`` when the points are a known, small part of the table that is scanned.
         """
         source, decode, d = self._balanced(n_rows), self.decode, self.d
-        schema = StructType([self.frame.schema["tag"]]).add("points", BinaryType())
+        schema = StructType([self.frame.schema["tag"]])
+        schema = schema.add("element_type", "string").add("points", "binary")
         packed_schema = arrow_schema(schema)
 
         def pack(batches):
             for tag, points in decode(batches, d):
-                yield pa.record_batch([[tag], [points.tobytes()]], schema=packed_schema)
+                element_type, content = _pack(points)
+                yield pa.record_batch([[tag], [element_type], [content]], schema=packed_schema)
 
         packed = source.frame.mapInArrow(pack, schema).persist(StorageLevel.MEMORY_AND_DISK_DESER)
         try:

@@ -56,6 +56,11 @@ def save_model(spark: SparkSession, model: Mixture, table: str) -> DataFrame:
     return replace_table(model_frame(spark, model), table)
 
 
+def model_folder(folder: str, model: Mixture) -> str:
+    """Return a model's own sub-folder, for results that must not be mixed with another model's."""
+    return f"{folder}/model-{model.digest[:16]}"
+
+
 def model_status() -> Column:
     """Return `diagnose` of the model in each row."""
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tiedmix.errors import TrainingError
+from tiedmix.errors import InvalidModelError, TrainingError
 from tiedmix.functions.dates import utc_day
 from tiedmix.functions.vectors import is_usable
 from tiedmix.mixture import MODEL_COLUMNS, Mixture
@@ -51,6 +51,8 @@ def maintain_em_step(
     ).otherwise(F.col(column))
     usable = rows.where(is_usable(column, model.d)).withColumn(column, without_negative_zeros)
     stored = totals.read_row()
+    if stored and stored.pop("model") != model.digest:
+        raise InvalidModelError(f"the stream in {folder!r} was begun with another model")
     sums = stored and _to_arrays(stored)
 
     def handle(batch: DataFrame, number: int) -> None:
@@ -63,7 +65,7 @@ def maintain_em_step(
             if arrived is None:
                 return
             sums = add_sums(sums, arrived)
-            totals.write_row(number, _to_lists(sums))
+            totals.write_row(number, {**_to_lists(sums), "model": model.digest})
         try:
             parameters = Moments.from_sums(sums, model.means).parameters()
         except TrainingError:
