@@ -18,6 +18,7 @@ from tiedmix.operators import aggregates as aggregate_operators
 from tiedmix.operators.em import em
 from tiedmix.operators.grouped import fit_by_group, weights_by_group
 from tiedmix.plans import frames, quantiles
+from tiedmix.plans import groups as group_plans
 from tiedmix.plans.blocks import PointBlocks
 from tiedmix.plans.top_k import first_per_key, lowest_per_group
 from tiedmix.session import default_settings
@@ -75,6 +76,17 @@ def test_more_large_groups_than_fit_a_scan_or_a_broadcast(skewed, monkeypatch):
     assert_rows(weights, expected_weights(2))
 
 
+@pytest.mark.parametrize("splits_per_core", [0, 8], ids=["stored", "cached"])
+def test_one_tag_at_a_time(skewed, monkeypatch, splits_per_core):
+    monkeypatch.setattr(group_plans, "_CACHED_SPLITS_PER_CORE", splits_per_core)
+    points = PointBlocks.of(skewed, "points", 2, tag=F.col("site"))
+    sizes = [
+        (site, blocks.sum(lambda block: {"n_rows": block.points.shape[1]})["n_rows"])
+        for site, blocks in group_plans.one_tag_at_a_time(points)
+    ]
+    assert sizes == sorted((site, len(x)) for site, x in GROUPS.items())
+
+
 def test_group_sums_are_whole_when_a_task_has_to_flush(skewed, monkeypatch):
     whole = aggregate_operators.group_sums(skewed, "site", "points", PAIR).collect()
     monkeypatch.setattr(aggregate_operators, "_HELD_NUMBERS", 1)

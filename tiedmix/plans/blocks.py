@@ -29,13 +29,18 @@ from tiedmix.plans.arrow import chunks, rows_by_key, to_arrow, to_points
 from tiedmix.plans.frames import arrow_schema, sum_arrays
 from tiedmix.session import default_settings
 
-# A block and the arrays derived from it should fit in a core's cache.
+# A block and the arrays derived from it should fit in a core's cache. It also stays under half a
+# megabyte, beyond which the JVM pads an array with space that Spark's memory accounting misses.
 _BLOCK_ROWS = 16384
-_BLOCK_BYTES = 1 << 20
+_BLOCK_BYTES = 511 << 10
 # Handing blocks to Python one by one is three times as fast as in Spark's usual 64 MB batches.
 _SCAN_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": _BLOCK_BYTES}
+# Caching them one by one lets a scan skip blocks by tag, and needs less heap once they spill.
+_CACHE_SETTINGS = {"spark.sql.inMemoryColumnarStorage.batchSize": 1}
 # How much input a task sorts by tag at once; more gives fuller blocks when there are many tags.
 _SORT_BYTES = 32 << 20
+# Less work than this is not worth a task of its own.
+_MIN_TASK_BYTES = 2 << 20
 # Results of up to this many tasks are fetched as they are. Beyond it, Spark merges them first.
 MAX_DIRECT_TASKS = 32
 
@@ -101,7 +106,7 @@ def split_block(tag: Any, points: np.ndarray) -> Iterator[Block]:
 
 
 def _blocks_from_rows(batches: Iterable[pa.RecordBatch], d: int) -> Iterator[Block]:
-    for rows in chunks(batches, _BLOCK_BYTES):
+    for rows in chunks(batches, 4 * _BLOCK_BYTES):
         yield from split_block(0, to_points(rows["points"], d))
 
 
@@ -169,7 +174,7 @@ class PointBlocks:
             n_tasks, modest = min(cores, 4 * self.n_tasks), 0 < 2 * self.n_tasks <= cores
         else:
             size = 8 * self.d * n_rows
-            n_tasks, modest = min(cores, 1 + size // _BLOCK_BYTES), size < cores * _SORT_BYTES
+            n_tasks, modest = min(cores, 1 + size // _MIN_TASK_BYTES), size < cores * _SORT_BYTES
         if not modest:
             return self
         return replace(self, frame=self.frame.repartition(n_tasks), n_tasks=n_tasks)
@@ -190,7 +195,9 @@ class PointBlocks:
                 element_type, content = _pack(points)
                 yield pa.record_batch([[tag], [element_type], [content]], schema=packed_schema)
 
-        packed = source.frame.mapInArrow(pack, schema).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        packed = source.frame.mapInArrow(pack, schema)
+        with default_settings(packed.sparkSession, _CACHE_SETTINGS):
+            packed.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         try:
             yield replace(source, frame=packed, decode=_blocks_from_packed)
         finally:

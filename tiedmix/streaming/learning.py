@@ -1,5 +1,6 @@
 """Models that learn from a stream, seeing each point once and keeping only their statistics."""
 
+from contextlib import closing
 from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Protocol
@@ -17,6 +18,7 @@ from tiedmix.moments import Moments, Sums, add_sums
 from tiedmix.operators.em import standard_expectation
 from tiedmix.operators.kmeans import assignment_sums
 from tiedmix.plans.blocks import Kernel, PointBlocks
+from tiedmix.plans.groups import one_tag_at_a_time
 from tiedmix.sources.versions import Versions
 from tiedmix.streaming.runner import STATE_ON_DISK, replay_state, start_stream
 
@@ -162,10 +164,11 @@ def learn_daily(
     def handle(batch: DataFrame, number: int) -> None:
         nonlocal version, last
         dated = batch.dropna(subset=arrival)
-        with PointBlocks.of(dated, column, d, tag=F.unix_date(utc_day(arrival))).cached() as blocks:
-            for (day,) in sorted(blocks.tags().collect()):
+        points = PointBlocks.of(dated, column, d, tag=F.unix_date(utc_day(arrival)))
+        with closing(one_tag_at_a_time(points)) as days:
+            for day, blocks in days:
                 if "progress" not in last or [number, day] > last["progress"]["position"]:
-                    last = _apply_day(learner, last, blocks.where(F.col("tag") == day), number, day)
+                    last = _apply_day(learner, last, blocks, number, day)
                     version += 1
                     published.write_row(version, last)
 
