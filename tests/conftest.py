@@ -19,15 +19,17 @@ def spark(tmp_path_factory):
 
 
 def _data_set(name: str) -> str:
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], name)
-    if name == "odd" and not os.path.isdir(folder):
-        pytest.skip("the data set with extra nulls and repeats is not installed")
-    return folder
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
-@pytest.fixture(scope="session", params=["sf0.001", "odd"])
+def _data_sets_for_jobs() -> list[str]:
+    """Name the data sets in ``TEST_DATA_SETS``, or else the most demanding one at hand."""
+    hardest = "odd" if os.path.isdir(_data_set("odd")) else "sf0.01"
+    return os.environ.get("TEST_DATA_SETS", hardest).split(",")
+
+
+@pytest.fixture(scope="session", params=_data_sets_for_jobs())
 def data_dir(request) -> str:
-    """A small data set, and a larger one with extra nulls, repeated rows and repeated keys."""
     return _data_set(request.param)
 
 
