@@ -286,7 +286,7 @@ def silhouette(rows: DataFrame, column: str | Column, centroids: np.ndarray) ->
     plus the cluster's variance. Two scans therefore give the exact value, without any pairs.
     """
     centroids, report = np.asarray(centroids, float), []
-    with PointBlocks.of(rows, column, centroids.shape[1]).cached() as blocks:
+    with PointBlocks.of(rows, column, centroids.shape[1]).cached(balance=False) as blocks:
         clusters = blocks.sum(assignment_sums(centroids))
         if clusters:
             totals = blocks.sum(partial(_silhouette_sums, centroids, clusters))["silhouette"]

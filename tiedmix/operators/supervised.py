@@ -38,7 +38,7 @@ def fit_classifier(
     Returns the mixture and its components' labels, in ascending order.
     """
     labelled = rows.dropna(subset=label)
-    with PointBlocks.of(labelled, column, d, tag=F.col(label)).cached() as blocks:
+    with PointBlocks.of(labelled, column, d, tag=F.col(label)).cached(balance=False) as blocks:
         moments, components = _class_moments(blocks)
     return moments.to_mixture(ridge=ridge), list(components)
 
@@ -95,5 +95,5 @@ def start_from_memberships(
         is_usable(memberships, k) & (F.array_min(memberships) >= 0) & (F.array_max(memberships) > 0)
     )
     joined = F.concat(as_vector(column), as_vector(memberships))
-    with PointBlocks.of(graded, joined, d + k).cached() as blocks:
+    with PointBlocks.of(graded, joined, d + k).cached(balance=False) as blocks:
         return blocks.run(settled_moments(_graded_sums, k, d)).to_mixture(ridge=ridge)

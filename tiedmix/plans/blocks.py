@@ -180,12 +180,13 @@ class PointBlocks:
         return replace(self, frame=self.frame.repartition(n_tasks), n_tasks=n_tasks)
 
     @contextmanager
-    def cached(self, n_rows: int | None = None) -> Iterator["PointBlocks"]:
+    def cached(self, n_rows: int | None = None, balance: bool = True) -> Iterator["PointBlocks"]:
         """Pack the points and keep them on the executors for the length of a ``with`` block.
 
-        Pass ``n_rows`` when the points are a known, small part of the table that is scanned.
+        Pass ``n_rows`` when the points are a known, small part of the table that is scanned, and
+        turn ``balance`` off when they are read too few times to repay a shuffle.
         """
-        source, decode, d = self._balanced(n_rows), self.decode, self.d
+        source, decode, d = self._balanced(n_rows) if balance else self, self.decode, self.d
         schema = StructType([self.frame.schema["tag"]])
         schema = schema.add("element_type", "string").add("points", "binary")
         packed_schema = arrow_schema(schema)

@@ -36,7 +36,7 @@ def one_tag_at_a_time(points: PointBlocks) -> Iterator[tuple[Any, PointBlocks]]:
     """
     spark = points.frame.sparkSession
     if points.n_tasks <= _CACHED_SPLITS_PER_CORE * spark.sparkContext.defaultParallelism:
-        with points.cached() as blocks:
+        with points.cached(balance=False) as blocks:
             for (tag,) in sorted(blocks.tags().collect()):
                 yield tag, blocks.where(F.col("tag") == tag)
         return
