@@ -46,10 +46,10 @@ def array_to_2d(packed: str | Column) -> Column:
 
 
 def collect_ordered(value: str | Column, *order: str | Column) -> Column:
-    """Aggregate a group's values into one array, sorted by ``order`` and then by value.
+    """Aggregate a group's non-null values into one array, sorted by ``order`` and then by value.
 
     The group must be bounded, since it ends up in a single cell.
     """
     keys = [to_column(key).alias(f"key_{position}") for position, key in enumerate(order)]
-    entries = F.collect_list(F.struct(*keys, to_column(value).alias("value")))
-    return F.sort_array(entries).getField("value")
+    entry = F.when(F.isnotnull(value), F.struct(*keys, to_column(value).alias("value")))
+    return F.sort_array(F.collect_list(entry)).getField("value")

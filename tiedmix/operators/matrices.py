@@ -49,9 +49,7 @@ def _zero_filled(entries: Column, width: Column) -> Column:
     return F.concat(F.flatten(runs), zeros_after(F.size(entries) - 1, width))
 
 
-def densify(
-    cells: DataFrame, row: str, col: str, val: str, keys: Sequence[str] = ()
-) -> DataFrame:
+def densify(cells: DataFrame, row: str, col: str, val: str, keys: Sequence[str] = ()) -> DataFrame:
     """Turn cells into ``(*keys, row_no, val)``, with one zero-filled array per matrix row.
 
     Cells without a position of at least 1, or with a null or NaN value, are ignored. A repeated
@@ -91,15 +89,12 @@ def _ordered_arrays(rows: DataFrame, column: str, order: str, keys: Sequence[str
     position, array = F.col("position"), F.col("array")
     rows = rows.select(*keys, F.col(order).alias("position"), F.col(column).alias("array"))
     first_band = rows.where(position.isNull() | (position < BAND_ROWS)).select(
-        *keys, position, F.when(array.isNull(), F.array()).otherwise(F.array(array)).alias("arrays")
+        *keys, position, F.when(array.isNotNull(), F.array(array)).alias("arrays")
     )
     later_bands = (
         rows.where(position >= BAND_ROWS)
         .groupBy(*keys, F.floor(position / BAND_ROWS))
-        .agg(
-            F.min(position).alias("position"),
-            F.array_compact(collect_ordered(array, position)).alias("arrays"),
-        )
+        .agg(F.min(position).alias("position"), collect_ordered(array, position).alias("arrays"))
         .select(first_band.columns)
     )
     in_order = collect_ordered("arrays", position.isNull(), position)
