@@ -2,6 +2,7 @@
 
 import os
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -69,6 +70,13 @@ def test_weights_by_group_across_arrow_batches(spark, skewed, task_rows):
         assert_rows(weights, expected_weights(5))
 
 
+def test_large_groups_with_timestamp_keys(skewed):
+    rows = skewed.withColumn("hour", F.timestamp_seconds(F.crc32("site")))
+    weights = weights_by_group(rows, "hour", "points", PAIR, 2, task_rows=100)
+    expected = [(zlib.crc32(site.encode()), *rest) for site, *rest in expected_weights(2)]
+    assert_rows(weights.withColumn("hour", F.unix_seconds("hour")), expected)
+
+
 def test_more_large_groups_than_fit_a_scan_or_a_broadcast(skewed, monkeypatch):
     monkeypatch.setattr(models, "NUMBERS_PER_SCAN", 2 * models.model_size(2, 2))
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 1)

@@ -85,55 +85,56 @@ def iterate_groups(
     result_schema = StructType([keyed.schema["key"], *StructType.fromDDL(schema)])
     # Counting before the usability filter reads only the key, and errs on the safe side.
     sizes = keyed.groupBy("key").agg(F.ceil(F.count("*") / task_rows).alias("n_tasks"))
-    large = materialize(sizes.where("n_tasks > 1"))
+    large = materialize(
+        sizes.where("n_tasks > 1").withColumn("number", F.monotonically_increasing_id())
+    )
     n_large = large.count()
 
     usable = keyed.where(is_usable("points", model.d)).withColumn("points", as_vector("points"))
     if not n_large:
         return small_groups(usable, result_schema).withColumnRenamed("key", key)
 
-    spark = rows.sparkSession
+    spark, numbered_schema = rows.sparkSession, f"number bigint, {schema}"
     finished, page_size = output_folder(spark), models_per_scan(model.k, model.d)
-    for members, keys in _large_group_pages(usable, large, n_large, page_size):
-        with PointBlocks.of(members, "points", model.d, tag=F.col("key")).cached() as blocks:
-            outcomes = blocks.run_each({group: large_group() for group in keys}, own_tag)
-        local_frame(spark, _result_rows(outcomes), result_schema).write.parquet(finished, "append")
-
-    small = usable.join(broadcast_if_small(large, n_large), "key", "left_anti")
-    return (
-        small_groups(small, result_schema)
-        .unionByName(spark.read.schema(result_schema).parquet(finished))
-        .withColumnRenamed("key", key)
-    )
+    for members, numbers in _large_group_pages(usable, large, n_large, page_size):
+        with PointBlocks.of(members, "points", model.d, tag=F.col("number")).cached() as blocks:
+            outcomes = blocks.run_each({number: large_group() for number in numbers}, own_tag)
+        results = local_frame(spark, _result_rows(outcomes), numbered_schema)
+        results.write.parquet(finished, "append")
+
+    large = broadcast_if_small(large, n_large)
+    by_scans = spark.read.schema(numbered_schema).parquet(finished).join(large, "number")
+    in_tasks = small_groups(usable.join(large, "key", "left_anti"), result_schema)
+    return in_tasks.union(by_scans.select(result_schema.names)).withColumnRenamed("key", key)
 
 
 def _large_group_pages(
     usable: DataFrame, large: DataFrame, n_large: int, page_size: int
-) -> Iterator[tuple[DataFrame, list]]:
-    """Yield the rows and the keys of the large groups, at most ``page_size`` groups at a time.
+) -> Iterator[tuple[DataFrame, list[int]]]:
+    """Yield the rows and the numbers of the large groups, at most ``page_size`` groups at a time.
 
     If one page will not do, those rows are first stored in parts, each group salted over as many
     tasks as its size needs. A page then reads its own part instead of the whole table.
     """
     n_parts = 1 if n_large <= page_size else 2 * n_large // page_size
-    part = F.pmod(F.xxhash64("key"), F.lit(n_parts)) if n_parts > 1 else F.lit(0)
-    members = usable.withColumn("part", part)
+    large = large.withColumn("part", F.pmod(F.hash("number"), F.lit(n_parts)))
+    members = usable.withColumn("split", F.spark_partition_id()).join(
+        broadcast_if_small(large, n_large), "key"
+    )
     if n_parts > 1:
         folder = output_folder(usable.sparkSession)
-        salted = (
-            members.withColumn("split", F.spark_partition_id())
-            .join(broadcast_if_small(large, n_large), "key")
-            .repartition("key", F.pmod("split", "n_tasks"))
-        )
-        salted.select(members.columns).write.partitionBy("part").parquet(folder)
-        members = usable.sparkSession.read.schema(members.schema).parquet(folder)
-    for number in range(n_parts):
-        for page in pages(large.where(part == number).coalesce(1), page_size):
-            keys = [group.key for group in page]
-            yield members.where((F.col("part") == number) & F.col("key").isin(keys)), keys
+        salted = members.repartition("number", F.pmod("split", "n_tasks"))
+        salted = salted.select("number", "points", "part")
+        salted.write.partitionBy("part").parquet(folder)
+        members = usable.sparkSession.read.schema(salted.schema).parquet(folder)
+    for part in range(n_parts):
+        in_part = F.col("part") == part
+        for page in pages(large.where(in_part).select("number").coalesce(1), page_size):
+            numbers = [group.number for group in page]
+            yield members.where(in_part & F.col("number").isin(numbers)), numbers
 
 
 def _result_rows(outcomes: dict) -> Iterable[dict]:
-    for key, outcome in outcomes.items():
+    for number, outcome in outcomes.items():
         if not isinstance(outcome, TrainingError):
-            yield from ({"key": key, **row} for row in outcome)
+            yield from ({"number": number, **row} for row in outcome)
