@@ -41,7 +41,7 @@ def test_draws_follow_the_weights_and_count_repeats(spark, partitions):
 
 def test_the_same_seed_gives_the_same_clustering(spark):
     rows = point_frame(spark, np.random.default_rng(0).normal(size=(200, 2)))
-    first, again, other = (kmeans(rows, "points", 3, 2, seed=seed).seeds for seed in (5, 5, 6))
+    first, again, other = (kmeans(rows, "points", 3, 2, seed=seed).seeds for seed in (5, 5, -6))
     assert (first == again).all() and (first != other).any()
 
 
@@ -53,10 +53,12 @@ def test_rare_points_are_found_among_many_copies(spark, cluster):
         cluster(rows, "points", 20)
 
 
-@pytest.mark.parametrize("call", [(0,), (2, 0), (2, 20, -0.1)])
+@pytest.mark.parametrize(
+    "call", [("points", 0), ("points", 2, 0), ("points", 2, 20, -0.1), ("pid", 2), ("absent", 2)]
+)
 def test_bad_arguments(spark, call):
     with pytest.raises(ArgumentError):
-        kmeans(point_frame(spark, SIX_POINTS), "points", *call)
+        kmeans(point_frame(spark, SIX_POINTS), *call)
 
 
 def test_empty_cluster_keeps_its_centroid(spark):

@@ -164,6 +164,9 @@ def test_failed_training_names_the_cause_and_keeps_the_output(spark, six, out):
     for rows in (point_frame(spark, ODD_VECTORS), point_frame(spark, [])):
         with pytest.raises(TrainingError, match="no usable rows"):
             train(spark, rows, "points", model_frame(spark, PAIR), out, 2)
+    huge = point_frame(spark, [*SIX_POINTS, [1e200, 0.0]])
+    with pytest.raises(TrainingError, match="overflow"):
+        train(spark, huge, "points", model_frame(spark, PAIR), out, 2)
     with pytest.raises(TrainingError, match="empty component"):
         train(spark, six, "points", model_frame(spark, STRANDED), out, 2)
     assert_rows(spark.read.parquet(out), [TRAINED["standard"]])

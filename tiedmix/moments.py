@@ -84,6 +84,8 @@ class Moments:
     def from_sums(cls, sums: Sums, anchors: np.ndarray) -> "Moments":
         """Move sums from their anchors to the means. A component without mass keeps its anchor."""
         mass, shift, spread = sums["mass"], sums["shift"], sums["spread"]
+        if not np.isfinite(spread).all():
+            raise TrainingError("overflow: some values are too large to be squared; rescale them")
         steps = shift / np.where(mass == 0, 1, mass)[:, None]
         moved = "ka,kb->kab" if spread.ndim == 3 else "ka,kb->ab"
         scatter = spread - np.einsum(moved, shift, steps)

@@ -109,10 +109,8 @@ def _member_means(centroids: np.ndarray, sums: Sums) -> np.ndarray:
 
 
 def _clustering(seeds, centroids, sums: Sums, num_rounds: int, units=1.0) -> Clustering:
-    means = _member_means(centroids, sums) * units
-    return Clustering(
-        seeds, centroids * units, sums["n_members"], means, sums["squared_error"], num_rounds
-    )
+    sizes, means = sums["n_members"].astype(int), _member_means(centroids, sums) * units
+    return Clustering(seeds, centroids * units, sizes, means, sums["squared_error"], num_rounds)
 
 
 def lloyd(

@@ -28,6 +28,7 @@ from tiedmix.moments import Sums, add_sums
 from tiedmix.plans.arrow import chunks, rows_by_key, to_arrow, to_points
 from tiedmix.plans.frames import arrow_schema, sum_arrays
 from tiedmix.session import default_settings
+from tiedmix.sources.tables import vector_column
 
 # A block and the arrays derived from it should fit in a core's cache. It also stays under half a
 # megabyte, beyond which the JVM pads an array with space that Spark's memory accounting misses.
@@ -155,6 +156,7 @@ class PointBlocks:
         With ``allow_missing`` only the length is checked, and null elements arrive as NaN.
         Counting the partitions runs any shuffle in the plan of ``rows``, so store a costly input.
         """
+        column = vector_column(rows, column)
         wanted = F.size(column) == d if allow_missing else is_usable(column, d)
         frame = rows.where(wanted).select(
             (F.lit(0) if tag is None else tag).alias("tag"), as_vector(column).alias("points")
@@ -277,10 +279,10 @@ class PointBlocks:
         draw is a race: a block finishes after an exponential time whose rate is its total weight,
         and the earliest block supplies the point. The same seed and layout give the same draws.
         """
-        d = self.d
+        d, entropy = self.d, [number % 2**64 for number in seed]
 
         def race(blocks):
-            random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
+            random = np.random.default_rng([*entropy, TaskContext.get().partitionId()])
             times = np.full((len(weighers), count), np.inf)
             winners = np.zeros((len(weighers), count, d))
             for _, points in blocks:

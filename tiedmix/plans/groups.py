@@ -18,7 +18,7 @@ from tiedmix.functions.vectors import as_vector, is_usable
 from tiedmix.mixture import Mixture
 from tiedmix.moments import add_sums
 from tiedmix.plans.blocks import PointBlocks, Procedure, own_tag, split_block
-from tiedmix.plans.frames import broadcast_if_small, local_frame, pages
+from tiedmix.plans.frames import broadcast_if_small, local_frame
 from tiedmix.sources.models import models_per_scan
 from tiedmix.sources.workspace import materialize, output_folder
 
@@ -113,8 +113,8 @@ def _large_group_pages(
 ) -> Iterator[tuple[DataFrame, list[int]]]:
     """Yield the rows and the numbers of the large groups, at most ``page_size`` groups at a time.
 
-    If one page will not do, those rows are first stored in parts, each group salted over as many
-    tasks as its size needs. A page then reads its own part instead of the whole table.
+    If one page will not do, those rows are first stored in parts of about half a page, each group
+    salted over as many tasks as its size needs. A page then reads its part, not the whole table.
     """
     n_parts = 1 if n_large <= page_size else 2 * n_large // page_size
     large = large.withColumn("part", F.pmod(F.hash("number"), F.lit(n_parts)))
@@ -129,9 +129,10 @@ def _large_group_pages(
         members = usable.sparkSession.read.schema(salted.schema).parquet(folder)
     for part in range(n_parts):
         in_part = F.col("part") == part
-        for page in pages(large.where(in_part).select("number").coalesce(1), page_size):
-            numbers = [group.number for group in page]
-            yield members.where(in_part & F.col("number").isin(numbers)), numbers
+        numbers = [group.number for group in large.where(in_part).select("number").collect()]
+        for first in range(0, len(numbers), page_size):
+            page = numbers[first : first + page_size]
+            yield members.where(in_part & F.col("number").isin(page)), page
 
 
 def _result_rows(outcomes: dict) -> Iterable[dict]:

@@ -48,8 +48,13 @@ def vector_columns(rows: DataFrame) -> list[str]:
     ]
 
 
-def vector_column(rows: DataFrame, name: str | None) -> Column:
-    """Return the numeric-array column with exactly this name, or fail naming it."""
+def vector_column(rows: DataFrame, name: str | Column | None) -> Column:
+    """Return the numeric-array column with exactly this name, or fail naming it.
+
+    An expression is passed through as it is.
+    """
+    if isinstance(name, Column):
+        return name
     if name not in rows.columns:
         raise ArgumentError(f"column {name!r} does not exist; the table has {rows.columns}")
     if name not in vector_columns(rows):
@@ -69,7 +74,7 @@ def scan_vectors(
 def usual_length(rows: DataFrame, column: str | Column) -> DataFrame:
     """Return the most common length ``d`` of the non-empty vectors, ties to the shortest."""
     return (
-        rows.groupBy(F.size(column).alias("d"))
+        rows.groupBy(F.size(vector_column(rows, column)).alias("d"))
         .count()
         .where("d >= 1")
         .orderBy(F.desc("count"), "d")
