@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tiedmix.errors import InvalidModelError, TrainingError
+from tiedmix.errors import InvalidModelError
 from tiedmix.functions.dates import utc_day
 from tiedmix.functions.vectors import is_usable
 from tiedmix.mixture import MODEL_COLUMNS, Mixture
@@ -68,12 +68,10 @@ def maintain_em_step(
                 return
             sums = add_sums(sums, arrived)
             totals.write_row(number, {**_to_lists(sums), "model": model.digest})
-        try:
+        if sums["mass"].all():
             parameters = Moments.from_sums(sums, model.means).parameters()
-        except TrainingError:
-            return
-        row = _to_lists(dict(zip(MODEL_COLUMNS, parameters)))
-        published.write_row(number, {**row, "n_rows": int(sums["n_rows"])})
+            row = _to_lists(dict(zip(MODEL_COLUMNS, parameters)))
+            published.write_row(number, {**row, "n_rows": int(sums["n_rows"])})
 
     return start_stream(usable.dropDuplicates(), handle, folder, interval, settings=STATE_ON_DISK)
 
