@@ -21,6 +21,7 @@ from tiedmix.operators.grouped import fit_by_group, weights_by_group
 from tiedmix.plans import frames, quantiles
 from tiedmix.plans import groups as group_plans
 from tiedmix.plans.blocks import PointBlocks
+from tiedmix.plans.copies import thin_out_copies
 from tiedmix.plans.top_k import first_per_key, lowest_per_group
 from tiedmix.session import default_settings
 from tiedmix.sources import models
@@ -123,6 +124,15 @@ def test_a_hot_key_is_cut_to_one_row_before_the_shuffle(skewed):
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_copies_are_thinned_out_but_no_distinct_row_is_lost(spark):
+    schema = "a int, b int, points array<double>"
+    rows = [(1, None, [0.5, 2.0])] * 500 + [(2, 3, [0.5, 2.0]), (2, 3, None)]
+    assert_rows(thin_out_copies(frame(spark, rows, schema).coalesce(1)), rows[-3:])
+    # Spark's hash skips nulls, so these two different rows collide.
+    colliding = [(7, None, []), (None, 7, [])]
+    assert_rows(thin_out_copies(frame(spark, colliding, schema).coalesce(1)), colliding)
+
+
 @pytest.mark.parametrize("tasks_per_shard", [1, 1024])
 def test_quantiles_keep_their_error_bound(spark, monkeypatch, tasks_per_shard):
     monkeypatch.setattr(quantiles, "TASKS_PER_SHARD", tasks_per_shard)

@@ -1,6 +1,7 @@
 """Text files, tables, model tables and versions."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -11,6 +12,7 @@ from tiedmix.mixture import MODEL_SCHEMA
 from tiedmix.sources import models
 from tiedmix.sources.tables import infer_dimension, replace_table, scan_vectors
 from tiedmix.sources.versions import Versions
+from tiedmix.sources.workspace import output_folder
 
 # All lines here, the corrupted ones included, are made up for the test.
 GOOD_LINES = {
@@ -118,6 +120,15 @@ def test_only_a_table_is_ever_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    session.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(ArgumentError, match="spark.checkpoint.dir"):
+        output_folder(session)
+    session.conf.get.return_value = "hdfs:///shared/"
+    assert output_folder(session).startswith("hdfs:///shared/tiedmix/")
+
+
 def test_versions_are_written_once_and_hidden_until_complete(spark, tmp_path):
     versions = Versions(spark, str(tmp_path))
     assert versions.read_row() is None and versions.next_number() == 0

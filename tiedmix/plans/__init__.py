@@ -1 +1 @@
-"""Ways to lay work out on a cluster: repeated scans, skewed groups, top-k lists and quantiles."""
+"""Ways to lay work out on a cluster, so that no task and no shuffle grows with a hot group."""

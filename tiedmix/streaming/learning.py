@@ -18,6 +18,7 @@ from tiedmix.moments import Moments, Sums, add_sums
 from tiedmix.operators.em import standard_expectation
 from tiedmix.operators.kmeans import assignment_sums
 from tiedmix.plans.blocks import Kernel, PointBlocks
+from tiedmix.plans.copies import thin_out_copies
 from tiedmix.plans.groups import one_tag_at_a_time
 from tiedmix.sources.versions import Versions
 from tiedmix.streaming.runner import STATE_ON_DISK, replay_state, start_stream
@@ -73,7 +74,8 @@ def maintain_em_step(
             row = _to_lists(dict(zip(MODEL_COLUMNS, parameters)))
             published.write_row(number, {**row, "n_rows": int(sums["n_rows"])})
 
-    return start_stream(usable.dropDuplicates(), handle, folder, interval, settings=STATE_ON_DISK)
+    distinct = thin_out_copies(usable).dropDuplicates()
+    return start_stream(distinct, handle, folder, interval, settings=STATE_ON_DISK)
 
 
 class DailyLearner(Protocol):
