@@ -179,6 +179,8 @@ def test_an_iteration_is_one_scan(spark, monkeypatch):
     monkeypatch.setattr(PointBlocks, "sum_each", lambda *call: scans.append(call) or scan(*call))
     fit = fit_mixture(point_frame(spark, GROUPS["hot"]), "points", PAIR, EmSettings(5, 1e-9))
     assert len(scans) == fit.num_iterations + 1
+    blocks = PointBlocks.of(point_frame(spark, GROUPS["hot"]), "points", 2)
+    assert blocks.run(em(fit, EmSettings(5))) is fit and len(scans) == 6
 
 
 def test_many_blocks_per_task(spark):

@@ -1,6 +1,6 @@
-"""What the clustering jobs without random draws return, in DuckDB's SQL."""
+"""What the clustering jobs that neither draw nor iterate return, in DuckDB's SQL."""
 
-from tiedmix.jobs.common_sql import EACH_DIM, usable
+from tiedmix.jobs.common_sql import EACH_DIM, USABLE_SAMPLES, scored, usable
 
 LABEL_MEANS = f"""
 SELECT cluster_id, dim, count(*) AS n_rows, avg(v) AS mean
@@ -35,3 +35,23 @@ SELECT list_transform(range(d), lambda i: list_transform(range(d), lambda j: (i
            AS covariance_matrix
 FROM (SELECT len(points) AS d FROM samples WHERE len(points) > 0
       GROUP BY d ORDER BY count(*) DESC, d LIMIT 1)"""
+
+SILHOUETTES = f"""{scored("live", USABLE_SAMPLES)},
+elements AS MATERIALIZED (
+    SELECT n, component AS cluster_id, {EACH_DIM}, unnest(x) AS v
+    FROM (SELECT * FROM deviations
+          QUALIFY row_number() OVER (PARTITION BY n ORDER BY list_dot_product(r, r), component) = 1)
+), clusters AS (
+    SELECT cluster_id AS other, dim, count(*) AS size, avg(v) AS mean, var_pop(v) AS variance
+    FROM elements GROUP BY ALL
+), averages AS (
+    SELECT n, cluster_id, other, size, sum((v - mean) ^ 2 + variance) AS distance
+    FROM elements JOIN clusters USING (dim) GROUP BY ALL
+), sides AS (
+    SELECT cluster_id, max(distance * size / nullif(size - 1, 0)) FILTER (other = cluster_id) AS a,
+           min(distance) FILTER (other <> cluster_id) AS b
+    FROM averages GROUP BY n, cluster_id
+)
+SELECT cluster_id, count(*) AS n_members,
+       avg(coalesce((b - a) / nullif(greatest(a, b), 0), 0)) AS silhouette
+FROM sides GROUP BY cluster_id"""

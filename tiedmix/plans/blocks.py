@@ -42,6 +42,8 @@ _CACHE_SETTINGS = {"spark.sql.inMemoryColumnarStorage.batchSize": 1}
 _SORT_BYTES = 32 << 20
 # Less work than this is not worth a task of its own.
 _MIN_TASK_BYTES = 2 << 20
+# About what one full input split holds once it is decoded.
+_SPLIT_BYTES = 256 << 20
 # Results of up to this many tasks are fetched as they are. Beyond it, Spark merges them first.
 MAX_DIRECT_TASKS = 32
 
@@ -101,7 +103,7 @@ def _settle_worker() -> None:
 
 def split_block(tag: Any, points: np.ndarray) -> Iterator[Block]:
     """Cut points into equal blocks that fit in a core's cache."""
-    count = max(-(-points.shape[1] // _BLOCK_ROWS), -(-points.nbytes // _BLOCK_BYTES))
+    count = math.ceil(max(points.shape[1] / _BLOCK_ROWS, points.nbytes / _BLOCK_BYTES))
     for part in np.array_split(points, min(count, points.shape[1]), axis=1):
         yield Block(tag, np.ascontiguousarray(part))
 
@@ -173,10 +175,12 @@ class PointBlocks:
         """
         cores = self.frame.sparkSession.sparkContext.defaultParallelism
         if n_rows is None:
-            n_tasks, modest = min(cores, 4 * self.n_tasks), 0 < 2 * self.n_tasks <= cores
+            modest = 0 < 2 * self.n_tasks <= cores
+            n_tasks = min(cores, 4 * self.n_tasks)
         else:
             size = 8 * self.d * n_rows
-            n_tasks, modest = min(cores, 1 + size // _MIN_TASK_BYTES), size < cores * _SORT_BYTES
+            modest = size < cores * _SPLIT_BYTES
+            n_tasks = min(cores, 1 + size // _MIN_TASK_BYTES)
         if not modest:
             return self
         return replace(self, frame=self.frame.repartition(n_tasks), n_tasks=n_tasks)
@@ -188,7 +192,8 @@ class PointBlocks:
         Pass ``n_rows`` when the points are a known, small part of the table that is scanned, and
         turn ``balance`` off when they are read too few times to repay a shuffle.
         """
-        source, decode, d = self._balanced(n_rows) if balance else self, self.decode, self.d
+        source = self._balanced(n_rows) if balance else self
+        decode, d = self.decode, self.d
         schema = StructType([self.frame.schema["tag"]])
         schema = schema.add("element_type", "string").add("points", "binary")
         packed_schema = arrow_schema(schema)
@@ -254,18 +259,20 @@ class PointBlocks:
 
         Returns each one's result, or the `TrainingError` that ended it.
         """
-        outcomes = {}
-        kernels = {key: next(procedure) for key, procedure in procedures.items()}
-        while kernels:
-            totals, waiting, kernels = self.sum_each(kernels, route), list(kernels), {}
-            for key in waiting:
+        outcomes, totals = {}, None
+        while True:
+            kernels = {}
+            for key in [key for key in procedures if key not in outcomes]:
                 try:
-                    kernels[key] = procedures[key].send(require_rows(totals.get(key)))
+                    reply = None if totals is None else require_rows(totals.get(key))
+                    kernels[key] = procedures[key].send(reply)
                 except StopIteration as finished:
                     outcomes[key] = finished.value
                 except TrainingError as error:
                     outcomes[key] = error
-        return {key: outcomes[key] for key in procedures}
+            if not kernels:
+                return {key: outcomes[key] for key in procedures}
+            totals = self.sum_each(kernels, route)
 
     def draw(
         self,
