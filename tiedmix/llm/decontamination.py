@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiedmix.llm.arrays import (
+    HashIndex,
     Ragged,
     bounded_slices,
     expand_ranges,
@@ -115,24 +116,6 @@ def drop_contaminated(
     return find_contamination(inputs, benchmark, rule).where("size(hit_spans) = 0").select("row.*")
 
 
-class HashIndex:
-    """Finds 64-bit hashes in a list. A table of their top bits turns most absent ones away."""
-
-    def __init__(self, hashes: np.ndarray):
-        self.hashes = sorted_distinct(hashes)
-        bits = min(max(len(self.hashes).bit_length() + 5, 10), 25)
-        self._shift = np.uint64(64 - bits)
-        self._present = np.zeros(1 << bits, bool)
-        self._present[self.hashes >> self._shift] = True
-
-    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Return the positions of the wanted hashes that are listed, and their places in the list."""
-        likely = np.flatnonzero(self._present[(wanted >> self._shift).view(np.int64)])
-        places = np.searchsorted(self.hashes, wanted[likely]).clip(max=len(self.hashes) - 1)
-        listed = self.hashes[places] == wanted[likely]
-        return likely[listed], places[listed]
-
-
 class WindowIndex:
     """The distinct benchmark windows of one length, listed under the shingles of their prefixes."""
 

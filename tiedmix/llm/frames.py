@@ -42,10 +42,12 @@ def text_udf(
     return F.arrow_udf(apply, return_type)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_slices(
+    batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices with a bounded amount of ``text``, or with a single row."""
     for batch in batches:
-        for part in bounded_slices(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
+        for part in bounded_slices(pc.binary_length(batch["text"]).to_numpy(), slice_bytes):
             yield batch[part]
 
 
@@ -79,6 +81,11 @@ def document_key() -> Column:
     )
 
 
+def distinct_documents(docs: DataFrame, key: str) -> DataFrame:
+    """Add the `document_key` as column ``key``, and keep one of the rows that share it."""
+    return docs.withColumn(key, document_key()).dropDuplicates([key])
+
+
 def look_up(docs: DataFrame, key: Column, findings: DataFrame, name: str) -> DataFrame:
     """Add, as the struct column ``name``, the row of ``findings`` whose ``key`` column matches.
 
@@ -89,7 +96,7 @@ def look_up(docs: DataFrame, key: Column, findings: DataFrame, name: str) -> Dat
     return docs.join(found, key == F.col(name)["key"], "left")
 
 
-def merged_spans(starts: Column, ends: Column) -> Column:
+def merged_spans(starts: Column | str, ends: Column | str) -> Column:
     """Return the union of half-open ranges as ordered ``(start, end)`` structs that do not touch."""
 
     def merge(ordered: Column) -> Column:

@@ -10,15 +10,20 @@ from pyspark.sql import functions as F
 from tiedmix.jobs.inputs import table
 from tiedmix.llm.decontamination import find_contamination
 from tiedmix.llm.extraction import extract_main_text
-from tiedmix.llm.frames import span_total
+from tiedmix.llm.frames import span_total, text_of
 from tiedmix.llm.license_templates import BASE_PHRASES
 from tiedmix.llm.licenses import scan_licenses
+from tiedmix.llm.line_dedup import remove_duplicate_lines
+from tiedmix.llm.near_dedup import near_duplicate_classes
 from tiedmix.llm.packing import pack_pieces, token_pieces
 from tiedmix.llm.quality import judge_measures, measure_texts
+from tiedmix.llm.substring_dedup import remove_repeated_strings
+from tiedmix.llm.toxicity import fit_toxicity, score_toxicity
 from tiedmix.llm.vocabularies import JsonVocabulary
 
 TRAINING_VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+LABEL_FOLDS = 5
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +78,46 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, learning from all but one held-out fold of the labels."""
+    docs = table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % LABEL_FOLDS == 0
+    grammar = fit_toxicity(docs, table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, grammar).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "n_toxic_clauses",
+        "worst_pattern",
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return every document without the lines that repeat, or nearly repeat, an earlier line."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_duplicate_lines(docs).select(
+        "doc_id", "n_lines", _count("dropped_lines").alias("n_dropped"), "text"
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say how much of each document lies in 200-byte strings that occur more than once."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_strings(docs).select(
+        "doc_id",
+        F.octet_length(text_of()).cast("long").alias("n_bytes"),
+        span_total("removed_spans").alias("n_removed"),
+        _count("removed_spans").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the id of its class of exact and near copies."""
+    return near_duplicate_classes(table(spark, data_dir, "documents"))
+
+
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each document with the licences that it names or quotes.
 

@@ -37,6 +37,18 @@ class Words:
         places = zip(self.starts[chosen].tolist(), self.ends[chosen].tolist())
         return [self.data[start:end].decode(errors="replace") for start, end in places]
 
+    def stems(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Return which words have a first ``width`` bytes of whole characters, and those bytes' hashes.
+
+        Width 0 asks for the whole words. A stem's hash differs from that of the same word.
+        """
+        if not width:
+            return np.arange(len(self.starts)), self.hashes.values
+        among = np.flatnonzero(self.ends - self.starts >= width)
+        next_bytes = np.frombuffer(self.data, np.uint8)[self.starts[among] + width]
+        among = among[next_bytes & 0xC0 != 0x80]
+        return among, ~_hash_words(self.data, self.starts[among], np.full(len(among), width))
+
 
 def text_bytes(texts: pa.Array) -> list[bytes]:
     """Return the UTF-8 bytes of texts that are not null."""
