@@ -1,7 +1,10 @@
 """Fixtures. ``TEST_DATA_DIR`` names the folder that holds the measurement data sets."""
 
 import os
+from itertools import pairwise
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tiedmix.session import local_session
@@ -19,18 +22,27 @@ def spark(tmp_path_factory):
 
 
 def _data_set(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
 def _data_sets_for_jobs() -> list[str]:
     """Name the data sets in ``TEST_DATA_SETS``, or else the most demanding one at hand."""
-    hardest = "odd" if os.path.isdir(_data_set("odd")) else "sf0.01"
-    return os.environ.get("TEST_DATA_SETS", hardest).split(",")
+    has_odd = "TEST_DATA_DIR" in os.environ and os.path.isdir(_data_set("odd"))
+    return os.environ.get("TEST_DATA_SETS", "odd" if has_odd else "sf0.01").split(",")
 
 
 @pytest.fixture(scope="session", params=_data_sets_for_jobs())
-def data_dir(request) -> str:
-    return _data_set(request.param)
+def data_dir(request, tmp_path_factory) -> str:
+    """A copy of a data set with each table cut into three files, since large inputs have many."""
+    copy = tmp_path_factory.mktemp("data")
+    for path in Path(_data_set(request.param)).glob("*.parquet"):
+        rows = pq.read_table(path)
+        (copy / path.name).mkdir()
+        for number, (start, stop) in enumerate(pairwise(len(rows) * n // 3 for n in range(4))):
+            pq.write_table(rows[start:stop], copy / path.name / f"part-{number}.parquet")
+    return str(copy)
 
 
 @pytest.fixture(scope="session")

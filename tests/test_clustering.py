@@ -7,9 +7,11 @@ from tests import brute_force as brute
 from tests.builders import ODD_VECTORS, SIX_POINTS, frame, plain, point_frame
 from tests.compare import assert_rows
 from tiedmix import ArgumentError, TrainingError, kmeans, start_from_labels, start_from_points
+from tiedmix.operators.initialize import initial_model
 from tiedmix.operators.kmeans import learn_codebook, refine_centroids, silhouette
-from tiedmix.operators.profiling import standard_deviations
+from tiedmix.operators.profiling import dimension_profile, standard_deviations
 from tiedmix.plans.blocks import PointBlocks
+from tiedmix.plans.draws import draw_points
 
 
 def test_start_from_two_clear_groups(spark):
@@ -27,13 +29,22 @@ def test_start_from_labels_numbers_components_without_gaps(spark):
     model, labels = start_from_labels(rows, "points", "label", 2)
     assert labels == [-3, 70]
     assert_rows([plain(model)], [([0.5, 0.5], [[1, 1], [5, 1]], np.eye(2))])
+    assert_rows(initial_model(rows, "points", "label", 2), [plain(model)])
+
+
+def test_labels_are_limited_only_by_the_size_of_their_model(spark):
+    rows = spark.range(12_000).selectExpr("id AS label", "array(double(id)) AS points")
+    assert start_from_labels(rows, "points", "label", 1)[0].k == 12_000
+    for build in (start_from_labels, initial_model):
+        with pytest.raises(TrainingError, match="max_model_bytes"):
+            build(rows, "points", "label", 1, max_model_bytes=100_000)
 
 
 @pytest.mark.parametrize("partitions", [3, 40])
 def test_draws_follow_the_weights_and_count_repeats(spark, partitions):
     rows = point_frame(spark, [[1.0]] * 6 + [[3.0], [0.0], [11.0]]).repartition(partitions)
     blocks = PointBlocks.of(rows, "points", 1)
-    by_value, nothing = blocks.draw([lambda x: x[0], lambda x: 0 * x[0]], 4000, seed=[1])
+    by_value, nothing = draw_points(blocks, [lambda x: x[0], lambda x: 0 * x[0]], 4000, seed=[1])
     values, counts = np.unique(by_value, return_counts=True)
     assert values.tolist() == [1, 3, 11] and not len(nothing)
     np.testing.assert_allclose(counts / 4000, [0.3, 0.15, 0.55], atol=0.03)
@@ -45,6 +56,13 @@ def test_the_same_seed_gives_the_same_clustering(spark):
     assert (first == again).all() and (first != other).any()
 
 
+def test_seeds_do_not_depend_on_the_layout(spark):
+    x = np.random.default_rng(0).normal(size=(9000, 2)).round(1)
+    layouts = [point_frame(spark, x[::step]).repartition(n) for step, n in ((1, 1), (-1, 3), (1, 16), (-1, 33))]
+    first, *others = (kmeans(rows, "points", 3, 1, d=2).seeds.tolist() for rows in layouts)
+    assert others == [first] * 3
+
+
 @pytest.mark.parametrize("cluster", [kmeans, learn_codebook])
 def test_rare_points_are_found_among_many_copies(spark, cluster):
     rows = point_frame(spark, [[0.1, 0.7]] * 3000 + [[0.1, 0.7000001], [-0.0, 5.0], [0.0, 5.0]])
@@ -71,6 +89,15 @@ def test_constant_dimension_is_not_rescaled(spark):
     assert standard_deviations(rows, "points", 2).tolist() == [1.0, pytest.approx(3.0)]
 
 
+@pytest.mark.parametrize("n_parts", [1, 2, 3, 5, 8])
+def test_constants_stay_constant_over_several_partitions(spark, n_parts):
+    constants = [0.375, 1.0, 0.1, -7.3, 1e9 + 0.1]
+    vector = ", ".join(f"{constant}D" for constant in constants)
+    rows = spark.range(0, 11_789, 1, n_parts).selectExpr(f"array({vector}, id % 2) AS points")
+    assert standard_deviations(rows, "points", 6).tolist() == [1.0] * 5 + [pytest.approx(0.5)]
+    assert [row.variance for row in sorted(dimension_profile(rows, "points", 6).collect())][:5] == [0] * 5
+
+
 @pytest.mark.parametrize(
     "centroids", [[[0, 0], [3, 3], [4, 3], [50, 50]], [[0, 0], [50, 50]]], ids=["lone", "single"]
 )

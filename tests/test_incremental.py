@@ -2,6 +2,7 @@
 
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import numpy as np
 import pytest
@@ -16,6 +17,8 @@ from tiedmix.operators.weekly import retrain_weekly
 
 MONDAY = datetime(2025, 3, 3, tzinfo=timezone.utc)
 LOW, HIGH, FAR = [0.0, 0.0], [3.0, 3.0], [-9.0, 0.0]
+POINTS = "pid long, points array<double>, received_at timestamp"
+CHANGES = "change_id long, pid long, points array<double>, withdrawn boolean, changed_at timestamp"
 
 
 def day(number: float) -> datetime:
@@ -42,22 +45,32 @@ def test_scores_follow_changes_in_any_order(spark, out, order):
         [(4, 3, None, False, day(1)), (5, 4, HIGH, False, day(4)), (6, 5, FAR, None, day(2))],
     ]
     deliveries[1] += [(7, 6, HIGH, False, day(1))] * 2 + [(8, 7, None, True, day(1))]
-    schema = (
-        "change_id long, pid long, points array<double>, withdrawn boolean, changed_at timestamp"
-    )
     expected = [(1, FAR, None), (2, HIGH, None), (3, None, 4), (5, FAR, 6), (6, HIGH, 7)]
 
     table = ScoredTable(spark, out, PAIR)
-    table.create(frame(spark, points, "pid long, points array<double>, received_at timestamp"))
-    table.apply(frame(spark, deliveries[order[0]], schema))
-    table.compact()
-    table.apply(frame(spark, deliveries[order[1]], schema))
+    table.create(frame(spark, points, POINTS))
+    table.apply(frame(spark, deliveries[order[0]], CHANGES))
+    table.apply(frame(spark, deliveries[order[1]], CHANGES))
     assert_rows(table.read(), [scores(*row) for row in expected])
 
     before = files_in(out)
-    table.apply(frame(spark, deliveries[0] + deliveries[1], schema))
+    table.apply(frame(spark, deliveries[0] + deliveries[1], CHANGES))
     assert files_in(out) == before
-    assert_rows(table.compact(), [scores(*row) for row in expected])
+    stored = spark.read.parquet(*table.read().inputFiles()).select(table.read().columns)
+    assert_rows(stored, [scores(*row) for row in expected])
+
+
+def test_a_small_delivery_reads_and_rewrites_only_its_own_bucket(spark, out):
+    table = ScoredTable(spark, out, PAIR)
+    table.create(frame(spark, [(pid, LOW, day(0)) for pid in range(99)], POINTS), n_buckets=5)
+    before = set(table.read().inputFiles())
+    table.apply(frame(spark, [(1, 7, HIGH, False, day(1))], CHANGES))
+    untouched = before & set(table.read().inputFiles())
+    assert (len(before), len(untouched), table.read().count()) == (5, 4, 99)
+    for file in untouched:
+        # Damaged on purpose for the test: reading any other bucket would now fail.
+        Path(urlsplit(file).path).write_bytes(b"")
+    table.apply(frame(spark, [(2, 7, None, True, day(2))], CHANGES))
 
 
 def test_daily_statistics_merge_late_rows_once(spark, out):

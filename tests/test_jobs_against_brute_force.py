@@ -9,7 +9,8 @@ import pytest
 
 from tests import brute_force as brute
 from tests.compare import assert_rows
-from tiedmix.jobs import clustering, many_models, reports, streams, training
+from tiedmix.jobs import aggregates, clustering, many_models, reports, scoring, streams, training
+from tiedmix.operators.aggregates import m_step
 from tiedmix.sources.models import load_model, model_cells
 
 
@@ -70,6 +71,68 @@ def test_resumed_training(spark, data_dir, out, trained):
     assert spark.read.parquet(f"{out}/progress").count() == trained.iterations
 
 
+def test_promotion(spark, data_dir, out, samples, x, models):
+    cut = training.HELD_OUT_FROM.date()
+    early = np.array([row["received_at"].date() < cut for row in samples])
+    candidate = brute.train(x[early], models["live"]).model
+    old, new = (brute.log_density(x[~early], model).mean() for model in (models["live"], candidate))
+    served = candidate if new > old else models["live"]
+    expected = brute.cells(served, early.sum(), (~early).sum(), old, new, new > old)
+    assert_rows(training.promoted_model(spark, data_dir, out), expected)
+
+
+def test_simulated_samples(spark, data_dir, x, trained):
+    drawn = sorted(training.simulated_samples(spark, data_dir).collect())
+    ids, components, points = map(np.array, zip(*drawn))
+    (weights, means, covariance), n = trained.model, len(x)
+    assert ids.tolist() == list(range(n)) and len(np.unique(points, axis=0)) == n
+    assert (np.abs(np.bincount(components) - n * weights) < 5 * np.sqrt(n * weights)).all()
+    residuals, scales = points - means[components], np.sqrt(covariance.diagonal())
+    errors = (residuals.T @ residuals / n - covariance) / np.outer(scales, scales)
+    assert np.abs(errors).max() < 7 / np.sqrt(n)
+
+
+def test_projected_samples(spark, data_dir, samples, x, models):
+    weights, means, covariance = models["live"]
+    offsets = means - weights @ means
+    values, vectors = np.linalg.eig(np.linalg.solve(covariance, (offsets.T * weights) @ offsets))
+    expected = []
+    for axis, at in enumerate(np.argsort(-values.real)[: len(weights) - 1]):
+        v = vectors[:, at].real
+        v = v / np.sqrt(v @ covariance @ v) * np.sign(v[np.abs(v).argmax()])
+        coordinates = (x - weights @ means) @ v
+        expected += [(row["pid"], axis, values[at].real, c) for row, c in zip(samples, coordinates)]
+    found = scoring.projected_samples(spark, data_dir)
+    assert_rows(found.dropna(subset="coordinate"), expected)
+    assert found.count() == (len(weights) - 1) * len(brute.read(data_dir, "samples"))
+
+
+def test_the_aggregates_chain_in_sql_and_in_python(spark, data_dir):
+    rows = brute.usable(data_dir, "soft_labels", "data_point")[0]
+    rows = [row for row in rows if brute.is_usable(row["cluster_membership"], 5)]
+    x, z = (np.array([row[name] for row in rows]) for name in ("data_point", "cluster_membership"))
+    weights, means = z.mean(axis=0), z.T @ x / z.sum(axis=0)[:, None]
+    scatter = np.array([((x - mean).T * shares) @ (x - mean) for mean, shares in zip(means, z.T)])
+    model = brute.Model(weights, means, scatter.sum(axis=0) / len(x))
+    literal = (scatter / weights[:, None, None]).sum(axis=0) / (5 * len(x))
+    figures = len(x), (z * brute.log_joint(x, model)).sum()
+    expected = brute.cells(model, *figures)
+    expected += [("covariance_literal", *at, value, *figures) for at, value in np.ndenumerate(literal)]
+    assert_rows(aggregates.chained_m_step(spark, data_dir), expected)
+
+    graded = spark.read.parquet(f"{data_dir}/soft_labels.parquet")
+    parts, *rest = m_step(graded, "data_point", "cluster_membership", 5, 13)
+    assert_rows([(parts.weights, parts.means, *rest)], [(*model, *figures)])
+
+
+def test_start_by_script(spark, data_dir, out, x, models):
+    labels = brute.euclidean(x, models["start"].means).argmin(axis=1)
+    means = np.array([x[labels == label].mean(axis=0) for label in np.unique(labels)])
+    start = brute.Model(np.full(len(means), 1 / len(means)), means, np.eye(13))
+    assert_rows(clustering.start_by_script(spark, data_dir, out), brute.cells(start, len(x)))
+    assert load_model(spark, f"{out}/initial_model").k == len(means)
+
+
 def test_training_progress(spark, data_dir, x, models, trained):
     expected, model = [], models["start"]
     for iteration in range(1, trained.iterations + 1):
@@ -81,6 +144,26 @@ def test_training_progress(spark, data_dir, x, models, trained):
     assert_rows(training.training_progress(spark, data_dir), expected)
 
 
+def first_fault(data_dir, request, models) -> str | None:
+    vectors = {"samples": "points", "labelled_samples": "points", "wide_samples": "channels"}
+    columns = {table: [name] for table, name in vectors.items()}
+    columns["soft_labels"] = ["data_point", "cluster_membership"]
+    names = [row["model_name"] for row in brute.read(data_dir, "mixture_models")]
+    cap, tolerance, k = (request[name] for name in ("max_num_iterations", "tolerance", "k"))
+    start = models.get(request["initial_model"])
+    faults = {
+        "bad_iterations": cap is not None and cap < 1,
+        "bad_tolerance": tolerance is not None and not tolerance > 0,
+        "bad_k": k is None or k < 1,
+        "no_table": request["data_table"] not in columns,
+        "no_model": request["initial_model"] not in names,
+        "no_column": request["data_col_name"] not in columns.get(request["data_table"], ()),
+        "bad_output": request["output_model_table"] in (None, "", "null"),
+        "bad_model": start is None or len(start.weights) != k,
+    }
+    return next((name for name, found in faults.items() if found), None)
+
+
 def test_requests(spark, data_dir, out, models):
     report = training.request_outcomes(spark, data_dir, out)
     outcomes = {row.request_id: row for row in report.collect()}
@@ -89,8 +172,8 @@ def test_requests(spark, data_dir, out, models):
     outputs = {}
     for request in requests:
         outcome = outcomes[request["request_id"]]
-        expected = (outcome.status, None, None, None)
-        if outcome.status in ("trained", "failed"):
+        expected = (first_fault(data_dir, request, models), None, None, None)
+        if expected[0] is None:
             start = models[request["initial_model"]]
             table, column = request["data_table"], request["data_col_name"]
             points = brute.usable(data_dir, table, column, start.means.shape[1])[1]
@@ -291,12 +374,13 @@ def test_catalog_ranking(spark, data_dir, x, models):
     assert_rows(many_models.catalog_ranking(spark, data_dir), expected)
 
 
-def test_restructuring(spark, data_dir, out, x):
+def test_restructuring(spark, data_dir, out, x, trained):
     steps = sorted(many_models.restructured_mixture(spark, data_dir, out).collect())
     model = brute.as_model(spark.read.parquet(f"{out}/model").first())
     assert steps[-1].log_likelihood == pytest.approx(brute.log_density(x, model).sum())
     assert steps[-1].k == len(model.weights)
-    assert (np.diff([step.bic for step in steps]) < 0).all()
+    assert len(steps) > 1 and (np.diff([step.bic for step in steps]) < 0).all()
+    assert steps[-1].log_likelihood > trained.log_likelihood - 0.01 * len(x)
 
 
 def test_outlier_thresholds(spark, data_dir, x, models):

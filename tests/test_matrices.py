@@ -79,6 +79,31 @@ def test_order_of_stacked_arrays(spark):
     assert_rows(stacked, [(1, 12, None), (2, 0, []), (3, 2, [[2], [1]])])
 
 
+def test_a_group_too_large_for_a_cell_is_refused_unless_it_is_ragged(spark):
+    rows = frame(spark, [(1, 1, [1.0] * 50), (1, 2, [2.0] * 50)], "m int, r int, v array<double>")
+    for gather in (concat_arrays, stack_arrays):
+        with pytest.raises(ArgumentError, match="in one cell"):
+            gather(rows, "v", "r", ["m"], max_elements=100)
+    ragged = rows.union(frame(spark, [(1, 3, [])], "m int, r int, v array<double>"))
+    assert_rows(stack_arrays(ragged, "v", "r", ["m"], max_elements=100), [(1, 3, None)])
+
+
+def test_vector_and_matrix_aggregates_in_sql(spark):
+    vectors = [(1, [1.0, 2.0]), (1, [3.0, 6.0]), (None, [5.0]), (2, None), (1, [NAN, 1.0])]
+    averages = """
+        SELECT group_key, vector_avg(sums) FROM vector_sums(TABLE(SELECT * FROM {rows})) GROUP BY 1"""
+    rows = frame(spark, vectors, "key int, x array<double>").repartition(2)
+    assert_rows(spark.sql(averages, rows=rows), [(1, (2, [2, 4])), (None, (1, [5]))])
+
+    cells = [(1, 3, 1, -1.0), (1, 3, 1, -2.0), (1, 2, None, None), (1, 1, 2, 7.0), (1, 1, 1, NAN)]
+    dense = """
+        SELECT array_stack_agg(r, val), array_concat_agg(r, val)
+        FROM (SELECT r, matrix_densify(c, v, 2) AS val FROM {cells} GROUP BY r)"""
+    matrix = [[0, 7], [0, 0], [-1, 0]]
+    assert_rows(spark.sql(dense, cells=frame(spark, cells, CELLS)), [(matrix, sum(matrix, []))])
+    assert_rows(spark.sql("SELECT * FROM matrix_diag(array(4D, 5D))"), [(1, 1, 4), (2, 2, 5)])
+
+
 def test_vector_checks(spark):
     rows = point_frame(spark, [[1e308, -1e308], *ODD_VECTORS, [NAN, None]])
     statuses = ["ok", "null_array", *["wrong_length"] * 3, "null_element", *["not_finite"] * 3]

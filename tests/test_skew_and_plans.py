@@ -11,19 +11,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests import brute_force as brute
-from tests.builders import ODD_VECTORS, PAIR, draw, figures, frame, plain, point_frame
+from tests.builders import NAN, ODD_VECTORS, PAIR, draw, figures, frame, plain, point_frame
 from tests.compare import assert_rows
-from tiedmix import EmSettings, Fit, TrainingError, fit_mixture
+from tiedmix import EmSettings, Fit, Mixture, TrainingError, fit_mixture
 from tiedmix.jobs import aggregates, reports, scoring
+from tiedmix.mixture import MODEL_SCHEMA
 from tiedmix.operators import aggregates as aggregate_operators
+from tiedmix.operators import matrices
 from tiedmix.operators.em import em
 from tiedmix.operators.grouped import fit_by_group, weights_by_group
+from tiedmix.operators.scoring import score_by_chosen_model
 from tiedmix.plans import frames, quantiles
 from tiedmix.plans import groups as group_plans
 from tiedmix.plans.blocks import PointBlocks
 from tiedmix.plans.copies import thin_out_copies
 from tiedmix.plans.top_k import first_per_key, lowest_per_group
-from tiedmix.session import default_settings
+from tiedmix.session import default_settings, with_settings
 from tiedmix.sources import models
 
 GROUPS = {
@@ -131,6 +134,48 @@ def test_copies_are_thinned_out_but_no_distinct_row_is_lost(spark):
     # Spark's hash skips nulls, so these two different rows collide.
     colliding = [(7, None, []), (None, 7, [])]
     assert_rows(thin_out_copies(frame(spark, colliding, schema).coalesce(1)), colliding)
+    distinct = [*colliding, (1, 1, [None, NAN]), (1, 1, [NAN, None]), rows[0]]
+    assert_rows(thin_out_copies(frame(spark, distinct * 1000, schema).coalesce(1)), distinct)
+
+
+def test_a_large_catalog_needs_no_shuffle_of_points_and_no_model_per_row(spark, monkeypatch):
+    monkeypatch.setattr(models, "NUMBERS_PER_SCAN", 2 * models.model_size(2, 2))
+    named = [(f"m{n}", *Mixture.around([[n, 0]]).as_row().values()) for n in range(50)]
+    catalog = frame(spark, named, f"model_name string, {MODEL_SCHEMA}")
+    choices = frame(spark, [(n, f"m{n}") for n in (1, 2, 3)], "pid bigint, model_name string")
+    rows = point_frame(spark, [[float(n), 0.0] for n in range(4)])
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        scored = score_by_chosen_model(rows, "points", 2, "pid", choices, catalog, "m0")
+        plan = plan_of(scored)
+        found = scored.select("pid", "model_name", "log_density")
+        assert_rows(found, [(n, f"m{n}", -np.log(2 * np.pi)) for n in range(4)])
+    assert plan.count("ArrowEvalPython") == 2 and "mean_matrix" not in plan
+    assert len(re.findall(r"BroadcastHashJoin.*\n.*LocalTableScan \[pid#\d+L, points", plan)) == 2
+
+
+def test_a_fit_leaves_the_callers_settings_and_cache_alone(spark):
+    rows, before, during = point_frame(spark, GROUPS["hot"]).cache(), spark.conf.getAll, []
+    assert with_settings(rows, {"spark.sql.ansi.enabled": False}).count() == 600
+    with PointBlocks.of(rows, "points", 2).cached() as blocks:
+        blocks.run(em(Fit(PAIR), EmSettings(1), on_iteration=lambda *_: during.append(spark.conf.getAll)))
+    assert during == [before] and rows.storageLevel.useMemory
+    rows.unpersist(blocking=True)
+
+
+@pytest.mark.parametrize(
+    ("table", "operator", "n_scans", "n_shuffles", "n_explosions"),
+    [
+        ("dense_rows", lambda t: matrices.concat_arrays(t, "val", "row_no", ["matrix_id"]), 1, 1, 0),
+        ("dense_rows", lambda t: matrices.stack_arrays(t, "val", "row_no", ["matrix_id"]), 1, 1, 0),
+        ("sparse_cells", lambda t: matrices.densify(t, "row_no", "col_no", "val", ["matrix_id"]), 2, 3, 2),
+        ("soft_labels", lambda t: aggregate_operators.update_weight(t, *t.columns[1:], 5, 13), 1, 1, 2),
+    ],
+    ids=["concat", "stack", "densify", "weights"],
+)
+def test_scans_and_shuffles(spark, medium_dir, table, operator, n_scans, n_shuffles, n_explosions):
+    plan = plan_of(operator(spark.read.parquet(f"{medium_dir}/{table}.parquet")))
+    found = [plan.count(node) for node in ("FileScan", "Exchange hashpartitioning", "Generate")]
+    assert found == [n_scans, n_shuffles, n_explosions]
 
 
 @pytest.mark.parametrize("tasks_per_shard", [1, 1024])

@@ -1,5 +1,6 @@
 """Text files, tables, model tables and versions."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -7,7 +8,7 @@ import pytest
 
 from tests.builders import INF, NAN, PAIR, SIX_POINTS, frame, point_frame
 from tests.compare import assert_rows
-from tiedmix import ArgumentError, InvalidModelError, load_model, load_text, save_model
+from tiedmix import ArgumentError, InvalidModelError, Mixture, load_model, load_text, save_model
 from tiedmix.mixture import MODEL_SCHEMA
 from tiedmix.sources import models
 from tiedmix.sources.tables import infer_dimension, replace_table, scan_vectors
@@ -60,14 +61,14 @@ BAD_LINES = [
 def test_text_is_split_into_points_and_quarantine(spark, tmp_path):
     lines = ["", " \t", "\\.", *GOOD_LINES, " \\. ", *BAD_LINES]
     (tmp_path / "text").mkdir()
-    for name, line_break in {"lf": "\n", "cr": "\r", "crlf": "\r\n"}.items():
+    for name, line_break in {"lf": "\n", "cr +%20": "\r", "crlf": "\r\n"}.items():
         (tmp_path / "text" / name).write_bytes(line_break.join(lines).encode())
     points = load_text(spark, f"{tmp_path}/text", f"{tmp_path}/points", f"{tmp_path}/bad")
     assert points.dtypes == [("pid", "bigint"), ("points", "array<double>")]
     assert_rows(points, [*GOOD_LINES.values()] * 3)
     quarantined = spark.read.parquet(f"{tmp_path}/bad").collect()
     bad = [(Path(name).name, text) for name, text in quarantined]
-    assert_rows(bad, [(name, line) for name in ("lf", "cr", "crlf") for line in BAD_LINES])
+    assert_rows(bad, [(name, line) for name in ("lf", "cr +%20", "crlf") for line in BAD_LINES])
 
 
 def test_scan_widens_without_filtering(spark):
@@ -88,6 +89,30 @@ def test_a_model_survives_storage_exactly(spark, out):
     assert load_model(spark, out).as_row() == PAIR.as_row()
 
 
+@pytest.mark.parametrize("replace", [replace_table, models.replace_model])
+@pytest.mark.parametrize("in_catalog", [False, True])
+def test_a_failed_write_leaves_the_old_model(spark, out, replace, in_catalog):
+    table = f"kept_by_{replace.__name__}" if in_catalog else f"{out}/model"
+    replace(models.model_frame(spark, PAIR), table)
+    other = Mixture.around([[1, 2, 3]])
+    failing = models.model_frame(spark, other).repartition(1).selectExpr("*", "int(raise_error('stop')) n")
+    with pytest.raises(Exception, match="stop"):
+        replace(failing, table)
+    assert load_model(spark, table).as_row() == PAIR.as_row()
+    save_model(spark, other, table)
+    assert load_model(spark, table).as_row() == other.as_row()
+
+
+def test_readers_always_find_a_whole_model(spark, out):
+    versions = [PAIR, Mixture.around([[1, 2, 3]])]
+    save_model(spark, PAIR, out)
+    with ThreadPoolExecutor(1) as pool:
+        writes = [pool.submit(save_model, spark, model, out) for model in versions * 8]
+        while not writes[-1].done():
+            assert load_model(spark, out).digest in {model.digest for model in versions}
+    assert not any(write.exception() for write in writes)
+
+
 def test_loading_needs_exactly_one_complete_row(spark):
     one = models.model_frame(spark, PAIR)
     for table, found in ((one.limit(0), "none"), (one.union(one), "several")):

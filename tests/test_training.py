@@ -193,6 +193,17 @@ def test_resuming_validates_the_stored_model(spark, six, out):
         train_resumable(six, "points", PAIR, out)
 
 
+def test_resuming_another_run_is_refused(six, out):
+    train_resumable(six, "points", PAIR, out, EmSettings(1))
+    for start, settings, cause in [
+        (Mixture.around(PAIR.means), EmSettings(), "start"),
+        (PAIR, EmSettings(formulas="literal"), "formulas"),
+        (None, EmSettings(ridge=0.1), "ridge"),
+    ]:
+        with pytest.raises(InvalidModelError, match=cause):
+            train_resumable(six, "points", start, out, settings)
+
+
 def test_request_queue(spark, six, out):
     models = {"pair": PAIR.as_row(), "stranded": STRANDED.as_row()}
     models["broken"] = {**PAIR.as_row(), "weight_vector": None}
@@ -295,3 +306,15 @@ def test_split_and_merge_recovers_the_clusters(spark, start):
     held_out = draw(truth, 2000, seed=1)
     gap = brute.log_density(held_out, plain(truth)) - brute.log_density(held_out, plain(found))
     assert found.k == 3 and gap.mean() < 0.03
+
+
+@pytest.mark.parametrize(
+    "centres",
+    [[[15 * a, 15 * b] for a in range(3) for b in range(3)], [[n * n % 11 * 12, n * 13] for n in range(9)]],
+    ids=["grid", "scattered"],
+)
+def test_the_search_grows_from_two_components_to_nine(spark, centres):
+    truth = Mixture.around(centres)
+    rows = point_frame(spark, draw(truth, 1800))
+    found = split_merge_search(rows, "points", Mixture.around(centres[:2]))[-1].fit.model
+    assert found.k == 9 and brute.euclidean(truth.means, found.means).min(axis=1).max() < 0.2

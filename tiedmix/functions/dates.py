@@ -16,9 +16,14 @@ def utc_hour(timestamp: str | Column) -> Column:
     return F.timestamp_seconds(_period_number(timestamp, _HOUR) * _HOUR)
 
 
+def day_number(timestamp: str | Column) -> Column:
+    """Count the UTC days from 1970 to the timestamp."""
+    return _period_number(timestamp, _DAY).cast("int")
+
+
 def utc_day(timestamp: str | Column) -> Column:
     """Return the timestamp's UTC date."""
-    return F.date_from_unix_date(_period_number(timestamp, _DAY).cast("int"))
+    return F.date_from_unix_date(day_number(timestamp))
 
 
 def utc_week(timestamp: str | Column) -> Column:

@@ -14,7 +14,7 @@ from tiedmix.operators.em import EmSettings, em_step
 from tiedmix.plans.frames import local_frame
 from tiedmix.sources.models import model_cells
 from tiedmix.sources.workspace import output_folder
-from tiedmix.sql import register_mixture
+from tiedmix.sql import register_functions, register_mixture
 
 SECOND_LOAD_FROM = datetime(2025, 3, 17, tzinfo=timezone.utc)
 
@@ -42,6 +42,29 @@ LATERAL VIEW posexplode(updated.weight_vector) weights AS component, weight
 LATERAL VIEW posexplode(covariance) dims AS dim, covariance_row
 """
 
+_CHAINED_M_STEP = """
+WITH sums AS (
+    SELECT mixture_merge(sums) AS sums
+    FROM mixture_sums(TABLE(
+        SELECT 0, data_point, cluster_membership FROM {rows}
+        WHERE size(data_point) = {d} AND size(cluster_membership) = {k}
+    ))
+    GROUP BY shard
+), weighted AS (
+    SELECT mixture_weights(sums) AS step, mixture_merge(sums) AS sums FROM sums
+), spread AS (
+    SELECT step, mixture_merge(sums) AS sums,
+           mixture_covariance(sums, step.weight_vector, step.mean_matrix) AS covariance_matrix,
+           mixture_covariance_literal(sums, step.weight_vector, step.mean_matrix) AS literal
+    FROM weighted GROUP BY step
+)
+SELECT step.weight_vector, step.mean_matrix, covariance_matrix, literal AS covariance_literal,
+       step.n_rows,
+       mixture_log_likelihood(sums, step.weight_vector, step.mean_matrix, covariance_matrix)
+           AS expected_log_likelihood
+FROM spread GROUP BY step, covariance_matrix, literal
+"""
+
 
 def _complete(cells: DataFrame) -> DataFrame:
     """Evaluate the cells of one model, and fail if there are none or some are undefined."""
@@ -89,6 +112,14 @@ def literal_graded_log_likelihood(spark: SparkSession, data_dir: str) -> DataFra
     return graded_log_likelihood(spark, data_dir, Formulas.LITERAL).drop("log_likelihood")
 
 
+def chained_m_step(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go from the graders' memberships alone to a whole model and its objective, in SQL."""
+    register_functions(spark)
+    rows = table(spark, data_dir, "soft_labels")
+    model = spark.sql(_CHAINED_M_STEP, rows=rows, d=FEATURES, k=GROUPS)
+    return model_cells(_complete(model), more_matrices=["covariance_literal"])
+
+
 def one_em_step(
     spark: SparkSession, data_dir: str, formulas: Formulas = Formulas.STANDARD
 ) -> DataFrame:

@@ -1,19 +1,48 @@
 """Jobs that cluster points by k-means and build starting mixtures."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiedmix.errors import NO_USABLE_ROWS, TrainingError
 from tiedmix.functions.matrices import array_literal
 from tiedmix.jobs.inputs import FEATURES, GROUPS, model_group, stored_model, table
 from tiedmix.operators import initialize, kmeans
 from tiedmix.operators.aggregates import group_means
 from tiedmix.operators.profiling import standard_deviations
-from tiedmix.sources.models import model_cells, save_model
+from tiedmix.sources.models import model_cells, replace_model, save_model
 from tiedmix.sources.tables import replace_table
-from tiedmix.sources.workspace import output_folder
+from tiedmix.sources.workspace import materialize, output_folder
+from tiedmix.sql import register_functions
 
 CODEBOOK_SIZE = 256
 
+_START_SCRIPT = """
+WITH labelled AS (
+    SELECT closest_centroid(from_json({centroids}, 'array<array<double>>'), points) AS label, points
+    FROM {samples}
+    WHERE is_usable_vector(points, {d})
+), clusters AS (
+    SELECT group_key AS label, vector_avg(sums) AS average
+    FROM vector_sums(TABLE(labelled))
+    GROUP BY group_key
+), gathered AS (
+    SELECT array_concat_agg(label, average.mean) AS means,
+           array_concat_agg(label, array(double(average.n_rows))) AS sizes
+    FROM clusters
+), identity_rows AS (
+    SELECT row_no, matrix_densify(col_no, val, {d}) AS val
+    FROM matrix_diag(array_repeat(1D, {d}))
+    GROUP BY row_no
+)
+SELECT uniform_weights(size(sizes)) AS weight_vector,
+       array_to_2d(concat(array(double(size(sizes)), double({d})), means)) AS mean_matrix,
+       (SELECT array_stack_agg(row_no, val) FROM identity_rows) AS covariance_matrix,
+       aggregate(sizes, 0L, (total, n) -> total + bigint(n)) AS n_rows
+FROM gathered
+"""
+
 
 def _per_coordinate(clusters: DataFrame, *figures: str) -> DataFrame:
     coordinates = F.posexplode("centroid").alias("dim", "centroid")
@@ -80,8 +109,20 @@ def start_from_samples(spark: SparkSession, data_dir: str, out_dir: str | None =
 def start_from_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a start with one component per hand label."""
     rows = table(spark, data_dir, "labelled_samples")
-    model, _ = initialize.start_from_labels(rows, "points", "cluster_id", FEATURES)
-    return model_cells(save_model(spark, model, f"{output_folder(spark, out_dir)}/initial_model"))
+    model = initialize.initial_model(rows, "points", "cluster_id", FEATURES)
+    return model_cells(replace_table(model, f"{output_folder(spark, out_dir)}/initial_model"))
+
+
+def start_by_script(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store a start built from given centroids, written as SQL over the registered functions."""
+    register_functions(spark)
+    centroids = json.dumps(stored_model(spark, data_dir, "start").means.tolist())
+    samples = table(spark, data_dir, "samples")
+    built = materialize(spark.sql(_START_SCRIPT, samples=samples, centroids=centroids, d=FEATURES))
+    if not (n_rows := built.agg(F.max("n_rows")).first()[0]):
+        raise TrainingError(NO_USABLE_ROWS)
+    stored = replace_model(built.drop("n_rows"), f"{output_folder(spark, out_dir)}/initial_model")
+    return model_cells(stored).withColumn("n_rows", F.lit(n_rows).cast("bigint"))
 
 
 def starting_means(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from tiedmix.operators import selection
 from tiedmix.operators.grouped import fit_by_group, weights_by_group
 from tiedmix.operators.split_merge import split_merge_search, steps_frame
 from tiedmix.operators.weekly import retrain_weekly
-from tiedmix.sources.models import component_weights, valid_models
+from tiedmix.sources.models import component_weights, replace_model, valid_models
 from tiedmix.sources.tables import replace_table
 from tiedmix.sources.workspace import output_folder
 
@@ -81,5 +81,16 @@ def restructured_mixture(
     poorest = ranking.orderBy("log_likelihood", "model_name").first()
     model = stored_model(spark, data_dir, poorest.model_name if poorest else "start")
     steps = split_merge_search(samples, "points", model)
-    replace_table(steps[-1].fit.to_frame(spark), f"{output_folder(spark, out_dir)}/model")
+    replace_model(steps[-1].fit.to_frame(spark), f"{output_folder(spark, out_dir)}/model")
     return steps_frame(spark, steps)
+
+
+def repaired_starts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend each start that has empty or twin components, and list the steps for each."""
+    samples = table(spark, data_dir, "samples")
+    report = steps_frame(spark, []).select(F.lit("").alias("model_name"), "*")
+    for page in valid_models(table(spark, data_dir, "poor_starts"), FEATURES):
+        for name, start in page.items():
+            steps = steps_frame(spark, split_merge_search(samples, "points", start))
+            report = report.union(steps.select(F.lit(name), "*"))
+    return report

@@ -1,11 +1,14 @@
 """Jobs that apply stored models to every measured point."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tiedmix.functions import gaussian
 from tiedmix.functions.centroids import closest_centroid
+from tiedmix.functions.matrices import array_literal
 from tiedmix.jobs.inputs import FEATURES, stored_model, table
 from tiedmix.mixture import Formulas
+from tiedmix.operators.projection import Projection, with_coordinates
 from tiedmix.operators.scored_table import ScoredTable
 from tiedmix.operators.scoring import (
     centroid_distances,
@@ -65,6 +68,16 @@ def codebook_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return samples.withColumn("closest", closest).select("pid", "closest.*")
 
 
+def projected_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every point its coordinates on the axes that separate the components in service."""
+    projection = Projection.of(stored_model(spark, data_dir, "live"))
+    reduced = with_coordinates(table(spark, data_dir, "samples"), "points", projection)
+    each_axis = F.posexplode(array_literal(projection.separations)).alias("axis", "separation")
+    return reduced.select("pid", "coordinates", each_axis).select(
+        "pid", "axis", "separation", F.get("coordinates", "axis").alias("coordinate")
+    )
+
+
 def scored_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the samples with their memberships and scores under the model in service."""
     model, fields = stored_model(spark, data_dir, "live"), ("memberships", *gaussian.DEFAULT_SCORES)

@@ -14,14 +14,11 @@ from tiedmix.sources.models import model_cells
 from tiedmix.sources.tables import read_stream
 from tiedmix.sources.workspace import output_folder
 from tiedmix.streaming import learning, monitoring
-
-_BATCH_BYTES_PER_CORE = 1 << 30
+from tiedmix.streaming.runner import bounded_batches
 
 
 def _arriving_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the samples in micro-batches of bounded size, so a backlog is committed as it goes."""
-    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return read_stream(spark, table_path(data_dir, "samples"), maxBytesPerTrigger=batch_bytes)
+    return read_stream(spark, table_path(data_dir, "samples"), **bounded_batches(spark))
 
 
 def hourly_figures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -58,8 +55,7 @@ def _learn_daily(
     spark: SparkSession, data_dir: str, out_dir: str | None, learner: learning.DailyLearner
 ) -> DataFrame:
     out = output_folder(spark, out_dir)
-    # Waiting files need not be in the order of their days, so they are taken up together.
-    samples = read_stream(spark, table_path(data_dir, "samples"))
+    samples = _arriving_samples(spark, data_dir)
     query = learning.learn_daily(samples, "points", FEATURES, "received_at", learner, out)
     query.awaitTermination()
     return learning.learned_models(spark, out).read()

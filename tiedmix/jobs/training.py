@@ -1,9 +1,12 @@
 """Jobs that train one mixture, from various kinds of input."""
 
+from datetime import datetime, timezone
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiedmix.errors import InvalidModelError
 from tiedmix.functions.vectors import as_vector
 from tiedmix.jobs.inputs import (
     EMBEDDING_LENGTH,
@@ -17,9 +20,19 @@ from tiedmix.jobs.inputs import (
 from tiedmix.mixture import Formulas, Mixture
 from tiedmix.operators import initialize, missing, supervised, training
 from tiedmix.operators.em import EmSettings, convergence_trace, fit_mixture
+from tiedmix.operators.promotion import promote_if_better
 from tiedmix.operators.requests import run_requests
 from tiedmix.operators.scoring import with_scores
-from tiedmix.sources.models import component_summary, load_model, model_cells, model_frame
+from tiedmix.operators.simulation import generate_points
+from tiedmix.sources.files import SINGLE_FILE, Folder
+from tiedmix.sources.models import (
+    component_summary,
+    load_model,
+    model_cells,
+    model_frame,
+    replace_model,
+    save_model,
+)
 from tiedmix.sources.tables import replace_table
 from tiedmix.sources.workspace import output_folder
 
@@ -27,6 +40,7 @@ TRAINABLE_TABLES = ("samples", "labelled_samples", "soft_labels", "wide_samples"
 # Embeddings have unit length, so this factor brings the variance of their 64 elements near 1.
 EMBEDDING_SCALE = 8
 CHANNEL_RIDGE = 0.001
+HELD_OUT_FROM = datetime(2025, 3, 24, tzinfo=timezone.utc)
 
 
 def _model_table(spark: SparkSession, out_dir: str | None) -> str:
@@ -54,11 +68,35 @@ def literal_mixture(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def refreshed_in_place(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the model in service as a table of its own, then replace it with its one-step update."""
     location = _model_table(spark, out_dir)
-    replace_table(model_row(spark, data_dir, "live"), location)
+    replace_model(model_row(spark, data_dir, "live"), location)
     samples = table(spark, data_dir, "samples")
     return model_cells(training.train(spark, samples, "points", location, location, GROUPS, 1))
 
 
+def promoted_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Retrain the served model on the earlier samples, and serve it if it fits the later ones better."""
+    served = _model_table(spark, out_dir)
+    if not Folder(spark, served).has(SINGLE_FILE):
+        save_model(spark, stored_model(spark, data_dir, "live"), served)
+    samples, early = table(spark, data_dir, "samples"), F.col("received_at") < HELD_OUT_FROM
+    outcome = promote_if_better(samples.where(early), samples.where(~early), "points", served)
+    types = ("bigint", "bigint", "double", "double", "boolean")
+    figures = {name: F.lit(value).cast(kind) for name, value, kind in zip(outcome._fields, outcome, types)}
+    return model_cells(model_frame(spark, load_model(spark, served))).withColumns(figures)
+
+
+def simulated_samples(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 0
+) -> DataFrame:
+    """Fit a mixture to the samples, and store an equally large table of points drawn from it."""
+    samples, start = table(spark, data_dir, "samples"), stored_model(spark, data_dir, "start")
+    if start.k != GROUPS:
+        raise InvalidModelError(f"the starting model has {start.k} components, not {GROUPS}")
+    fit = fit_mixture(samples, "points", start)
+    drawn = generate_points(spark, fit.model, fit.n_rows, seed)
+    return replace_table(drawn, f"{output_folder(spark, out_dir)}/simulated")
+
+
 def resumed_mixture(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, first_budget: int = 3
 ) -> DataFrame:
@@ -68,7 +106,7 @@ def resumed_mixture(
     progress = f"{out}/progress"
     first = training.train_resumable(samples, "points", start, progress, EmSettings(first_budget))
     final = training.train_resumable(samples, "points", None, progress)
-    stored = replace_table(final.to_frame(spark), f"{out}/model")
+    stored = replace_model(final.to_frame(spark), f"{out}/model")
     return model_cells(stored).withColumn("resumed_after", F.lit(first.num_iterations))
 
 
@@ -92,7 +130,7 @@ def regularized_mixture(
     """Fit and store a mixture of the wide samples, whose covariance is singular without a ridge."""
     rows, start = table(spark, data_dir, "wide_samples"), stored_model(spark, data_dir, "wide")
     fit = fit_mixture(rows, "channels", start, EmSettings(ridge=CHANNEL_RIDGE))
-    return component_summary(replace_table(fit.to_frame(spark), _model_table(spark, out_dir)))
+    return component_summary(replace_model(fit.to_frame(spark), _model_table(spark, out_dir)))
 
 
 def embedding_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +189,7 @@ def unsupervised_assignments(
     """Fit and store a mixture without labels or a start, and assign every point with it."""
     rows = table(spark, data_dir, "labelled_samples")
     fit = initialize.fit_from_scratch(rows, "points", GROUPS, d=FEATURES)
-    model = load_model(spark, replace_table(fit.to_frame(spark), _model_table(spark, out_dir)))
+    model = load_model(spark, replace_model(fit.to_frame(spark), _model_table(spark, out_dir)))
     scored = with_scores(rows, "points", model, ("component", "probability"))
     return scored.select("pid", "cluster_id", "component", "probability")
 
@@ -161,7 +199,7 @@ def classified_samples(spark: SparkSession, data_dir: str, out_dir: str | None =
     labelled = table(spark, data_dir, "labelled_samples")
     model, labels = supervised.fit_classifier(labelled, "points", "cluster_id", FEATURES)
     classifier = supervised.with_labels(model_frame(spark, model), labels)
-    stored = replace_table(classifier, _model_table(spark, out_dir))
+    stored = replace_model(classifier, _model_table(spark, out_dir))
     samples = table(spark, data_dir, "samples")
     classified = supervised.classify(samples, "points", stored, "cluster_id")
     return classified.select("pid", "cluster_id", "probability")
@@ -175,6 +213,6 @@ def semi_supervised_mixture(
     rows = labelled.unionByName(samples, allowMissingColumns=True)
     fit, labels = supervised.fit_semi_supervised(rows, "points", "cluster_id", FEATURES)
     model = supervised.with_labels(fit.to_frame(spark), labels)
-    summary = component_summary(replace_table(model, _model_table(spark, out_dir)))
+    summary = component_summary(replace_model(model, _model_table(spark, out_dir)))
     label = F.get("labels", "component").alias("cluster_id")
     return summary.select(label, "*").drop("component", "labels")

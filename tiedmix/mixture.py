@@ -49,6 +49,14 @@ def diagnose(weights: Sequence | None, means: Sequence | None, covariance: Seque
     In order: ``missing_value``, ``bad_shape``, ``bad_weights``, ``asymmetric`` and
     ``not_positive_definite``.
     """
+    if fault := _fault(weights, means, covariance):
+        return fault
+    singular = _correlation_factor(np.asarray(covariance, float)) is None
+    return "not_positive_definite" if singular else "ok"
+
+
+def _fault(weights: Sequence | None, means: Sequence | None, covariance: Sequence | None) -> str:
+    """Return what `diagnose` can tell without factoring the covariance, or the empty string."""
     if means is None or covariance is None:
         return "missing_value"
     vectors = [weights, *means, *covariance]
@@ -62,9 +70,8 @@ def diagnose(weights: Sequence | None, means: Sequence | None, covariance: Seque
     if min(weights) <= 0 or abs(sum(weights) - 1) > WEIGHT_SUM_TOLERANCE:
         return "bad_weights"
     matrix = np.asarray(covariance, float)
-    if np.abs(matrix - matrix.T).max() > SYMMETRY_TOLERANCE * np.abs(matrix).max():
-        return "asymmetric"
-    return "not_positive_definite" if _correlation_factor(matrix) is None else "ok"
+    asymmetric = np.abs(matrix - matrix.T).max() > SYMMETRY_TOLERANCE * np.abs(matrix).max()
+    return "asymmetric" if asymmetric else ""
 
 
 def _correlation_factor(covariance: np.ndarray) -> np.ndarray | None:
@@ -101,16 +108,16 @@ class Mixture:
     """
 
     def __init__(self, weights: Sequence, means: Sequence, covariance: Sequence):
-        status = diagnose(weights, means, covariance)
-        if status != "ok":
-            raise InvalidModelError(f"invalid model: {status}")
+        if fault := _fault(weights, means, covariance):
+            raise InvalidModelError(f"invalid model: {fault}")
         self.weights = np.array(weights, float)
         self.means = np.array(means, float)
         self.covariance = np.array(covariance, float)
         self.k, self.d = self.means.shape
 
+        if (factor := _correlation_factor(self.covariance)) is None:
+            raise InvalidModelError("invalid model: not_positive_definite")
         deviations = np.sqrt(self.covariance.diagonal())
-        factor = _correlation_factor(self.covariance)
         self.log_det = 2 * float(np.log(factor.diagonal() * deviations).sum())
         self.whitener = np.tril(np.linalg.inv(factor)) / deviations
         self.precision = self.whitener.T @ self.whitener
@@ -122,6 +129,11 @@ class Mixture:
         k, d = np.shape(means)
         return cls(np.full(k, 1 / k), means, np.eye(d))
 
+    @classmethod
+    def rescaled(cls, weights: Sequence, means: Sequence, covariance: Sequence) -> "Mixture":
+        """Build a model from positive weights of any sum."""
+        return cls(np.divide(weights, np.abs(weights).sum()), means, covariance)
+
     @classmethod
     def from_row(cls, row) -> "Mixture":
         """Build a model from a Row or dict that has the columns of a model table."""

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tiedmix.errors import InvalidModelError, TrainingError
+from tiedmix.errors import ArgumentError, InvalidModelError, TrainingError
 from tiedmix.geometry import local_origin
 from tiedmix.mixture import Formulas, Mixture
 
@@ -68,6 +68,74 @@ def pooled_sums(points: np.ndarray, memberships: np.ndarray, anchors: np.ndarray
     }
 
 
+@dataclass(frozen=True)
+class AnchoredSums:
+    """`component_sums` that carry their anchors, so that they need no model and can be moved."""
+
+    anchors: np.ndarray
+    n_rows: float
+    mass: np.ndarray
+    shift: np.ndarray
+    spread: np.ndarray
+
+    @classmethod
+    def of(cls, points: np.ndarray, memberships: np.ndarray) -> "AnchoredSums":
+        """Sum a batch about anchors near its own component means."""
+        pull = np.abs(memberships)
+        anchors = pull @ points.T / np.maximum(pull.sum(axis=1), np.finfo(float).tiny)[:, None]
+        return cls(anchors, **component_sums(points, memberships, anchors))
+
+    @classmethod
+    def from_flat(cls, numbers: np.ndarray) -> "AnchoredSums":
+        """Undo `flat`."""
+        k, d = numbers[:2].astype(int)
+        mass, anchors, shift, spread = np.split(numbers[3:], np.cumsum([k, k * d, k * d]))
+        return cls(anchors.reshape(k, d), numbers[2], mass, shift.reshape(k, d), spread.reshape(k, d, d))
+
+    def flat(self) -> np.ndarray:
+        """Return the shape and all sums as one vector."""
+        parts = (self.anchors.shape, self.n_rows, self.mass, self.anchors, self.shift, self.spread)
+        return np.concatenate([np.ravel(part) for part in parts])
+
+    def moved_to(self, anchors: np.ndarray) -> "AnchoredSums":
+        """Return the sums of the same rows about other anchors."""
+        if anchors.shape != self.anchors.shape:
+            raise ArgumentError(f"the means should have the shape {self.anchors.shape}")
+        step = self.anchors - anchors
+        shift = self.shift + self.mass[:, None] * step
+        spread = self.spread + shift[:, :, None] * step[:, None] + step[:, :, None] * self.shift[:, None]
+        return AnchoredSums(anchors, self.n_rows, self.mass, shift, spread)
+
+    def merged(self, other: "AnchoredSums") -> "AnchoredSums":
+        """Return the sums of both sets of rows, each component about its heavier side's anchor."""
+        heavier = np.abs(self.mass) >= np.abs(other.mass)
+        anchors = np.where(heavier[:, None], self.anchors, other.anchors)
+        a, b = self.moved_to(anchors), other.moved_to(anchors)
+        sums = a.n_rows + b.n_rows, a.mass + b.mass, a.shift + b.shift, a.spread + b.spread
+        return AnchoredSums(anchors, *sums)
+
+    def weights_and_means(self) -> dict:
+        """Return ``n_rows``, ``weight_vector`` and ``mean_matrix``; a mean without mass is None."""
+        components = zip(self.anchors, self.shift, self.mass)
+        return {
+            "n_rows": int(self.n_rows),
+            "weight_vector": (self.mass / self.n_rows).tolist(),
+            "mean_matrix": [(at + shift / z).tolist() if z else None for at, shift, z in components],
+        }
+
+    def covariance(self, weights: np.ndarray, formulas: Formulas) -> np.ndarray:
+        """Return the shared covariance about the anchors. Only the literal one uses the weights."""
+        literal = Formulas(formulas) is Formulas.LITERAL
+        divisors = len(weights) * weights[:, None, None] if literal else 1.0
+        covariance = (self.spread / divisors).sum(axis=0) / self.n_rows
+        return (covariance + covariance.T) / 2
+
+    def log_likelihood(self, weights: np.ndarray, model: Mixture, formulas: Formulas) -> float:
+        """Return the sum of ``z ln(weight * density)`` under a model whose means are the anchors."""
+        log_scales = np.log(weights) + model.log_constant(formulas)
+        return float(self.mass @ log_scales - (self.spread * model.precision).sum() / 2)
+
+
 def _diagonal(matrices: np.ndarray) -> np.ndarray:
     return matrices.diagonal(axis1=-2, axis2=-1)
 

@@ -6,6 +6,7 @@ before anything is shuffled, so a group may be of any size.
 """
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,12 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tiedmix.functions.gaussian import score
+from tiedmix.errors import ArgumentError, TrainingError
 from tiedmix.functions.matrices import array_literal, collect_ordered
-from tiedmix.functions.vectors import array_sum, as_vector, is_usable
-from tiedmix.mixture import Formulas, Mixture
+from tiedmix.functions.vectors import as_vector, is_usable
+from tiedmix.mixture import Formulas, Mixture, normalize
 from tiedmix.moments import Sums, add_sums, component_sums
-from tiedmix.plans.arrow import chunks, rows_by_key, to_points
+from tiedmix.plans.arrow import chunks, rows_by_key, to_arrow, to_points
 from tiedmix.plans.frames import arrow_schema
 
 SUM_COLUMNS = ("n_rows", "mass", "shift_i", "shift_j", "spread")
@@ -59,23 +60,51 @@ def update_weight(
     The mean of a component whose memberships sum to 0 is null.
     """
     share = F.col("share")
+    totals = F.array(*(F.sum(share * F.col("point")[dim]) for dim in range(d))).alias("totals")
+    each_share = F.posexplode(as_vector(memberships)).alias("component", "share")
     return (
         _usable(rows, column, memberships, k, d)
-        .select(*by, column, F.posexplode(as_vector(memberships)).alias("component", "share"))
-        .select(*by, "component", share, F.posexplode(column).alias("dim", "element"))
-        .groupBy(*by, "component", "dim")
-        .agg(
-            (F.sum(share) / F.count("*")).alias("weight"),
-            F.try_divide(F.sum(share * F.col("element")), F.sum(share)).alias("mean"),
-            F.count("*").alias("n_rows"),
+        .select(*by, F.col(column).alias("point"), each_share)
+        .groupBy(*by, "component")
+        .agg(F.count("*").alias("n_rows"), F.sum(share).alias("mass"), totals)
+        .select("*", F.posexplode("totals").alias("dim", "total"))
+        .select(
+            *by,
+            "component",
+            "dim",
+            (F.col("mass") / F.col("n_rows")).alias("weight"),
+            F.try_divide("total", "mass").alias("mean"),
+            "n_rows",
         )
     )
 
 
+class Components:
+    """Weights of any sum and a mean for each, without a covariance."""
+
+    def __init__(self, weights: Sequence, means: Sequence):
+        self.weights, self.means = np.array(weights, float), np.array(means, float)
+        if self.means.ndim != 2 or self.weights.shape != self.means.shape[:1]:
+            raise ArgumentError("there must be one weight for each row of the means")
+        self.k, self.d = self.means.shape
+
+    @classmethod
+    def from_cells(cls, cells: DataFrame) -> "Components":
+        """Fetch the ungrouped result of `update_weight`. Every weight must be positive."""
+        found = cells.toArrow().sort_by([("component", "ascending"), ("dim", "ascending")])
+        if not len(found):
+            raise TrainingError("no usable rows: no point and membership are both complete and finite")
+        d = found["dim"][-1].as_py() + 1
+        weights = found["weight"].to_numpy()[::d]
+        if weights.min() <= 0:
+            raise TrainingError(f"empty component: component {weights.argmin()} has no weight")
+        return cls(weights, found["mean"].to_numpy().reshape(-1, d))
+
+
 class GroupTotals:
     """One task's running `component_sums` for each group, about the means of a model."""
 
-    def __init__(self, model: Mixture):
+    def __init__(self, model: Mixture | Components):
         self._model = model
         self._totals = {}
 
@@ -122,7 +151,11 @@ def add_up_sums(cells: DataFrame, key: str) -> DataFrame:
 
 
 def group_sums(
-    rows: DataFrame, key: str, column: str, model: Mixture, memberships: str | None = None
+    rows: DataFrame,
+    key: str,
+    column: str,
+    model: Mixture | Components,
+    memberships: str | None = None,
 ) -> DataFrame:
     """Return each group's sufficient statistics, one row per ``(key, component, i, j)``.
 
@@ -150,13 +183,14 @@ def update_covariance(
     rows: DataFrame,
     column: str,
     memberships: str,
-    model: Mixture,
+    model: Mixture | Components,
     formulas: Formulas = Formulas.STANDARD,
     by: str | None = None,
 ) -> DataFrame:
     """Return ``([by,] i, j, covariance, n_rows)``: the shared covariance about a model's means.
 
-    The literal arithmetic divides each component's scatter by ``k`` times its weight in the model.
+    Only weights and means are needed, so the `Components` from `update_weight` will do. The literal
+    arithmetic divides each component's scatter by ``k`` times its weight.
     """
     scatter = F.col("spread")
     if Formulas(formulas) is Formulas.LITERAL:
@@ -177,25 +211,57 @@ def log_likelihood(
     model: Mixture,
     formulas: Formulas = Formulas.STANDARD,
     by: Sequence[str] = (),
+    weight_sum: float = 1.0,
 ) -> DataFrame:
     """Return ``(*by, n_rows, expected_log_likelihood, log_likelihood)``; zeros without rows.
 
     The first total weights each ``ln(weight * density)`` by the supplied membership, with the
-    normalizing constant that ``formulas`` selects. The second is the data's log-likelihood.
+    normalizing constant that ``formulas`` selects. The second is the data's log-likelihood. For
+    weights that do not sum to 1, pass `Mixture.rescaled` and their ``weight_sum``.
     """
-    offset = float(model.log_constant(formulas) - model.log_constant())
-    terms = F.zip_with(memberships, "score.log_joint", lambda z, joint: z * (joint + offset))
+    log_scale = np.log(weight_sum)
+    offset = model.log_constant(formulas) - model.log_constant()
 
-    def total(value: Column | str) -> Column:
-        return F.coalesce(F.sum(value), F.lit(0.0))
+    def likelihoods(vectors: pa.Array, shares: pa.Array) -> pa.Array:
+        joint = model.log_joint(model.fast_distances(to_points(vectors, model.d))) + log_scale
+        expected = np.einsum("kn,kn->n", to_points(shares, model.k), joint + offset)
+        return to_arrow({"expected": expected, "observed": normalize(joint).log_density})
 
+    per_row = F.arrow_udf(likelihoods, "expected double, observed double")(column, memberships)
     return (
         _usable(rows, column, memberships, model.k, model.d)
-        .select(*by, memberships, score(column, model, ("log_joint", "log_density")).alias("score"))
+        .select(*by, per_row.alias("row"))
         .groupBy(*by)
         .agg(
             F.count("*").alias("n_rows"),
-            total(array_sum(terms)).alias("expected_log_likelihood"),
-            total("score.log_density").alias("log_likelihood"),
+            F.coalesce(F.sum("row.expected"), F.lit(0.0)).alias("expected_log_likelihood"),
+            F.coalesce(F.sum("row.observed"), F.lit(0.0)).alias("log_likelihood"),
         )
     )
+
+
+class MStep(NamedTuple):
+    """What points and memberships alone determine."""
+
+    components: Components
+    covariance: np.ndarray
+    n_rows: int
+    expected_log_likelihood: float
+
+
+def m_step(
+    rows: DataFrame,
+    column: str,
+    memberships: str,
+    k: int,
+    d: int,
+    formulas: Formulas = Formulas.STANDARD,
+) -> MStep:
+    """Chain `update_weight`, `update_covariance` and `log_likelihood`, each on the one before."""
+    parts = Components.from_cells(update_weight(rows, column, memberships, k, d))
+    cells = update_covariance(rows, column, memberships, parts, formulas).toArrow()
+    covariance = np.empty((d, d))
+    covariance[cells["i"], cells["j"]] = cells["covariance"]
+    model, weight_sum = Mixture.rescaled(parts.weights, parts.means, covariance), parts.weights.sum()
+    totals = log_likelihood(rows, column, memberships, model, formulas, weight_sum=weight_sum).first()
+    return MStep(parts, covariance, totals.n_rows, totals.expected_log_likelihood)

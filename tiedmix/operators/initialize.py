@@ -19,11 +19,15 @@ from tiedmix.operators.aggregates import mean_vectors
 from tiedmix.operators.em import EmSettings, Fit, em
 from tiedmix.operators.kmeans import KMeansSettings, draw_seeds, kmeans, lloyd
 from tiedmix.plans.blocks import Block, PointBlocks, Procedure, raise_failure
+from tiedmix.sources.models import model_size
 from tiedmix.sources.tables import infer_dimension, usual_length
+from tiedmix.sources.workspace import materialize
 
-# A label column with more values than this is an identifier, not a set of mixture components.
-MAX_COMPONENTS = 10_000
+# The default limit on a model built from labels, which goes to every task. A label column that
+# exceeds it is probably an identifier.
+MAX_MODEL_BYTES = 256 << 20
 _TRIAL_STEPS = 5
+_NO_LABELLED_ROWS = "no usable rows: no labelled vector is complete and finite"
 
 
 class Start(NamedTuple):
@@ -46,28 +50,54 @@ def start_from_points(
     return Start(model, clustering.seeds, rows.withColumn("cluster_id", labels))
 
 
-def take_components(per_label: DataFrame) -> list:
+def _check_model_size(k: int, d: int, max_model_bytes: int) -> None:
+    if 8 * model_size(k, d) > max_model_bytes:
+        raise TrainingError(f"a model of {k} labels exceeds max_model_bytes={max_model_bytes}")
+
+
+def take_components(per_label: DataFrame, d: int, max_model_bytes: int) -> list:
     """Fetch a frame that has one row per component, in order of its first column."""
-    found = per_label.orderBy(per_label.columns[0]).take(MAX_COMPONENTS + 1)
-    if not found:
-        raise TrainingError("no usable rows: no labelled vector is complete and finite")
-    if len(found) > MAX_COMPONENTS:
-        raise TrainingError(f"there are more than {MAX_COMPONENTS} distinct labels")
-    return found
+    per_label = materialize(per_label)
+    if not (k := per_label.count()):
+        raise TrainingError(_NO_LABELLED_ROWS)
+    _check_model_size(k, d, max_model_bytes)
+    return per_label.orderBy(per_label.columns[0]).take(k)
 
 
-def start_from_labels(rows: DataFrame, column: str, label: str, d: int) -> tuple[Mixture, list]:
+def start_from_labels(
+    rows: DataFrame, column: str, label: str, d: int, max_model_bytes: int = MAX_MODEL_BYTES
+) -> tuple[Mixture, list]:
     """Build a start from each label's mean. Returns it with the labels, in ascending order."""
-    labels, means = zip(*take_components(mean_vectors(rows.dropna(subset=label), column, label, d)))
+    per_label = mean_vectors(rows.dropna(subset=label), column, label, d)
+    labels, means = zip(*take_components(per_label, d, max_model_bytes))
     return Mixture.around(means), list(labels)
 
 
-def initial_means(rows: DataFrame, column: str, label: str, d: int) -> DataFrame:
-    """Return one row whose ``mean_matrix`` holds each label's mean, in ascending label order."""
-    means = mean_vectors(rows.dropna(subset=label), column, label, d)
+def initial_means(
+    rows: DataFrame, column: str, label: str, d: int, max_model_bytes: int = MAX_MODEL_BYTES
+) -> DataFrame:
+    """Return one row whose ``mean_matrix`` holds each label's mean, in ascending label order.
+
+    The labels are counted before their means are gathered into that one cell.
+    """
+    means = materialize(mean_vectors(rows.dropna(subset=label), column, label, d))
+    _check_model_size(means.count(), d, max_model_bytes)
     return means.agg(collect_ordered("mean", label).alias("mean_matrix"))
 
 
+def initial_model(
+    rows: DataFrame, column: str, label: str, d: int, max_model_bytes: int = MAX_MODEL_BYTES
+) -> DataFrame:
+    """Return the model table of `start_from_labels`, assembled by Spark and never fetched."""
+    k = F.size("mean_matrix")
+    weights = F.when(k > 0, uniform_weights(k)).otherwise(F.raise_error(_NO_LABELLED_ROWS))
+    return initial_means(rows, column, label, d, max_model_bytes).select(
+        weights.alias("weight_vector"),
+        "mean_matrix",
+        identity_matrix(F.lit(d)).alias("covariance_matrix"),
+    )
+
+
 def initial_weights(rows: DataFrame, column: str, label: str, d: int) -> DataFrame:
     """Return one row whose ``weight_vector`` has an equal weight for each label in use."""
     labels = rows.where(is_usable(column, d)).agg(F.count_distinct(label).alias("k"))

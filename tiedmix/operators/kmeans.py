@@ -17,6 +17,7 @@ from tiedmix.geometry import exact_distances, nearest_centre, squared_norms
 from tiedmix.mixture import Mixture
 from tiedmix.moments import Sums
 from tiedmix.plans.blocks import Block, Kernel, PointBlocks, Procedure, raise_failure
+from tiedmix.plans.draws import draw_points
 from tiedmix.plans.frames import local_frame
 from tiedmix.sources.tables import infer_dimension
 
@@ -155,14 +156,15 @@ def draw_seeds(
 
     The first seed is uniform over the rows, and each later one is drawn in proportion to a row's
     squared distance from its nearest earlier seed. ``per_scan`` above 1 draws several seeds from
-    the same distances, which saves scans when ``k`` is large.
+    the same distances, which saves scans when ``k`` is large. A ``seed`` gives the same draws
+    however the rows are split or ordered.
     """
     if k is None or k < 1:
         raise ArgumentError(f"k must be at least 1, not {k}")
     sets = [np.empty((0, blocks.d))] * n_sets
     while (n_drawn := min(map(len, sets))) < k:
         weighers = [partial(_seed_weights, seeds, divisors) for seeds in sets]
-        for number, drawn in enumerate(blocks.draw(weighers, per_scan, (seed, n_drawn))):
+        for number, drawn in enumerate(draw_points(blocks, weighers, per_scan, (seed, n_drawn))):
             if not len(drawn) and len(sets[number]) < k:
                 raise TrainingError(f"k is {k}, but there are {n_drawn} distinct usable points")
             first_seen = np.sort(np.unique(drawn, axis=0, return_index=True)[1])

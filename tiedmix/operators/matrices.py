@@ -2,16 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tiedmix.errors import ArgumentError
 from tiedmix.functions.matrices import collect_ordered
+from tiedmix.plans.arrow import chunks
 from tiedmix.plans.frames import broadcast_if_small
 from tiedmix.sources.workspace import materialize
 
 # A tall matrix is worked on in bands of this many row numbers, each in whatever task gets it.
 BAND_ROWS = 4096
+# Spark limits a cell to two gigabytes. This many eight-byte elements make one.
+MAX_CELL_ELEMENTS = 1 << 27
+# What it costs, in elements, to keep and sort one more array.
+_ARRAY_OVERHEAD = 8
+_CHUNK_BYTES = 32 << 20
 
 
 def diagonal_cells(rows: DataFrame, column: str, keys: Sequence[str] = ()) -> DataFrame:
@@ -66,64 +72,89 @@ def densify(cells: DataFrame, row: str, col: str, val: str, keys: Sequence[str]
     ).where("row_no >= 1 AND col_no >= 1 AND val IS NOT NULL AND NOT isnan(val)")
     extent = F.max("row_no").alias("height"), F.max("col_no").alias("width")
     shapes = kept.groupBy(*keys).agg(*extent)
-    entries = (
-        kept.groupBy(*keys, "row_no", "col_no")
-        .agg(F.max("val").alias("val"))
-        .select(*keys, "row_no", F.struct("col_no", "val").alias("entry"))
-    )
+    cells = _largest_in_task(kept).select(*keys, "row_no", F.struct("col_no", "val").alias("entry"))
+    entries = F.col("entries")
+    largest = F.filter(entries, lambda cell, at: ~cell["col_no"].eqNullSafe(F.get(entries, at + 1)["col_no"]))
     return (
-        entries.unionByName(_every_row(shapes, keys), allowMissingColumns=True)
+        cells.unionByName(_every_row(shapes, keys), allowMissingColumns=True)
         .groupBy(*keys, "row_no")
         .agg(F.sort_array(F.collect_list("entry")).alias("entries"), F.max("width").alias("width"))
-        .select(*keys, "row_no", _zero_filled(F.col("entries"), F.col("width")).alias("val"))
+        .withColumn("entries", largest)
+        .select(*keys, "row_no", _zero_filled(entries, F.col("width")).alias("val"))
     )
 
 
-def _ordered_arrays(rows: DataFrame, column: str, order: str, keys: Sequence[str]) -> DataFrame:
-    """Return ``(*keys, arrays)``: a group's non-null arrays by ``order``, nulls last, then value.
+def _largest_in_task(cells: DataFrame) -> DataFrame:
+    """Keep each task's largest ``val`` per position, so that a much-repeated cell stays small."""
+    *position, _ = cells.columns
 
-    A group's result is one cell and must fit in one, but a tall group is not sorted in one task:
-    its later bands are sorted apart and only joined up at the end. The first band, which is all
-    that most groups have, skips that step and is shuffled once.
-    """
-    position, array = F.col("position"), F.col("array")
-    rows = rows.select(*keys, F.col(order).alias("position"), F.col(column).alias("array"))
-    first_band = rows.where(position.isNull() | (position < BAND_ROWS)).select(
-        *keys, position, F.when(array.isNotNull(), F.array(array)).alias("arrays")
-    )
-    later_bands = (
-        rows.where(position >= BAND_ROWS)
-        .groupBy(*keys, F.floor(position / BAND_ROWS))
-        .agg(F.min(position).alias("position"), collect_ordered(array, position).alias("arrays"))
-        .select(first_band.columns)
+    def largest(batches):
+        for chunk in chunks(batches, _CHUNK_BYTES):
+            reduced = chunk.group_by(position, use_threads=False).aggregate([("val", "max")])
+            yield from reduced.select([*position, "val_max"]).rename_columns(chunk.column_names).to_batches()
+
+    return cells.mapInArrow(largest, cells.schema)
+
+
+def _odd_groups(rows: DataFrame, column: str, keys: Sequence[str], max_elements: int) -> DataFrame:
+    """Return ``(*keys, n_rows, ragged, oversized)`` for the groups that are either."""
+    length = F.array_size(column)
+    return (
+        rows.groupBy(*keys)
+        .agg(
+            F.count(column).alias("n_rows"),
+            (F.min(length) < F.max(length)).alias("ragged"),
+            (F.sum(length + _ARRAY_OVERHEAD) > max_elements).alias("oversized"),
+        )
+        .where("ragged OR oversized")
     )
-    in_order = collect_ordered("arrays", position.isNull(), position)
-    return first_band.union(later_bands).groupBy(*keys).agg(F.flatten(in_order).alias("arrays"))
 
 
-def concat_arrays(rows: DataFrame, column: str, order: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Join each group's arrays end to end, in order: ``(*keys, n_arrays, flat)``."""
+def _reject(oversized: Row | None, max_elements: int) -> None:
+    if oversized is not None:
+        raise ArgumentError(f"the group {oversized} needs over {max_elements} elements in one cell")
+
+
+def _ordered_arrays(rows: DataFrame, column: str, order: str, keys: Sequence[str]) -> DataFrame:
+    """Return ``(*keys, arrays)``: a group's non-null arrays by ``order``, nulls last, then value."""
+    return rows.groupBy(*keys).agg(collect_ordered(column, F.isnull(order), order).alias("arrays"))
+
+
+def concat_arrays(
+    rows: DataFrame,
+    column: str,
+    order: str,
+    keys: Sequence[str] = (),
+    max_elements: int = MAX_CELL_ELEMENTS,
+) -> DataFrame:
+    """Join each group's arrays end to end, in order: ``(*keys, n_arrays, flat)``.
+
+    A group ends up in one cell, so one of over ``max_elements`` is refused before any is gathered.
+    """
+    _reject(_odd_groups(rows, column, keys, max_elements).where("oversized").first(), max_elements)
     return _ordered_arrays(rows, column, order, keys).select(
         *keys, F.size("arrays").cast("bigint").alias("n_arrays"), F.flatten("arrays").alias("flat")
     )
 
 
-def stack_arrays(rows: DataFrame, column: str, order: str, keys: Sequence[str] = ()) -> DataFrame:
+def stack_arrays(
+    rows: DataFrame,
+    column: str,
+    order: str,
+    keys: Sequence[str] = (),
+    max_elements: int = MAX_CELL_ELEMENTS,
+) -> DataFrame:
     """Stack each group's arrays, in order: ``(*keys, n_rows, matrix)``.
 
     If their lengths differ the matrix is null. That is settled first, so the arrays of such a group
-    are never gathered, however many they are.
+    are never gathered, however many they are. Any other group of over ``max_elements`` is refused.
     """
-    length = F.array_size(column)
-    ragged = materialize(
-        rows.groupBy(*keys)
-        .agg(F.count(column).alias("n_rows"), (F.min(length) < F.max(length)).alias("ragged"))
-        .where("ragged")
-        .drop("ragged")
-    )
-    skipped = broadcast_if_small(ragged.select(F.struct(*keys).alias("skipped")), ragged.count())
+    odd = materialize(_odd_groups(rows, column, keys, max_elements))
+    n_odd, oversized = odd.agg(F.count("*"), F.max(F.when(~F.col("ragged"), F.struct("*")))).first()
+    _reject(oversized, max_elements)
+    skipped = broadcast_if_small(odd.select(F.struct(*keys).alias("skipped")), n_odd)
     even = rows.join(skipped, F.struct(*keys) == F.col("skipped"), "left_anti")
     stacked = _ordered_arrays(even, column, order, keys).select(
         *keys, F.size("arrays").cast("bigint").alias("n_rows"), F.col("arrays").alias("matrix")
     )
-    return stacked.unionByName(ragged, allowMissingColumns=True)
+    return stacked.unionByName(odd.select(*keys, "n_rows"), allowMissingColumns=True)

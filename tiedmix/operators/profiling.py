@@ -41,9 +41,14 @@ def _elements(rows: DataFrame, column: str, d: int, *others: Column) -> DataFram
     )
 
 
+def _variance() -> Column:
+    """Aggregate the population variance, which merging partitions would leave just above 0."""
+    return F.when(F.min("element") == F.max("element"), 0.0).otherwise(F.var_pop("element"))
+
+
 def standard_deviations(rows: DataFrame, column: str, d: int) -> np.ndarray:
     """Return each dimension's population standard deviation, or 1 where it is constant."""
-    found = _elements(rows, column, d).groupBy("dim").agg(F.stddev_pop("element")).collect()
+    found = _elements(rows, column, d).groupBy("dim").agg(F.sqrt(_variance())).collect()
     if not found:
         raise TrainingError(NO_USABLE_ROWS)
     return np.array([deviation or 1.0 for _, deviation in sorted(found)])
@@ -81,7 +86,7 @@ def dimension_profile(rows: DataFrame, column: str, d: int) -> DataFrame:
             F.min("element").alias("min_val"),
             F.max("element").alias("max_val"),
             F.avg("element").alias("mean"),
-            F.var_pop("element").alias("variance"),
+            _variance().alias("variance"),
             F.struct(F.bit_xor(mark), F.max(mark)).alias("fingerprint"),
         )
         .collect()

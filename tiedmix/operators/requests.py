@@ -14,8 +14,8 @@ from tiedmix.mixture import MODEL_COLUMNS, Mixture
 from tiedmix.operators.em import DEFAULT_ITERATIONS, DEFAULT_TOLERANCE, EmSettings, Fit, em
 from tiedmix.plans.blocks import PointBlocks
 from tiedmix.plans.frames import local_frame, pages
-from tiedmix.sources.models import check_models
-from tiedmix.sources.tables import replace_table, vector_column, vector_columns
+from tiedmix.sources.models import check_models, replace_model
+from tiedmix.sources.tables import vector_column, vector_columns
 from tiedmix.sources.workspace import materialize
 
 _REQUESTS_AT_ONCE = 32
@@ -109,7 +109,7 @@ def run_requests(
             fit, outcome = outcomes[request.request_id], {"status": "failed"}
             if isinstance(fit, Fit):
                 location = output_location(folder, request.output_model_table)
-                replace_table(fit.to_frame(spark), location)
+                replace_model(fit.to_frame(spark), location)
                 outcome = {"status": "trained", **fit.as_row()}
             finished.append({"request_id": request.request_id, **outcome})
         report = report.unionByName(local_frame(spark, finished, _OUTCOME_SCHEMA))

@@ -1,45 +1,49 @@
 """A table of scores, one row per point, that follows corrections without rescoring the rest."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tiedmix.errors import ArgumentError
 from tiedmix.mixture import Mixture
 from tiedmix.operators.scoring import ASSIGNMENT, with_scores
+from tiedmix.plans.frames import distinct_values
 from tiedmix.plans.top_k import first_per_key
 from tiedmix.sources.models import model_folder
+from tiedmix.sources.partitions import PartitionedTable
 from tiedmix.sources.versions import Versions
+from tiedmix.sources.workspace import materialize
 
-_SCORE_COLUMNS = ("pid", *ASSIGNMENT, "change_id")
-
-
-def _last_change(changes: DataFrame) -> DataFrame:
-    return first_per_key(changes, "pid", F.desc("changed_at"), F.desc("change_id"))
+_SCHEMA = "pid bigint, component int, log_density double, change_id bigint, changed_at timestamp"
+_MIN_BUCKETS = 8
 
 
 class ScoredTable:
-    """``(pid, component, log_density, change_id)`` under one model.
+    """``(pid, component, log_density, change_id)`` under one model, stored in buckets by pid.
 
-    The folder holds the scored table and the scored changes, withdrawals included. Applying changes
-    costs work in proportion to the changes, and `read` lays them over the table. Since a change is
-    remembered after `compact` too, an older change that arrives late never wins.
+    Each row remembers its last change, and withdrawn pids leave a tombstone in a partition beside
+    their bucket's. So an older change that arrives late never wins, although no change is kept.
+    Applying changes rewrites only the buckets in which something changes, and reading is a scan.
     """
 
     def __init__(self, spark: SparkSession, folder: str, model: Mixture):
         self.model = model
-        self._scores = Versions(spark, f"{model_folder(folder, model)}/scores")
-        self._changes = Versions(spark, f"{model_folder(folder, model)}/changes")
+        self._table = PartitionedTable(spark, model_folder(folder, model), _SCHEMA)
+        self._layout = Versions(spark, f"{model_folder(folder, model)}/layout")
 
-    def create(self, points: DataFrame) -> None:
+    def create(self, points: DataFrame, n_buckets: int | None = None) -> None:
         """Score ``(pid, points, received_at)`` rows, unless the table exists.
 
-        A pid keeps its latest row; ties go to the higher log-density, then the lower component.
+        A pid keeps its latest row; ties go to the higher log-density, then the lower component. By
+        default there is a bucket for every eight splits of the input.
         """
+        n_buckets = n_buckets or max(_MIN_BUCKETS, points.rdd.getNumPartitions() // 8)
+        self._layout.write_row(0, {"n_buckets": n_buckets})
         scored = with_scores(points, "points", self.model, ASSIGNMENT)
         latest = first_per_key(
             scored, "pid", F.desc("received_at"), F.desc_nulls_last("log_density"), "component"
         )
-        table = latest.withColumn("change_id", F.lit(None).cast("bigint"))
-        self._scores.write(0, table.select(*_SCORE_COLUMNS))
+        self._table.replace(0, self._as_stored(latest.select("pid", *ASSIGNMENT)), self._bucket())
 
     def apply(self, changes: DataFrame) -> None:
         """Merge ``(change_id, pid, points, withdrawn, changed_at)`` rows into the table.
@@ -47,32 +51,42 @@ class ScoredTable:
         Each pid ends up as its last change has it, by ``changed_at`` and then ``change_id``, so
         repeats and the order of arrival do not matter. Only changes that win are scored.
         """
-        fresh = _last_change(changes)
-        if self._changes.latest() is not None:
-            known = self._changes.read_all().select(
-                F.col("pid").alias("known_pid"), F.struct("changed_at", "change_id").alias("known")
-            )
-            superseded = (F.col("pid") == F.col("known_pid")) & (
-                F.struct("changed_at", "change_id") <= F.col("known")
-            )
-            fresh = fresh.join(known, superseded, "left_anti")
-            if fresh.isEmpty():
-                return
-        scored = with_scores(fresh, "points", self.model, ASSIGNMENT)
-        stored = scored.select(*_SCORE_COLUMNS, "changed_at", "withdrawn")
-        self._changes.write(self._changes.next_number(), stored)
+        bucket, recency = self._bucket(), F.struct("changed_at", "change_id")
+        applied = self._rows_in(distinct_values(changes, bucket)).where("change_id IS NOT NULL")
+        winning = (
+            first_per_key(changes, "pid", F.desc("changed_at"), F.desc("change_id"))
+            .join(applied.select("pid", recency.alias("applied")), "pid", "left")
+            .where(F.isnull("applied") | (recency > F.col("applied")))
+        )
+        scored = with_scores(winning, "points", self.model, ASSIGNMENT)
+        fresh = materialize(self._as_stored(scored, ", withdrawn boolean"))
+        if touched := distinct_values(fresh, bucket):
+            merged = self._rows_in(touched).join(fresh, "pid", "left_anti").unionByName(fresh)
+            part = F.when(F.col("withdrawn"), _tombstones(bucket)).otherwise(bucket)
+            emptied = [*touched, *map(_tombstones, touched)]
+            self._table.replace(self._table.next_revision(), merged, part, emptied)
 
     def read(self) -> DataFrame:
-        """Return the current scores."""
-        scores = self._scores.read()
-        if self._changes.latest() is None:
-            return scores
-        changes = self._changes.read_all()
-        changed = _last_change(changes).where("withdrawn IS NOT TRUE").select(*_SCORE_COLUMNS)
-        return scores.join(changes, "pid", "left_anti").unionByName(changed)
-
-    def compact(self) -> DataFrame:
-        """Store the current scores as one plain table, and return that table."""
-        number = self._scores.next_number()
-        self._scores.write(number, self.read())
-        return self._scores.read(number)
+        """Return the stored scores."""
+        return self._table.read(range(self._n_buckets())).drop("changed_at")
+
+    def _n_buckets(self) -> int:
+        if (layout := self._layout.read_row()) is None:
+            raise ArgumentError("the scored table has not been created")
+        return layout["n_buckets"]
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col("pid").cast("bigint")), self._n_buckets())
+
+    def _rows_in(self, buckets: list[int]) -> DataFrame:
+        live, gone = self._table.read(buckets), self._table.read(map(_tombstones, buckets))
+        return live.withColumn("withdrawn", F.lit(False)).union(gone.select("*", F.lit(True)))
+
+    @staticmethod
+    def _as_stored(rows: DataFrame, more_columns: str = "") -> DataFrame:
+        return rows.to(StructType.fromDDL(_SCHEMA + more_columns))
+
+
+def _tombstones(bucket: int | Column) -> int | Column:
+    """Return the partition that holds a bucket's withdrawn pids."""
+    return -1 - bucket

@@ -1,7 +1,7 @@
 """Applying models to every row of a table. Rows with unusable vectors stay, with null scores."""
 
 from collections.abc import Callable, Mapping, Sequence
-from itertools import islice
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +12,10 @@ from tiedmix.errors import InvalidModelError
 from tiedmix.functions.gaussian import DEFAULT_SCORES, score, score_points, score_type
 from tiedmix.functions.matrices import array_literal
 from tiedmix.functions.vectors import is_usable, squared_distance
-from tiedmix.mixture import MODEL_COLUMNS, Mixture
+from tiedmix.mixture import Mixture
 from tiedmix.plans.arrow import rows_by_key, to_arrow, usable_points, with_nulls
-from tiedmix.plans.frames import local_frame
-from tiedmix.sources.models import check_models, valid_models
+from tiedmix.plans.frames import broadcast_if_small, local_frame
+from tiedmix.sources.models import valid_models
 
 ASSIGNMENT = ("component", "log_density")
 
@@ -53,17 +53,14 @@ def centroid_distances(rows: DataFrame, key: str, column: str, centroids: np.nda
     )
 
 
-def _assignment_udf(d: int, known: Mapping[str, Mixture]) -> Callable[..., Column]:
-    """Return a UDF of a model's name, a vector and, unless the model is ``known``, its columns."""
+def _assignment_udf(d: int, models: Mapping[str, Mixture]) -> Callable[..., Column]:
+    """Return a UDF of the name of one of the models, and a vector."""
 
-    def assign(names: pa.Array, vectors: pa.Array, *model_columns: pa.Array) -> pa.Array:
+    def assign(names: pa.Array, vectors: pa.Array) -> pa.Array:
         usable, points = usable_points(vectors, d)
-        usable_rows = np.flatnonzero(usable)
-        component, log_density = np.empty(len(usable_rows), np.int32), np.empty(len(usable_rows))
+        component, log_density = np.empty(usable.sum(), np.int32), np.empty(usable.sum())
         for name, at in rows_by_key(names.filter(usable)):
-            row = usable_rows[at[0]]
-            model = known.get(name) or Mixture(*(column[row].as_py() for column in model_columns))
-            scores = score_points(points.take(at, axis=1), model, ASSIGNMENT)
+            scores = score_points(points.take(at, axis=1), models[name], ASSIGNMENT)
             component[at], log_density[at] = scores.values()
         return with_nulls(to_arrow({"component": component, "log_density": log_density}), usable)
 
@@ -85,23 +82,21 @@ def score_by_chosen_model(
     invalid or not ``d``-dimensional, get the ``fallback`` model. Adds ``model_name``,
     ``component`` and ``log_density``.
 
-    If the valid models fit one page of `valid_models`, they travel with the tasks and only their
-    names are joined to the rows. The models of a larger catalog are joined to the rows themselves.
+    Only the chosen models are read, and they travel with the tasks; rows get just a name, from a
+    broadcast if the choices are few enough. Each page of `valid_models` costs one scan of the rows.
     """
-    known, *further_pages = list(islice(valid_models(catalog, d), 2)) or [{}]
-    if further_pages:
-        known, model_columns = {}, MODEL_COLUMNS
-        valid = check_models(catalog).where(F.col("d") == d).select("model_name", *MODEL_COLUMNS)
-    else:
-        model_columns = ()
-        names = ({"model_name": name} for name in known)
-        valid = local_frame(rows.sparkSession, names, "model_name string")
-    if valid.where(F.col("model_name") == fallback).isEmpty():
+    choices, name = choices.select(key, "model_name"), F.col("model_name")
+    in_use = catalog.where(name.isin(choices.select(name)) | (name == fallback))
+    pages = list(valid_models(in_use, d))
+    if not any(fallback in page for page in pages):
         raise InvalidModelError(f"the fallback model {fallback!r} is absent or invalid")
 
-    chosen = choices.select(key, "model_name").join(valid, "model_name", "left_semi")
-    routed = rows.join(chosen, key, "left").fillna({"model_name": fallback})
-    if model_columns:
-        routed = routed.join(valid, "model_name")
-    scores = _assignment_udf(d, known)("model_name", column, *model_columns)
-    return routed.withColumn("_score", scores).select(*rows.columns, "model_name", "_score.*")
+    names = ({"model_name": valid} for page in pages for valid in page)
+    valid = local_frame(rows.sparkSession, names, "model_name string")
+    routes = broadcast_if_small(choices.join(valid, "model_name", "left_semi"), choices.count())
+    routed = rows.join(routes, key, "left").fillna({"model_name": fallback})
+    parts = (
+        routed.where(name.isin(*page)).withColumn("_score", _assignment_udf(d, page)(name, column))
+        for page in pages
+    )
+    return reduce(DataFrame.union, parts).select(*rows.columns, "model_name", "_score.*")

@@ -11,7 +11,7 @@ from tiedmix.mixture import Mixture
 from tiedmix.operators.em import EmSettings, Fit, em, likelihood_sums
 from tiedmix.plans.blocks import PointBlocks, own_tag, raise_failure
 from tiedmix.plans.frames import local_frame
-from tiedmix.sources.tables import replace_table
+from tiedmix.sources.models import replace_model
 
 ModelPages = Iterable[Mapping[str, Mixture]]
 """Named models, a bounded number at a time, as `valid_models` yields them."""
@@ -72,7 +72,7 @@ def select_model(
     fits = fit_each(rows, column, d, starts, settings)
     best = choose(fits)
     if best is not None:
-        replace_table(fits[best].to_frame(spark), output_table)
+        replace_model(fits[best].to_frame(spark), output_table)
     report = (
         {
             "model_name": name,

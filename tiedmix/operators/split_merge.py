@@ -1,10 +1,12 @@
 """Escaping a poor optimum by merging and splitting components (after Ueda and others, 2000).
 
-Each step proposes a few changed models, trains them briefly in shared scans, and keeps the best
-if it is an improvement. A split raises ``k``, a merge lowers it, and doing both moves a component
-from where it is redundant to where it is needed.
+Each step proposes a few changed models, trains them in shared scans, and keeps the best if it is an
+improvement. A split raises ``k``, a merge lowers it, and doing both moves a component from where it
+is redundant to where it is needed. If every component covers a row of clusters, the shared
+covariance stretches along the rows and no single split pays, so then all are split at once.
 """
 
+from contextlib import suppress
 from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
@@ -12,6 +14,8 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from tiedmix.errors import InvalidModelError
+from tiedmix.geometry import squared_norms
 from tiedmix.mixture import Mixture
 from tiedmix.moments import Moments, Sums, component_sums
 from tiedmix.operators.em import EmSettings, Fit, em
@@ -21,6 +25,8 @@ from tiedmix.plans.frames import local_frame
 # A component that holds less than this many rows' worth of membership counts as empty.
 _EMPTY_MASS = 1e-3
 _SPLITS_TRIED = 2
+# When all components are split, this share of the variance along the cut goes between the parts.
+_SPLIT_VARIANCE = 0.9
 
 
 class Step(NamedTuple):
@@ -33,7 +39,11 @@ class Step(NamedTuple):
 def _shape_sums(model: Mixture, block: Block) -> Sums:
     memberships = model.memberships(model.fast_distances(block.points))
     sums = component_sums(block.points, memberships, model.means)
-    return {**sums, "shared_mass": memberships @ memberships.T}
+    residuals = model.whitener @ (block.points - model.means.T[:, memberships.argmax(axis=0)])
+    lengths = squared_norms(residuals)
+    # Fourth moments, without the far outliers that would dominate them.
+    peakedness = (residuals * np.where(lengths < 3 * model.d + 10, lengths, 0)) @ residuals.T
+    return {**sums, "shared_mass": memberships @ memberships.T, "peakedness": peakedness}
 
 
 def _split_offsets(model: Mixture, sums: Sums) -> dict[int, np.ndarray]:
@@ -84,7 +94,7 @@ def _without_empty(model: Mixture, sums: Sums) -> Mixture:
     return _rearranged(model, split=worst, drop=empty)
 
 
-def _proposals(model: Mixture, sums: Sums) -> dict[str, Mixture]:
+def _small_changes(model: Mixture, sums: Sums) -> dict[str, Mixture]:
     offsets = _split_offsets(model, sums)
     proposals = {
         f"split {c}": _rearranged(model, split={c: offsets[c]})
@@ -101,44 +111,64 @@ def _proposals(model: Mixture, sums: Sums) -> dict[str, Mixture]:
     return proposals
 
 
+def _splits_of_all(model: Mixture, sums: Sums) -> dict[str, Mixture]:
+    """Cut every component in two, and in three, along the least bell-shaped shared direction."""
+    flattest = np.linalg.solve(model.whitener, np.linalg.eigh(sums["peakedness"])[1][:, 0])
+    narrowed = model.covariance - _SPLIT_VARIANCE * np.outer(flattest, flattest)
+    proposals = {}
+    for n_parts in (2, 3):
+        places = np.arange(n_parts) - (n_parts - 1) / 2
+        offsets = np.outer(places / places.std() * np.sqrt(_SPLIT_VARIANCE), flattest)
+        means = (model.means[:, None] + offsets).reshape(-1, model.d)
+        with suppress(InvalidModelError):
+            weights = np.repeat(model.weights / n_parts, n_parts)
+            proposals[f"split all in {n_parts}"] = Mixture(weights, means, narrowed)
+    return proposals
+
+
 def split_merge_search(
     rows: DataFrame,
     column: str | Column,
     start: Mixture,
-    settings: EmSettings = EmSettings(max_iterations=10),
-    max_steps: int = 4,
+    settings: EmSettings = EmSettings(),
     min_gain: float = 0.01,
 ) -> list[Step]:
-    """Train from ``start``, then change the components for as long as that pays.
+    """Train from ``start``, then change the components until no change pays.
 
-    Returns the first fit and every accepted step; the last one holds the best model. Models are
-    compared by their BIC plus a charge of ``min_gain`` in log-density per row for each component,
-    because on a very large table the BIC alone accepts nearly every split. Differences under a
-    tenth of that charge end a fit, and the search.
+    Returns the first fit and every accepted step. The last one holds the best model, trained until
+    ``settings`` say stop. Models are compared by their BIC plus a charge of ``min_gain`` in
+    log-density per row for each component, because on a very large table the BIC alone accepts
+    nearly every split. Differences under a tenth of that charge count as none, so a trial fit also
+    ends once it gains less than that in an iteration.
     """
     settings.require_standard("the split-and-merge search")
 
     def cost(fit: Fit) -> float:
         return fit.bic / 2 + min_gain * fit.n_rows * fit.model.k
 
-    with PointBlocks.of(rows, column, start.d).cached() as blocks:
-        sums = require_rows(blocks.sum(partial(_shape_sums, start)))
-        negligible = max(settings.tolerance, min_gain * float(sums["n_rows"]) / 10)
-        settings = replace(settings, tolerance=negligible)
-        steps = [Step("start", blocks.run(em(Fit(_without_empty(start, sums)), settings)))]
-        for _ in range(max_steps):
-            current = steps[-1].fit
-            proposals = _proposals(current.model, blocks.sum(partial(_shape_sums, current.model)))
-            runs = {move: em(Fit(model), settings) for move, model in proposals.items()}
+    def best_step(current: Fit) -> Step | None:
+        shape = blocks.sum(partial(_shape_sums, current.model))
+        for propose in (_small_changes, _splits_of_all):
+            proposals = propose(current.model, shape)
+            runs = {move: em(Fit(model), trial) for move, model in proposals.items()}
             better = [
                 Step(move, fit)
                 for move, fit in blocks.run_each(runs).items()
-                if isinstance(fit, Fit) and cost(fit) < cost(current) - negligible
+                if isinstance(fit, Fit) and cost(fit) < cost(current) - trial.tolerance
             ]
-            if not better:
-                break
-            steps.append(min(better, key=lambda step: cost(step.fit)))
-    return steps
+            if better:
+                return min(better, key=lambda step: cost(step.fit))
+        return None
+
+    with PointBlocks.of(rows, column, start.d).cached() as blocks:
+        sums = require_rows(blocks.sum(partial(_shape_sums, start)))
+        negligible = min_gain * float(sums["n_rows"]) / 10
+        trial = replace(settings, tolerance=max(settings.tolerance, negligible))
+        steps = [Step("start", blocks.run(em(Fit(_without_empty(start, sums)), trial)))]
+        while step := best_step(steps[-1].fit):
+            steps.append(step)
+        move, winner = steps.pop()
+        return [*steps, Step(move, blocks.run(em(Fit(winner.model), settings)))]
 
 
 def steps_frame(spark: SparkSession, steps: list[Step]) -> DataFrame:

@@ -10,7 +10,7 @@ from tiedmix.functions.vectors import as_vector, is_usable
 from tiedmix.mixture import Mixture
 from tiedmix.moments import Moments, Sums, pooled_sums
 from tiedmix.operators.em import EmSettings, Fit, em, standard_expectation
-from tiedmix.operators.initialize import settled_moments, take_components
+from tiedmix.operators.initialize import MAX_MODEL_BYTES, settled_moments, take_components
 from tiedmix.operators.scoring import with_scores
 from tiedmix.plans.blocks import Block, PointBlocks
 from tiedmix.sources.models import load_model
@@ -23,15 +23,21 @@ def _label_sums(components: dict, anchors: np.ndarray, block: Block) -> Sums:
     return {**sums, "mass": own * sums["mass"], "shift": own[:, None] * sums["shift"]}
 
 
-def _class_moments(blocks: PointBlocks) -> tuple[Moments, dict]:
+def _class_moments(blocks: PointBlocks, max_model_bytes: int) -> tuple[Moments, dict]:
     """Return the moments of the labelled blocks, and each label's component."""
-    components = {row.tag: number for number, row in enumerate(take_components(blocks.tags()))}
+    labels = take_components(blocks.tags(), blocks.d, max_model_bytes)
+    components = {row.tag: number for number, row in enumerate(labels)}
     procedure = settled_moments(partial(_label_sums, components), len(components), blocks.d)
     return blocks.where(F.col("tag").isNotNull()).run(procedure), components
 
 
 def fit_classifier(
-    rows: DataFrame, column: str, label: str, d: int, ridge: float = 0.0
+    rows: DataFrame,
+    column: str,
+    label: str,
+    d: int,
+    ridge: float = 0.0,
+    max_model_bytes: int = MAX_MODEL_BYTES,
 ) -> tuple[Mixture, list]:
     """Fit one Gaussian per label with a pooled covariance: linear discriminant analysis.
 
@@ -39,7 +45,7 @@ def fit_classifier(
     """
     labelled = rows.dropna(subset=label)
     with PointBlocks.of(labelled, column, d, tag=F.col(label)).cached(balance=False) as blocks:
-        moments, components = _class_moments(blocks)
+        moments, components = _class_moments(blocks, max_model_bytes)
     return moments.to_mixture(ridge=ridge), list(components)
 
 
@@ -64,7 +70,12 @@ def _partly_labelled(components: dict, model: Mixture, anchors: np.ndarray, bloc
 
 
 def fit_semi_supervised(
-    rows: DataFrame, column: str, label: str, d: int, settings: EmSettings = EmSettings()
+    rows: DataFrame,
+    column: str,
+    label: str,
+    d: int,
+    settings: EmSettings = EmSettings(),
+    max_model_bytes: int = MAX_MODEL_BYTES,
 ) -> tuple[Fit, list]:
     """Run EM in which a labelled row always belongs to its label, and a null label is unknown.
 
@@ -72,7 +83,7 @@ def fit_semi_supervised(
     """
     settings.require_standard("semi-supervised training")
     with PointBlocks.of(rows, column, d, tag=F.col(label)).cached() as blocks:
-        moments, components = _class_moments(blocks)
+        moments, components = _class_moments(blocks, max_model_bytes)
         start = Fit(moments.to_mixture(ridge=settings.ridge))
         fit = blocks.run(em(start, settings, partial(_partly_labelled, components)))
     return fit, list(components)

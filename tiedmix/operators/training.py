@@ -21,12 +21,11 @@ from tiedmix.operators.em import (
 from tiedmix.operators.initialize import fit_from_scratch, start_from_points
 from tiedmix.plans.blocks import PointBlocks
 from tiedmix.plans.frames import local_frame
-from tiedmix.sources.models import load_model, save_model
+from tiedmix.sources.models import load_model, replace_model, save_model
 from tiedmix.sources.tables import (
     Table,
     check_output,
     read_table,
-    replace_table,
     vector_column,
 )
 from tiedmix.sources.text import load_text
@@ -73,12 +72,12 @@ def train(
         if start.k != k:
             raise InvalidModelError(f"k is {k}, but the initial model has {start.k} components")
         fit = fit_mixture(rows, vectors, start, settings)
-    return replace_table(fit.to_frame(spark), output_table)
+    return replace_model(fit.to_frame(spark), output_table)
 
 
 def train_from_text(
     spark: SparkSession,
-    path: str,
+    files: str | DataFrame,
     folder: str,
     k: int,
     settings: EmSettings = EmSettings(),
@@ -91,23 +90,15 @@ def train_from_text(
     Replaces the tables ``points``, ``quarantine``, ``initial_model`` and ``model`` in ``folder``.
     Returns the stored model with ``n_rows`` and the ``seed_matrix`` that the start grew from.
     """
-    points = load_text(spark, path, f"{folder}/points", f"{folder}/quarantine")
+    points = load_text(spark, files, f"{folder}/points", f"{folder}/quarantine")
     start = start_from_points(points, "points", k, d=d, seed=seed)
     save_model(spark, start.model, f"{folder}/initial_model")
     fit = fit_mixture(points, "points", start.model, settings)
-    return replace_table(fit.to_frame(spark), f"{folder}/model").withColumns(
+    return replace_model(fit.to_frame(spark), f"{folder}/model").withColumns(
         {"n_rows": F.lit(fit.n_rows).cast("bigint"), "seed_matrix": array_literal(start.seeds)}
     )
 
 
-def _stored_fit(versions: Versions) -> Fit | None:
-    """Read and validate the latest stored state of a training run, if there is one."""
-    row = versions.read_row()
-    if row is None:
-        return None
-    return Fit(Mixture.from_row(row), *(row[name] for name in Fit._fields[1:]))
-
-
 def train_resumable(
     rows: DataFrame,
     column: str | Column,
@@ -119,19 +110,27 @@ def train_resumable(
 
     The iteration cap counts across runs, and the result equals that of an uninterrupted run. A run
     that has finished is returned as it is, without reading any points. Only the first run needs a
-    ``start``.
+    ``start``; continuing with another start, other formulas or another ridge is an error.
     """
     progress = Versions(rows.sparkSession, progress_folder)
-    fit = _stored_fit(progress) or Fit(start)
-    if fit.model is None:
+    stored = progress.read_row()
+    if stored is None and start is None:
         raise ArgumentError(f"{progress_folder!r} holds no run to continue, and no start is given")
-    if start and start.means.shape != fit.model.means.shape:
-        raise InvalidModelError(f"{progress_folder!r} holds the progress of another model")
+    fit = Fit(start)
+    if stored:
+        fit = Fit(Mixture.from_row(stored), *(stored[name] for name in Fit._fields[1:]))
+    run = {
+        "start": start.digest if start else stored.get("start"),
+        "formulas": Formulas(settings.formulas).value,
+        "ridge": float(settings.ridge),
+    }
+    if stored and (changed := [name for name in run if stored.get(name) != run[name]]):
+        raise InvalidModelError(f"{progress_folder!r} holds another run: it differs in {changed}")
     if fit.finished(settings):
         return fit
 
     def store(reached: Fit, _):
-        progress.write_row(reached.num_iterations, reached.as_row())
+        progress.write_row(reached.num_iterations, reached.as_row() | run)
 
     with PointBlocks.of(rows, column, fit.model.d).cached() as blocks:
         return blocks.run(em(fit, settings, on_iteration=store))

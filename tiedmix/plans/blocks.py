@@ -9,14 +9,14 @@ The cache keeps its lineage: blocks on a lost executor are packed again from the
 
 import gc
 import math
-from collections.abc import Callable, Generator, Hashable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Generator, Hashable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel, TaskContext
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -27,17 +27,19 @@ from tiedmix.functions.vectors import as_vector, is_usable
 from tiedmix.moments import Sums, add_sums
 from tiedmix.plans.arrow import chunks, rows_by_key, to_arrow, to_points
 from tiedmix.plans.frames import arrow_schema, sum_arrays
-from tiedmix.session import default_settings
+from tiedmix.session import OWN_WORKERS, with_settings
 from tiedmix.sources.tables import vector_column
 
 # A block and the arrays derived from it should fit in a core's cache. It also stays under half a
 # megabyte, beyond which the JVM pads an array with space that Spark's memory accounting misses.
 _BLOCK_ROWS = 16384
 _BLOCK_BYTES = 511 << 10
-# Handing blocks to Python one by one is three times as fast as in Spark's usual 64 MB batches.
-_SCAN_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": _BLOCK_BYTES}
-# Caching them one by one lets a scan skip blocks by tag, and needs less heap once they spill.
-_CACHE_SETTINGS = {"spark.sql.inMemoryColumnarStorage.batchSize": 1}
+_BLOCK_SETTINGS = {
+    # Handing blocks to Python one by one is three times as fast as in Spark's usual 64 MB batches.
+    "spark.sql.execution.arrow.maxBytesPerBatch": _BLOCK_BYTES,
+    # Caching them one by one lets a scan skip blocks by tag, and needs less heap once they spill.
+    "spark.sql.inMemoryColumnarStorage.batchSize": 1,
+}
 # How much input a task sorts by tag at once; more gives fuller blocks when there are many tags.
 _SORT_BYTES = 32 << 20
 # Less work than this is not worth a task of its own.
@@ -55,9 +57,6 @@ _SUMS_SCHEMA = pa.schema(
         "values": pa.list_(pa.float64()),
     }
 )
-_DRAWS_SCHEMA = pa.schema(
-    {"slot": pa.int64(), "time": pa.float64(), "point": pa.list_(pa.float64())}
-)
 
 
 class Block(NamedTuple):
@@ -203,9 +202,8 @@ class PointBlocks:
                 element_type, content = _pack(points)
                 yield pa.record_batch([[tag], [element_type], [content]], schema=packed_schema)
 
-        packed = source.frame.mapInArrow(pack, schema)
-        with default_settings(packed.sparkSession, _CACHE_SETTINGS):
-            packed.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        packed = with_settings(source.frame, _BLOCK_SETTINGS).mapInArrow(pack, schema)
+        packed.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         try:
             yield replace(source, frame=packed, decode=_blocks_from_packed)
         finally:
@@ -241,7 +239,7 @@ class PointBlocks:
         def merge(partials):
             return sum_arrays(partials, ["slot", "name", "shape"], "values")
 
-        fetched = self._scan(partial_sums, _SUMS_SCHEMA, merge)
+        fetched = self.scan(partial_sums, _SUMS_SCHEMA, merge)
         keys, totals = list(kernels), {}
         for part, values in zip(fetched.drop_columns("values").to_pylist(), fetched["values"]):
             sums, name = totals.setdefault(keys[part["slot"]], {}), part["name"]
@@ -274,49 +272,7 @@ class PointBlocks:
                 return {key: outcomes[key] for key in procedures}
             totals = self.sum_each(kernels, route)
 
-    def draw(
-        self,
-        weighers: Sequence[Callable[[np.ndarray], np.ndarray]],
-        count: int,
-        seed: Sequence[int],
-    ) -> list[np.ndarray]:
-        """Draw ``count`` points with replacement for each weigher, in one scan.
-
-        A point's chance is proportional to its weight; if all weights are 0 nothing is drawn. Every
-        draw is a race: a block finishes after an exponential time whose rate is its total weight,
-        and the earliest block supplies the point. The same seed and layout give the same draws.
-        """
-        d, entropy = self.d, [number % 2**64 for number in seed]
-
-        def race(blocks):
-            random = np.random.default_rng([*entropy, TaskContext.get().partitionId()])
-            times = np.full((len(weighers), count), np.inf)
-            winners = np.zeros((len(weighers), count, d))
-            for _, points in blocks:
-                for weigh, best, chosen in zip(weighers, times, winners):
-                    weights = weigh(points)
-                    if (heaviest := weights.max()) > 0:
-                        running = np.cumsum(weights / heaviest)
-                        finish = random.exponential(size=count) / running[-1] / heaviest
-                        won = finish < best
-                        marks = random.random(won.sum()) * running[-1]
-                        best[won] = finish[won]
-                        chosen[won] = points[:, running.searchsorted(marks, side="right")].T
-            slots = np.flatnonzero(np.isfinite(times))
-            columns = [slots, times.ravel()[slots], to_arrow(winners.reshape(-1, d)[slots].T)]
-            yield pa.record_batch(columns, schema=_DRAWS_SCHEMA)
-
-        def merge(entries):
-            winner = F.min("time").alias("time"), F.min_by("point", "time").alias("point")
-            return entries.groupBy("slot").agg(*winner)
-
-        fetched = self._scan(race, _DRAWS_SCHEMA, merge)
-        earliest = [{} for _ in weighers]
-        for entry in fetched.sort_by([("slot", "ascending"), ("time", "ascending")]).to_pylist():
-            earliest[entry["slot"] // count].setdefault(entry["slot"], entry["point"])
-        return [np.reshape(list(points.values()), (-1, d)) for points in earliest]
-
-    def _scan(
+    def scan(
         self,
         task: Callable[[Iterator[Block]], Iterator[pa.RecordBatch]],
         schema: pa.Schema,
@@ -324,9 +280,11 @@ class PointBlocks:
     ) -> pa.Table:
         """Reduce each partition by ``task`` and fetch the results, merged first if many."""
         decode, d = self.decode, self.d
+        own_workers = self.frame.sparkSession.conf.get(OWN_WORKERS, "false") == "true"
 
         def scan_blocks(batches):
-            _settle_worker()
+            if own_workers:
+                _settle_worker()
             return task(decode(batches, d))
 
         results = self.frame.mapInArrow(scan_blocks, from_arrow_schema(schema))
@@ -335,8 +293,7 @@ class PointBlocks:
             results = results.repartition(math.isqrt(self.n_tasks), F.spark_partition_id())
         if self.n_tasks > MAX_DIRECT_TASKS:
             results = merge(results)
-        with default_settings(results.sparkSession, _SCAN_SETTINGS):
-            return results.toArrow()
+        return results.toArrow()
 
 
 def require_rows(sums: Sums | None) -> Sums:

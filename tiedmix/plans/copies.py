@@ -1,6 +1,8 @@
 """Removing copies of a row from a stream in which one row may be repeated without end."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,15 +16,35 @@ def thin_out_copies(rows: DataFrame) -> DataFrame:
 
     A streaming ``dropDuplicates`` has no partial step and sends all copies of a row to one task.
     Rows are matched by hash here but dropped only if they really are equal, so every distinct row
-    survives.
+    survives, and rows whose hashes collide do not keep others from being thinned out.
     """
 
     def drop_local_copies(batches):
         for chunk in chunks(batches, _CHUNK_BYTES):
-            _, firsts, codes = np.unique(chunk["_hash"], return_index=True, return_inverse=True)
-            copies = np.flatnonzero(firsts[codes] != np.arange(len(codes)))
-            if copies.size and chunk.take(copies).equals(chunk.take(firsts[codes[copies]])):
-                chunk = chunk.take(np.sort(firsts))
-            yield from chunk.drop_columns("_hash").to_batches()
+            while len(chunk):
+                _, firsts, codes = np.unique(chunk["_hash"], return_index=True, return_inverse=True)
+                yield from chunk.take(np.sort(firsts)).drop_columns("_hash").to_batches()
+                later = np.flatnonzero(firsts[codes] != np.arange(len(codes)))
+                suspects, originals = chunk.take(later), chunk.take(firsts[codes[later]])
+                same = map(_same_values, suspects.columns, originals.columns)
+                chunk = suspects.filter(~np.logical_and.reduce(list(same)))
 
     return rows.withColumn("_hash", F.xxhash64("*")).mapInArrow(drop_local_copies, rows.schema)
+
+
+def _same_values(a: pa.ChunkedArray, b: pa.ChunkedArray) -> np.ndarray:
+    """Compare two columns row by row as Spark's grouping does: null equals null, and NaN NaN."""
+    if a.equals(b):
+        return np.ones(len(a), bool)
+    if pa.types.is_list(a.type):
+        same = _same_values(pc.list_value_length(a), pc.list_value_length(b))
+        a, b, rows = a.filter(same), b.filter(same), np.flatnonzero(same)
+        owners = np.repeat(rows, pc.list_value_length(a).fill_null(0))
+        same[owners[~_same_values(pc.list_flatten(a), pc.list_flatten(b))]] = False
+        return same
+    if pa.types.is_nested(a.type):
+        return np.array([x.equals(y) for x, y in zip(a, b)])
+    equal = pc.equal(a, b)
+    if pa.types.is_floating(a.type):
+        equal = pc.or_(equal, pc.and_(pc.is_nan(a), pc.is_nan(b)))
+    return np.array(pc.coalesce(equal, pc.and_(a.is_null(), b.is_null())))

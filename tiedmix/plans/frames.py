@@ -4,7 +4,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -30,6 +30,11 @@ def broadcast_if_small(frame: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(frame) if n_rows <= MAX_BROADCAST_ROWS else frame
 
 
+def distinct_values(frame: DataFrame, column: Column) -> list:
+    """Fetch, in order, the values of an expression that has few, such as a day or a bucket."""
+    return sorted(value for (value,) in frame.select(column).distinct().collect())
+
+
 def pages(frame: DataFrame, size: int) -> Iterator[list[Row]]:
     """Yield the rows of a work list ``size`` at a time, fetching one partition at once."""
     rows = frame.toLocalIterator()

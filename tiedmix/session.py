@@ -1,22 +1,61 @@
 """Spark sessions and their settings."""
 
+import threading
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import lru_cache
 
-from pyspark.sql import SparkSession
+from pyspark import SparkContext
+from pyspark.sql import DataFrame, SparkSession
 
+OWN_WORKERS = "spark.tiedmix.ownWorkers"
+"""Set this to true when an application starts if the library may tune its Python workers."""
 
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """For the length of a ``with`` block, apply those settings that the session leaves open."""
-    left_open = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in left_open:
-        spark.conf.set(key, settings[key])
+_changing_settings = threading.RLock()
+
+
+def with_settings(frame: DataFrame, settings: Mapping[str, object]) -> DataFrame:
+    """Return the same rows in a session of their own, which adds the settings that are left open.
+
+    The caller's session, which other threads and queries share, is not changed.
+    """
+    spark, view = frame.sparkSession, f"tiedmix_{uuid.uuid4().hex}"
+    own = _session_with(spark.sparkContext, frozenset((settings | spark.conf.getAll).items()))
+    frame.createGlobalTempView(view)
     try:
-        yield
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
+        # The public call would also drop the frame from the cache, if the caller has put it there.
+        spark._jsparkSession.sessionState().catalog().dropGlobalTempView(view)
+
+
+@lru_cache(maxsize=16)
+def _session_with(context: SparkContext, settings: frozenset) -> SparkSession:
+    session = SparkSession(context).newSession()
+    inherited = session.conf.getAll
+    for key, value in settings:
+        if inherited.get(key) != value:
+            session.conf.set(key, value)
+    return session
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply the settings that a session leaves open for a short block, one thread at a time.
+
+    This is for starting a stream, which copies its settings but must belong to the caller's
+    session. For other work use `with_settings`.
+    """
+    with _changing_settings:
+        left_open = [key for key in settings if spark.conf.get(key, None) is None]
         for key in left_open:
-            spark.conf.unset(key)
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in left_open:
+                spark.conf.unset(key)
 
 
 def local_session(
@@ -32,6 +71,7 @@ def local_session(
         .config("spark.python.unix.domain.socket.enabled", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config(OWN_WORKERS, "true")
         .config(map=settings or {})
         .getOrCreate()
     )

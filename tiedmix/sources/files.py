@@ -3,17 +3,36 @@
 They go through Hadoop, so they reach every store that Spark is configured for.
 """
 
+import uuid
 from collections.abc import Iterable
 from urllib.parse import urlsplit
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 
+SINGLE_FILE = "part-0.parquet"
+"""The only data file of a model-sized table that was written without a Spark job."""
+
+
+def parquet_bytes(table: pa.Table) -> bytes:
+    """Return a small table as the content of a Parquet file."""
+    content = pa.BufferOutputStream()
+    pq.write_table(table, content)
+    return content.getvalue().to_pybytes()
+
+
+def parquet_table(content: bytes) -> pa.Table:
+    """Undo `parquet_bytes`."""
+    return pq.ParquetFile(pa.BufferReader(content)).read()
+
 
 class Folder:
     """A folder on any Hadoop file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._make_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop, self._gateway = spark._jvm.org.apache.hadoop.fs, spark.sparkContext._gateway
+        self._make_path = self._hadoop.Path
         self._root = self._make_path(path)
         self._fs = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -35,13 +54,42 @@ class Folder:
             for file in map(urlsplit, files)
         )
 
+    def read(self, name: str) -> bytes:
+        """Read a small file at a relative path."""
+        stream = self._fs.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def write(self, name: str, content: bytes) -> None:
         """Write a small file at a relative path."""
-        stream = self._fs.create(self._child(name))
+        stream = self._plain_fs().create(self._child(name))
         try:
             stream.write(content)
         finally:
             stream.close()
 
+    def replace(self, name: str, content: bytes) -> None:
+        """Write a small file under a hidden name, and then put it in place in one step."""
+        hidden = f".part-{uuid.uuid4().hex}"
+        self.write(hidden, content)
+        source, target = self._child(hidden), self._child(name)
+        if not self._plain_fs().rename(source, target):
+            # HDFS renames onto an existing file only when it is asked to.
+            options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+            options[0] = self._hadoop.Options.Rename.OVERWRITE
+            context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+            context.rename(source, target, options)
+
+    def rename(self, path: str) -> None:
+        """Move the folder to a path that is not taken."""
+        if not self._fs.rename(self._root, self._make_path(path)):
+            raise OSError(f"could not move {self._root.toString()} to {path}")
+
+    def _plain_fs(self):
+        """Bypass a local disk's checksum files, which could not change together with the data."""
+        return self._fs.getRawFileSystem() if self._fs.getUri().getScheme() == "file" else self._fs
+
     def _child(self, name: str):
         return self._make_path(self._root, name)

@@ -3,7 +3,7 @@
 A *catalog* is a model table with many rows and a ``model_name`` column.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tiedmix.errors import ArgumentError, InvalidModelError
 from tiedmix.mixture import MODEL_COLUMNS, MODEL_SCHEMA, Mixture, diagnose
 from tiedmix.plans.frames import local_frame
-from tiedmix.sources.tables import Table, read_table, replace_table
+from tiedmix.sources.files import SINGLE_FILE, Folder, parquet_bytes, parquet_table
+from tiedmix.sources.tables import Table, check_output, read_table, replace_table
 
 # The most model numbers (four megabytes) that are sent to the tasks of one scan. More models than
 # that are served by further scans.
@@ -35,8 +36,15 @@ def _require_model_columns(models: DataFrame) -> None:
         raise ArgumentError(f"the model table lacks the columns {missing}")
 
 
+def _data_files(spark: SparkSession, path: str) -> set[str]:
+    return {name for name in Folder(spark, path).names() if not name.startswith(("_", "."))}
+
+
 def load_model(spark: SparkSession, table: Table) -> Mixture:
     """Read and validate a table that holds exactly one model. Other columns are ignored."""
+    if isinstance(table, str) and "/" in table and _data_files(spark, table) == {SINGLE_FILE}:
+        # Spark opens a file several times, and `replace_model` may switch it in between.
+        table = spark.createDataFrame(parquet_table(Folder(spark, table).read(SINGLE_FILE)))
     models = read_table(spark, table)
     _require_model_columns(models)
     rows = models.select(*MODEL_COLUMNS).take(2)
@@ -51,9 +59,25 @@ def model_frame(spark: SparkSession, model: Mixture) -> DataFrame:
     return local_frame(spark, [model.as_row()], MODEL_SCHEMA)
 
 
+def replace_model(row: DataFrame, table: str) -> DataFrame:
+    """Replace a one-row model table, all or nothing, and return the stored table.
+
+    At a path the table is a single file that is switched in one step, so `load_model` always finds
+    the whole old model or the whole new one. A catalog table, or one that another writer made, is
+    switched as in `replace_table`.
+    """
+    spark = row.sparkSession
+    check_output(spark, table)
+    if "/" not in table or _data_files(spark, table) - {SINGLE_FILE}:
+        return replace_table(row, table)
+    Folder(spark, table).replace(SINGLE_FILE, parquet_bytes(row.toArrow()))
+    spark.catalog.refreshByPath(table)
+    return spark.read.schema(row.schema).parquet(table)
+
+
 def save_model(spark: SparkSession, model: Mixture, table: str) -> DataFrame:
     """Replace a table with one model, in the form that `load_model` reads."""
-    return replace_table(model_frame(spark, model), table)
+    return replace_model(model_frame(spark, model), table)
 
 
 def model_folder(folder: str, model: Mixture) -> str:
@@ -105,16 +129,18 @@ def _other_columns(models: DataFrame) -> list[str]:
     return [name for name in models.columns if name not in MODEL_COLUMNS]
 
 
-def model_cells(models: DataFrame) -> DataFrame:
+def model_cells(models: DataFrame, more_matrices: Sequence[str] = ()) -> DataFrame:
     """List every number of each model as ``(param, i, j, val)``, followed by the other columns.
 
-    ``param`` is ``weight``, ``mean`` or ``covariance``; weights form a single column, ``j = 0``.
+    ``param`` is ``weight``, ``mean``, ``covariance`` or the name of one of ``more_matrices``.
+    Weights form a single column, ``j = 0``.
     """
-    others = _other_columns(models)
-    matrices = """explode(map(
+    others = [name for name in _other_columns(models) if name not in more_matrices]
+    more = "".join(f", '{name}', {name}" for name in more_matrices)
+    matrices = f"""explode(map(
         'weight', transform(weight_vector, weight -> array(weight)),
         'mean', mean_matrix,
-        'covariance', covariance_matrix)) AS (param, matrix)"""
+        'covariance', covariance_matrix{more})) AS (param, matrix)"""
     return (
         models.selectExpr(matrices, *others)
         .select("param", F.posexplode("matrix").alias("i", "matrix_row"), *others)

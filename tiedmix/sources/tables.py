@@ -4,6 +4,8 @@ A table is given as a DataFrame, as the path of Parquet data (anything with a ``
 the session's catalog.
 """
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,11 +113,25 @@ def check_output(spark: SparkSession, table: str | None, source: DataFrame | Non
 
 
 def replace_table(rows: DataFrame, table: str) -> DataFrame:
-    """Replace a table with these rows, after `check_output`, and return the stored table."""
-    spark, writer = rows.sparkSession, rows.write.mode("overwrite")
+    """Replace a table with these rows, after `check_output`, and return the stored table.
+
+    The rows are written beside an existing table, which is untouched until they are complete. It is
+    then renamed, with ``replaced`` in its name, and not deleted.
+    """
+    spark, mark = rows.sparkSession, uuid.uuid4().hex
     check_output(spark, table, rows)
     if "/" not in table:
-        writer.saveAsTable(table)
+        rows.write.saveAsTable(f"{table}_staged_{mark}")
+        if spark.catalog.tableExists(table):
+            spark.sql(f"ALTER TABLE {table} RENAME TO {table}_replaced_{mark}")
+        spark.sql(f"ALTER TABLE {table}_staged_{mark} RENAME TO {table}")
         return spark.table(table)
-    writer.parquet(table)
+    if Folder(spark, table).names():
+        staged, replaced = (f"{table.rstrip('/')}.{role}-{mark}" for role in ("staged", "replaced"))
+        rows.write.parquet(staged)
+        Folder(spark, table).rename(replaced)
+        Folder(spark, staged).rename(table)
+        spark.catalog.refreshByPath(table)
+    else:
+        rows.write.mode("append").parquet(table)
     return spark.read.schema(rows.schema).parquet(table)

@@ -5,6 +5,9 @@ decimal number, ``NULL``, ``NaN`` or a signed ``Infinity``, in any case. Either
 for null. Blank lines and the end marker ``\\.`` are ignored, and every other line is bad.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +37,9 @@ def read_lines(spark: SparkSession, path: str, streaming: bool = False, **option
         files = reader.options(recursiveFileLookup=True, **options).text(path)
     except AnalysisException as error:
         raise ArgumentError(f"the text files {path!r} do not exist or cannot be read") from error
-    return files.select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line_text")
-    )
+    # Spark gives the path as a URI, in which a plus sign stands for itself.
+    name = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return files.select(name.alias("file_name"), F.col("value").alias("line_text"))
 
 
 def _id_text() -> Column:
@@ -48,25 +51,44 @@ def _is_point() -> Column:
     return F.col("line_text").rlike(_POINT_LINE) & id_fits
 
 
-def parse_points(lines: DataFrame) -> DataFrame:
-    """Return ``(pid, points)`` for every good line."""
+def _points() -> Column:
     inside = F.substring_index(F.substring_index("line_text", "{", -1), "}", 1)
-    points = (
+    return (
         F.when(~F.col("line_text").contains("{"), None)
         .when(F.btrim(inside, F.lit(" \t")) == "", F.array().cast("array<double>"))
         .otherwise(F.split(inside, ",").try_cast("array<double>"))
     )
-    pid = _id_text().try_cast("bigint")
-    return lines.where(_is_point()).select(pid.alias("pid"), points.alias("points"))
 
 
-def bad_lines(lines: DataFrame) -> DataFrame:
-    """Return the lines that are neither points, blank nor end markers."""
-    return lines.where(~_is_point() & ~F.col("line_text").rlike(_IGNORED_LINE))
+@contextmanager
+def parsed_lines(lines: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Give the good lines as ``(pid, points)`` and the bad ones as ``(file_name, line_text)``.
+
+    Within the ``with`` block each line is read and matched once, whichever of the two are used.
+    """
+    good = F.col("good")
+    bad = ~good & ~F.col("line_text").rlike(_IGNORED_LINE)
+    parsed = lines.withColumn("good", _is_point()).select(
+        good,
+        F.when(good, _id_text().try_cast("bigint")).alias("pid"),
+        F.when(good, _points()).alias("points"),
+        F.when(bad, F.struct("file_name", "line_text")).alias("bad"),
+    )
+    parsed.persist()
+    try:
+        yield parsed.where(good).select("pid", "points"), parsed.dropna(subset="bad").select("bad.*")
+    finally:
+        parsed.unpersist()
+
 
+def load_text(
+    spark: SparkSession, files: str | DataFrame, point_table: str, quarantine_table: str
+) -> DataFrame:
+    """Load text into a point table, set bad lines aside, and return the stored points.
 
-def load_text(spark: SparkSession, path: str, point_table: str, quarantine_table: str) -> DataFrame:
-    """Load text files into a point table, set bad lines aside, and return the stored points."""
-    lines = read_lines(spark, path)
-    replace_table(bad_lines(lines), quarantine_table)
-    return replace_table(parse_points(lines), point_table)
+    ``files`` is a path, or lines in the form that `read_lines` gives.
+    """
+    lines = read_lines(spark, files) if isinstance(files, str) else files
+    with parsed_lines(lines) as (points, bad_lines):
+        replace_table(bad_lines, quarantine_table)
+        return replace_table(points, point_table)

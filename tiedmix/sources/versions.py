@@ -1,11 +1,10 @@
 """Numbered Parquet folders that are written once: the state of jobs that must survive a stop."""
 
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tiedmix.errors import ArgumentError
-from tiedmix.sources.files import Folder
+from tiedmix.sources.files import SINGLE_FILE, Folder, parquet_bytes, parquet_table
 
 _PREFIX = "version="
 _MARKER = "_SUCCESS"
@@ -55,18 +54,17 @@ class Versions:
         """Return the path of one version's table."""
         return f"{self.path}/{_PREFIX}{number}"
 
-    def write(self, number: int, rows: DataFrame) -> None:
+    def write(self, number: int, rows: DataFrame, partition_by: str | None = None) -> None:
         """Store rows as a version, unless that version is already complete."""
         if not self.has(number):
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.mode("overwrite").parquet(self.location(number))
+            writer.mode("overwrite").parquet(self.location(number), partitionBy=partition_by)
 
     def write_row(self, number: int, row: dict) -> None:
         """Store one model-sized row as a version, without the latency of a Spark job."""
         if not self.has(number):
-            content = pa.BufferOutputStream()
-            pq.write_table(pa.Table.from_pylist([row]), content)
-            self._folder.write(f"{_PREFIX}{number}/part-0.parquet", content.getvalue().to_pybytes())
+            content = parquet_bytes(pa.Table.from_pylist([row]))
+            self._folder.write(f"{_PREFIX}{number}/{SINGLE_FILE}", content)
             self._folder.write(f"{_PREFIX}{number}/{_MARKER}", b"")
 
     def read(self, *numbers: int) -> DataFrame:
@@ -80,10 +78,13 @@ class Versions:
         """Return all complete versions as one table."""
         return self.read(*self.numbers())
 
-    def read_row(self) -> dict | None:
-        """Return the one row of the latest version, or None if nothing is stored."""
-        latest = self.latest()
-        return None if latest is None else self.read(latest).first().asDict(recursive=True)
+    def read_row(self, number: int | None = None) -> dict | None:
+        """Return the one row of a version, by default the latest; None if nothing is stored."""
+        if number is None and (number := self.latest()) is None:
+            return None
+        if self._folder.has(file := f"{_PREFIX}{number}/{SINGLE_FILE}"):
+            return parquet_table(self._folder.read(file)).to_pylist()[0]
+        return self.read(number).first().asDict(recursive=True)
 
     def _started(self) -> list[int]:
         names = [name for name in self._folder.names() if name.startswith(_PREFIX)]

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tiedmix.functions.gaussian import drop_negligible, memberships_udf, score_udf
 from tiedmix.mixture import Formulas, Mixture
-from tiedmix.moments import Sums
+from tiedmix.moments import AnchoredSums, Sums
 from tiedmix.operators.aggregates import GroupTotals
 from tiedmix.plans.arrow import rows_by_key, to_arrow, usable_points, with_nulls
 from tiedmix.plans.frames import arrow_schema
+from tiedmix.sql_aggregates import register_aggregates
 
 # Spark inlines these into the calling query, so they cost the same as built-in expressions.
 _SQL_FUNCTIONS = {
@@ -32,6 +33,8 @@ _SQL_FUNCTIONS = {
                   AND get(packed, 0) * get(packed, 1) = size(packed) - 2
         THEN transform(sequence(3, size(packed), int(packed[1])),
                        first -> slice(packed, first, int(packed[1]))) END""",
+    "matrix_diag(x ARRAY<DOUBLE>) RETURNS TABLE (row_no INT, col_no INT, val DOUBLE)": """
+        SELECT pos + 1, pos + 1, col FROM posexplode(x)""",
     "uniform_weights(k INT) RETURNS ARRAY<DOUBLE>": "array_repeat(try_divide(1D, k), k)",
     "identity_matrix(d INT) RETURNS ARRAY<ARRAY<DOUBLE>>": """
         CASE WHEN d >= 1
@@ -63,15 +66,17 @@ def _e_step_udf(formulas: Formulas):
     return F.arrow_udf(e_step, "array<double>")
 
 
-def register_functions(spark: SparkSession) -> None:
+def register_functions(spark: SparkSession, key_type: str = "bigint") -> None:
     """Register the functions that take everything they need as arguments.
 
     They are ``is_usable_vector(x, d)``, ``squared_distance(x, y)``,
     ``closest_centroid(centroids, x)``, ``array_to_2d(packed)``, ``uniform_weights(k)``,
     ``identity_matrix(d)``, and ``gmm_e_step(x, weights, means, covariance)`` with its variant
     ``gmm_e_step_literal``. The last two pass the model along with every row; for one model and a
-    large table, `register_mixture` is much faster.
+    large table, `register_mixture` is much faster. The table function ``matrix_diag(x)`` lists the
+    cells of a diagonal matrix, and `register_aggregates` describes the aggregates.
     """
+    register_aggregates(spark, key_type)
     for signature, body in _SQL_FUNCTIONS.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
     for name, formulas in _E_STEPS.items():
@@ -114,7 +119,8 @@ def _aggregate_udf(model: Mixture, finish, return_type: str):
 
     def from_terms(terms: pa.Array, values: pa.Array) -> object:
         parts = np.split(np.bincount(terms, values, minlength=ends[-1]), ends[:-1])
-        return finish({name: part.reshape(shapes[name]) for name, part in zip(shapes, parts)})
+        sums = {name: part.reshape(shapes[name]) for name, part in zip(shapes, parts)}
+        return finish(AnchoredSums(model.means, **sums))
 
     return F.arrow_udf(from_terms, return_type)
 
@@ -140,30 +146,19 @@ def register_mixture(
     A Python aggregate gets its whole group in one task, which is why these take terms rather than
     points: after ``sum``, a group of any size is the same few terms.
     """
-    literal = Formulas(formulas) is Formulas.LITERAL
 
-    def weights_and_means(sums: Sums) -> dict:
-        components = zip(model.means, sums["shift"], sums["mass"])
-        return {
-            "n_rows": int(sums["n_rows"]),
-            "weight_vector": (sums["mass"] / sums["n_rows"]).tolist(),
-            "mean_matrix": [(m + shift / z).tolist() if z else None for m, shift, z in components],
-        }
+    def covariance(sums: AnchoredSums) -> list:
+        return sums.covariance(model.weights, formulas).tolist()
 
-    def covariance(sums: Sums) -> list:
-        divisors = model.k * model.weights[:, None, None] if literal else 1.0
-        return ((sums["spread"] / divisors).sum(axis=0) / sums["n_rows"]).tolist()
-
-    def log_likelihood(sums: Sums) -> float:
-        log_scales = np.log(model.weights) + model.log_constant(formulas)
-        return float(sums["mass"] @ log_scales - (sums["spread"] * model.precision).sum() / 2)
+    def log_likelihood(sums: AnchoredSums) -> float:
+        return sums.log_likelihood(model.weights, model, formulas)
 
     matrix = "array<array<double>>"
     weights_type = f"struct<n_rows: bigint, weight_vector: array<double>, mean_matrix: {matrix}>"
     functions = {
         "memberships": memberships_udf(model, formulas),
         "score": score_udf(model),
-        "update_weight": _aggregate_udf(model, weights_and_means, weights_type),
+        "update_weight": _aggregate_udf(model, AnchoredSums.weights_and_means, weights_type),
         "update_covariance": _aggregate_udf(model, covariance, matrix),
         "log_likelihood": _aggregate_udf(model, log_likelihood, "double"),
     }

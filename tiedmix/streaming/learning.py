@@ -1,6 +1,5 @@
 """Models that learn from a stream, seeing each point once and keeping only their statistics."""
 
-from contextlib import closing
 from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Protocol
@@ -11,15 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tiedmix.errors import InvalidModelError
-from tiedmix.functions.dates import utc_day
-from tiedmix.functions.vectors import is_usable
+from tiedmix.functions.dates import day_number
+from tiedmix.functions.vectors import as_vector, is_usable
 from tiedmix.mixture import MODEL_COLUMNS, Mixture
 from tiedmix.moments import Moments, Sums, add_sums
 from tiedmix.operators.em import standard_expectation
 from tiedmix.operators.kmeans import assignment_sums
 from tiedmix.plans.blocks import Kernel, PointBlocks
 from tiedmix.plans.copies import thin_out_copies
-from tiedmix.plans.groups import one_tag_at_a_time
+from tiedmix.sources.partitions import PartitionedLog
 from tiedmix.sources.versions import Versions
 from tiedmix.streaming.runner import STATE_ON_DISK, replay_state, start_stream
 
@@ -151,46 +150,45 @@ def learn_daily(
 ) -> StreamingQuery:
     """Update a learner once per UTC day of the ``arrival`` time, and publish it as the day goes on.
 
-    A day may span many micro-batches, and a micro-batch many days. Each published row holds the
-    learner's columns, ``n_days`` and the ``progress`` to resume from: the state at the start of the
-    open day and that day's sums so far. A row whose day was closed by an earlier micro-batch counts
-    towards the open day, which is when it really arrived.
+    A day may span many micro-batches, and a micro-batch many days, in any order: the result is that
+    of taking the days in ascending order. Points are logged by day, and each day's sums are stored
+    with the state that they were taken under. Rows that come in order are thus summed once, and a
+    late row makes the days after its own be summed again from the log. Each published row holds the
+    learner's columns, ``n_days`` and its ``progress``: the micro-batch and the last day.
     """
-    published = learned_models(rows.sparkSession, folder)
-    last = published.read_row() or {**learner.columns(learner.initial()), "n_days": 0}
-    version = published.latest() or 0
-    published.write_row(version, last)
+    spark, points = rows.sparkSession, as_vector(column).alias("points")
+    published = learned_models(spark, folder)
+    published.write_row(0, {**learner.columns(learner.initial()), "n_days": 0})
+    log = PartitionedLog(spark, f"{folder}/points", "points array<double>")
+
+    def progress_of(day: int) -> Versions:
+        return Versions(spark, f"{folder}/days/{day}")
+
+    def state_after(day: int) -> Arrays:
+        stored = progress_of(day).read_row()
+        return learner.updated(_to_arrays(stored["state"]), _to_arrays(stored["sums"]))
+
+    def sum_day(day: int, state: Arrays, number: int, state_is_unchanged: bool) -> None:
+        progress = progress_of(day)
+        if not progress.has(number):
+            earlier = progress.read_row() if state_is_unchanged else None
+            unseen = log.read([day], batch=number if earlier else None)
+            sums = PointBlocks.of(unseen, "points", d).sum(learner.kernel(state))
+            sums = add_sums(earlier and _to_arrays(earlier["sums"]), sums)
+            progress.write_row(number, {"state": _to_lists(state), "sums": _to_lists(sums)})
 
     def handle(batch: DataFrame, number: int) -> None:
-        nonlocal version, last
-        dated = batch.dropna(subset=arrival)
-        points = PointBlocks.of(dated, column, d, tag=F.unix_date(utc_day(arrival)))
-        with closing(one_tag_at_a_time(points)) as days:
-            for day, blocks in days:
-                if "progress" not in last or [number, day] > last["progress"]["position"]:
-                    last = _apply_day(learner, last, blocks, number, day)
-                    version += 1
-                    published.write_row(version, last)
-
-    return start_stream(rows.select(column, arrival), handle, folder, interval)
-
-
-def _apply_day(
-    learner: DailyLearner, last: dict, blocks: PointBlocks, number: int, day: int
-) -> dict:
-    """Return the row to publish after ``last``, given one day's part of micro-batch ``number``."""
-    state, sums, open_day, n_days = learner.initial(), None, day, last["n_days"] + 1
-    if progress := last.get("progress"):
-        state, sums = _to_arrays(progress["state"]), _to_arrays(progress["sums"])
-        if day > progress["open_day"]:
-            state, sums = learner.updated(state, sums), None
-        else:
-            open_day, n_days = progress["open_day"], last["n_days"]
-    sums = add_sums(sums, blocks.sum(learner.kernel(state)))
-    progress = {
-        "position": [number, day],
-        "open_day": open_day,
-        "state": _to_lists(state),
-        "sums": _to_lists(sums),
-    }
-    return {**learner.columns(learner.updated(state, sums)), "n_days": n_days, "progress": progress}
+        if not (touched := log.add(number, batch, F.col("part"))):
+            return
+        days, shown = log.parts(), published.read_row().get("progress")
+        first = days.index(touched[0])
+        state = state_after(days[first - 1]) if first else learner.initial()
+        for n_days, day in enumerate(days[first:], first + 1):
+            sum_day(day, state, number, state_is_unchanged=day == touched[0])
+            state = state_after(day)
+            if not shown or day >= shown[1] and [number, day] > shown:
+                row = {**learner.columns(state), "n_days": n_days, "progress": [number, day]}
+                published.write_row(published.next_number(), row)
+
+    usable = rows.where(is_usable(column, d)).dropna(subset=arrival)
+    return start_stream(usable.select(points, day_number(arrival).alias("part")), handle, folder, interval)

@@ -8,17 +8,24 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from tiedmix.functions.dates import utc_hour
+from tiedmix.functions.dates import day_number, utc_hour
 from tiedmix.mixture import Mixture
 from tiedmix.operators.scoring import usable_with_scores
-from tiedmix.sources.versions import Versions
-from tiedmix.streaming.runner import replay_state, start_stream
+from tiedmix.plans.frames import distinct_values
+from tiedmix.sources.partitions import PartitionedLog, PartitionedTable
+from tiedmix.sources.workspace import materialize
+from tiedmix.streaming.runner import start_stream
 
+_HOURLY = "hour_start timestamp, component int, n_rows bigint, n_outliers bigint, mean_log_density double"
+_OUTLIERS = "source_id bigint, pid bigint, measured_at timestamp, distance double"
+_EPISODES = "source_id bigint, first_at timestamp, last_at timestamp, n_points bigint, max_distance double"
 
-def hourly_figures(spark: SparkSession, folder: str) -> Versions:
-    """Return the snapshots that `monitor_hourly` keeps."""
-    return Versions(spark, f"{folder}/hourly")
+
+def hourly_figures(spark: SparkSession, folder: str) -> PartitionedTable:
+    """Return the table that `monitor_hourly` keeps, stored by day."""
+    return PartitionedTable(spark, f"{folder}/hourly", _HOURLY)
 
 
 def monitor_hourly(
@@ -33,9 +40,10 @@ def monitor_hourly(
     """Keep a table of rows, outliers and average log-density per UTC hour and component.
 
     An outlier's squared Mahalanobis distance to every mean exceeds ``outlier_distance``. The state
-    is one small row per hour and component, whatever the volume.
+    is one small row per hour and component, whatever the volume, and a micro-batch rewrites only
+    the days whose hours it changes.
     """
-    snapshots = hourly_figures(rows.sparkSession, folder)
+    table = hourly_figures(rows.sparkSession, folder)
     fields = ("component", "log_density", "nearest_distance")
     figures = (
         usable_with_scores(rows.dropna(subset=timestamp), column, model, fields)
@@ -47,13 +55,13 @@ def monitor_hourly(
         )
     )
 
-    def handle(table: DataFrame, number: int) -> None:
-        if snapshots.has(number):
-            replay_state(table)
-        else:
-            snapshots.write(number, table)
+    def handle(changed: DataFrame, number: int) -> None:
+        changed, day = materialize(changed), day_number("hour_start")
+        stored = table.read(distinct_values(changed, day))
+        unchanged = stored.join(changed, ["hour_start", "component"], "left_anti")
+        table.replace(number, unchanged.unionByName(changed), day)
 
-    return start_stream(figures, handle, folder, interval, output_mode="complete")
+    return start_stream(figures, handle, folder, interval, output_mode="update")
 
 
 def find_episodes(outliers: DataFrame, gap: timedelta) -> DataFrame:
@@ -88,29 +96,36 @@ def find_episodes(outliers: DataFrame, gap: timedelta) -> DataFrame:
 
 
 def _revise_episodes(
-    episodes: DataFrame, arrived: DataFrame, outliers: DataFrame, gap: timedelta
-) -> DataFrame:
-    """Rebuild each source's episodes from the first one that the ``arrived`` outliers can touch."""
-    reach = arrived.groupBy("source_id").agg((F.min("measured_at") - gap).alias("since"))
-    reopened = episodes.join(reach, "source_id").where("last_at >= since")
-    cuts = (
-        reach.unionByName(reopened.select("source_id", F.col("first_at").alias("since")))
+    episodes: PartitionedTable, arrived: DataFrame, outliers: PartitionedLog, gap: timedelta
+) -> tuple[DataFrame, list[int]]:
+    """Rebuild the episodes that ``arrived`` outliers can touch.
+
+    Returns the days in which such episodes end or used to end, with all the episodes of those days.
+    """
+    reach = materialize(
+        arrived.groupBy("source_id").agg(
+            (F.min("measured_at") - gap).alias("since"), (F.max("measured_at") + gap).alias("until")
+        )
+    )
+    first_day = reach.agg(F.min(day_number("since"))).first()[0]
+    within = "last_at >= since AND first_at <= until"
+    recent = episodes.read(day for day in episodes.parts() if day >= first_day)
+    reopened = recent.join(reach, "source_id").where(within)
+    spans = materialize(
+        reach.union(reopened.select("source_id", "first_at", "last_at"))
         .groupBy("source_id")
-        .agg(F.min("since").alias("since"))
+        .agg(F.min("since").alias("since"), F.max("until").alias("until"))
     )
-    earliest = cuts.agg(F.unix_micros(F.min("since"))).first()[0]
-    if earliest is None:
-        return episodes
-    # The constant bound lets the scan skip the older parts of the outlier table.
-    recent = outliers.where(F.col("measured_at") >= F.timestamp_micros(F.lit(earliest)))
-    affected = recent.join(cuts, "source_id").where("measured_at >= since")
-    settled = episodes.join(cuts, "source_id", "left").where("since IS NULL OR last_at < since")
-    return settled.drop("since").unionByName(find_episodes(affected, gap))
+    ranges = distinct_values(spans, F.array(day_number("since"), day_number("until")))
+    days = [day for day in outliers.parts() if any(first <= day <= last for first, last in ranges)]
+    affected = outliers.read(days).join(spans, "source_id").where("measured_at BETWEEN since AND until")
+    settled = episodes.read(days).join(spans, "source_id", "left").where(f"({within}) IS NOT TRUE")
+    return settled.drop("since", "until").unionByName(find_episodes(affected, gap)), days
 
 
-def outlier_alerts(spark: SparkSession, folder: str) -> Versions:
-    """Return the snapshots of the alert table that `monitor_outliers` keeps."""
-    return Versions(spark, f"{folder}/alerts")
+def outlier_alerts(spark: SparkSession, folder: str) -> PartitionedTable:
+    """Return the alert table that `monitor_outliers` keeps, stored by the day an episode ends."""
+    return PartitionedTable(spark, f"{folder}/alerts", _EPISODES)
 
 
 def monitor_outliers(
@@ -126,27 +141,27 @@ def monitor_outliers(
     """Keep an alert table of the episodes in which a source sent ``min_points`` distinct outliers.
 
     ``rows`` needs ``source_id``, ``pid`` and ``measured_at``. Outliers are kept in a table rather
-    than in streaming state, because a late one may join two episodes of any age and size.
+    than in streaming state, because a late one may join two episodes of any age and size. All
+    tables are stored by day, and a micro-batch rewrites only the days near its outliers.
     """
     spark = rows.sparkSession
-    outliers = Versions(spark, f"{folder}/outliers")
-    episodes = Versions(spark, f"{folder}/episodes")
+    outliers = PartitionedLog(spark, f"{folder}/outliers", _OUTLIERS)
+    episodes = PartitionedTable(spark, f"{folder}/episodes", _EPISODES)
     alerts = outlier_alerts(spark, folder)
     located = rows.dropna(subset=["source_id", "measured_at"])
     far_rows = (
         usable_with_scores(located, column, model, ("nearest_distance",))
         .select("source_id", "pid", "measured_at", F.col("nearest_distance").alias("distance"))
         .where(F.col("distance") > outlier_distance)
+        .to(StructType.fromDDL(_OUTLIERS))
     )
 
     def handle(batch: DataFrame, number: int) -> None:
-        outliers.write(number, batch)
-        arrived = outliers.read(number)
-        if number == 0:
-            current = find_episodes(arrived, gap)
-        else:
-            current = _revise_episodes(episodes.read(number - 1), arrived, outliers.read_all(), gap)
-        episodes.write(number, current)
-        alerts.write(number, episodes.read(number).where(F.col("n_points") >= min_points))
+        if touched := outliers.add(number, batch, day_number("measured_at")):
+            arrived, last_day = outliers.read(touched, batch=number), day_number("last_at")
+            revised, days = _revise_episodes(episodes, arrived, outliers, gap)
+            episodes.replace(number, revised, last_day, emptied=days)
+            large = episodes.read(days).where(F.col("n_points") >= min_points)
+            alerts.replace(number, large, last_day, emptied=days)
 
     return start_stream(far_rows, handle, folder, interval)

@@ -2,9 +2,11 @@
 
 import logging
 from concurrent.futures import Future, ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tiedmix.errors import TrainingError
 from tiedmix.mixture import Mixture
@@ -16,18 +18,26 @@ from tiedmix.streaming.serving import ModelRegistry, scored_rows
 _log = logging.getLogger(__name__)
 
 _CHECK_SCHEMA = (
-    "batch_id bigint, model_name string, n_rows bigint, mean_log_density double, baseline double, "
-    "refit_started boolean"
+    "batch_id bigint, first_batch_id bigint, model_name string, n_rows bigint, "
+    "mean_log_density double, baseline double, refit_started boolean"
 )
 
 
+class _BatchFit(NamedTuple):
+    number: int
+    model_name: str
+    n_rows: int
+    log_likelihood: float
+
+
 class DriftMonitor:
     """Watches the output of `score_stream`; pass `check` as that stream's ``after_batch``.
 
-    A model's baseline is the best average log-density that it has reached on a micro-batch. When a
-    micro-batch falls more than ``max_drop`` below that, the model is refitted on the last
-    ``window`` micro-batches in another thread and then published. Scoring goes on meanwhile.
-    Micro-batches with under ``min_rows`` scored rows are too noisy to be checked.
+    Micro-batches are pooled until they hold ``min_rows`` scored rows, and are then checked together,
+    so every row is checked however slowly rows arrive. A model's baseline is the best average
+    log-density of any such check. When a check falls more than ``max_drop`` below it, the model is
+    refitted in another thread, on the latest checks that hold at least ``window_rows`` rows, and
+    then published. Scoring goes on meanwhile.
 
     Use it as a context manager, so that a refit under way is finished on the way out.
     """
@@ -40,15 +50,16 @@ class DriftMonitor:
         column: str,
         *,
         max_drop: float = 0.2,
-        window: int = 2,
+        window_rows: int = 2000,
         min_rows: int = 100,
-        settings: EmSettings = EmSettings(max_iterations=5),
+        settings: EmSettings = EmSettings(),
     ):
         self._registry, self._column, self._settings = registry, column, settings
-        self._max_drop, self._window, self._min_rows = max_drop, window, min_rows
+        self._max_drop, self._window_rows, self._min_rows = max_drop, window_rows, min_rows
         self._scored = scored_rows(spark, folder)
         self._checks = Versions(spark, f"{folder}/drift_checks")
-        self._last_check = self._checks.read_row()
+        self._pooled: list[_BatchFit] = []
+        self._next_batch = self._checks.next_number()
         self._background = ThreadPoolExecutor(max_workers=1, thread_name_prefix="refit")
         self._refit: Future | None = None
 
@@ -56,6 +67,7 @@ class DriftMonitor:
         return self
 
     def __exit__(self, *_) -> None:
+        self._record_pooled()
         self._background.shutdown()
         self.wait()
 
@@ -66,50 +78,58 @@ class DriftMonitor:
             refit.result()
 
     def history(self) -> DataFrame:
-        """Return one row for every micro-batch that was checked."""
-        if self._last_check is None:
+        """Return one row per check, which covers the micro-batches from ``first_batch_id`` on."""
+        if self._checks.latest() is None:
             return local_frame(self._checks.spark, [], _CHECK_SCHEMA)
         return self._checks.read_all()
 
     def check(self, number: int) -> None:
-        """Record the fit of one stored micro-batch, and start a refit if it is poor."""
-        if self._checks.has(number):
-            return
+        """Take in the stored micro-batches up to this one, and start a refit if their fit is poor."""
         if self._refit and self._refit.done():
             self.wait()
-        found = _batch_fit(self._scored.read(number))
-        if found["n_rows"] < max(self._min_rows, 1):
+        figures = F.max("model_name"), F.count("log_density"), F.sum("log_density")
+        for batch in range(self._next_batch, number + 1):
+            fit = _BatchFit(batch, *self._scored.read(batch).agg(*figures).first())
+            if fit.n_rows:
+                if self._pooled and self._pooled[0].model_name != fit.model_name:
+                    self._record_pooled()
+                self._pooled.append(fit)
+            self._next_batch = batch + 1
+            if sum(pooled.n_rows for pooled in self._pooled) >= self._min_rows:
+                self._record_pooled()
+
+    def _record_pooled(self) -> None:
+        """Store a check of the pooled rows. Too few neither raise the baseline nor start a refit."""
+        if not self._pooled:
             return
-        baseline = found["mean_log_density"]
-        if self._last_check and self._last_check["model_name"] == found["model_name"]:
-            baseline = max(baseline, self._last_check["baseline"])
+        numbers, (name, *_), counts, totals = zip(*self._pooled)
+        n_rows, last = sum(counts), self._checks.read_row()
+        baseline = mean = sum(totals) / n_rows
+        enough = n_rows >= self._min_rows
+        if last and last["model_name"] == name:
+            baseline = max(mean, last["baseline"]) if enough else last["baseline"]
         served = self._registry.current()
-        drifted = baseline - found["mean_log_density"] > self._max_drop
-        refit_started = drifted and self._refit is None and served.name == found["model_name"]
+        drifted = enough and baseline - mean > self._max_drop
+        refit_started = drifted and self._refit is None and served.name == name
+        values = (numbers[-1], numbers[0], name, n_rows, mean, baseline, refit_started)
+        self._checks.write_row(numbers[-1], dict(zip(StructType.fromDDL(_CHECK_SCHEMA).names, values)))
+        self._pooled = []
         if refit_started:
-            self._refit = self._background.submit(self._retrain, served.model, number)
-        self._last_check = {
-            "batch_id": number,
-            **found,
-            "baseline": baseline,
-            "refit_started": refit_started,
-        }
-        self._checks.write_row(number, self._last_check)
-
-    def _retrain(self, model: Mixture, number: int) -> None:
-        recent = self._scored.read(*range(max(0, number + 1 - self._window), number + 1))
+            self._refit = self._background.submit(self._retrain, served.model, self._window())
+
+    def _window(self) -> range:
+        """Return the micro-batches of the latest checks that hold ``window_rows`` rows."""
+        numbers, n_rows = self._checks.numbers(), 0
+        for number in reversed(numbers):
+            check = self._checks.read_row(number)
+            if (n_rows := n_rows + check["n_rows"]) >= self._window_rows:
+                break
+        return range(check["first_batch_id"], numbers[-1] + 1)
+
+    def _retrain(self, model: Mixture, batches: range) -> None:
         try:
-            fit = fit_mixture(recent, self._column, model, self._settings)
+            fit = fit_mixture(self._scored.read(*batches), self._column, model, self._settings)
         except TrainingError as error:
             _log.warning("keeping the served model, because its refit failed: %s", error)
         else:
-            self._registry.publish(f"refit_after_{number}", fit.model)
-
-
-def _batch_fit(scored: DataFrame) -> dict:
-    figures = scored.agg(
-        F.max("model_name").alias("model_name"),
-        F.count("log_density").alias("n_rows"),
-        F.avg("log_density").alias("mean_log_density"),
-    )
-    return figures.first().asDict()
+            self._registry.publish(f"refit_after_{batches[-1]}", fit.model)

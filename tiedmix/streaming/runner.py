@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tiedmix.session import default_settings
@@ -15,6 +15,13 @@ STATE_ON_DISK = {
 }
 """Settings for a query whose state grows with the rows, and so cannot stay on the heap."""
 
+_BATCH_BYTES_PER_CORE = 1 << 30
+
+
+def bounded_batches(spark: SparkSession) -> dict:
+    """Return the file-source option that bounds a micro-batch, so a backlog is committed as it goes."""
+    return {"maxBytesPerTrigger": _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+
 
 def start_stream(
     rows: DataFrame,

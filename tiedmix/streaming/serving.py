@@ -12,7 +12,7 @@ from tiedmix.errors import InvalidModelError, MixtureError
 from tiedmix.mixture import Mixture
 from tiedmix.operators.scoring import ASSIGNMENT, with_scores
 from tiedmix.sources.models import load_model
-from tiedmix.sources.text import bad_lines, parse_points
+from tiedmix.sources.text import parsed_lines
 from tiedmix.sources.versions import Versions
 from tiedmix.streaming.runner import start_stream
 
@@ -103,8 +103,8 @@ def score_text_stream(
     quarantine = quarantined_lines(lines.sparkSession, folder)
 
     def handle(batch: DataFrame, number: int) -> None:
-        quarantine.write(number, bad_lines(batch))
-        scores = with_scores(parse_points(batch), "points", model, ASSIGNMENT)
-        scored.write(number, scores.drop("points"))
+        with parsed_lines(batch) as (points, bad_lines):
+            quarantine.write(number, bad_lines)
+            scored.write(number, with_scores(points, "points", model, ASSIGNMENT).drop("points"))
 
     return start_stream(lines, handle, folder, interval)
