@@ -7,9 +7,7 @@ from itertools import chain, pairwise
 import numpy as np
 import pyarrow as pa
 
-# The odd multipliers of the SplitMix64 generator.
-GOLDEN = 0x9E3779B97F4A7C15
-_SCRAMBLERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+from tiedmix.hashing import GOLDEN, scramble
 
 
 @dataclass(frozen=True)
@@ -134,16 +132,6 @@ def merge_ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.n
     return np.concatenate([starts[:1], starts[apart + 1]]), np.concatenate([ends[apart], ends[-1:]])
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """Permute the 64-bit integers so that every input bit affects every output bit."""
-    mixed = values ^ (values >> np.uint64(30))
-    mixed *= _SCRAMBLERS[0]
-    mixed ^= mixed >> np.uint64(27)
-    mixed *= _SCRAMBLERS[1]
-    mixed ^= mixed >> np.uint64(31)
-    return mixed
-
-
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """Return a 64-bit hash of every ``width`` consecutive values, in ``O(log width)`` passes."""
     if len(values) < width:

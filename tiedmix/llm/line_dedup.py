@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiedmix.llm.arrays import Ragged, bounds_of, scramble, shingles, sorted_distinct
+from tiedmix.hashing import scramble
+from tiedmix.llm.arrays import Ragged, bounds_of, shingles, sorted_distinct
 from tiedmix.llm.components import with_root
 from tiedmix.llm.frames import (
     distinct_documents,

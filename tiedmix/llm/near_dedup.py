@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiedmix.hashing import scramble
 from tiedmix.llm.alignment import within_edit_distance
-from tiedmix.llm.arrays import Ragged, place_in_run, repeated, scramble, shingles
+from tiedmix.llm.arrays import Ragged, place_in_run, repeated, shingles
 from tiedmix.llm.components import with_root
 from tiedmix.llm.frames import (
     distinct_documents,

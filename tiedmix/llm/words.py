@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from tiedmix.llm.arrays import GOLDEN, Ragged, bounds_of, scramble
+from tiedmix.hashing import GOLDEN, scramble
+from tiedmix.llm.arrays import Ragged, bounds_of
 
 WHITE_SPACE = b" \t\n\v\f\r"
 _SPACE = ord(" ")
