@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder, and works on all
 that the stage before it kept. All but the last return the columns of ``docs``. For nulls, repeated
-rows and other odd input each follows its operator in `tiedmix.llm`, and no rows in give no rows out.
+rows and other odd input each follows its operator in `tiedmix.llm`, and no rows in give no rows
+out.
 """
 
 from pyspark.sql import DataFrame, SparkSession

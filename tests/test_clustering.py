@@ -58,7 +58,10 @@ def test_the_same_seed_gives_the_same_clustering(spark):
 
 def test_seeds_do_not_depend_on_the_layout(spark):
     x = np.random.default_rng(0).normal(size=(9000, 2)).round(1)
-    layouts = [point_frame(spark, x[::step]).repartition(n) for step, n in ((1, 1), (-1, 3), (1, 16), (-1, 33))]
+    layouts = [
+        point_frame(spark, x[::step]).repartition(n)
+        for step, n in ((1, 1), (-1, 3), (1, 16), (-1, 33))
+    ]
     first, *others = (kmeans(rows, "points", 3, 1, d=2).seeds.tolist() for rows in layouts)
     assert others == [first] * 3
 
@@ -95,7 +98,9 @@ def test_constants_stay_constant_over_several_partitions(spark, n_parts):
     vector = ", ".join(f"{constant}D" for constant in constants)
     rows = spark.range(0, 11_789, 1, n_parts).selectExpr(f"array({vector}, id % 2) AS points")
     assert standard_deviations(rows, "points", 6).tolist() == [1.0] * 5 + [pytest.approx(0.5)]
-    assert [row.variance for row in sorted(dimension_profile(rows, "points", 6).collect())][:5] == [0] * 5
+    assert [
+        row.variance for row in sorted(dimension_profile(rows, "points", 6).collect())
+    ][:5] == [0] * 5
 
 
 @pytest.mark.parametrize(

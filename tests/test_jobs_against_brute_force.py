@@ -117,7 +117,9 @@ def test_the_aggregates_chain_in_sql_and_in_python(spark, data_dir):
     literal = (scatter / weights[:, None, None]).sum(axis=0) / (5 * len(x))
     figures = len(x), (z * brute.log_joint(x, model)).sum()
     expected = brute.cells(model, *figures)
-    expected += [("covariance_literal", *at, value, *figures) for at, value in np.ndenumerate(literal)]
+    expected += [
+        ("covariance_literal", *at, value, *figures) for at, value in np.ndenumerate(literal)
+    ]
     assert_rows(aggregates.chained_m_step(spark, data_dir), expected)
 
     graded = spark.read.parquet(f"{data_dir}/soft_labels.parquet")

@@ -91,7 +91,8 @@ def test_a_group_too_large_for_a_cell_is_refused_unless_it_is_ragged(spark):
 def test_vector_and_matrix_aggregates_in_sql(spark):
     vectors = [(1, [1.0, 2.0]), (1, [3.0, 6.0]), (None, [5.0]), (2, None), (1, [NAN, 1.0])]
     averages = """
-        SELECT group_key, vector_avg(sums) FROM vector_sums(TABLE(SELECT * FROM {rows})) GROUP BY 1"""
+        SELECT group_key, vector_avg(sums)
+        FROM vector_sums(TABLE(SELECT * FROM {rows})) GROUP BY 1"""
     rows = frame(spark, vectors, "key int, x array<double>").repartition(2)
     assert_rows(spark.sql(averages, rows=rows), [(1, (2, [2, 4])), (None, (1, [5]))])
 

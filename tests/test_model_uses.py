@@ -22,7 +22,9 @@ from tiedmix.operators.simulation import generate_points
     ],
     ids=["worse", "untrainable", "untestable"],
 )
-def test_a_candidate_that_does_not_win_leaves_the_table_alone(spark, out, training, n_test, has_figures):
+def test_a_candidate_that_does_not_win_leaves_the_table_alone(
+    spark, out, training, n_test, has_figures
+):
     save_model(spark, PAIR, out)
     before = {path: path.stat().st_mtime_ns for path in Path(out).iterdir()}
     tables = (point_frame(spark, [*x, *ODD_VECTORS]) for x in (training, draw(PAIR, n_test, 1)))
@@ -34,7 +36,8 @@ def test_a_candidate_that_does_not_win_leaves_the_table_alone(spark, out, traini
 
 def test_a_seed_fixes_the_points_whatever_their_number(spark):
     few, many, other = (
-        sorted(generate_points(spark, PAIR, n, seed).collect()) for n, seed in ((9000, -1), (30_000, -1), (9, 2))
+        sorted(generate_points(spark, PAIR, n, seed).collect())
+        for n, seed in ((9000, -1), (30_000, -1), (9, 2))
     )
     assert few == many[:9000] and other != few[:9]
     assert generate_points(spark, PAIR, 0).isEmpty()
@@ -44,9 +47,13 @@ def test_a_seed_fixes_the_points_whatever_their_number(spark):
 def test_projection_keeps_the_posteriors(spark, k):
     random = np.random.default_rng(k)
     mixing = random.normal(size=(4, 4))
-    model = Mixture.rescaled(random.random(k), random.normal(size=(k, 4)), mixing @ mixing.T + np.eye(4))
+    model = Mixture.rescaled(
+        random.random(k), random.normal(size=(k, 4)), mixing @ mixing.T + np.eye(4)
+    )
     x, projection = draw(model, 20), Projection.of(model)
-    *reduced, unusable = with_coordinates(point_frame(spark, [*x, None]), "points", projection).collect()
+    *reduced, unusable = with_coordinates(
+        point_frame(spark, [*x, None]), "points", projection
+    ).collect()
     y = np.array([row.coordinates for row in reduced])
     assert unusable.coordinates is None and y.shape == (20, min(k - 1, 4))
     small = brute.Model(model.weights, projection.coordinates(model.means.T).T, np.eye(y.shape[1]))

@@ -22,7 +22,6 @@ from tiedmix.operators.em import em
 from tiedmix.operators.grouped import fit_by_group, weights_by_group
 from tiedmix.operators.scoring import score_by_chosen_model
 from tiedmix.plans import frames, quantiles
-from tiedmix.plans import groups as group_plans
 from tiedmix.plans.blocks import PointBlocks
 from tiedmix.plans.copies import thin_out_copies
 from tiedmix.plans.top_k import first_per_key, lowest_per_group
@@ -88,17 +87,6 @@ def test_more_large_groups_than_fit_a_scan_or_a_broadcast(skewed, monkeypatch):
     assert_rows(weights, expected_weights(2))
 
 
-@pytest.mark.parametrize("splits_per_core", [0, 8], ids=["stored", "cached"])
-def test_one_tag_at_a_time(skewed, monkeypatch, splits_per_core):
-    monkeypatch.setattr(group_plans, "_CACHED_SPLITS_PER_CORE", splits_per_core)
-    points = PointBlocks.of(skewed, "points", 2, tag=F.col("site"))
-    sizes = [
-        (site, blocks.sum(lambda block: {"n_rows": block.points.shape[1]})["n_rows"])
-        for site, blocks in group_plans.one_tag_at_a_time(points)
-    ]
-    assert sizes == sorted((site, len(x)) for site, x in GROUPS.items())
-
-
 def test_group_sums_are_whole_when_a_task_has_to_flush(skewed, monkeypatch):
     whole = aggregate_operators.group_sums(skewed, "site", "points", PAIR).collect()
     monkeypatch.setattr(aggregate_operators, "_HELD_NUMBERS", 1)
@@ -157,7 +145,9 @@ def test_a_fit_leaves_the_callers_settings_and_cache_alone(spark):
     rows, before, during = point_frame(spark, GROUPS["hot"]).cache(), spark.conf.getAll, []
     assert with_settings(rows, {"spark.sql.ansi.enabled": False}).count() == 600
     with PointBlocks.of(rows, "points", 2).cached() as blocks:
-        blocks.run(em(Fit(PAIR), EmSettings(1), on_iteration=lambda *_: during.append(spark.conf.getAll)))
+        blocks.run(
+            em(Fit(PAIR), EmSettings(1), on_iteration=lambda *_: during.append(spark.conf.getAll))
+        )
     assert during == [before] and rows.storageLevel.useMemory
     rows.unpersist(blocking=True)
 
@@ -165,10 +155,28 @@ def test_a_fit_leaves_the_callers_settings_and_cache_alone(spark):
 @pytest.mark.parametrize(
     ("table", "operator", "n_scans", "n_shuffles", "n_explosions"),
     [
-        ("dense_rows", lambda t: matrices.concat_arrays(t, "val", "row_no", ["matrix_id"]), 1, 1, 0),
+        (
+            "dense_rows",
+            lambda t: matrices.concat_arrays(t, "val", "row_no", ["matrix_id"]),
+            1,
+            1,
+            0,
+        ),
         ("dense_rows", lambda t: matrices.stack_arrays(t, "val", "row_no", ["matrix_id"]), 1, 1, 0),
-        ("sparse_cells", lambda t: matrices.densify(t, "row_no", "col_no", "val", ["matrix_id"]), 2, 3, 2),
-        ("soft_labels", lambda t: aggregate_operators.update_weight(t, *t.columns[1:], 5, 13), 1, 1, 2),
+        (
+            "sparse_cells",
+            lambda t: matrices.densify(t, "row_no", "col_no", "val", ["matrix_id"]),
+            2,
+            3,
+            2,
+        ),
+        (
+            "soft_labels",
+            lambda t: aggregate_operators.update_weight(t, *t.columns[1:], 5, 13),
+            1,
+            1,
+            2,
+        ),
     ],
     ids=["concat", "stack", "densify", "weights"],
 )

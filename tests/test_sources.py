@@ -95,7 +95,9 @@ def test_a_failed_write_leaves_the_old_model(spark, out, replace, in_catalog):
     table = f"kept_by_{replace.__name__}" if in_catalog else f"{out}/model"
     replace(models.model_frame(spark, PAIR), table)
     other = Mixture.around([[1, 2, 3]])
-    failing = models.model_frame(spark, other).repartition(1).selectExpr("*", "int(raise_error('stop')) n")
+    failing = models.model_frame(spark, other).repartition(1).selectExpr(
+        "*", "int(raise_error('stop')) n"
+    )
     with pytest.raises(Exception, match="stop"):
         replace(failing, table)
     assert load_model(spark, table).as_row() == PAIR.as_row()

@@ -132,7 +132,9 @@ def test_daily_learning_does_not_depend_on_the_batches(spark, tmp_path, learner)
     in_pieces = learned("in_pieces", [rows[:10], rows[10:50], rows[50:55], rows[55:]])
     assert at_once.read_row()["n_days"] == 4 and at_once.numbers() == [0, 1, 2, 3, 4]
     assert_rows(in_pieces.read().drop("progress"), at_once.read().drop("progress"))
-    out_of_order = learned("out_of_order", [rows[50:], rows[5:20], rows[30:50], rows[:5] + rows[20:30]])
+    out_of_order = learned(
+        "out_of_order", [rows[50:], rows[5:20], rows[30:50], rows[:5] + rows[20:30]]
+    )
     assert_rows(out_of_order.read().drop("progress"), at_once.read().drop("progress"))
 
 
@@ -140,19 +142,27 @@ def test_monitors_rewrite_only_the_days_that_a_delivery_touches(spark, feed):
     def stored_files(rows):
         feed.deliver(rows)
         hourly, alerts = f"{feed.folder}/a", f"{feed.folder}/b"
-        monitoring.monitor_hourly(feed.rows, "points", "measured_at", PAIR, 30, hourly).awaitTermination()
+        monitoring.monitor_hourly(
+            feed.rows, "points", "measured_at", PAIR, 30, hourly
+        ).awaitTermination()
         monitoring.monitor_outliers(feed.rows, "points", PAIR, 30, alerts).awaitTermination()
         tables = monitoring.hourly_figures(spark, hourly), monitoring.outlier_alerts(spark, alerts)
         return [set(table.read().inputFiles()) for table in tables]
 
-    first = stored_files([(n, FAR, 1, minute(1440 * day + 600 + n)) for day in range(4) for n in range(3)])
+    first = stored_files(
+        [(n, FAR, 1, minute(1440 * day + 600 + n)) for day in range(4) for n in range(3)]
+    )
     second = stored_files([(9, FAR, 1, minute(1440 + 605))])
     assert [(len(a), len(b), len(a & b)) for a, b in zip(first, second)] == [(4, 4, 3)] * 2
 
 
 def test_an_episode_that_grows_past_midnight_is_listed_once(spark, feed):
-    deliveries = [[(at, FAR, 1, minute(at)) for at in times] for times in ((1420, 1428, 1436), (1444,))]
-    feed.run(lambda: monitoring.monitor_outliers(feed.rows, "points", PAIR, 30, feed.folder), deliveries)
+    deliveries = [
+        [(at, FAR, 1, minute(at)) for at in times] for times in ((1420, 1428, 1436), (1444,))
+    ]
+    feed.run(
+        lambda: monitoring.monitor_outliers(feed.rows, "points", PAIR, 30, feed.folder), deliveries
+    )
     alerts = monitoring.outlier_alerts(spark, feed.folder).read()
     assert_rows(alerts.drop("max_distance"), [(1, minute(1420), minute(1444), 4)])
 
@@ -230,7 +240,9 @@ def test_a_slow_stream_is_checked_and_refitted_across_restarts(spark, feed):
     for number in range(6):
         feed.deliver([(0, v, 1, None) for v in draw(PAIR, 20, number) + [4 * (number >= 3), 0]])
         monitor = DriftMonitor(spark, registry, feed.folder, "points", min_rows=60, window_rows=60)
-        serving.score_stream(feed.rows, "points", registry, feed.folder, None, monitor.check).awaitTermination()
+        serving.score_stream(
+            feed.rows, "points", registry, feed.folder, None, monitor.check
+        ).awaitTermination()
         monitor.wait()
     checks = monitor.history().select("first_batch_id", "batch_id", "n_rows", "refit_started")
     assert_rows(checks, [(0, 2, 60, False), (3, 5, 60, True)])

@@ -310,7 +310,10 @@ def test_split_and_merge_recovers_the_clusters(spark, start):
 
 @pytest.mark.parametrize(
     "centres",
-    [[[15 * a, 15 * b] for a in range(3) for b in range(3)], [[n * n % 11 * 12, n * 13] for n in range(9)]],
+    [
+        [[15 * a, 15 * b] for a in range(3) for b in range(3)],
+        [[n * n % 11 * 12, n * 13] for n in range(9)],
+    ],
     ids=["grid", "scattered"],
 )
 def test_the_search_grows_from_two_components_to_nine(spark, centres):

@@ -18,7 +18,7 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def point_hashes(points: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Hash each column of a ``d x n`` batch under ``d`` random 64-bit keys. Both zeros are equal."""
+    """Hash each column of a ``d x n`` batch under ``d`` random keys. Both zeros are equal."""
     bits = (points + 0.0).view(np.uint64)
     bits ^= bits >> np.uint64(32)
     bits *= keys[:, None] | np.uint64(1)

@@ -74,14 +74,16 @@ def refreshed_in_place(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def promoted_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Retrain the served model on the earlier samples, and serve it if it fits the later ones better."""
+    """Retrain the served model on early samples, and serve it if it fits later ones better."""
     served = _model_table(spark, out_dir)
     if not Folder(spark, served).has(SINGLE_FILE):
         save_model(spark, stored_model(spark, data_dir, "live"), served)
     samples, early = table(spark, data_dir, "samples"), F.col("received_at") < HELD_OUT_FROM
     outcome = promote_if_better(samples.where(early), samples.where(~early), "points", served)
     types = ("bigint", "bigint", "double", "double", "boolean")
-    figures = {name: F.lit(value).cast(kind) for name, value, kind in zip(outcome._fields, outcome, types)}
+    figures = {
+        name: F.lit(value).cast(kind) for name, value, kind in zip(outcome._fields, outcome, types)
+    }
     return model_cells(model_frame(spark, load_model(spark, served))).withColumns(figures)
 
 

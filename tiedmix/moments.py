@@ -90,7 +90,9 @@ class AnchoredSums:
         """Undo `flat`."""
         k, d = numbers[:2].astype(int)
         mass, anchors, shift, spread = np.split(numbers[3:], np.cumsum([k, k * d, k * d]))
-        return cls(anchors.reshape(k, d), numbers[2], mass, shift.reshape(k, d), spread.reshape(k, d, d))
+        return cls(
+            anchors.reshape(k, d), numbers[2], mass, shift.reshape(k, d), spread.reshape(k, d, d)
+        )
 
     def flat(self) -> np.ndarray:
         """Return the shape and all sums as one vector."""
@@ -103,7 +105,8 @@ class AnchoredSums:
             raise ArgumentError(f"the means should have the shape {self.anchors.shape}")
         step = self.anchors - anchors
         shift = self.shift + self.mass[:, None] * step
-        spread = self.spread + shift[:, :, None] * step[:, None] + step[:, :, None] * self.shift[:, None]
+        spread = self.spread + shift[:, :, None] * step[:, None]
+        spread += step[:, :, None] * self.shift[:, None]
         return AnchoredSums(anchors, self.n_rows, self.mass, shift, spread)
 
     def merged(self, other: "AnchoredSums") -> "AnchoredSums":
@@ -120,7 +123,9 @@ class AnchoredSums:
         return {
             "n_rows": int(self.n_rows),
             "weight_vector": (self.mass / self.n_rows).tolist(),
-            "mean_matrix": [(at + shift / z).tolist() if z else None for at, shift, z in components],
+            "mean_matrix": [
+                (at + shift / z).tolist() if z else None for at, shift, z in components
+            ],
         }
 
     def covariance(self, weights: np.ndarray, formulas: Formulas) -> np.ndarray:
@@ -131,7 +136,7 @@ class AnchoredSums:
         return (covariance + covariance.T) / 2
 
     def log_likelihood(self, weights: np.ndarray, model: Mixture, formulas: Formulas) -> float:
-        """Return the sum of ``z ln(weight * density)`` under a model whose means are the anchors."""
+        """Return the sum of ``z ln(weight * density)`` under a model centred on the anchors."""
         log_scales = np.log(weights) + model.log_constant(formulas)
         return float(self.mass @ log_scales - (self.spread * model.precision).sum() / 2)
 

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -93,7 +93,9 @@ class Components:
         """Fetch the ungrouped result of `update_weight`. Every weight must be positive."""
         found = cells.toArrow().sort_by([("component", "ascending"), ("dim", "ascending")])
         if not len(found):
-            raise TrainingError("no usable rows: no point and membership are both complete and finite")
+            raise TrainingError(
+                "no usable rows: no point and membership are both complete and finite"
+            )
         d = found["dim"][-1].as_py() + 1
         weights = found["weight"].to_numpy()[::d]
         if weights.min() <= 0:
@@ -262,6 +264,8 @@ def m_step(
     cells = update_covariance(rows, column, memberships, parts, formulas).toArrow()
     covariance = np.empty((d, d))
     covariance[cells["i"], cells["j"]] = cells["covariance"]
-    model, weight_sum = Mixture.rescaled(parts.weights, parts.means, covariance), parts.weights.sum()
-    totals = log_likelihood(rows, column, memberships, model, formulas, weight_sum=weight_sum).first()
+    model = Mixture.rescaled(parts.weights, parts.means, covariance)
+    totals = log_likelihood(
+        rows, column, memberships, model, formulas, weight_sum=parts.weights.sum()
+    ).first()
     return MStep(parts, covariance, totals.n_rows, totals.expected_log_likelihood)

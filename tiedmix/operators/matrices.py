@@ -74,7 +74,9 @@ def densify(cells: DataFrame, row: str, col: str, val: str, keys: Sequence[str]
     shapes = kept.groupBy(*keys).agg(*extent)
     cells = _largest_in_task(kept).select(*keys, "row_no", F.struct("col_no", "val").alias("entry"))
     entries = F.col("entries")
-    largest = F.filter(entries, lambda cell, at: ~cell["col_no"].eqNullSafe(F.get(entries, at + 1)["col_no"]))
+    largest = F.filter(
+        entries, lambda cell, at: ~cell["col_no"].eqNullSafe(F.get(entries, at + 1)["col_no"])
+    )
     return (
         cells.unionByName(_every_row(shapes, keys), allowMissingColumns=True)
         .groupBy(*keys, "row_no")
@@ -91,7 +93,8 @@ def _largest_in_task(cells: DataFrame) -> DataFrame:
     def largest(batches):
         for chunk in chunks(batches, _CHUNK_BYTES):
             reduced = chunk.group_by(position, use_threads=False).aggregate([("val", "max")])
-            yield from reduced.select([*position, "val_max"]).rename_columns(chunk.column_names).to_batches()
+            reduced = reduced.rename_columns({"val_max": "val"})
+            yield from reduced.select(chunk.column_names).to_batches()
 
     return cells.mapInArrow(largest, cells.schema)
 
@@ -116,7 +119,7 @@ def _reject(oversized: Row | None, max_elements: int) -> None:
 
 
 def _ordered_arrays(rows: DataFrame, column: str, order: str, keys: Sequence[str]) -> DataFrame:
-    """Return ``(*keys, arrays)``: a group's non-null arrays by ``order``, nulls last, then value."""
+    """Return ``(*keys, arrays)``: the non-null arrays by ``order``, nulls last, then value."""
     return rows.groupBy(*keys).agg(collect_ordered(column, F.isnull(order), order).alias("arrays"))
 
 

@@ -1,4 +1,4 @@
-"""Reducing points to the directions that separate a mixture's components (Fisher's discriminants)."""
+"""Reducing points to Fisher's discriminants, the directions that separate the components."""
 
 from typing import NamedTuple
 
@@ -23,7 +23,7 @@ class Projection(NamedTuple):
 
     @classmethod
     def of(cls, model: Mixture) -> "Projection":
-        """Find the ``k - 1`` axes, or ``d`` if fewer, best first and with the largest element positive."""
+        """Find ``min(k - 1, d)`` axes, best first, each with its largest element positive."""
         centre, n_axes = model.weights @ model.means, min(model.k - 1, model.d)
         offsets = (model.means - centre) @ model.whitener.T * np.sqrt(model.weights)[:, None]
         _, spreads, directions = np.linalg.svd(offsets, full_matrices=False)

@@ -22,7 +22,12 @@ _STRATA = 4096
 # Weights are held below this, so that any number of them can be added up.
 _HEAVIEST = 1e290
 _ENTRANTS = pa.schema(
-    {"slot": pa.int64(), "wait": pa.float64(), "weight": pa.float64(), "point": pa.list_(pa.float64())}
+    {
+        "slot": pa.int64(),
+        "wait": pa.float64(),
+        "weight": pa.float64(),
+        "point": pa.list_(pa.float64()),
+    }
 )
 
 
@@ -59,7 +64,9 @@ def draw_points(
                 inside = np.flatnonzero(np.isin(_stratum(hashes), strata))
                 if not len(inside):
                     continue
-                own, first, copies = np.unique(hashes[inside], return_index=True, return_counts=True)
+                own, first, copies = np.unique(
+                    hashes[inside], return_index=True, return_counts=True
+                )
                 distinct = points[:, inside[first]]
                 weights = np.minimum(weighers[number](distinct), _HEAVIEST) * copies
                 draws, at = np.nonzero((strata[:, None] == _stratum(own)) & (weights > 0))
@@ -80,7 +87,8 @@ def _stratum(hashes: np.ndarray) -> np.ndarray:
 def _winners_in_spark(entrants: DataFrame) -> DataFrame:
     merged = entrants.groupBy("slot", "wait").agg(F.sum("weight"), F.first("point"))
     winner = F.min_by(F.struct("wait", "weight", "point"), F.log("wait") - F.log("weight"))
-    return merged.toDF(*_ENTRANTS.names).groupBy("slot").agg(winner.alias("w")).select("slot", "w.*")
+    by_slot = merged.toDF(*_ENTRANTS.names).groupBy("slot").agg(winner.alias("winner"))
+    return by_slot.select("slot", "winner.*")
 
 
 def _winners(entrants: pa.Table) -> list:

@@ -24,27 +24,6 @@ from tiedmix.sources.workspace import materialize, output_folder
 
 # The most point data of one group that a single task is given.
 TASK_BYTES = 32 << 20
-# An input of up to this many splits per core is expected to fit in the executors' memory.
-_CACHED_SPLITS_PER_CORE = 8
-
-
-def one_tag_at_a_time(points: PointBlocks) -> Iterator[tuple[Any, PointBlocks]]:
-    """Yield each tag with its points, in ascending order, for groups that build on one another.
-
-    A cache in memory skips the other tags' blocks for free, but one on disk would be read whole for
-    every tag. A large input is therefore stored once, partitioned by tag.
-    """
-    spark = points.frame.sparkSession
-    if points.n_tasks <= _CACHED_SPLITS_PER_CORE * spark.sparkContext.defaultParallelism:
-        with points.cached(balance=False) as blocks:
-            for (tag,) in sorted(blocks.tags().collect()):
-                yield tag, blocks.where(F.col("tag") == tag)
-        return
-    folder = output_folder(spark)
-    points.frame.write.partitionBy("tag").parquet(folder)
-    stored = spark.read.schema(points.frame.schema).parquet(folder)
-    for (tag,) in sorted(stored.select("tag").dropna().distinct().collect()):
-        yield tag, PointBlocks.of(stored.where(F.col("tag") == tag), "points", points.d)
 
 
 def run_in_task(procedure: Procedure, points: np.ndarray) -> Any:

@@ -1,4 +1,4 @@
-"""Tables in numbered partitions, such as days or buckets, that change a few partitions at a time."""
+"""Tables in numbered partitions, such as days or buckets, of which only a few change at a time."""
 
 from collections.abc import Iterable
 
@@ -25,7 +25,7 @@ def _read(spark: SparkSession, schema: str | StructType, folders: list[str]) ->
 
 
 class PartitionedLog:
-    """Rows that numbered batches add to partitions. Reading a partition lists only its own files."""
+    """Rows that numbered batches add to partitions. Each partition is read on its own."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType):
         self._spark, self._path, self._schema = spark, path, schema
@@ -81,7 +81,9 @@ class PartitionedTable:
         folders = [f"{self._data.location(locations[part])}/{_PREFIX}{part}" for part in wanted]
         return _read(self._spark, self._schema, sorted(folders))
 
-    def replace(self, revision: int, rows: DataFrame, part: Column, emptied: Iterable[int] = ()) -> None:
+    def replace(
+        self, revision: int, rows: DataFrame, part: Column, emptied: Iterable[int] = ()
+    ) -> None:
         """Replace the partitions that the rows fall into, and drop the other ``emptied`` ones.
 
         A revision that is already complete is left as it is.

@@ -76,7 +76,8 @@ def parsed_lines(lines: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
     )
     parsed.persist()
     try:
-        yield parsed.where(good).select("pid", "points"), parsed.dropna(subset="bad").select("bad.*")
+        points = parsed.where(good).select("pid", "points")
+        yield points, parsed.dropna(subset="bad").select("bad.*")
     finally:
         parsed.unpersist()
 

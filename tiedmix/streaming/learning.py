@@ -191,4 +191,6 @@ def learn_daily(
                 published.write_row(published.next_number(), row)
 
     usable = rows.where(is_usable(column, d)).dropna(subset=arrival)
-    return start_stream(usable.select(points, day_number(arrival).alias("part")), handle, folder, interval)
+    return start_stream(
+        usable.select(points, day_number(arrival).alias("part")), handle, folder, interval
+    )

@@ -18,9 +18,13 @@ from tiedmix.sources.partitions import PartitionedLog, PartitionedTable
 from tiedmix.sources.workspace import materialize
 from tiedmix.streaming.runner import start_stream
 
-_HOURLY = "hour_start timestamp, component int, n_rows bigint, n_outliers bigint, mean_log_density double"
+_HOURLY = (
+    "hour_start timestamp, component int, n_rows bigint, n_outliers bigint, mean_log_density double"
+)
 _OUTLIERS = "source_id bigint, pid bigint, measured_at timestamp, distance double"
-_EPISODES = "source_id bigint, first_at timestamp, last_at timestamp, n_points bigint, max_distance double"
+_EPISODES = (
+    "source_id bigint, first_at timestamp, last_at timestamp, n_points bigint, max_distance double"
+)
 
 
 def hourly_figures(spark: SparkSession, folder: str) -> PartitionedTable:
@@ -118,7 +122,8 @@ def _revise_episodes(
     )
     ranges = distinct_values(spans, F.array(day_number("since"), day_number("until")))
     days = [day for day in outliers.parts() if any(first <= day <= last for first, last in ranges)]
-    affected = outliers.read(days).join(spans, "source_id").where("measured_at BETWEEN since AND until")
+    nearby = outliers.read(days).join(spans, "source_id")
+    affected = nearby.where("measured_at BETWEEN since AND until")
     settled = episodes.read(days).join(spans, "source_id", "left").where(f"({within}) IS NOT TRUE")
     return settled.drop("since", "until").unionByName(find_episodes(affected, gap)), days
 

@@ -33,11 +33,11 @@ class _BatchFit(NamedTuple):
 class DriftMonitor:
     """Watches the output of `score_stream`; pass `check` as that stream's ``after_batch``.
 
-    Micro-batches are pooled until they hold ``min_rows`` scored rows, and are then checked together,
-    so every row is checked however slowly rows arrive. A model's baseline is the best average
-    log-density of any such check. When a check falls more than ``max_drop`` below it, the model is
-    refitted in another thread, on the latest checks that hold at least ``window_rows`` rows, and
-    then published. Scoring goes on meanwhile.
+    Micro-batches are pooled until they hold ``min_rows`` scored rows, and are then checked
+    together, so every row is checked however slowly rows arrive. A model's baseline is the best
+    average log-density of any such check. When a check falls more than ``max_drop`` below it, the
+    model is refitted in another thread, on the latest checks that hold at least ``window_rows``
+    rows, and then published. Scoring goes on meanwhile.
 
     Use it as a context manager, so that a refit under way is finished on the way out.
     """
@@ -84,7 +84,7 @@ class DriftMonitor:
         return self._checks.read_all()
 
     def check(self, number: int) -> None:
-        """Take in the stored micro-batches up to this one, and start a refit if their fit is poor."""
+        """Take in the stored micro-batches up to this one, and refit if their fit is poor."""
         if self._refit and self._refit.done():
             self.wait()
         figures = F.max("model_name"), F.count("log_density"), F.sum("log_density")
@@ -99,7 +99,7 @@ class DriftMonitor:
                 self._record_pooled()
 
     def _record_pooled(self) -> None:
-        """Store a check of the pooled rows. Too few neither raise the baseline nor start a refit."""
+        """Check the pooled rows. Too few of them neither raise the baseline nor start a refit."""
         if not self._pooled:
             return
         numbers, (name, *_), counts, totals = zip(*self._pooled)
@@ -112,7 +112,9 @@ class DriftMonitor:
         drifted = enough and baseline - mean > self._max_drop
         refit_started = drifted and self._refit is None and served.name == name
         values = (numbers[-1], numbers[0], name, n_rows, mean, baseline, refit_started)
-        self._checks.write_row(numbers[-1], dict(zip(StructType.fromDDL(_CHECK_SCHEMA).names, values)))
+        self._checks.write_row(
+            numbers[-1], dict(zip(StructType.fromDDL(_CHECK_SCHEMA).names, values))
+        )
         self._pooled = []
         if refit_started:
             self._refit = self._background.submit(self._retrain, served.model, self._window())

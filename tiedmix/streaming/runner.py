@@ -19,7 +19,7 @@ _BATCH_BYTES_PER_CORE = 1 << 30
 
 
 def bounded_batches(spark: SparkSession) -> dict:
-    """Return the file-source option that bounds a micro-batch, so a backlog is committed as it goes."""
+    """Return file-source options that bound a micro-batch, so a backlog is committed in parts."""
     return {"maxBytesPerTrigger": _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
 
 
