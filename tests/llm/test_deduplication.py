@@ -15,7 +15,7 @@ from tests.llm.prose import (
     folded_words,
     with_clashes,
 )
-from tiedmix.llm import linking
+from tiedmix.llm import buckets, linking
 from tiedmix.llm.components import connected_components
 from tiedmix.llm.line_dedup import LineJaccard, drop_duplicate_lines, remove_duplicate_lines
 from tiedmix.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
@@ -65,20 +65,16 @@ def test_lines_match_brute_force(spark):
         assert row.dropped_lines == [n for n in range(len(split[d])) if (d, n) in gone]
         rest = "\n".join(line for n, line in enumerate(split[d]) if (d, n) not in gone)
         assert row.text == (None if texts[d] is None else rest)
-        assert row.n_lines == sum(doc == d for doc, _ in places)
 
 
 def test_no_link_is_lost_in_a_bucket_of_many_tiles(spark, monkeypatch):
-    class OneBucket(LineJaccard):
-        def bucket_keys(self, shingles):
-            return super().bucket_keys(shingles)[:, :1] * 0
-
     monkeypatch.setattr(linking, "TILE_TEXTS", 16)
-    monkeypatch.setattr(linking, "_PROBE_ONE_IN", 4)
+    monkeypatch.setattr(buckets, "_PROBE_ONE_IN", 4)
     writer = Writer(3)
     lines = sorted({line for size in (50, 20, 5, 2, 1, 1) for line in family(writer, 40, size, 3)})
     texts = spark.createDataFrame(enumerate(lines), "node long, text string")
-    roots = dict(linking.similar_groups(texts, OneBucket()).collect())
+    one_bucket = texts.selectExpr("node", "binary('one key.') AS buckets")
+    roots = dict(linking.similar_groups(one_bucket, lambda _: texts, LineJaccard()).collect())
     expected = components(len(lines), lambda a, b: similar_lines(lines[a], lines[b]))
     assert [roots.get(node, node) for node in range(len(lines))] == expected
 

@@ -74,6 +74,12 @@ def list_array(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArra
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def binary_array(records: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Return ragged rows of fixed-size records as an Arrow array of their bytes."""
+    buffers = [None, pa.py_buffer(bounds * records.itemsize), pa.py_buffer(records.view(np.uint8))]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Return equally long arrays as an Arrow array of structs."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tiedmix.errors import ArgumentError
 from tiedmix.llm.arrays import bounded_slices, run_bounds
+from tiedmix.plans.frames import broadcast_if_small
 from tiedmix.sources.workspace import materialize
 
 # Kernels make several 8-byte numbers of each byte of text. In slices of this size those stay in the
@@ -74,6 +75,12 @@ def stored(frame: DataFrame) -> DataFrame:
     return result
 
 
+def stored_lookup(frame: DataFrame) -> DataFrame:
+    """Store a narrow frame for joins: it is broadcast if it has few rows, and shuffled otherwise."""
+    frame = stored(frame)
+    return broadcast_if_small(frame, frame.count())
+
+
 def document_key() -> Column:
     """Identify a document by id and text. Keys are never null, and sort by id with nulls last."""
     return F.struct(
@@ -81,11 +88,6 @@ def document_key() -> Column:
     )
 
 
-def distinct_documents(docs: DataFrame, key: str) -> DataFrame:
-    """Add the `document_key` as column ``key``, and keep one of the rows that share it."""
-    return docs.withColumn(key, document_key()).dropDuplicates([key])
-
-
 def look_up(docs: DataFrame, key: Column, findings: DataFrame, name: str) -> DataFrame:
     """Add, as the struct column ``name``, the row of ``findings`` whose ``key`` column matches.
 
@@ -96,6 +98,15 @@ def look_up(docs: DataFrame, key: Column, findings: DataFrame, name: str) -> Dat
     return docs.join(found, key == F.col(name)["key"], "left")
 
 
+def look_up_documents(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
+    """`look_up` stored findings by `document_key`, keeping one row where they say ``repeated``."""
+    docs = look_up(docs, document_key(), findings, name)
+    if not findings.where("repeated").count():
+        return docs
+    repeated = F.coalesce(F.col(name)["repeated"], F.lit(False))
+    return docs.where(~repeated).union(docs.where(repeated).dropDuplicates([name]))
+
+
 def merged_spans(starts: Column | str, ends: Column | str) -> Column:
     """Return the union of half-open ranges as ordered ``(start, end)`` structs that do not touch."""
 

@@ -97,7 +97,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return every document without the lines that repeat, or nearly repeat, an earlier line."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return remove_duplicate_lines(docs).select(
-        "doc_id", "n_lines", _count("dropped_lines").alias("n_dropped"), "text"
+        "doc_id", _count("dropped_lines").alias("n_dropped"), "text"
     )
 
 

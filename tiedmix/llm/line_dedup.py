@@ -1,26 +1,35 @@
 """Removing lines that repeat across a corpus, exactly or nearly, by MinHash."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tiedmix.hashing import scramble
-from tiedmix.llm.arrays import Ragged, bounds_of, shingles, sorted_distinct
-from tiedmix.llm.components import with_root
+from tiedmix.llm.arrays import Ragged, bounded_slices, bounds_of, shingles, sorted_distinct
 from tiedmix.llm.frames import (
-    distinct_documents,
     document_key,
-    look_up,
+    look_up_documents,
     require,
     stored,
+    stored_lookup,
     text_of,
+    text_slices,
     unused_name,
 )
 from tiedmix.llm.linking import Similarity, similar_groups
-from tiedmix.llm.words import WHITE_SPACE, text_bytes
+from tiedmix.llm.words import text_bytes
+
+# Every character becomes several 8-byte hashes, so lines are signed in small slices.
+_SLICE_BYTES = 1 << 17
+_NO_HASH = np.iinfo(np.uint64).max
 
 
 @dataclass(frozen=True)
@@ -41,23 +50,16 @@ class LineJaccard(Similarity):
         require(min(self.width, self.bands, self.rows) >= 1, "width, bands and rows must be positive")
 
     def shingle(self, texts: pa.Array) -> Ragged:
-        lines = [line.decode(errors="replace").lower() for line in text_bytes(texts)]
-        characters = np.frombuffer("".join(lines).encode("utf-32-le"), "<u4")
-        sizes = np.fromiter(map(len, lines), np.int64, len(lines))
-        return shingles(Ragged(characters, bounds_of(sizes)), self.width)
+        lines = pc.utf8_lower(texts)
+        characters = np.frombuffer(b"".join(text_bytes(lines)).decode().encode("utf-32-le"), "<u4")
+        return shingles(Ragged(characters, bounds_of(pc.utf8_length(lines).to_numpy())), self.width)
 
     def bucket_keys(self, shingles: Ragged) -> np.ndarray:
-        values = shingles.values.astype(np.uint32)
-        permuted = np.empty_like(values)
-        seeds = scramble(np.arange(1, self.bands * self.rows + 1, dtype=np.uint64))
-        signature = np.empty((len(seeds), len(shingles)), np.uint32)
-        for minima, multiplier in zip(signature, seeds.astype(np.uint32) | 1):
-            np.multiply(values, multiplier, out=permuted)
-            np.minimum.reduceat(permuted, shingles.bounds[:-1], out=minima)
-        keys = seeds[: self.bands, None]
-        for minima in signature.reshape(self.rows, self.bands, len(shingles)):
-            keys = scramble(keys ^ minima)
-        return keys.T
+        signatures = _minhash(shingles, self.bands * self.rows)
+        keys = np.arange(self.bands, dtype=np.uint64)
+        for row in range(self.rows):
+            keys = scramble(keys ^ signatures[:, row :: self.rows])
+        return keys
 
     def features(self, shingles: np.ndarray) -> np.ndarray:
         return sorted_distinct(shingles)
@@ -67,42 +69,34 @@ class LineJaccard(Similarity):
 
 
 def remove_duplicate_lines(docs: DataFrame, similarity: Similarity = LineJaccard()) -> DataFrame:
-    """Keep one line of each group of similar lines in ``text``; add ``n_lines`` and ``dropped_lines``.
+    """Keep one line of each group of similar lines in ``text``; add ``dropped_lines``.
 
     Lines end at ``\\n`` and are compared without the white space around them. A group is a connected
     component of verified pairs, and its first line by ``doc_id`` and position stays. Blank lines
-    always stay and are not counted. ``dropped_lines`` holds positions among all lines, from 0.
+    always stay. ``dropped_lines`` holds positions among all lines, from 0.
 
-    A null text stays null. Rows equal in id and text are one document and are returned once; other
-    rows that share an id, null or not, are ordered by a hash of their text. Lines with the same
+    Null and blank texts pass unchanged. Other rows equal in id and text are one document and are returned once;
+    rows that only share an id, null or not, are ordered by a hash of their text. Lines with the same
     64-bit hash are taken to be equal.
     """
-    lines = (
-        docs.select(document_key().alias("key"), F.split(text_of(), "\n").alias("lines"))
-        .select("key", F.posexplode_outer("lines").alias("line", "text"))
-        .withColumn("text", _trimmed(F.col("text")))
-        .where("text != ''")
-        .withColumn("node", F.xxhash64("text"))
-    )
-    groups = similar_groups(lines.select("node", "text"), similarity)
-    places = stored(with_root(lines, groups).select("root", F.struct("key", "line").alias("place")))
-    firsts = places.groupBy("root").agg(F.min("place").alias("first"), F.count("*").alias("n"))
-    dropped = stored(
-        places.join(firsts.where("n > 1"), "root")
-        .where("place != first")
-        .groupBy("place.key")
-        .agg(F.sort_array(F.collect_set("place.line")).alias("lines"))
-    )
-
-    key, found = unused_name(docs, "key"), unused_name(docs, "found")
-    gone, all_lines = F.col(found)["lines"], F.split(text_of(), "\n")
+    texts = docs.select(document_key().alias("key"), F.make_valid_utf8(text_of()).alias("text"))
+    schema = StructType([texts.schema["key"], *StructType.fromDDL("line int, node long, buckets binary")])
+    lines = stored(texts.mapInArrow(partial(_sign_lines, similarity), schema))
+
+    def texts_of(nodes: DataFrame) -> DataFrame:
+        holders = lines.join(nodes, "node", "semi").groupBy("node").agg(F.min("key.fingerprint").alias("holder"))
+        holders = stored_lookup(holders.select("holder").distinct())
+        chosen = texts.join(holders, F.col("key.fingerprint") == F.col("holder"), "semi")
+        return chosen.mapInArrow(_list_lines, "node long, text string").join(nodes, "node", "semi")
+
+    dropped = stored(_later_lines(lines, similar_groups(lines, texts_of, similarity)))
+    found = unused_name(docs, "found")
+    gone = F.col(found)["lines"]
     results = {
-        "text": F.when(gone.isNull(), F.col("text")).otherwise(_without(all_lines, gone)),
-        "n_lines": F.size(F.filter(all_lines, lambda line: _trimmed(line) != "")).cast("long"),
+        "text": F.when(gone.isNull(), F.col("text")).otherwise(_without(F.split("text", "\n"), gone)),
         "dropped_lines": F.coalesce(gone, F.array()),
     }
-    docs = look_up(distinct_documents(docs, key), F.col(key), dropped, found)
-    return docs.withColumns(results).drop(key, found)
+    return look_up_documents(docs, dropped, found).withColumns(results).drop(found)
 
 
 def drop_duplicate_lines(docs: DataFrame, similarity: Similarity = LineJaccard()) -> DataFrame:
@@ -117,13 +111,25 @@ def drop_duplicate_lines(docs: DataFrame, similarity: Similarity = LineJaccard()
     if "n_chars" in columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         columns["n_chars"] = F.when(n_dropped > 0, length).otherwise(columns["n_chars"])
-    return cleaned.where((n_dropped == 0) | (n_dropped < F.col("n_lines"))).select(
+    return cleaned.where((n_dropped == 0) | F.col("text").rlike(r"\S")).select(
         *(column.alias(name) for name, column in columns.items())
     )
 
 
-def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(WHITE_SPACE.decode()))
+def _later_lines(lines: DataFrame, groups: DataFrame) -> DataFrame:
+    """List by document ``key`` the ``lines`` that are not the first of their group."""
+    copied = lines.groupBy("node").count().where("count > 1").select("node", F.col("node").alias("root"))
+    grouped = groups.union(groups.select("root", "root")).union(copied)
+    roots = stored_lookup(grouped.groupBy("node").agg(F.min("root").alias("root")))
+    places = stored(lines.join(roots, "node").select("root", "key", "line"))
+    firsts = places.groupBy("root").agg(F.min(F.struct("key", F.col("line").alias("first"))).alias("at"))
+    later = F.sort_array(F.array_except(F.collect_set("line"), F.collect_set("first")))
+    return (
+        places.unionByName(firsts.select("at.*"), allowMissingColumns=True)
+        .groupBy("key")
+        .agg(later.alias("lines"), (F.count("line") > F.size(F.collect_set("line"))).alias("repeated"))
+        .where("size(lines) > 0 OR repeated")
+    )
 
 
 def _without(lines: Column, positions: Column) -> Column:
@@ -134,3 +140,49 @@ def _without(lines: Column, positions: Column) -> Column:
         return F.array_join(F.transform(rest, lambda position: bound[position]), "\n")
 
     return F.transform(F.array(lines), join_rest)[0]
+
+
+def _split_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """Return the text, position, fingerprint and trimmed content of each line that is not blank."""
+    split = pc.split_pattern(texts, "\n")
+    lines, bounds = pc.ascii_trim_whitespace(split.flatten()), split.offsets.to_numpy()
+    filled = np.flatnonzero(pc.binary_length(lines))
+    owners, lines = np.searchsorted(bounds, filled, "right") - 1, lines.take(filled)
+    nodes = np.fromiter(map(xxhash.xxh3_64_intdigest, text_bytes(lines)), np.uint64, len(lines))
+    return owners, (filled - bounds[owners]).astype(np.int32), nodes.view(np.int64), lines
+
+
+def _sign_lines(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for docs in text_slices(batches, 32 * _SLICE_BYTES):
+        owners, positions, nodes, lines = _split_lines(docs["text"])
+        parts = bounded_slices(pc.binary_length(lines).to_numpy(), _SLICE_BYTES)
+        if signed := [similarity.sign(lines[part]) for part in parts]:
+            keys, buckets = docs["key"].take(owners), pa.concat_arrays(signed)
+            yield pa.record_batch({"key": keys, "line": positions, "node": nodes, "buckets": buckets})
+
+
+def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for docs in text_slices(batches, 32 * _SLICE_BYTES):
+        *_, nodes, lines = _split_lines(docs["text"])
+        yield pa.record_batch({"node": nodes, "text": lines})
+
+
+def _minhash(shingles: Ragged, n_bins: int) -> np.ndarray:
+    """Return ``n_bins`` min-hashes of each row from one pass over its shingles.
+
+    The hash range is cut into bins, each with its own minimum. A bin that a short line leaves empty
+    borrows from the first filled one in its own fixed random order (Shrivastava, 2017).
+    """
+    cells = ((shingles.values >> np.uint64(32)) * np.uint64(n_bins) >> np.uint64(32)).view(np.int64)
+    cells += np.repeat(np.arange(len(shingles)) * n_bins, shingles.sizes)
+    minima = np.full(len(shingles) * n_bins, _NO_HASH, np.uint64)
+    np.minimum.at(minima, cells, shingles.values)
+
+    signatures, empty = minima.copy(), np.flatnonzero(minima == _NO_HASH)
+    lenders = scramble(np.arange(1, n_bins**2 + 1, dtype=np.uint64)).reshape(n_bins, n_bins).argsort()
+    for steps in lenders.T - np.arange(n_bins):
+        if not len(empty):
+            break
+        signatures[empty] = borrowed = minima[empty + steps[empty % n_bins]]
+        empty = empty[borrowed == _NO_HASH]
+    return signatures.reshape(len(shingles), n_bins)

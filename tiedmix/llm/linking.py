@@ -10,27 +10,24 @@ Any two texts that share a bucket and are similar end up in one group. The work
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiedmix.llm.arrays import Ragged, list_array, run_bounds
+from tiedmix.llm.arrays import Ragged, binary_array, bounds_of, run_bounds, sorted_distinct
+from tiedmix.llm.buckets import pivot_pairs
 from tiedmix.llm.components import connected_components, with_root
-from tiedmix.llm.frames import stored, text_udf, whole_groups
-from tiedmix.plans.frames import broadcast_if_small
+from tiedmix.llm.frames import stored, stored_lookup, text_udf, whole_groups
 
 # One side of a tile holds about this many bytes of text, or this many short texts.
 TILE_BYTES = 1 << 20
 TILE_TEXTS = 256
 
-# Large buckets are spotted by three members among every 128th node. This decides only how the
-# buckets are dealt to tasks; every node goes into every one of its buckets.
-_PROBE_ONE_IN = 128
-_PROBE_HITS = 3
 _FEATURES_AT_ONCE = 8192
 
 
@@ -57,6 +54,12 @@ class Similarity(ABC):
         """Tell whether two texts that share enough features are similar."""
         return True
 
+    def sign(self, texts: pa.Array) -> pa.Array:
+        """Return the bytes of each text's bucket keys; a text without shingles has none."""
+        shingles = self.shingle(texts)
+        keys = self.bucket_keys(Ragged(shingles.values, sorted_distinct(shingles.bounds)))
+        return binary_array(keys.ravel(), bounds_of(shingles.sizes > 0) * keys.shape[1])
+
     def is_similar(self, shingles: np.ndarray, other: np.ndarray) -> bool:
         """Verify one pair exactly."""
         a, b = self.features(shingles), self.features(other)
@@ -64,20 +67,18 @@ class Similarity(ABC):
         return bool(shared >= self.least_overlap(len(a), len(b))) and self.confirms(shingles, other)
 
 
-def similar_groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Group rows of ``node`` (a fingerprint) and ``text``; the result is `connected_components`'.
+def similar_groups(
+    signatures: DataFrame, texts_of: Callable[[DataFrame], DataFrame], similarity: Similarity
+) -> DataFrame:
+    """Group the nodes of a stored table of ``node`` and ``buckets``, as `connected_components` does.
 
-    ``texts`` may repeat, and is read twice. Only the texts that share a bucket are stored.
+    A node is a text's fingerprint. It has a row for each copy, with the `Similarity.sign` of the
+    text. ``texts_of`` is given the few nodes that share a bucket and must
+    return rows of ``node`` and ``text`` for them, which may repeat.
     """
-    sign = text_udf(partial(_sign, similarity), "array<long>", "bucket_keys")
-    signatures = stored(
-        texts.select("node", sign("text").alias("buckets"))
-        .groupBy("node")
-        .agg(F.count("*").alias("copies"), F.first("buckets").alias("buckets"))
-    )
-    pairs = stored(_pivot_pairs(signatures))
-    wanted = pairs.select(F.explode(F.array("pivot", "node")).alias("node")).distinct()
-    texts = stored(texts.join(wanted.hint("shuffle_hash"), "node", "semi").dropDuplicates(["node"]))
+    pairs = stored(pivot_pairs(signatures))
+    wanted = stored_lookup(pairs.select(F.explode(F.array("pivot", "node")).alias("node")).distinct())
+    texts = stored(texts_of(wanted).select("node", "text").dropDuplicates(["node"]))
 
     verify = text_udf(partial(_verify, similarity), "boolean", "is_similar")
     pairs = stored(
@@ -89,34 +90,10 @@ def similar_groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
     unsettled = stored(_unsettled(pairs, groups))
     if unsettled.isEmpty():
         return groups
-    more_links = _compare_in_tiles(unsettled, texts, similarity)
+    more_links = stored(_compare_in_tiles(unsettled, texts, similarity))
     return connected_components(groups.toDF("a", "b").union(more_links))
 
 
-def _pivot_pairs(signatures: DataFrame) -> DataFrame:
-    """Pair each ``node`` with the ``pivot`` of each of its buckets.
-
-    A large bucket gets its pivot beforehand, so that its members can be spread over all tasks.
-    """
-    members = signatures.select("node", "copies", F.explode("buckets").alias("bucket"))
-    large = stored(
-        members.where(F.pmod("node", _PROBE_ONE_IN) < F.col("copies"))
-        .groupBy("bucket")
-        .agg(F.count("*").alias("hits"), F.max(F.struct("copies", "node"))["node"].alias("pivot"))
-        .where(F.col("hits") >= _PROBE_HITS)
-        .drop("hits")
-    )
-    spread = F.when(F.isnull("pivot"), F.col("bucket")).otherwise(F.xxhash64("bucket", "node"))
-    return (
-        members.join(broadcast_if_small(large, large.count()), "bucket", "left")
-        .withColumn("bucket", spread)
-        .repartition("bucket")
-        .sortWithinPartitions("bucket")
-        .mapInArrow(_pair_with_pivots, "pivot long, node long")
-        .distinct()
-    )
-
-
 def _unsettled(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     """List the ``node`` and ``root`` of every pivot and partner that may hide further links.
 
@@ -142,12 +119,6 @@ def _unsettled(pairs: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _compare_in_tiles(unsettled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Cut each home's outsiders and insiders into slices, and pair all but the insiders' slices."""
-
-    def link(key: tuple, tile: pa.Table) -> pa.Table:
-        _, first, second = key
-        slices = tile["slice"].to_numpy()
-        return _link_tile(similarity, tile, slices == first.as_py(), slices == second.as_py())
-
     outside = F.col("root") != F.col("home")
     share = F.greatest(F.octet_length("text") / TILE_BYTES, F.lit(1 / TILE_TEXTS)).alias("share")
     n_outer, n_inner = (F.ceil(F.sum(F.col("share") * side.cast("int"))) for side in (outside, ~outside))
@@ -165,42 +136,41 @@ def _compare_in_tiles(unsettled: DataFrame, texts: DataFrame, similarity: Simila
         .join(texts, "node")
         .withColumn("slice", own)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
-        .withColumns({"first": F.least("slice", "partner"), "second": F.greatest("slice", "partner")})
-        .select("home", "first", "second", "slice", "root", "text")
-        .groupBy("home", "first", "second")
-        .applyInArrow(link, "a long, b long")
+        .select(
+            F.xxhash64("home", F.least("slice", "partner"), F.greatest("slice", "partner")).alias("tile"),
+            (F.col("slice") - F.col("partner")).alias("side"),
+            "root",
+            "text",
+        )
+        .repartition("tile")
+        .sortWithinPartitions("tile")
+        .mapInArrow(partial(_link_tiles, similarity), "a long, b long")
     )
 
 
-def _sign(similarity: Similarity, texts: pa.Array) -> pa.Array:
-    shingles = similarity.shingle(texts)
-    keys = similarity.bucket_keys(Ragged(shingles.values, np.unique(shingles.bounds)))
-    bounds = np.r_[0, np.cumsum(shingles.sizes > 0)] * keys.shape[1]
-    return list_array(keys.ravel().view(np.int64), bounds)
-
-
-def _pair_with_pivots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for members, bounds in whole_groups(batches, "bucket"):
-        nodes, copies = members["node"].to_numpy(), members["copies"].to_numpy()
-        starts, sizes = bounds[:-1], np.diff(bounds)
-        most_copied = copies == np.repeat(np.maximum.reduceat(copies, starts), sizes)
-        eligible = np.where(most_copied, nodes, np.iinfo(np.int64).min)
-        pivots = np.repeat(np.maximum.reduceat(eligible, starts), sizes)
-        pivots[members["pivot"].is_valid().to_numpy()] = members["pivot"].drop_null().to_numpy()
-        partners = pivots != nodes
-        yield pa.record_batch({"pivot": pivots[partners], "node": nodes[partners]})
-
-
 def _verify(similarity: Similarity, texts: pa.Array, others: pa.Array) -> pa.Array:
     pairs = zip(similarity.shingle(texts).rows(), similarity.shingle(others).rows())
     return pa.array([similarity.is_similar(a, b) for a, b in pairs], pa.bool_())
 
 
+def _link_tiles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, bounds in whole_groups(batches, "tile"):
+        texts, roots, sides = rows["text"].combine_chunks(), rows["root"].to_numpy(), rows["side"].to_numpy()
+        links = []
+        for tile in (slice(*ends) for ends in pairwise(bounds)):
+            links += _link_tile(similarity, similarity.shingle(texts[tile]).rows(), roots[tile], sides[tile])
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        yield pa.record_batch({"a": a, "b": b})
+
+
 def _link_tile(
-    similarity: Similarity, tile: pa.Table, left: np.ndarray, right: np.ndarray
-) -> pa.Table:
-    """Return enough links between the roots on two sides to connect all that are similar."""
-    shingles = similarity.shingle(tile["text"].combine_chunks()).rows()
+    similarity: Similarity, shingles: list[np.ndarray], roots: np.ndarray, sides: np.ndarray
+) -> list[tuple[int, int]]:
+    """Return enough links between roots to connect all similar texts on opposite sides.
+
+    Side 0 is both sides, as in a tile that pairs a slice with itself.
+    """
+    left, right = sides <= 0, sides >= 0
     features = [similarity.features(row) for row in shingles]
     sizes = np.array([len(row) for row in features])
     needed = similarity.least_overlap(sizes[left, None], sizes[None, right])
@@ -208,14 +178,13 @@ def _link_tile(
     if np.array_equal(left, right):
         close = np.triu(close, 1)
 
-    roots, links, columns = tile["root"].to_numpy().copy(), [], np.flatnonzero(right)
+    roots, links, columns = roots.copy(), [], np.flatnonzero(right)
     for i, row in zip(np.flatnonzero(left), close):
         for j in columns[row & (roots[columns] != roots[i])]:
             if roots[i] != roots[j] and similarity.confirms(shingles[i], shingles[j]):
                 links.append((roots[i], roots[j]))
                 roots[roots == roots[j]] = roots[i]
-    a, b = np.array(links, np.int64).reshape(-1, 2).T
-    return pa.table({"a": a, "b": b})
+    return links
 
 
 def _overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:

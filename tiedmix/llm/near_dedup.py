@@ -18,12 +18,12 @@ from tiedmix.llm.alignment import within_edit_distance
 from tiedmix.llm.arrays import Ragged, place_in_run, repeated, shingles
 from tiedmix.llm.components import with_root
 from tiedmix.llm.frames import (
-    distinct_documents,
     document_key,
-    look_up,
+    look_up_documents,
     require,
     stored,
     text_of,
+    text_udf,
     unused_name,
 )
 from tiedmix.llm.linking import Similarity, similar_groups
@@ -106,7 +106,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = OrderMinHas
     """
     members = stored(_members(docs, similarity).distinct())
     classes = members.groupBy("root").agg(F.min("key").alias("first"), F.count("*").alias("size"))
-    return members.join(classes, "root").select(
+    return members.join(stored(classes), "root").select(
         "key.doc_id",
         F.col("first.doc_id").alias("class_id"),
         F.col("size").alias("class_size"),
@@ -116,18 +116,21 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = OrderMinHas
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = OrderMinHash()) -> DataFrame:
     """Return, unchanged, the one row of each class that `near_duplicate_classes` keeps."""
-    kept = _members(docs, similarity).groupBy("root").agg(F.min("key").alias("key")).drop("root")
-    key, found = unused_name(docs, "key"), unused_name(docs, "found")
-    docs = look_up(distinct_documents(docs, key), F.col(key), kept, found)
-    return docs.where(F.isnotnull(found)).drop(key, found)
+    members = _members(docs, similarity).groupBy("root", "key").count()
+    first = F.min(F.struct("key", (F.col("count") > 1).alias("repeated"))).alias("first")
+    kept = stored(members.groupBy("root").agg(first).select("first.*"))
+    found = unused_name(docs, "found")
+    return look_up_documents(docs, kept, found).where(F.isnotnull(found)).drop(found)
 
 
 def _members(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Return each row's document ``key`` and the ``root`` of its class."""
-    texts = docs.select(
-        document_key().alias("key"), F.xxhash64(text_of()).alias("node"), text_of().alias("text")
-    )
-    return with_root(texts, similar_groups(texts.drop("key"), similarity)).select("key", "root")
+    texts = docs.select(document_key().alias("key"), text_of().alias("text"))
+    texts = texts.withColumn("node", F.col("key.fingerprint"))
+    sign = text_udf(similarity.sign, "binary", "order_minhash")
+    signatures = stored(texts.select("key", "node", sign("text").alias("buckets")))
+    groups = similar_groups(signatures, lambda nodes: texts.join(nodes, "node", "semi"), similarity)
+    return with_root(signatures, groups).select("key", "root")
 
 
 def _label_occurrences(kmers: np.ndarray, identities: np.ndarray) -> np.ndarray:

@@ -17,13 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tiedmix.llm.arrays import bounds_of, expand_ranges
+from tiedmix.llm.arrays import binary_array, bounds_of, expand_ranges
 from tiedmix.llm.frames import require, stored, text_of, text_slices, unused_name
 from tiedmix.llm.vocabularies import JsonVocabulary
 from tiedmix.plans.arrow import chunks
 
 CAPACITY = 4096
-ID_BYTES = 4
 
 # A task packs this many bytes of rows at a time.
 _CHUNK_BYTES = 32 << 20
@@ -191,14 +190,12 @@ def _cut_documents(
         owners = np.repeat(np.arange(len(docs)), n_pieces)
         numbers = expand_ranges(np.zeros_like(n_pieces), n_pieces)
         lengths = np.minimum(sizes[owners] - numbers * capacity, capacity)
-        buffers = [None, pa.py_buffer(bounds_of(lengths) * ID_BYTES), pa.py_buffer(ids)]
-        cut = pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers)
         yield pa.record_batch(
             {
                 "doc_id": docs["doc_id"].take(owners),
                 "piece": numbers.astype(np.int32),
                 "start": numbers * capacity,
                 "length": lengths,
-                "ids": cut.cast(pa.binary()),
+                "ids": binary_array(ids, bounds_of(lengths)),
             }
         )
