@@ -20,7 +20,8 @@ def call(call_id: str, x=1, name: str = "f") -> str:
 
 
 def result(call_id: str, content="ok") -> str:
-    return f"<tool_response>{json.dumps({'tool_call_id': call_id, 'content': content})}</tool_response>"
+    block = {"tool_call_id": call_id, "content": content}
+    return f"<tool_response>{json.dumps(block)}</tool_response>"
 
 
 def formatted(spark, rows, **options) -> list:
@@ -45,7 +46,10 @@ def test_results_follow_their_calls_in_dependency_order(spark):
     messages = [
         {"content": 'Go "é"\n', "role": "user"},
         {"content": "On it.", "role": "assistant", "tool_calls": ordered},
-        *({"content": x, "name": "f", "role": "tool", "tool_call_id": key} for key, x in answers.items()),
+        *(
+            {"content": x, "name": "f", "role": "tool", "tool_call_id": key}
+            for key, x in answers.items()
+        ),
         {"content": "Well?", "role": "user"},
     ]
     expected = json.dumps({"messages": messages}, separators=(",", ":"), ensure_ascii=False)
@@ -66,11 +70,15 @@ def test_each_fault_is_named(spark):
         "bad_argument:type": [(a, call("a", True)), (t, result("a"))],
         "dependency_cycle": [(a, call("a", {"$ref": "a"})), (t, result("a"))],
         "unknown_dependency": [(a, call("a", {"$ref": "b"})), (t, result("a"))],
-        "later_dependency": [(a, call("a", {"$ref": "b"})), (a, call("b")), (t, result("a") + result("b"))],
+        "later_dependency": [
+            (a, call("a", {"$ref": "b"})), (a, call("b")), (t, result("a") + result("b"))
+        ],
         "malformed_tool_call": [(a, "<tool_call>[1]</tool_call><tool_call>" + "[" * 100_000)],
         "unknown_role": [(None, None)],
     }
-    rows = [(n, turn, *said) for n, chat in enumerate(faults.values()) for turn, said in enumerate(chat)]
+    rows = [
+        (n, turn, *said) for n, chat in enumerate(faults.values()) for turn, said in enumerate(chat)
+    ]
     found = formatted(spark, rows)
     assert [row.problems for row in found] == [[fault] for fault in faults]
     assert all(canonical(parse(row.transcript)) == row.transcript for row in found)

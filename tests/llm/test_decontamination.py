@@ -18,24 +18,33 @@ def brute_force(text, items, rule: Containment) -> tuple[set[int], list[str]]:
         width = min(rule.shingle, size)
         for window in (item[i : i + size] for i in range(len(item) - size + 1) if size):
             for at in range(len(words) - size + 1):
-                same = [words[at + i : at + i + width] == window[i : i + width] for i in range(size - width + 1)]
+                same = [
+                    words[at + i : at + i + width] == window[i : i + width]
+                    for i in range(size - width + 1)
+                ]
                 if sum(same) >= math.ceil(rule.share * len(same)):
                     hit |= set(range(at, at + size))
                     ids.add(item_id)
     return hit, sorted(map(str, ids - {None}))
 
 
-@pytest.mark.parametrize("rule", [Containment(), Containment(share=0.6), Containment(block_bytes=250)])
+@pytest.mark.parametrize(
+    "rule", [Containment(), Containment(share=0.6), Containment(block_bytes=250)]
+)
 def test_hits_match_brute_force(spark, rule):
     writer, dull = Writer(n_words=60), Writer(5, n_words=2)
     question, shared = writer.words(25), writer.words(12)
     items = [(2, question), (10, shared), (9, f"{shared} more"), (9, "Short item!"), (4, "solo")]
     items += [(5, None), (6, "..."), (None, "without any id"), (7, dull.words(14)), (2, question)]
     first, second = question.split()[:6], question.split()[6:12]
-    texts = [*ODD_TEXTS, " ".join(first), " ".join(second), "SOLO solo short, item", "without any id"]
+    texts = [
+        *ODD_TEXTS, " ".join(first), " ".join(second), "SOLO solo short, item", "without any id"
+    ]
     texts += [f"{writer.words(5)} {writer.edited(question, n)}, {shared}" for n in range(5)]
     texts += [dull.words(150) for _ in range(8)]
-    found = find_contamination(documents(spark, texts).coalesce(1), spark.createDataFrame(items, ITEMS), rule)
+    found = find_contamination(
+        documents(spark, texts).coalesce(1), spark.createDataFrame(items, ITEMS), rule
+    )
     for text, row in zip(texts, by_id(found), strict=True):
         hit = [word for span in row.hit_spans for word in range(span.start, span.end)]
         assert (set(hit), row.hit_items) == brute_force(text, items, rule)
@@ -52,6 +61,7 @@ def test_the_filter_on_odd_rows_and_at_the_end_of_a_long_text(spark):
     kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
     assert [row.text for row in by_id(kept)] == ["clean", "clean", None]
-    assert find_contamination(docs, benchmark).where("first_block = 'mine' AND n_words > 9").count() == 2
+    found = find_contamination(docs, benchmark)
+    assert found.where("first_block = 'mine' AND n_words > 9").count() == 2
     assert drop_contaminated(docs, benchmark.limit(0)).count() == 5
     assert drop_contaminated(docs.limit(0), benchmark).count() == 0

@@ -15,7 +15,7 @@ from tests.llm.prose import (
     folded_words,
     with_clashes,
 )
-from tiedmix.llm import buckets, linking
+from tiedmix.llm import buckets, linking, tiles
 from tiedmix.llm.components import connected_components
 from tiedmix.llm.line_dedup import LineJaccard, drop_duplicate_lines, remove_duplicate_lines
 from tiedmix.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
@@ -35,7 +35,9 @@ def family(writer: Writer, n_words: int, size: int, most_edits: int) -> list[str
     """Return texts of which each is an edit of an earlier one."""
     texts = [writer.words(n_words)]
     while len(texts) < size:
-        texts.append(writer.edited(writer.random.choice(texts), writer.random.randint(0, most_edits)))
+        texts.append(
+            writer.edited(writer.random.choice(texts), writer.random.randint(0, most_edits))
+        )
     return texts
 
 
@@ -56,7 +58,9 @@ def test_lines_match_brute_force(spark):
     pool += ["", "  ", "Of.", "of. \r", "OF.", *(writer.words(20) for _ in range(40))]
     texts = [*ODD_TEXTS, *("\n".join(writer.random.choices(pool, k=6)) for _ in range(40))]
     split = [(text or "").split("\n") for text in texts]
-    places = [(d, n) for d, lines in enumerate(split) for n, line in enumerate(lines) if line.strip()]
+    places = [
+        (d, n) for d, lines in enumerate(split) for n, line in enumerate(lines) if line.strip()
+    ]
     lines = [split[d][n] for d, n in places]
     firsts = components(len(lines), lambda a, b: similar_lines(lines[a], lines[b]))
     gone = {place for i, place in enumerate(places) if firsts[i] != i}
@@ -67,8 +71,10 @@ def test_lines_match_brute_force(spark):
         assert row.text == (None if texts[d] is None else rest)
 
 
-def test_no_link_is_lost_in_a_bucket_of_many_tiles(spark, monkeypatch):
-    monkeypatch.setattr(linking, "TILE_TEXTS", 16)
+@pytest.mark.parametrize("few_slices", [0, 100], ids=["loners left out", "all compared"])
+def test_no_link_is_lost_in_a_bucket_of_many_tiles(spark, monkeypatch, few_slices):
+    monkeypatch.setattr(tiles, "SLICE_TEXTS", 8)
+    monkeypatch.setattr(tiles, "_FEW_SLICES", few_slices)
     monkeypatch.setattr(buckets, "_PROBE_ONE_IN", 4)
     writer = Writer(3)
     lines = sorted({line for size in (50, 20, 5, 2, 1, 1) for line in family(writer, 40, size, 3)})
@@ -85,7 +91,9 @@ def test_the_line_filter_on_odd_rows(spark):
     docs = with_clashes(documents(spark, texts, [1, 1, 2, None, 3, 4, 5]))
     cleaned = drop_duplicate_lines(docs)
     assert cleaned.dtypes == docs.dtypes
-    expected = [(1, "first\nshared"), (3, None), (4, " "), (5, many[: -6 * 20_000]), (None, "own\n")]
+    expected = [
+        (1, "first\nshared"), (3, None), (4, " "), (5, many[: -6 * 20_000]), (None, "own\n")
+    ]
     rows = by_id(cleaned)
     assert [(row.doc_id, row.text) for row in rows] == expected
     assert all(row.n_chars == len(row.text or "") and row.key == "mine" for row in rows)
@@ -124,13 +132,17 @@ def test_the_document_filter_on_odd_rows_and_a_large_family(spark):
     assert near_duplicate_classes(docs.limit(0)).collect() == []
 
 
-@pytest.mark.parametrize(("min_bytes", "max_bucket_runs"), [(200, 1024), (200, 3), (13, 20), (1, 1024)])
+@pytest.mark.parametrize(
+    ("min_bytes", "max_bucket_runs"), [(200, 1024), (200, 3), (13, 20), (1, 1024)]
+)
 def test_repeated_strings_match_brute_force(spark, min_bytes, max_bucket_runs):
     writer = Writer()
     passage = writer.words(80).encode("ascii", "ignore").decode()
     texts = [*ODD_TEXTS, *family(writer, 300, 12, 4), writer.words(12_000) + passage]
     texts += [f"{n}{passage[:n]}{n}" for n in (199, 200, 201)]
-    texts += ["q" * 200, "z" * 201, "ab" * 5000, writer.words(9) * 5, Writer(1, n_words=2).words(900)]
+    texts += [
+        "q" * 200, "z" * 201, "ab" * 5000, writer.words(9) * 5, Writer(1, n_words=2).words(900)
+    ]
     texts += [f"{writer.words(30)} {passage[100:]} {writer.words(30)}" for _ in range(8)]
     texts += [passage[300:400], passage[400:], "once" * 49]
     encoded = [(text or "").encode() for text in texts]
@@ -149,5 +161,6 @@ def test_repeated_rows_remove_each_other(spark):
     twice, once = Writer(1).words(60), Writer(2).words(60)
     docs = with_clashes(documents(spark, [twice, twice, once], [1, 1, None]))
     rows = by_id(remove_repeated_strings(docs))
-    assert [(row.kept_bytes, row.found) for row in rows] == [(b"", "mine")] * 2 + [(once.encode(), "mine")]
+    assert [row.kept_bytes for row in rows] == [b"", b"", once.encode()]
+    assert {row.found for row in rows} == {"mine"}
     assert remove_repeated_strings(docs.limit(0)).collect() == []

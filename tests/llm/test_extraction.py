@@ -28,10 +28,12 @@ LAYOUTS = {
     "furniture_inside": f"<main><article><header><h1>{BLOCKS[0]}</h1></header><!-- <p>old</p> -->"
     f'<div class="ad">{FILLER}</div><p hidden>x</p>{PARAGRAPHS}<form><label>Name</label></form>'
     f'<section id="comments"><article>{FILLER}</article></section></article></main>',
-    "wrapped_in_a_form": f"<form><nav>{LINKS}</nav><div>{STORY}</div><footer>{FILLER}</footer></form>",
+    "wrapped_in_a_form": f"<form><nav>{LINKS}</nav><div>{STORY}</div>"
+    f"<footer>{FILLER}</footer></form>",
     "wrapped_with_a_sidebar": f'Hello<div class="sidebar-layout"><main>{STORY}</main>'
     f'<div class="sidebar">{FILLER}</div></div>',
-    "teasers_beside": f"<article>{STORY}</article><div class=share>Share</div><article>More</article>",
+    "teasers_beside": f"<article>{STORY}</article><div class=share>Share</div>"
+    "<article>More</article>",
 }
 
 
@@ -45,7 +47,10 @@ def test_the_article_is_found_whole_and_alone(layout):
     [
         ("<article><p>One</article>", "One"),
         ("<p><b>un<i>closed<br><p>a \t b\n&nbsp;c&#233;&amp;lt;", "unclosed\na b cé&lt;"),
-        ("<P>1 < 2 and <a href=x>a link</a> inside it</P><p>cut off <a hr", "1 < 2 and a link inside it\ncut off"),
+        (
+            "<P>1 < 2 and <a href=x>a link</a> inside it</P><p>cut off <a hr",
+            "1 < 2 and a link inside it\ncut off",
+        ),
         ("<p>x&#" + "0" * 5000 + "65;&#" + "9" * 5000 + ";", "xA�"),
         ("<nav>Menu only</nav><script>never closed", ""),
         (f"<ul>{LINKS}</ul>", ""),
@@ -57,7 +62,11 @@ def test_short_and_broken_pages(page, text):
 
 
 @settings(deadline=None, derandomize=True)
-@given(st.lists(st.sampled_from(["<", ">", "</", "<!--", "p", "div", "main", "nav", " ", '="', "&", "x"])))
+@given(
+    st.lists(
+        st.sampled_from(["<", ">", "</", "<!--", "p", "div", "main", "nav", " ", '="', "&", "x"])
+    )
+)
 def test_any_markup_gives_trimmed_lines(pieces):
     text = main_text("".join(pieces))
     assert text == "" or all(line and line == line.strip() for line in text.split("\n"))

@@ -63,7 +63,9 @@ def test_the_cover_has_every_difference():
 
 
 @quick
-@given(st.lists(st.sampled_from([b"a", b"\0", b"\xff", b"ab" * 20, b"a" * 50, b"\0" * 40]), min_size=1))
+@given(
+    st.lists(st.sampled_from([b"a", b"\0", b"\xff", b"ab" * 20, b"a" * 50, b"\0" * 40]), min_size=1)
+)
 def test_suffixes_are_sorted_within_their_buckets(pieces):
     text = b"".join(pieces)
     positions = np.arange(len(text))
@@ -88,7 +90,9 @@ def test_best_fit_always_takes_the_tightest_bin(lengths):
 @given(st.lists(st.integers(0, 5)), st.integers(1, 4))
 def test_groups_are_never_cut(keys, batch_size):
     table = pa.table({"key": pa.array(sorted(keys), pa.int64())})
-    parts = [rows["key"].to_pylist() for rows, _ in whole_groups(table.to_batches(batch_size), "key")]
+    parts = [
+        rows["key"].to_pylist() for rows, _ in whole_groups(table.to_batches(batch_size), "key")
+    ]
     assert sum(parts, []) == sorted(keys)
     assert sum(len(set(part)) for part in parts) == len(set(keys))
 

@@ -9,10 +9,14 @@ from tiedmix.llm.licenses import scan_licenses
 
 def test_every_verbatim_place_is_found(spark):
     writer = Writer()
-    writer.vocabulary = ["cc", "BY", "cc-by", "GNU general", "public license", "mit", "License,", "é", "la"]
+    writer.vocabulary = [
+        "cc", "BY", "cc-by", "GNU general", "public license", "mit", "License,", "é", "la"
+    ]
     templates = [*BASE_PHRASES, Template("echo", "la la"), Template("word", "é")]
     texts = [*ODD_TEXTS, *(writer.words(n) for n in range(80)), "MİT license", "ccby cc_by"]
-    for text, row in zip(texts, by_id(scan_licenses(documents(spark, texts), templates)), strict=True):
+    for text, row in zip(
+        texts, by_id(scan_licenses(documents(spark, texts), templates)), strict=True
+    ):
         words = folded_words(text)
         phrases = [folded_words(template.text) for template in templates]
         expected = [
@@ -36,7 +40,8 @@ def test_neighbouring_diagonals_merge_and_scattered_ones_do_not(spark):
         a,
     ]
     edited, *others = by_id(scan_licenses(documents(spark, texts)))
-    assert [(m.label, m.start, m.end, m.coverage) for m in edited.matches] == [("bsd", 1, 23, 20 / 21)]
+    (match,) = edited.matches
+    assert (match.label, match.start, match.end, match.coverage) == ("bsd", 1, 23, 20 / 21)
     assert [row.matches for row in others] == [[], [], []]
 
 

@@ -29,7 +29,9 @@ def check_sequences(rows, capacity: int) -> int:
     return len(ends)
 
 
-@pytest.mark.parametrize(("file", "by_word"), [(TRAINING_VOCABULARY, True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    ("file", "by_word"), [(TRAINING_VOCABULARY, True), ("byte_bpe_50k.json", False)]
+)
 def test_sequences_give_back_every_document(spark, file, by_word):
     writer, vocabulary = Writer(), JsonVocabulary(file, word_by_word=by_word)
     texts = [*ODD_TEXTS, *TRICKY_TEXTS, "a " * 63, "a " * 64, writer.words(50_000)]
@@ -38,7 +40,9 @@ def test_sequences_give_back_every_document(spark, file, by_word):
     packed = pack_pieces(pieces, 64)
     rows = sorted(packed.collect(), key=lambda row: row.piece)
     check_sequences(rows, 64)
-    sequences = {s.sequence_id: np.frombuffer(s.ids, "<u4") for s in assemble_sequences(packed).collect()}
+    sequences = {
+        s.sequence_id: np.frombuffer(s.ids, "<u4") for s in assemble_sequences(packed).collect()
+    }
     restored = [[] for _ in texts]
     for row in rows:
         assert row.start == 64 * row.piece == len(restored[row.doc_id])

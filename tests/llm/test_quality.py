@@ -52,14 +52,20 @@ def test_measures_match_direct_computation(spark):
         a = pieces.encode(" ".join(words))
         b = [token for word in words for token in ranks.encode_ordinary(" " + word)]
         assert row.chars_per_token == pytest.approx(row.word_chars / max((len(a) + len(b)) / 2, 1))
-        assert row.byte_fallback_share == pytest.approx(sum(map(pieces.is_byte, a)) / max(len(a), 1))
+        assert row.byte_fallback_share == pytest.approx(
+            sum(map(pieces.is_byte, a)) / max(len(a), 1)
+        )
         assert row.token_entropy == pytest.approx((windowed_entropy(a) + windowed_entropy(b)) / 2)
 
 
 def test_bands_follow_the_language_and_ignore_copies(spark):
     writer = Writer()
-    spelled_out = [" ".join(f"{writer.random.getrandbits(40):x}" for _ in range(90)) for _ in range(26)]
-    runes = " ".join("".join(chr(0x16A0 + writer.random.randrange(70)) for _ in "abcd") for _ in range(80))
+    spelled_out = [
+        " ".join(f"{writer.random.getrandbits(40):x}" for _ in range(90)) for _ in range(26)
+    ]
+    runes = " ".join(
+        "".join(chr(0x16A0 + writer.random.randrange(70)) for _ in "abcd") for _ in range(80)
+    )
     junk = {
         "short_tokens": spelled_out[0],
         "low_entropy": writer.words(300).replace(" ", " | | "),
@@ -68,7 +74,9 @@ def test_bands_follow_the_language_and_ignore_copies(spark):
     english = documents(spark, [*junk.values(), *(writer.words(250) for _ in range(30))])
     copies = documents(spark, [junk["short_tokens"]] * 100, range(100, 200))
     own_language = documents(spark, spelled_out[1:], range(200, 225), lang="hex")
-    rare_language = documents(spark, [junk["low_entropy"], writer.words(250)], [300, 301], lang=None)
+    rare_language = documents(
+        spark, [junk["low_entropy"], writer.words(250)], [300, 301], lang=None
+    )
     docs = english.union(copies).union(own_language).union(rare_language)
     rows = by_id(judge_measures(measure_texts(docs)))
     assert all(reason in row.reasons for reason, row in zip(junk, rows))
@@ -77,7 +85,9 @@ def test_bands_follow_the_language_and_ignore_copies(spark):
 
 def test_the_filter_returns_good_rows_unchanged(spark):
     good = Writer().words(80)
-    docs = with_clashes(documents(spark, [good, good, good, *ODD_TEXTS], [1, 1, None, *range(2, 10)]))
+    docs = with_clashes(
+        documents(spark, [good, good, good, *ODD_TEXTS], [1, 1, None, *range(2, 10)])
+    )
     kept = drop_low_quality(docs)
     assert kept.columns == docs.columns
     assert by_id(kept) == by_id(docs.where(docs.text == good))

@@ -37,7 +37,9 @@ def test_clauses_are_matched_with_their_context(text, patterns):
 
 
 def test_context_decides_the_score_and_odd_rows_get_the_background(spark):
-    texts = [f"{Writer().words(100_000)}. You idiot", "No idiot would", 'He said "idiot"', *ODD_TEXTS]
+    texts = [
+        f"{Writer().words(100_000)}. You idiot", "No idiot would", 'He said "idiot"', *ODD_TEXTS
+    ]
     docs = with_clashes(documents(spark, texts, [0, 1, 2, 3, 3, 3, 3, None, None, None, None]))
     aimed, negated, reported, *odd = by_id(score_toxicity(docs))
     assert aimed.score > 0.9 and (aimed.n_toxic_clauses, aimed.worst_pattern) == (1, "insult+aimed")

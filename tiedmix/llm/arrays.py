@@ -55,7 +55,7 @@ class HashIndex:
         self._present[self.hashes >> self._shift] = True
 
     def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Return the positions of the wanted hashes that are listed, and their places in the list."""
+        """Return which of the wanted hashes are listed, and their places in the list."""
         likely = np.flatnonzero(self._present[(wanted >> self._shift).view(np.int64)])
         places = np.searchsorted(self.hashes, wanted[likely]).clip(max=len(self.hashes) - 1)
         listed = self.hashes[places] == wanted[likely]

@@ -2,7 +2,7 @@
 
 There are many memberships for every text and nearly all are alone in their bucket. As rows of their
 own they would cost more than everything else, so each task packs them into one binary cell for each
-*share* of the buckets, and Spark shuffles those cells.
+*share* of the buckets, and Spark shuffles those cells. There are so many shares that each is small.
 """
 
 from collections.abc import Iterator
@@ -22,7 +22,7 @@ from tiedmix.plans.arrow import chunks
 
 _MEMBER = np.dtype([("bucket", "<u8"), ("node", "<i8"), ("copies", "<u2")])
 _PIVOT_COPIES = np.iinfo(np.uint16).max
-_MEMBERS_PER_SHARE = 1 << 20
+_MEMBERS_PER_SHARE = 1 << 21
 _CHUNK_BYTES = 8 << 20
 
 # Large buckets are spotted by three members in a probe of the rows. This decides only how buckets
@@ -36,23 +36,24 @@ def pivot_pairs(signatures: DataFrame) -> DataFrame:
     """Pair each ``node`` with the ``pivot`` of each of its ``buckets``; the pairs are distinct.
 
     The pivot is the node with the most rows, since a much-copied text tends to lie at the centre of
-    its variants. A large bucket gets its pivot beforehand, and its members are spread over all tasks.
+    its variants. A large bucket gets its pivot beforehand, and its members are spread over all
+    tasks.
     """
     spark, signatures = signatures.sparkSession, signatures.select("node", "buckets")
     n_members = (signatures.agg(F.sum(F.length("buckets"))).first()[0] or 0) // 8
     n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_shares = max(4 * n_tasks, n_members // _MEMBERS_PER_SHARE)
+    n_shares = max(n_tasks, n_members // _MEMBERS_PER_SHARE)
     large = spark.sparkContext.broadcast(_large_buckets(signatures, n_members))
     return (
-        signatures.mapInArrow(partial(_deal, n_shares, large), "share long, members binary")
-        .groupBy("share")
-        .applyInArrow(_pair_with_pivots, "pivot long, node long")
+        signatures.mapInArrow(partial(_deal, n_shares, large), "share int, members binary")
+        .repartitionById(n_shares, "share")
+        .mapInArrow(_pair_with_pivots, "pivot long, node long")
         .distinct()
     )
 
 
 def _large_buckets(signatures: DataFrame, n_members: int) -> tuple[HashIndex, np.ndarray]:
-    """Return the large buckets and their pivots. Any other holds about a millionth of all at most."""
+    """Return the large buckets and their pivots. Others hold under a millionth of all members."""
     found = (
         signatures.sample(1 / _PROBE_ONE_IN, seed=0)
         .mapInArrow(_list_members, "node long, bucket long")
@@ -80,7 +81,9 @@ def _list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"node": batch["node"].take(rows), "bucket": buckets.view(np.int64)})
 
 
-def _deal(n_shares: int, large: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _deal(
+    n_shares: int, large: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     index, pivots = large.value
     for chunk in chunks(batches, _CHUNK_BYTES):
         nodes, first, copies = np.unique(chunk["node"], return_index=True, return_counts=True)
@@ -96,14 +99,16 @@ def _deal(n_shares: int, large: Broadcast, batches: Iterator[pa.RecordBatch]) ->
         shares = (buckets % np.uint64(n_shares)).astype(np.min_scalar_type(n_shares))
         order = np.argsort(shares, kind="stable")
         members, rows, shares = np.empty(len(order), _MEMBER), rows[order], shares[order]
-        members["bucket"], members["node"], members["copies"] = buckets[order], nodes[rows], copies[rows]
+        members["bucket"] = buckets[order]
+        members["node"], members["copies"] = nodes[rows], copies[rows]
         bounds = run_bounds(shares)
         cells = binary_array(members, bounds)
-        yield pa.record_batch({"share": shares[bounds[:-1]].astype(np.int64), "members": cells})
+        yield pa.record_batch({"share": shares[bounds[:-1]].astype(np.int32), "members": cells})
 
 
-def _pair_with_pivots(cells: pa.Table) -> pa.Table:
-    members = np.frombuffer(b"".join(text_bytes(cells["members"])), _MEMBER)
+def _pair_with_pivots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    cells = (cell for batch in batches for cell in text_bytes(batch["members"]))
+    members = np.frombuffer(b"".join(cells), _MEMBER)
     members = members[repeated(np.ascontiguousarray(members["bucket"]))]
     members = members[np.lexsort((members["node"], members["bucket"]))]
     distinct = run_bounds(members["bucket"], members["node"])[:-1]
@@ -112,4 +117,4 @@ def _pair_with_pivots(cells: pa.Table) -> pa.Table:
     bounds = run_bounds(members["bucket"])
     pivots = np.repeat(members["node"][bounds[:-1]], np.diff(bounds))
     partners = pivots != members["node"]
-    return pa.table({"pivot": pivots[partners], "node": members["node"][partners]})
+    yield pa.record_batch({"pivot": pivots[partners], "node": members["node"][partners]})

@@ -1,8 +1,8 @@
 """Formatting chats for training: each tool call is checked and followed by its own result.
 
 Logs record results in the order in which tools finish, often several turns after the call. Here an
-assistant's text may hold ``<tool_call>{"id", "name", "arguments"}</tool_call>`` blocks, and a tool's
-text ``<tool_response>{"tool_call_id", "content"}</tool_response>`` blocks. An argument
+assistant's text may hold ``<tool_call>{"id", "name", "arguments"}</tool_call>`` blocks, and a
+tool's text ``<tool_response>{"tool_call_id", "content"}</tool_response>`` blocks. An argument
 ``{"$ref": id}`` stands for another call's result, and makes its call depend on that one.
 
 Linking is done by joins on conversation and id, so no conversation is ever gathered whole.
@@ -16,11 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiedmix.llm.chat_turns import Turn, read_turn, references, write_turn
-from tiedmix.llm.frames import require, stored, text_of, text_udf
+from tiedmix.llm.frames import require, stored, stored_lookup, text_of, text_udf
 from tiedmix.llm.json_values import canonical, check_schema
 from tiedmix.plans.frames import arrow_schema
 
-_MENTIONS = "calls array<string>, results array<struct<id string, result string>>, ids array<string>"
+_MENTIONS = (
+    "calls array<string>, results array<struct<id string, result string>>, ids array<string>"
+)
 _WRITTEN = "messages array<string>, n_calls long, n_linked long, problems array<string>"
 
 
@@ -39,11 +41,16 @@ def link_tool_calls(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame
     for schema in tools.values():
         check_schema(schema)
     role, text = F.lower(F.trim(text_of("role"))), F.make_valid_utf8(text_of())
-    place = F.struct(F.isnull("turn").alias("last"), "turn", F.xxhash64(role, text).alias("content"))
+    place = F.struct(
+        F.isnull("turn").alias("last"), "turn", F.xxhash64(role, text).alias("content")
+    )
     read = text_udf(partial(_read, pa.struct(arrow_schema(_MENTIONS))), _MENTIONS, "tool_mentions")
     turns = stored(
         turns.select(
-            F.struct("conv_id").alias("chat"), place.alias("place"), role.alias("role"), text.alias("text")
+            F.struct("conv_id").alias("chat"),
+            place.alias("place"),
+            role.alias("role"),
+            text.alias("text"),
         )
         .dropDuplicates(["chat", "place"])
         .withColumn("mentions", read("text", "role"))
@@ -52,8 +59,10 @@ def link_tool_calls(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame
     calls = turns.select("chat", "place", F.explode("mentions.calls").alias("id"))
     results = turns.select("chat", "place", F.inline("mentions.results"))
     first_calls = calls.groupBy("chat", "id").agg(F.min("place").alias("call"))
-    first_results = results.groupBy("chat", "id").agg(F.min(F.struct("place", "result")).alias("answer"))
-    pairs = first_calls.hint("shuffle_hash").join(first_results, ["chat", "id"], "full")
+    first_results = results.groupBy("chat", "id").agg(
+        F.min(F.struct("place", "result")).alias("answer")
+    )
+    pairs = stored(first_calls.hint("shuffle_hash").join(first_results, ["chat", "id"], "full"))
 
     link = F.struct(
         "id",
@@ -67,7 +76,9 @@ def link_tool_calls(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame
         .groupBy("chat", "place")
         .agg(F.collect_list(link).alias("links"))
     )
-    write = text_udf(partial(_write, pa.struct(arrow_schema(_WRITTEN)), tools), _WRITTEN, "messages")
+    write = text_udf(
+        partial(_write, pa.struct(arrow_schema(_WRITTEN)), tools), _WRITTEN, "messages"
+    )
     return (
         turns.join(links, ["chat", "place"], "left")
         .select("chat.conv_id", "place.turn", write("text", "role", "links").alias("written"))
@@ -90,7 +101,7 @@ def transcripts(linked: DataFrame, turns_per_part: int = 4096) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("turn", "messages")))
     document = F.concat(F.lit('{"messages":['), F.array_join("messages", ","), F.lit("]}"))
     return (
-        linked.join(n_rows, "part")
+        linked.join(stored_lookup(n_rows.where("n_rows > 1")), "part", "left")
         .groupBy("part", F.pmod(F.xxhash64("turn", "messages"), "n_rows"))
         .agg(
             F.flatten(in_order["messages"]).alias("messages"),
@@ -135,4 +146,6 @@ def _write(
     returned: pa.DataType, tools: Mapping, texts: pa.Array, roles: pa.Array, links: pa.Array
 ) -> pa.Array:
     by_id = [{link["id"]: link for link in own or ()} for own in links.to_pylist()]
-    return pa.array([write_turn(*pair, tools) for pair in zip(_turns(texts, roles), by_id)], returned)
+    return pa.array(
+        [write_turn(*pair, tools) for pair in zip(_turns(texts, roles), by_id)], returned
+    )

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiedmix.llm.frames import stored
+from tiedmix.llm.frames import stored, stored_lookup
 from tiedmix.plans.arrow import chunks
 
 # A task unites this many bytes of edges at a time.
@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     while True:
         forest = stored(edges.select("a", "b").mapInArrow(_unite, "node long, root long"))
-        parents = forest.groupBy("node").agg(F.min("root").alias("parent"))
+        parents = stored_lookup(forest.groupBy("node").agg(F.min("root").alias("parent")))
         is_parent, above = F.col("root") == F.col("parent"), F.coalesce("grandparent", "root")
         edges = stored(
             forest.join(parents, "node")

@@ -94,7 +94,7 @@ def find_contamination(
     ]
     if hits:
         gathered = [F.flatten(F.collect_set(f"hit.{name}")).alias(name) for name in lists]
-        findings = reduce(DataFrame.union, hits).groupBy("key").agg(*gathered)
+        findings = stored(reduce(DataFrame.union, hits).groupBy("key").agg(*gathered))
         docs = look_up(docs, digest, findings, others)
         lists = {
             name: F.concat(found, F.coalesce(F.col(others)[name], F.array()))
@@ -139,7 +139,8 @@ class WindowIndex:
         frequency = np.zeros(len(shingles), np.float32)
         positions, places = known.find(shingles)
         frequency[positions] = counts[places]
-        rarest_first = sliding_window_view(frequency, n_shingles)[self._starts].argsort(kind="stable")
+        by_window = sliding_window_view(frequency, n_shingles)[self._starts]
+        rarest_first = by_window.argsort(kind="stable")
         offsets = rarest_first[:, : n_shingles - self._needed + 1]
         prefixes = shingles[self._starts[:, None] + offsets].ravel()
         self._offsets = offsets.astype(np.int32)
@@ -153,7 +154,9 @@ class WindowIndex:
             windows, rank = np.divmod(postings, self._offsets.shape[1])
             owners = np.searchsorted(docs.bounds, positions[matches], "right") - 1
             starts = positions[matches] - self._offsets[windows, rank]
-            fits = (starts >= docs.bounds[owners]) & (starts + self.length <= docs.bounds[owners + 1])
+            fits = (starts >= docs.bounds[owners]) & (
+                starts + self.length <= docs.bounds[owners + 1]
+            )
             owners, starts, windows = owners[fits], starts[fits], windows[fits]
 
             along = np.arange(self.length)
@@ -195,7 +198,7 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str |
 
 
 def _search(texts: DataFrame, block: list[tuple[str | None, bytes]], rule: Containment) -> Column:
-    """Count one block's shingles in the corpus, and return an expression that joins it to a text."""
+    """Count a block's shingles in the corpus; return an expression that joins it to a text."""
     context = texts.sparkSession.sparkContext
     item_ids = pa.array([item_id for item_id, _ in block], pa.string())
     items = split_words(pa.array([text for _, text in block], pa.binary()), FOLDED).hashes

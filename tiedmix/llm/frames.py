@@ -69,14 +69,18 @@ def with_fields(frame: DataFrame, result: Column) -> DataFrame:
 
 
 def stored(frame: DataFrame) -> DataFrame:
-    """Checkpoint a frame in the shared folder and release the shuffle files that led to it."""
+    """Checkpoint a frame in the shared folder and release the shuffle files that led to it.
+
+    An aggregate is also stored before it is joined on a key that may be hot, because Spark splits a
+    skewed join only if both of its sides come straight from a shuffle.
+    """
     result = materialize(frame)
     frame.rdd.cleanShuffleDependencies(blocking=True)
     return result
 
 
 def stored_lookup(frame: DataFrame) -> DataFrame:
-    """Store a narrow frame for joins: it is broadcast if it has few rows, and shuffled otherwise."""
+    """Store a narrow frame for joins: broadcast if it has few rows, and otherwise shuffled."""
     frame = stored(frame)
     return broadcast_if_small(frame, frame.count())
 
@@ -108,7 +112,7 @@ def look_up_documents(docs: DataFrame, findings: DataFrame, name: str) -> DataFr
 
 
 def merged_spans(starts: Column | str, ends: Column | str) -> Column:
-    """Return the union of half-open ranges as ordered ``(start, end)`` structs that do not touch."""
+    """Return the union of half-open ranges as ordered, maximal ``(start, end)`` structs."""
 
     def merge(ordered: Column) -> Column:
         first, last = ordered["starts"], ordered["ends"]
@@ -123,10 +127,14 @@ def merged_spans(starts: Column | str, ends: Column | str) -> Column:
 
 def span_total(spans: Column | str) -> Column:
     """Add up the lengths of ``(start, end)`` structs."""
-    return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return F.aggregate(
+        spans, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"]
+    )
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], key: str
+) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Re-cut batches sorted by a numeric key between groups; yield each with its groups' bounds."""
     held = []
     for batch in batches:

@@ -1,4 +1,4 @@
-"""Strict JSON parsing, one canonical way to write it, and the part of JSON Schema that tools use."""
+"""Strict JSON parsing, one canonical way to write it, and the JSON Schema that tools use."""
 
 import json
 import math
@@ -34,7 +34,7 @@ _ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "forma
 
 
 def parse(text: str) -> object:
-    """Parse JSON, whole numbers as integers. Raise ValueError if it is bad, infinite or too deep."""
+    """Parse JSON, whole numbers as integers. Bad, infinite or too deep JSON is a ValueError."""
     try:
         value = json.loads(text, parse_float=_number, parse_constant=_number)
     except RecursionError as error:
@@ -54,7 +54,9 @@ def canonical(value: object) -> str:
 
 def children(value: object) -> list:
     """Return the members of an object or array, and nothing for other values."""
-    return list(value.values()) if isinstance(value, dict) else value if isinstance(value, list) else []
+    if isinstance(value, dict):
+        return list(value.values())
+    return value if isinstance(value, list) else []
 
 
 def check_schema(schema: Mapping | bool) -> None:

@@ -168,5 +168,7 @@ def _verify(spans: DataFrame) -> DataFrame:
         coverage.alias("coverage"),
     )
     enough = (coverage > 0) & (coverage >= F.col("template.min_coverage"))
-    chained = spans.withColumn("chain", F.aggregate("votes", chain(-width, -width, F.lit(0)), extend))
+    chained = spans.withColumn(
+        "chain", F.aggregate("votes", chain(-width, -width, F.lit(0)), extend)
+    )
     return chained.withColumn("match", F.when(enough, match))

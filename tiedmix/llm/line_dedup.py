@@ -24,7 +24,8 @@ from tiedmix.llm.frames import (
     text_slices,
     unused_name,
 )
-from tiedmix.llm.linking import Similarity, similar_groups
+from tiedmix.llm.linking import similar_groups
+from tiedmix.llm.similarity import Similarity
 from tiedmix.llm.words import text_bytes
 
 # Every character becomes several 8-byte hashes, so lines are signed in small slices.
@@ -47,7 +48,9 @@ class LineJaccard(Similarity):
 
     def __post_init__(self):
         require(0 < self.threshold <= 1, "threshold must be in (0, 1]")
-        require(min(self.width, self.bands, self.rows) >= 1, "width, bands and rows must be positive")
+        require(
+            min(self.width, self.bands, self.rows) >= 1, "width, bands and rows must be positive"
+        )
 
     def shingle(self, texts: pa.Array) -> Ragged:
         lines = pc.utf8_lower(texts)
@@ -71,20 +74,24 @@ class LineJaccard(Similarity):
 def remove_duplicate_lines(docs: DataFrame, similarity: Similarity = LineJaccard()) -> DataFrame:
     """Keep one line of each group of similar lines in ``text``; add ``dropped_lines``.
 
-    Lines end at ``\\n`` and are compared without the white space around them. A group is a connected
-    component of verified pairs, and its first line by ``doc_id`` and position stays. Blank lines
-    always stay. ``dropped_lines`` holds positions among all lines, from 0.
+    Lines end at ``\\n`` and are compared without the white space around them. A group is a
+    connected component of verified pairs, and its first line by ``doc_id`` and position stays.
+    Blank lines always stay. ``dropped_lines`` holds positions among all lines, from 0.
 
-    Null and blank texts pass unchanged. Other rows equal in id and text are one document and are returned once;
-    rows that only share an id, null or not, are ordered by a hash of their text. Lines with the same
-    64-bit hash are taken to be equal.
+    Null and blank texts pass unchanged. Other rows equal in id and text are one document and are
+    returned once; rows that only share an id, null or not, are ordered by a hash of their text.
+    Lines with the same 64-bit hash are taken to be equal.
     """
     texts = docs.select(document_key().alias("key"), F.make_valid_utf8(text_of()).alias("text"))
-    schema = StructType([texts.schema["key"], *StructType.fromDDL("line int, node long, buckets binary")])
+    schema = StructType(
+        [texts.schema["key"], *StructType.fromDDL("line int, node long, buckets binary")]
+    )
     lines = stored(texts.mapInArrow(partial(_sign_lines, similarity), schema))
 
     def texts_of(nodes: DataFrame) -> DataFrame:
-        holders = lines.join(nodes, "node", "semi").groupBy("node").agg(F.min("key.fingerprint").alias("holder"))
+        holders = lines.join(nodes, "node", "semi").groupBy("node").agg(
+            F.min("key.fingerprint").alias("holder")
+        )
         holders = stored_lookup(holders.select("holder").distinct())
         chosen = texts.join(holders, F.col("key.fingerprint") == F.col("holder"), "semi")
         return chosen.mapInArrow(_list_lines, "node long, text string").join(nodes, "node", "semi")
@@ -93,7 +100,9 @@ def remove_duplicate_lines(docs: DataFrame, similarity: Similarity = LineJaccard
     found = unused_name(docs, "found")
     gone = F.col(found)["lines"]
     results = {
-        "text": F.when(gone.isNull(), F.col("text")).otherwise(_without(F.split("text", "\n"), gone)),
+        "text": F.when(gone.isNull(), F.col("text")).otherwise(
+            _without(F.split("text", "\n"), gone)
+        ),
         "dropped_lines": F.coalesce(gone, F.array()),
     }
     return look_up_documents(docs, dropped, found).withColumns(results).drop(found)
@@ -118,16 +127,23 @@ def drop_duplicate_lines(docs: DataFrame, similarity: Similarity = LineJaccard()
 
 def _later_lines(lines: DataFrame, groups: DataFrame) -> DataFrame:
     """List by document ``key`` the ``lines`` that are not the first of their group."""
-    copied = lines.groupBy("node").count().where("count > 1").select("node", F.col("node").alias("root"))
+    copied = lines.groupBy("node").count().where("count > 1").select(
+        "node", F.col("node").alias("root")
+    )
     grouped = groups.union(groups.select("root", "root")).union(copied)
     roots = stored_lookup(grouped.groupBy("node").agg(F.min("root").alias("root")))
     places = stored(lines.join(roots, "node").select("root", "key", "line"))
-    firsts = places.groupBy("root").agg(F.min(F.struct("key", F.col("line").alias("first"))).alias("at"))
+    firsts = places.groupBy("root").agg(
+        F.min(F.struct("key", F.col("line").alias("first"))).alias("at")
+    )
     later = F.sort_array(F.array_except(F.collect_set("line"), F.collect_set("first")))
     return (
         places.unionByName(firsts.select("at.*"), allowMissingColumns=True)
         .groupBy("key")
-        .agg(later.alias("lines"), (F.count("line") > F.size(F.collect_set("line"))).alias("repeated"))
+        .agg(
+            later.alias("lines"),
+            (F.count("line") > F.size(F.collect_set("line"))).alias("repeated"),
+        )
         .where("size(lines) > 0 OR repeated")
     )
 
@@ -152,13 +168,17 @@ def _split_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, p
     return owners, (filled - bounds[owners]).astype(np.int32), nodes.view(np.int64), lines
 
 
-def _sign_lines(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sign_lines(
+    similarity: Similarity, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for docs in text_slices(batches, 32 * _SLICE_BYTES):
         owners, positions, nodes, lines = _split_lines(docs["text"])
         parts = bounded_slices(pc.binary_length(lines).to_numpy(), _SLICE_BYTES)
         if signed := [similarity.sign(lines[part]) for part in parts]:
             keys, buckets = docs["key"].take(owners), pa.concat_arrays(signed)
-            yield pa.record_batch({"key": keys, "line": positions, "node": nodes, "buckets": buckets})
+            yield pa.record_batch(
+                {"key": keys, "line": positions, "node": nodes, "buckets": buckets}
+            )
 
 
 def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,7 +199,8 @@ def _minhash(shingles: Ragged, n_bins: int) -> np.ndarray:
     np.minimum.at(minima, cells, shingles.values)
 
     signatures, empty = minima.copy(), np.flatnonzero(minima == _NO_HASH)
-    lenders = scramble(np.arange(1, n_bins**2 + 1, dtype=np.uint64)).reshape(n_bins, n_bins).argsort()
+    lots = scramble(np.arange(1, n_bins**2 + 1, dtype=np.uint64))
+    lenders = lots.reshape(n_bins, n_bins).argsort()
     for steps in lenders.T - np.arange(n_bins):
         if not len(empty):
             break

@@ -5,79 +5,38 @@ Any two texts that share a bucket and are similar end up in one group. The work
 1. Identical texts become one *node*, and each bucket's most copied node becomes its *pivot*.
 2. Every node is verified against the pivots of its buckets. That is linear in the size of a bucket,
    and it settles nearly all of them.
-3. Where a pivot's partners still lie in several groups, those outside the largest group are compared
-   with all the others, in tiles of bounded size that return only the links that join groups.
+3. Where a pivot's partners still lie in several groups, those outside the largest group are
+   compared with all the others, in tiles of bounded size that return only the links that join
+   groups.
 """
 
-from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
-from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiedmix.llm.arrays import Ragged, binary_array, bounds_of, run_bounds, sorted_distinct
 from tiedmix.llm.buckets import pivot_pairs
 from tiedmix.llm.components import connected_components, with_root
-from tiedmix.llm.frames import stored, stored_lookup, text_udf, whole_groups
-
-# One side of a tile holds about this many bytes of text, or this many short texts.
-TILE_BYTES = 1 << 20
-TILE_TEXTS = 256
-
-_FEATURES_AT_ONCE = 8192
-
-
-class Similarity(ABC):
-    """A similarity of texts, with a way to send similar ones to a common bucket."""
-
-    @abstractmethod
-    def shingle(self, texts: pa.Array) -> Ragged:
-        """Return the hashes of each text's shingles, in text order."""
-
-    @abstractmethod
-    def bucket_keys(self, shingles: Ragged) -> np.ndarray:
-        """Return a row of 64-bit keys for each text. Every text has at least one shingle."""
-
-    @abstractmethod
-    def features(self, shingles: np.ndarray) -> np.ndarray:
-        """Return the set, without repeats, by which one text's overlap with others is counted."""
-
-    @abstractmethod
-    def least_overlap(self, size: np.ndarray, other_size: np.ndarray) -> np.ndarray:
-        """Return how many features sets of these sizes must share to be similar."""
-
-    def confirms(self, shingles: np.ndarray, other: np.ndarray) -> bool:
-        """Tell whether two texts that share enough features are similar."""
-        return True
-
-    def sign(self, texts: pa.Array) -> pa.Array:
-        """Return the bytes of each text's bucket keys; a text without shingles has none."""
-        shingles = self.shingle(texts)
-        keys = self.bucket_keys(Ragged(shingles.values, sorted_distinct(shingles.bounds)))
-        return binary_array(keys.ravel(), bounds_of(shingles.sizes > 0) * keys.shape[1])
-
-    def is_similar(self, shingles: np.ndarray, other: np.ndarray) -> bool:
-        """Verify one pair exactly."""
-        a, b = self.features(shingles), self.features(other)
-        shared = len(np.intersect1d(a, b, assume_unique=True))
-        return bool(shared >= self.least_overlap(len(a), len(b))) and self.confirms(shingles, other)
+from tiedmix.llm.frames import stored, stored_lookup, text_udf
+from tiedmix.llm.similarity import Similarity
+from tiedmix.llm.tiles import links_within_homes
 
 
 def similar_groups(
     signatures: DataFrame, texts_of: Callable[[DataFrame], DataFrame], similarity: Similarity
 ) -> DataFrame:
-    """Group the nodes of a stored table of ``node`` and ``buckets``, as `connected_components` does.
+    """Return the `connected_components` of the similar nodes in a stored table of signatures.
 
-    A node is a text's fingerprint. It has a row for each copy, with the `Similarity.sign` of the
-    text. ``texts_of`` is given the few nodes that share a bucket and must
-    return rows of ``node`` and ``text`` for them, which may repeat.
+    A ``node`` is a text's fingerprint. It has a row for each copy, with the ``buckets`` from
+    `Similarity.sign`. ``texts_of`` is given the few nodes that share a bucket, and must return rows
+    of ``node`` and ``text`` for them, which may repeat.
     """
     pairs = stored(pivot_pairs(signatures))
-    wanted = stored_lookup(pairs.select(F.explode(F.array("pivot", "node")).alias("node")).distinct())
+    wanted = stored_lookup(
+        pairs.select(F.explode(F.array("pivot", "node")).alias("node")).distinct()
+    )
     texts = stored(texts_of(wanted).select("node", "text").dropDuplicates(["node"]))
 
     verify = text_udf(partial(_verify, similarity), "boolean", "is_similar")
@@ -90,7 +49,7 @@ def similar_groups(
     unsettled = stored(_unsettled(pairs, groups))
     if unsettled.isEmpty():
         return groups
-    more_links = stored(_compare_in_tiles(unsettled, texts, similarity))
+    more_links = links_within_homes(unsettled, texts, similarity)
     return connected_components(groups.toDF("a", "b").union(more_links))
 
 
@@ -100,14 +59,14 @@ def _unsettled(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     ``home`` is the largest group among a pivot's partners. Pivots with the same home are pooled, as
     the many buckets of one family of near copies hold much the same nodes.
     """
-    open_pivots = (
+    open_pivots = stored_lookup(
         pairs.groupBy("pivot")
         .agg((~F.bool_and("similar") & (F.count("*") > 1)).alias("open"))
         .where("open")
     )
     partners = pairs.join(open_pivots, "pivot", "semi").select("pivot", "node")
     members = stored(with_root(partners.union(open_pivots.select("pivot", "pivot")), groups))
-    homes = (
+    homes = stored_lookup(
         members.groupBy("pivot", "root")
         .count()
         .groupBy("pivot")
@@ -117,89 +76,6 @@ def _unsettled(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return members.join(homes, "pivot").select("home", "node", "root").distinct()
 
 
-def _compare_in_tiles(unsettled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Cut each home's outsiders and insiders into slices, and pair all but the insiders' slices."""
-    outside = F.col("root") != F.col("home")
-    share = F.greatest(F.octet_length("text") / TILE_BYTES, F.lit(1 / TILE_TEXTS)).alias("share")
-    n_outer, n_inner = (F.ceil(F.sum(F.col("share") * side.cast("int"))) for side in (outside, ~outside))
-    sizes = (
-        unsettled.join(texts.select("node", share), "node")
-        .groupBy("home")
-        .agg(n_outer.alias("n_outer"), n_inner.alias("n_inner"))
-    )
-    own = F.when(outside, F.pmod("node", "n_outer")).otherwise(
-        F.col("n_outer") + F.pmod("node", "n_inner")
-    )
-    n_partners = F.col("n_outer") + F.when(outside, F.col("n_inner")).otherwise(0)
-    return (
-        unsettled.join(sizes, "home")
-        .join(texts, "node")
-        .withColumn("slice", own)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
-        .select(
-            F.xxhash64("home", F.least("slice", "partner"), F.greatest("slice", "partner")).alias("tile"),
-            (F.col("slice") - F.col("partner")).alias("side"),
-            "root",
-            "text",
-        )
-        .repartition("tile")
-        .sortWithinPartitions("tile")
-        .mapInArrow(partial(_link_tiles, similarity), "a long, b long")
-    )
-
-
 def _verify(similarity: Similarity, texts: pa.Array, others: pa.Array) -> pa.Array:
     pairs = zip(similarity.shingle(texts).rows(), similarity.shingle(others).rows())
     return pa.array([similarity.is_similar(a, b) for a, b in pairs], pa.bool_())
-
-
-def _link_tiles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, bounds in whole_groups(batches, "tile"):
-        texts, roots, sides = rows["text"].combine_chunks(), rows["root"].to_numpy(), rows["side"].to_numpy()
-        links = []
-        for tile in (slice(*ends) for ends in pairwise(bounds)):
-            links += _link_tile(similarity, similarity.shingle(texts[tile]).rows(), roots[tile], sides[tile])
-        a, b = np.array(links, np.int64).reshape(-1, 2).T
-        yield pa.record_batch({"a": a, "b": b})
-
-
-def _link_tile(
-    similarity: Similarity, shingles: list[np.ndarray], roots: np.ndarray, sides: np.ndarray
-) -> list[tuple[int, int]]:
-    """Return enough links between roots to connect all similar texts on opposite sides.
-
-    Side 0 is both sides, as in a tile that pairs a slice with itself.
-    """
-    left, right = sides <= 0, sides >= 0
-    features = [similarity.features(row) for row in shingles]
-    sizes = np.array([len(row) for row in features])
-    needed = similarity.least_overlap(sizes[left, None], sizes[None, right])
-    close = _overlaps(features, left, right) >= needed
-    if np.array_equal(left, right):
-        close = np.triu(close, 1)
-
-    roots, links, columns = roots.copy(), [], np.flatnonzero(right)
-    for i, row in zip(np.flatnonzero(left), close):
-        for j in columns[row & (roots[columns] != roots[i])]:
-            if roots[i] != roots[j] and similarity.confirms(shingles[i], shingles[j]):
-                links.append((roots[i], roots[j]))
-                roots[roots == roots[j]] = roots[i]
-    return links
-
-
-def _overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Count what each left set shares with each right one, as a product of incidence matrices."""
-    values = np.concatenate(sets)
-    order = np.argsort(values)
-    counts = np.diff(run_bounds(values[order]))
-    owners = np.repeat(np.arange(len(sets)), list(map(len, sets)))[order[np.repeat(counts > 1, counts)]]
-    counts = counts[counts > 1]
-
-    overlaps, done = np.zeros((left.sum(), right.sum())), 0
-    for start in range(0, len(counts), _FEATURES_AT_ONCE):
-        part = counts[start : start + _FEATURES_AT_ONCE]
-        incidence = np.zeros((len(sets), len(part)), np.float32)
-        incidence[owners[done : done + part.sum()], np.repeat(np.arange(len(part)), part)] = 1
-        overlaps += incidence[left] @ incidence[right].T
-        done += part.sum()
-    return overlaps

@@ -83,7 +83,7 @@ def text_lines(page: str, furniture_blanks: int) -> list[Line]:
 
 
 def _tokens(page: str) -> Iterator[tuple[str, str, bool, str]]:
-    """Yield the text before each piece of markup, its tag name, whether it closes, and attributes."""
+    """Yield the text before each tag, its name, whether it closes, and its attributes."""
     position = 0
     while found := _MARKUP.search(page, position):
         closes, name, attributes = found.groups("")
@@ -102,7 +102,9 @@ def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
         key, value = key.lower(), "".join(values)
         if key == "hidden" or key == "style" and _INVISIBLE.search(value):
             return True
-        if key in ("class", "id", "role") and name not in ("html", "body", "main", "h1", "h2", "h3"):
+        if key in ("class", "id", "role") and name not in (
+            "html", "body", "main", "h1", "h2", "h3"
+        ):
             for label in value.split():
                 parts = [part.lower() for part in _NAME_PART.findall(label)]
                 if parts and parts[0] not in STATE_WORDS:

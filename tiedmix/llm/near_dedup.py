@@ -26,7 +26,8 @@ from tiedmix.llm.frames import (
     text_udf,
     unused_name,
 )
-from tiedmix.llm.linking import Similarity, similar_groups
+from tiedmix.llm.linking import similar_groups
+from tiedmix.llm.similarity import Similarity
 from tiedmix.llm.words import FOLDED, split_words
 
 
@@ -85,7 +86,8 @@ class OrderMinHash(Similarity):
         share = np.minimum((4 * self.sample + 8) / texts.sizes, 1)
         cut_offs = np.repeat((share * 0xFFFFFFFF).astype(np.uint32), texts.sizes)
         low = [np.flatnonzero(labelled * multiplier <= cut_offs) for multiplier in multipliers]
-        function, positions = np.repeat(np.arange(len(low)), list(map(len, low))), np.concatenate(low)
+        function = np.repeat(np.arange(len(low)), list(map(len, low)))
+        positions = np.concatenate(low)
         sketch = function * len(texts) + texts.owners()[positions]
         keys = sketch << 32 | labelled[positions] * multipliers[function]
         counts = np.bincount(sketch)

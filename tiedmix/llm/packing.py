@@ -75,7 +75,9 @@ def pack_pieces(
     enough = nearly_full * capacity
     underfull = placed.where(F.col(fill) < enough)
     bins = underfull.select(F.col("sequence_id").alias("bin"), F.col(fill).alias("fill")).distinct()
-    moves = _merge_bins(bins, placed.rdd.getNumPartitions(), capacity, enough, fan_in, bins_per_task)
+    moves = _merge_bins(
+        bins, placed.rdd.getNumPartitions(), capacity, enough, fan_in, bins_per_task
+    )
     name = unused_name(placed, "move")
     move = F.col(name)
     moved = (
@@ -87,7 +89,7 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Return one row per sequence: its ``ids``, ``length`` and its pieces' ``doc_ids`` and ``offsets``.
+    """Return each sequence's ``ids`` and ``length``, and its pieces' ``doc_ids`` and ``offsets``.
 
     The offsets are what a trainer needs to keep attention from crossing documents.
     """
@@ -133,7 +135,7 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
 def _merge_bins(
     bins: DataFrame, n_tasks: int, capacity: int, enough: float, fan_in: int, bins_per_task: int
 ) -> DataFrame:
-    """Return for every underfull ``bin`` the ``target`` that it ends up in and its ``shift`` there."""
+    """Return the ``target`` that each underfull ``bin`` ends up in, and its ``shift`` there."""
 
     def merge(group: pa.Table) -> pa.Table:
         group = group.sort_by("bin")
@@ -171,7 +173,9 @@ def _pack_partition(
     first_id = TaskContext.get().partitionId() << _COUNTER_BITS
     for rows in chunks(batches, _CHUNK_BYTES):
         lengths = rows["length"].fill_null(0).to_numpy().astype(np.int64)
-        require(0 <= lengths.min() and lengths.max() <= capacity, f"lengths must be 0 to {capacity}")
+        require(
+            0 <= lengths.min() and lengths.max() <= capacity, f"lengths must be 0 to {capacity}"
+        )
         openers, offsets, fills = best_fit(lengths, capacity)
         for name, values in zip(names, (first_id + openers, offsets, fills)):
             rows = rows.append_column(name, pa.array(values))

@@ -15,15 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiedmix.llm.arrays import (
-    Ragged,
-    bounds_of,
-    expand_ranges,
-    repeated,
-    run_bounds,
-    shingles,
-    struct_array,
-)
+from tiedmix.llm.arrays import Ragged, expand_ranges, repeated, run_bounds, shingles, struct_array
 from tiedmix.llm.frames import stored, text_of, text_udf, unused_name, with_fields
 from tiedmix.llm.vocabularies import PieceVocabulary, RankVocabulary
 from tiedmix.llm.words import AS_WRITTEN, WHITE_SPACE, split_words, text_bytes

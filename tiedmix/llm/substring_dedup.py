@@ -1,15 +1,15 @@
 """Removing long repeated strings with a suffix array that is built one bucket at a time.
 
 Suffixes that start with the same ``min_bytes`` are neighbours in a suffix array. The array of a
-whole corpus is never built. Each suffix goes to the bucket of its *anchor*, the smallest hash of any
-shorter string within its first ``min_bytes``, so equal beginnings always share a bucket. A *run* of
-consecutive suffixes has one anchor and travels as one *segment* of text.
+whole corpus is never built. Each suffix goes to the bucket of its *anchor*, the smallest hash of
+any shorter string within its first ``min_bytes``, so equal beginnings always share a bucket. A
+*run* of consecutive suffixes has one anchor and travels as one *segment* of text.
 
 1. Runs are counted by bucket, without their text. A bucket of one run is finished.
 2. The segments of the other buckets are shuffled to tasks, which sort their suffixes with
    `SuffixSorter`, a few buckets at a time, and compare neighbours byte by byte.
-3. A bucket too crowded for one task is split by a digest of the whole ``min_bytes``. All suffixes of
-   such a part are tied, so counting them is all the sorting that is left.
+3. A bucket too crowded for one task is split by a digest of the whole ``min_bytes``. All suffixes
+   of such a part are tied, so counting them is all the sorting that is left.
 """
 
 from collections.abc import Iterator
@@ -106,12 +106,12 @@ def remove_repeated_strings(
 
 
 def _shared_runs(anchored: DataFrame, max_bucket_runs: int) -> DataFrame:
-    """List for each text the runs whose bucket can hold a repeat, as ``sortable`` and ``crowded``."""
+    """List by text the runs whose bucket can hold a repeat, as ``sortable`` and ``crowded``."""
     runs = anchored.select("key", "runs.*").select(
         "key", F.inline(F.arrays_zip("bucket", "start", "size", "periodic"))
     )
     n_anchors = F.sum(F.col("periodic").cast("int") + 1).alias("n")
-    shared = runs.groupBy("bucket").agg(n_anchors).where("n > 1")
+    shared = stored(runs.groupBy("bucket").agg(n_anchors).where("n > 1"))
     run, crowded = F.struct("bucket", "start", "size"), F.col("n") > max_bucket_runs
     return (
         runs.join(shared.hint("shuffle_hash"), "bucket")
@@ -124,16 +124,18 @@ def _shared_runs(anchored: DataFrame, max_bucket_runs: int) -> DataFrame:
 
 
 def _count_crowded(segments: DataFrame, min_bytes: int) -> DataFrame:
-    """Return the repeated spans of segments by counting 128-bit digests of their suffixes' starts."""
+    """Return the repeated spans of segments by counting 128-bit digests of their strings."""
     segments = segments.withColumn("name", F.xxhash64("segment"))
     offsets = F.sequence(F.lit(0), F.length("segment") - min_bytes)
     beginning = F.substring("segment", F.col("offset") + 1, min_bytes)
-    unique = (
+    unique = stored(
         segments.groupBy("name", "segment")
         .count()
         .withColumn("offset", F.explode(offsets))
         .groupBy(F.xxhash64(beginning), F.xxhash64(F.lit(1), beginning))
-        .agg(F.sum("count").alias("n"), F.min("name").alias("name"), F.min("offset").alias("offset"))
+        .agg(
+            F.sum("count").alias("n"), F.min("name").alias("name"), F.min("offset").alias("offset")
+        )
         .where("n = 1")
         .groupBy("name")
         .agg(F.collect_list("offset").alias("unique"))
@@ -142,7 +144,9 @@ def _count_crowded(segments: DataFrame, min_bytes: int) -> DataFrame:
     return (
         segments.join(unique.hint("shuffle_hash"), "name", "left")
         .select("key", F.transform(again, lambda offset: F.col("start") + offset).alias("starts"))
-        .select("key", F.inline(merged_spans("starts", F.transform("starts", lambda s: s + min_bytes))))
+        .select(
+            "key", F.inline(merged_spans("starts", F.transform("starts", lambda s: s + min_bytes)))
+        )
     )
 
 

@@ -62,7 +62,7 @@ class SuffixSorter:
         return _dense_ranks(_dense_ranks(first) * len(positions) + _dense_ranks(second))
 
     def _rank_sample(self, sample: np.ndarray) -> np.ndarray:
-        """Rank the covered suffixes by prefix doubling; whole periods further on, all are covered."""
+        """Rank the covered suffixes by prefix doubling, in steps of whole periods."""
         ranks = self._rank_heads(sample) + len(COVER)
         # The last period is padding. Ranking it lowest and backwards puts shorter suffixes first.
         ranks[-len(COVER) :] = np.arange(len(COVER))[::-1]

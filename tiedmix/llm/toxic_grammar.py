@@ -33,7 +33,8 @@ WORD_LISTS = {
     "violence": "beat hurt kill murder punch shoot stab strangle "
     "töte töten umbringen frapper tuer golpear matar",
     "intent": "gonna ill shall should wanna will going want werde werden vais allons voy vamos",
-    "target": "you your youre yours yourself yourselves dich dir euch toi tu vous usted ustedes eres",
+    "target": "you your youre yours yourself yourselves "
+    "dich dir euch toi tu vous usted ustedes eres",
     "negation": "aint arent cannot cant didnt doesnt dont isnt neither never no nobody nor not "
     "wasnt werent wont wouldnt nicht nie niemals kein keine pas jamais nunca jamás",
     "contrast": "although but however yet aber sondern mais pero sino",
@@ -49,7 +50,9 @@ _PUNCTUATION = bytes(
     for byte in range(256)
 )
 _TYPOGRAPHY = {"“”„«»": '"', "’‘": "'", "…。": ".", "—–¡¿\N{NO-BREAK SPACE}": " "}
-_REPLACEMENTS = [(c.encode(), plain.encode()) for marks, plain in _TYPOGRAPHY.items() for c in marks]
+_REPLACEMENTS = [
+    (c.encode(), plain.encode()) for marks, plain in _TYPOGRAPHY.items() for c in marks
+]
 
 
 class Token(NamedTuple):
@@ -110,7 +113,9 @@ class ClauseMatcher:
     def __init__(self, grammar: Grammar):
         self._arcs = tabulate(grammar.transducer(), [Token(kind) for kind in KINDS])
         self._tables = []
-        widths = {entry: len(entry.encode()) - 1 if entry[-1] == "*" else 0 for entry in grammar.lexicon}
+        widths = {
+            entry: len(entry.encode()) - 1 if entry[-1] == "*" else 0 for entry in grammar.lexicon
+        }
         # Longer stems override shorter ones, and whole words override all.
         for width in sorted(set(widths.values()), key=lambda width: width or np.inf):
             entries = [entry for entry in widths if widths[entry] == width]
@@ -153,7 +158,9 @@ def _insults(weight: float) -> Transducer:
     """Match every insulting word."""
 
     def arc(state: None, token: Token) -> Arc:
-        return _tagged(state, token, "insult", weight) if token.kind == "insult" else Arc(state, token)
+        if token.kind == "insult":
+            return _tagged(state, token, "insult", weight)
+        return Arc(state, token)
 
     return Transducer(None, arc)
 

@@ -59,7 +59,7 @@ def score_toxicity(docs: DataFrame, grammar: Grammar = Grammar()) -> DataFrame:
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, start: Grammar = Grammar(), training: Training = Training()
 ) -> Grammar:
-    """Learn further insults, and then the grammar's weights, from ``labels`` (``doc_id``, ``toxic``).
+    """Learn further insults, then the grammar's weights, from ``(doc_id, toxic)`` labels.
 
     Labels with a null id or value are ignored, and an id is toxic if any of its labels says so.
     Copies of a text count once for each label. Without labels the ``start`` comes back unchanged.
@@ -119,7 +119,9 @@ def _cover(uses: pa.Table, n_rows: int, n_toxic: int, training: Training) -> lis
         rate, precision = (n_toxic + 1) / (n_rows + 2), (hits + 0.25) / (n + 0.5)
         # Labels are noisy, so chance is never put below one in fifty.
         rate = max(rate, 0.02)
-        evidence = hits * np.log(precision / rate) + (n - hits) * np.log((1 - precision) / (1 - rate))
+        evidence = hits * np.log(precision / rate) + (n - hits) * np.log(
+            (1 - precision) / (1 - rate)
+        )
         evidence[(hits < training.min_precision * n) | (precision <= rate)] = 0
         if evidence.max() < max(training.min_evidence, 1e-9):
             break
@@ -177,12 +179,14 @@ def _score(matcher: Broadcast, background: float, texts: pa.Array) -> pa.Array:
         n_toxic[clause.owner] += clause.weight > 0
         if worst[clause.owner] is None or clause.weight > worst[clause.owner].weight:
             worst[clause.owner] = clause
-    patterns = pa.array(["+".join(clause.tags) if clause else None for clause in worst], pa.string())
+    patterns = pa.array(
+        ["+".join(clause.tags) if clause else None for clause in worst], pa.string()
+    )
     return struct_array(score=-np.expm1(-hazard), n_toxic_clauses=n_toxic, worst_pattern=patterns)
 
 
 def _features(words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Yield by stem width (0 for whole words) the position and hash of each text's distinct ones."""
+    """Yield, by stem width, the positions and hashes of each text's distinct stems."""
     for width in (0, *_STEM_WIDTHS):
         among, hashes = words.stems(width)
         by_text = Ragged(hashes, np.searchsorted(among, words.hashes.bounds))
@@ -200,7 +204,9 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.record_batch({"feature": features.view(np.int64), "n": n, "n_toxic": n_toxic})
 
 
-def _locate_features(index: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _locate_features(
+    index: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for rows in text_slices(batches):
         words = clause_words(rows["text"])
         owners = words.hashes.owners()
