@@ -16,7 +16,7 @@ import tokenizers
 
 from tiedmix.llm.arrays import Ragged, bounds_of, expand_ranges
 from tiedmix.llm.frames import require
-from tiedmix.llm.words import AS_WRITTEN, Words, split_words, text_bytes
+from tiedmix.llm.words import Words, split_plain_words, text_bytes
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 MAX_FILE_BYTES = 64 << 20
@@ -24,6 +24,10 @@ MAX_FILE_BYTES = 64 << 20
 # How byte-level BPE vocabularies cut a text before merging.
 BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# A character that is one token and is rare in words, and how many words are encoded in one string.
+_MARKER = "^"
+_GROUP = 100
+
 
 class WordCache:
     """A direct-mapped cache from word hashes to token ids, which is emptied when it is full."""
@@ -45,10 +49,12 @@ class WordCache:
         missed = np.flatnonzero(entries["hash"] != hashes)
         if len(missed):
             new, first, which = np.unique(hashes[missed], return_index=True, return_inverse=True)
-            added = self._add(new, vocabulary.encode_each(words.spell(missed[first])))
+            added = self._add(new, vocabulary.encode_unseen(words.spell(missed[first])))
             entries[missed] = added.take(which)
         starts, sizes = entries["start"].astype(np.int64), entries["size"].astype(np.int64)
-        return Ragged(self._ids[expand_ranges(starts, sizes)], bounds_of(sizes)[words.hashes.bounds])
+        return Ragged(
+            self._ids[expand_ranges(starts, sizes)], bounds_of(sizes)[words.hashes.bounds]
+        )
 
     def _slot_of(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes >> self._shift).view(np.int64)
@@ -97,6 +103,10 @@ class Vocabulary:
         """Return the token ids of each string, without the cache."""
         raise NotImplementedError
 
+    def encode_unseen(self, words: list[str]) -> Ragged:
+        """Return the token ids of words that are not in the cache."""
+        return self.encode_each(words)
+
     def _load(self, content: bytes):
         raise NotImplementedError
 
@@ -138,20 +148,39 @@ class JsonVocabulary(Vocabulary):
     """A file of the ``tokenizers`` library. No special tokens are added."""
 
     def __init__(self, file: str, folder: str | None = None, word_by_word: bool = False):
-        """Set ``word_by_word`` only if the tokenizer splits at white space and then drops it."""
+        """Read a tokenizer, which with ``word_by_word`` is applied through the cache.
+
+        That suits one that lower-cases, drops white space and parts letters from punctuation.
+        """
         super().__init__(file, folder)
         self._word_by_word = word_by_word
 
     def encode_texts(self, texts: pa.Array) -> Ragged:
         """Return exactly the ids that the tokenizer gives for each whole text."""
         if self._word_by_word:
-            return self.encode_words(split_words(texts, AS_WRITTEN))
+            return self.encode_words(split_plain_words(texts))
         return self.encode_each([text.decode(errors="replace") for text in text_bytes(texts)])
 
     def encode_each(self, texts: list[str]) -> Ragged:
         encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return Ragged.of_lists([encoding.ids for encoding in encodings], np.uint32)
 
+    def encode_unseen(self, words: list[str]) -> Ragged:
+        """Encode many words per string, a marker after each, as every string has a fixed cost."""
+        (marker,) = self.encode_each([_MARKER]).values
+        groups = [words[first : first + _GROUP] for first in range(0, len(words), _GROUP)]
+        joined = self.encode_each([f" {_MARKER} ".join([*group, ""]) for group in groups])
+        values, sizes = [], []
+        for group, ids in zip(groups, joined.rows()):
+            marked = np.flatnonzero(ids == marker)
+            if len(marked) == len(group):
+                own = Ragged(ids[ids != marker], np.r_[0, marked - np.arange(len(group))])
+            else:
+                own = self.encode_each(group)
+            values.append(own.values)
+            sizes.append(own.sizes)
+        return Ragged(np.concatenate(values), bounds_of(np.concatenate(sizes)))
+
     def _load(self, content: bytes):
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

@@ -20,6 +20,9 @@ FOLDED = bytes(
     byte if byte >= 128 or chr(byte).isalnum() else _SPACE for byte in range(256)
 ).lower()
 
+_IS_CAPITAL = np.array([bytes([byte]).isupper() for byte in range(256)])
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_IS_STOP = np.array([byte in b".," for byte in range(256)])
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _LONG_WORD = 48
 
@@ -39,7 +42,7 @@ class Words:
         return [self.data[start:end].decode(errors="replace") for start, end in places]
 
     def stems(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Return which words have a first ``width`` bytes of whole characters, and those bytes' hashes.
+        """Return which words start with ``width`` bytes of whole characters, and their hashes.
 
         Width 0 asks for the whole words. A stem's hash differs from that of the same word.
         """
@@ -58,12 +61,39 @@ def text_bytes(texts: pa.Array) -> list[bytes]:
 
 def split_words(texts: pa.Array, alphabet: bytes) -> Words:
     """Find and hash the words of texts that are not null."""
+    return _hashed(*_locate_words(texts, alphabet))
+
+
+def split_plain_words(texts: pa.Array) -> Words:
+    """Split at white space, so that "Word," at the start of a sentence is "word" and then ",".
+
+    Only a first capital before an ASCII character, and only a last full stop or comma after an
+    ASCII letter, are changed. Unicode normalisation and special tokens are thus never affected.
+    """
+    data, starts, ends, text_bounds = _locate_words(texts, AS_WRITTEN)
+    data = np.frombuffer(data, np.uint8).copy()
+    capitals = starts[_IS_CAPITAL[data[starts]]]
+    data[capitals[data[capitals + 1] < 128]] += ord("a") - ord("A")
+    marked = np.flatnonzero(_IS_STOP[data[ends - 1]])
+    marked = marked[_IS_LETTER[data[ends[marked] - 2]]]
+    cuts = ends[marked] - 1
+    starts, ends = np.insert(starts, marked + 1, cuts), np.insert(ends, marked, cuts)
+    return _hashed(data.tobytes(), starts, ends, text_bounds)
+
+
+def _locate_words(texts: pa.Array, alphabet: bytes) -> tuple[
+    bytes, np.ndarray, np.ndarray, np.ndarray
+]:
+    """Return the texts as one string, its words' starts and ends, and the texts' bounds."""
     encoded = text_bytes(texts)
     data = b" ".join([b"", *encoded, b" " * 8]).translate(alphabet)
     in_word = np.frombuffer(data, np.uint8) != _SPACE
     edges = np.flatnonzero(in_word[1:] != in_word[:-1])
-    starts, ends = edges[0::2] + 1, edges[1::2] + 1
     text_bounds = bounds_of(np.array([len(text) + 1 for text in encoded], np.int64))
+    return data, edges[0::2] + 1, edges[1::2] + 1, text_bounds
+
+
+def _hashed(data: bytes, starts: np.ndarray, ends: np.ndarray, text_bounds: np.ndarray) -> Words:
     hashes = _hash_words(data, starts, ends - starts)
     return Words(data, starts, ends, Ragged(hashes, np.searchsorted(starts, text_bounds)))
 
