@@ -60,20 +60,20 @@ def test_measures_match_direct_computation(spark):
 
 def test_bands_follow_the_language_and_ignore_copies(spark):
     writer = Writer()
-    spelled_out = [
-        " ".join(f"{writer.random.getrandbits(40):x}" for _ in range(90)) for _ in range(26)
-    ]
-    runes = " ".join(
-        "".join(chr(0x16A0 + writer.random.randrange(70)) for _ in "abcd") for _ in range(80)
-    )
+
+    def unusual_words(first_letter: int) -> str:
+        letters = [chr(first_letter + n) for n in range(70)]
+        return " ".join("".join(writer.random.choices(letters, k=5)) for _ in range(80))
+
+    accented, runes = [unusual_words(ord("Ā")) for _ in range(26)], unusual_words(ord("ᚠ"))
     junk = {
-        "short_tokens": spelled_out[0],
+        "short_tokens": accented[0],
         "low_entropy": writer.words(300).replace(" ", " | | "),
         "byte_fallback": f"{writer.words(150)} {runes}",
     }
     english = documents(spark, [*junk.values(), *(writer.words(250) for _ in range(30))])
     copies = documents(spark, [junk["short_tokens"]] * 100, range(100, 200))
-    own_language = documents(spark, spelled_out[1:], range(200, 225), lang="hex")
+    own_language = documents(spark, accented[1:], range(200, 225), lang="xx")
     rare_language = documents(
         spark, [junk["low_entropy"], writer.words(250)], [300, 301], lang=None
     )

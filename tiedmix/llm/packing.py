@@ -68,9 +68,12 @@ def pack_pieces(
     require(fan_in >= 2 and bins_per_task >= 2, "fan_in and bins_per_task must be at least 2")
     pieces = pieces.drop("sequence_id", "offset")
     fill = unused_name(pieces, "fill")
-    added = StructType.fromDDL(f"sequence_id long, offset long, {fill} long")
+    # Columns go to Python under their positions, since it cannot take every name.
+    inputs = pieces.select("*", "length").toDF(*map(str, range(len(pieces.columns))), "length")
+    added = StructType.fromDDL("sequence_id long, offset long, fill long")
     pack = partial(_pack_partition, capacity, added.names)
-    placed = stored(pieces.mapInArrow(pack, StructType([*pieces.schema, *added])))
+    placed = inputs.mapInArrow(pack, StructType([*inputs.schema, *added])).drop("length")
+    placed = stored(placed.toDF(*pieces.columns, "sequence_id", "offset", fill))
 
     enough = nearly_full * capacity
     underfull = placed.where(F.col(fill) < enough)
