@@ -32,6 +32,19 @@ LAYOUTS = {
     f"<footer>{FILLER}</footer></form>",
     "wrapped_with_a_sidebar": f'Hello<div class="sidebar-layout"><main>{STORY}</main>'
     f'<div class="sidebar">{FILLER}</div></div>',
+    "meaningless_names": f'<div class="x1">{writer.words(40)}</div><div class="x2">{STORY}</div>'
+    f'<div class="x3"><h3>See also</h3><p>{writer.words(50)}</div>'
+    + f'<div class="x4"><b>A reader</b><p>{writer.words(40)}</div>' * 8,
+    "divs_as_paragraphs": f"<div><ul>{LINKS}</ul></div><div>"
+    + "".join(f"<div>{html.escape(block)}</div><div class=ad>Buy</div>" for block in BLOCKS)
+    + f"</div><div><p>{writer.words(30)}</div>",
+    "sections_under_a_title": f"<div><div><h1>{BLOCKS[0]}</h1></div>"
+    + "".join(f"<section><p>{html.escape(block)}</section>" for block in BLOCKS[1:])
+    + f"</div><div>{writer.words(30)}</div>",
+    "articles_as_comments": f"<main><div>{STORY}</div>"
+    f"<div><article>{FILLER}</article></div></main>",
+    "links_inside": f"<article><h1><a href=x>{BLOCKS[0]}</a></h1><ul>{LINKS}</ul>{PARAGRAPHS}"
+    f"<p><a href=y>Next page</a><div><article>{FILLER}</article></div></article>",
     "teasers_beside": f"<article>{STORY}</article><div class=share>Share</div>"
     "<article>More</article>",
 }

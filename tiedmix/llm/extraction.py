@@ -1,19 +1,21 @@
 """The main text of web pages, by the distribution of text over line blocks.
 
-With the markup stripped, a page is a column of lines, many of them blank. Adding up the text in a
-window that slides down the lines gives a curve that surges where an article starts and dives where
-it ends. The lines between the two are kept, however short any one of them is.
+With the markup stripped, a page is a column of lines, with a blank line for each edge of the layout
+between two of them. Adding up the text in a window that slides down the lines gives a curve that
+surges where an article starts and dives where it ends. The lines between the two are kept, however
+short any one of them is.
 """
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tiedmix.llm.frames import require, text_of, text_udf
-from tiedmix.llm.markup import Line, text_lines
+from tiedmix.llm.markup import Box, Line, text_lines
 from tiedmix.llm.words import text_bytes
 
 
@@ -21,15 +23,16 @@ from tiedmix.llm.words import text_bytes
 class LineBlocks:
     """How to read the curve of characters per ``window`` lines.
 
-    It surges where it reaches ``surge`` characters and ``surge_share`` of its peak, or the peak
-    itself if that is lower, so a one-word article is still found. It dives where it falls to
-    ``dive`` characters. Text starts at the foot of the slope that leads up to a surge.
+    It dives where it falls to ``dive`` characters, and that cuts the page into stretches. The main
+    one has the most text, which counts ``bonus`` times under a headline or in a main element. Other
+    stretches of the same box are kept if the curve surges to ``surge`` characters in them, as it
+    does where an article goes on after a list of links.
     """
 
-    window: int = 4
-    surge: int = 160
-    surge_share: float = 0.2
+    window: int = 2
+    surge: int = 120
     dive: int = 0
+    bonus: float = 5.0
 
     def __post_init__(self):
         require(self.window >= 1 and self.dive >= 0, "need window >= 1 and dive >= 0")
@@ -49,32 +52,70 @@ def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> Da
 
 def main_text(page: str, blocks: LineBlocks = LineBlocks()) -> str:
     """Return the lines of one page that lie between a surge and the next dive."""
-    lines = text_lines(page, blocks.window)
-    if not lines:
+    lines = text_lines(page)
+    lengths = np.array([_text_length(line) for line in lines], np.int64)
+    if not (lengths > blocks.dive).any():
         return ""
-    numbers = np.cumsum([min(line.blanks_before, blocks.window) + 1 for line in lines])
-    lengths = np.zeros(numbers[-1] + 1, np.int64)
-    lengths[numbers] = _text_lengths(lines)
-    curve = np.convolve(lengths, np.ones(blocks.window, np.int64))
-
-    peak = curve.max()
-    above = curve > blocks.dive
-    surges = above & (curve >= min(peak, max(blocks.surge, blocks.surge_share * peak)))
-    stretch = np.cumsum(~above)
-    kept = np.bincount(stretch, surges)[stretch[numbers]].astype(bool) & above[numbers]
-    # A line that counts for nothing, such as a lone link, stays only between lines that do.
-    counted = lengths[numbers] > 0
-    kept &= counted | (curve[numbers + blocks.window - 1] > blocks.dive)
-    if any(line.in_article for line in lines):
-        kept &= counted
+    gaps = [_blank_lines(a, b, blocks.window) for a, b in pairwise(lines)]
+    numbers = np.arange(len(lines)) + np.cumsum([0, *gaps])
+    curve = np.convolve(np.bincount(numbers, lengths), np.ones(blocks.window))
+    stretch_at = np.cumsum(curve <= blocks.dive)
+    stretches = stretch_at[numbers]
+    surged = np.bincount(stretch_at, curve >= blocks.surge)[stretches] > 0
+    # A dive within an article element does not end it.
+    starts = {}
+    for n, line in enumerate(lines):
+        if line.box.name == "article":
+            stretches[n] = starts.setdefault(line.box, stretches[n])
+
+    in_main = stretches == _main_stretch(lines, lengths, stretches, blocks.bonus)
+    box = lines[(lengths * in_main).argmax()].box
+    in_box = np.array([line.box is box for line in lines])
+    kept = (in_main | in_box & surged) & (lengths > 0)
+    # A line that counts for nothing, such as a lone link, stays only between two that are kept.
+    kept[1:-1] |= kept[:-2] & kept[2:] & (lengths[1:-1] == 0)
     return "\n".join(line.text for line, keep in zip(lines, kept.tolist()) if keep)
 
 
-def _text_lengths(lines: list[Line]) -> list[int]:
-    """Count the text inside articles if the page marks any, and otherwise that outside links."""
-    if any(line.in_article for line in lines):
-        return [len(line.text) * line.in_article for line in lines]
-    return [max(len(line.text) - 3 * line.link_chars // 2, 0) for line in lines]
+def _text_length(line: Line) -> int:
+    """Count a line's characters, so that one with two thirds in links is as good as blank."""
+    return max(len(line.text) - 3 * line.link_chars // 2, line.is_headline and line.box.in_main)
+
+
+def _blank_lines(before: Line, after: Line, most: int) -> int:
+    """Count the edges of boxes between two lines, up to ``most``.
+
+    There are none between the like parts of one text, and one fewer after a headline.
+    """
+    a, b = before.box, after.box
+    alike = (a.parent, a.name, a.attributes) == (b.parent, b.name, b.attributes)
+    paragraphs = a.name == "div" and not a.has_blocks and not b.has_blocks
+    if a is b or alike and (paragraphs or a.name == "section" or a.name == "div" and a.attributes):
+        return 0
+    if "article" in (a.name, b.name):
+        return most - before.is_headline * (a is b.parent and a.in_main)
+    up, down = _ancestors(a, most), _ancestors(b, most)
+    edges = next((steps + down.index(box) for steps, box in enumerate(up) if box in down), most + 1)
+    return min(edges - before.is_headline, most)
+
+
+def _ancestors(box: Box, most: int) -> list[Box]:
+    chain = [box]
+    while len(chain) <= most and chain[-1].parent:
+        chain.append(chain[-1].parent)
+    return chain
+
+
+def _main_stretch(
+    lines: list[Line], lengths: np.ndarray, stretches: np.ndarray, bonus: float
+) -> int:
+    """Choose the stretch with the most text, but first one with a headline in a main element."""
+    headlines = np.array([line.is_headline for line in lines])
+    text = np.bincount(stretches, lengths)
+    body = np.bincount(stretches, lengths * ~headlines)
+    headed = (np.bincount(stretches, headlines) > 0) & (body > 0)
+    marked = np.bincount(stretches, [line.box.in_main for line in lines]) > 0
+    return np.lexsort((text * bonus ** (headed | marked), headed & marked))[-1]
 
 
 def _extract(blocks: LineBlocks, pages: pa.Array) -> pa.Array:

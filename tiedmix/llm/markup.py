@@ -1,13 +1,14 @@
 """Stripping HTML down to lines of text, tolerant of the errors that real pages have.
 
 Source line breaks mean nothing in minified pages, so lines are rebuilt from the markup: one for
-each block of text, with blank lines where the layout changes or page furniture was cut out.
+each block of text outside page furniture, with the box of the layout that it stands in.
 """
 
 import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 
@@ -18,7 +19,7 @@ def _names(names: str) -> frozenset[str]:
 # HTML elements by the part that they play.
 RAW_TEXT = _names("iframe noembed noframes noscript script style textarea title")
 VOID = _names("area base br col embed hr img input link meta param source track wbr")
-LAYOUT = _names("article aside body center div footer form header main nav section")
+LAYOUT = _names("article aside body center div footer form header main nav section td")
 BLOCKS = LAYOUT | _names(
     "address blockquote br caption dd details dialog dl dt fieldset figcaption figure h1 h2 h3 h4 "
     "h5 h6 hgroup hr html li menu ol p pre summary table tbody td tfoot th thead tr ul"
@@ -27,6 +28,7 @@ OPTIONAL_END = _names("a dd dt li option p td th tr")
 FURNITURE = _names(
     "aside audio button canvas dialog footer form header menu nav object select svg template video"
 )
+NEVER_FURNITURE = _names("body h1 html main")
 # Words in a class, id or role that mark page furniture.
 FURNITURE_WORDS = _names(
     "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb "
@@ -52,32 +54,41 @@ _OVERLONG_NUMBER = re.compile(r"(?<=&#)[0-9]{9,}")
 _RAW_TEXT_END = {name: re.compile(rf"</{name}(?=[\s/>])|\Z", re.IGNORECASE) for name in RAW_TEXT}
 
 
+@dataclass(eq=False)
+class Box:
+    """A layout element. Everything inside an article element counts as that one box."""
+
+    name: str
+    attributes: str = ""
+    parent: "Box | None" = field(default=None, repr=False)
+    in_main: bool = False
+    has_blocks: bool = False
+
+
 class Line(NamedTuple):
-    """A block of text, with its characters in links and the blank lines before it."""
+    """A block of text, with the number of its characters that are in links."""
 
     text: str
     link_chars: int
-    blanks_before: int
-    in_article: bool
+    is_headline: bool
+    box: Box
 
 
 class _Element(NamedTuple):
     name: str
     hidden: bool
-    in_article: bool
+    box: Box
 
 
-def text_lines(page: str, furniture_blanks: int) -> list[Line]:
+def text_lines(page: str) -> list[Line]:
     """Return a page's blocks of text, decoded and with white space collapsed.
 
-    Furniture, such as menus, adverts and comments, leaves ``furniture_blanks`` blank lines, and the
-    edge of any other layout element leaves one. Nothing inside an article leaves any.
+    What the markup names as furniture, such as menus, adverts and comments, is left out.
     """
-    tokens = list(_tokens(page))
-    reader = _LineReader(furniture_blanks)
+    tokens, reader = list(_tokens(page)), _LineReader()
     reader.read(tokens, wrappers=frozenset())
     if reader.wrappers:
-        wrappers, reader = reader.wrappers, _LineReader(furniture_blanks)
+        wrappers, reader = reader.wrappers, _LineReader()
         reader.read(tokens, wrappers)
     return reader.lines
 
@@ -95,21 +106,19 @@ def _tokens(page: str) -> Iterator[tuple[str, str, bool, str]]:
     yield page[position:], "html", True, ""
 
 
-def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
+def _is_furniture(name: str, attributes: str, in_main: bool) -> bool:
     """Judge an element by its name and attributes. An article's own header holds its headline."""
     words = {name} & FURNITURE
     for key, *values in _ATTRIBUTE.findall(attributes):
         key, value = key.lower(), "".join(values)
         if key == "hidden" or key == "style" and _INVISIBLE.search(value):
             return True
-        if key in ("class", "id", "role") and name not in (
-            "html", "body", "main", "h1", "h2", "h3"
-        ):
+        if key in ("class", "id", "role") and name not in NEVER_FURNITURE:
             for label in value.split():
                 parts = [part.lower() for part in _NAME_PART.findall(label)]
                 if parts and parts[0] not in STATE_WORDS:
                     words |= FURNITURE_WORDS.intersection(parts)
-    return bool(words - {"header"} if in_article else words)
+    return bool(words - {"header"} if in_main or name in ("h2", "h3", "h4") else words)
 
 
 def _decode(text: str) -> str:
@@ -126,15 +135,14 @@ class _LineReader:
     the page's main element, or else its only text, is noted in ``wrappers`` for a second reading.
     """
 
-    def __init__(self, furniture_blanks: int):
+    def __init__(self):
         self.lines: list[Line] = []
         self.wrappers: frozenset[int] = frozenset()
-        self._furniture_blanks = furniture_blanks
-        self._open = {-1: _Element("", False, False)}
+        self._open = {-1: _Element("", False, Box(""))}
         self._top = self._open[-1]
         self._n_open = Counter()
         self._parts: list[str] = []
-        self._link_chars = self._blanks = 0
+        self._link_chars = 0
 
     def read(self, tokens: list[tuple[str, str, bool, str]], wrappers: frozenset[int]) -> None:
         """Read a page, never taking the tags at the positions ``wrappers`` for furniture."""
@@ -144,14 +152,13 @@ class _LineReader:
                 self._add_text(_decode(text))
             if name in BLOCKS:
                 self._end_line()
-                self._blanks += name in LAYOUT and not self._top.in_article
             if closes:
                 self._close(name)
             elif name and name not in VOID and not (name not in BLOCKS and attributes[-1:] == "/"):
                 self._enter(number, name, attributes, number in wrappers)
                 if name in ("main", "article", "h1") and self._top.hidden and name not in around:
                     around[name] = dict(self._open)
-        if not any(line.in_article for line in self.lines):
+        if not any(line.box.in_main for line in self.lines):
             self.wrappers = self._find_wrappers(around)
 
     def _find_wrappers(self, around: dict[str, dict[int, _Element]]) -> frozenset[int]:
@@ -170,8 +177,7 @@ class _LineReader:
         if not self._parts:
             return
         if text := " ".join("".join(self._parts).split()):
-            self.lines.append(Line(text, self._link_chars, self._blanks, self._top.in_article))
-            self._blanks = 0
+            self.lines.append(Line(text, self._link_chars, self._n_open["h1"] > 0, self._top.box))
         self._parts, self._link_chars = [], 0
 
     def _enter(self, number: int, name: str, attributes: str, is_wrapper: bool) -> None:
@@ -179,12 +185,12 @@ class _LineReader:
             self._close("p")
         if self._top.name == name and name in OPTIONAL_END:
             self._close(name)
-        _, hidden, in_article = self._top
-        if not hidden and not is_wrapper and _is_furniture(name, attributes, in_article):
-            hidden = True
-            if name in BLOCKS and not in_article:
-                self._blanks += self._furniture_blanks
-        self._top = _Element(name, hidden, in_article or name in ("article", "main"))
+        _, hidden, box = self._top
+        hidden = hidden or not is_wrapper and _is_furniture(name, attributes, box.in_main)
+        box.has_blocks |= name in BLOCKS
+        if name == "article" or name in LAYOUT and box.name != "article":
+            box = Box(name, attributes.strip(), box, box.in_main or name in ("article", "main"))
+        self._top = _Element(name, hidden, box)
         self._open[number] = self._top
         self._n_open[name] += 1
 
