@@ -10,6 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -99,39 +100,47 @@ def _learn_insults(examples: DataFrame, n_rows: int, n_toxic: int, training: Tra
     )
     index = HashIndex(shortlist["feature"].to_numpy().view(np.uint64))
     locate = partial(_locate_features, examples.sparkSession.sparkContext.broadcast(index))
-    uses = examples.mapInArrow(locate, "entry string, example long, toxic boolean").toArrow()
-    return _cover(uses, n_rows, n_toxic, training)
+    uses = examples.mapInArrow(locate, "entry string, example long, toxic boolean, length int")
+    return _choose_entries(uses.toArrow(), n_rows, n_toxic, training)
 
 
-def _cover(uses: pa.Table, n_rows: int, n_toxic: int, training: Training) -> list[str]:
-    """Pick entries one by one, each for the evidence in the texts that are still unexplained.
+def _choose_entries(uses: pa.Table, n_rows: int, n_toxic: int, training: Training) -> list[str]:
+    """Tell insults from the harmless rare words of toxic texts that were copied with changes.
 
-    So the harmless rare words of a much-copied toxic text are explained away by its real insults.
-    Of equally telling entries the longest wins, and a whole word before a stem.
+    Entries are picked one by one, each for its evidence in the texts that are still unexplained, so
+    a text's real insults explain its other words away. An insult that never stands alone is missed
+    that way. It is added if it is telling even when toxic texts of like length count only once.
     """
     encoded = uses["entry"].combine_chunks().dictionary_encode()
     names, entries = encoded.dictionary.to_pylist(), encoded.indices.to_numpy()
     examples, toxic = uses["example"].to_numpy(), uses["toxic"].to_numpy()
-    chosen = []
+
+    length_classes = (10 * np.log1p(uses["length"].to_numpy())).astype(int)
+    varied = np.unique([entries[toxic], length_classes[toxic]], axis=1)[0]
+    hits, misses = (np.bincount(each, minlength=len(names)) for each in (varied, entries[~toxic]))
+    telling = _evidence(hits, misses, n_toxic / n_rows, training) >= 1.5 * training.min_evidence
+    chosen = [name for name, found in zip(names, telling) if found and name[-1] != "*"]
+
     while len(entries):
-        n = np.bincount(entries, minlength=len(names))
-        hits = np.bincount(entries, toxic, len(names))
-        rate, precision = (n_toxic + 1) / (n_rows + 2), (hits + 0.25) / (n + 0.5)
-        # Labels are noisy, so chance is never put below one in fifty.
-        rate = max(rate, 0.02)
-        evidence = hits * np.log(precision / rate) + (n - hits) * np.log(
-            (1 - precision) / (1 - rate)
-        )
-        evidence[(hits < training.min_precision * n) | (precision <= rate)] = 0
-        if evidence.max() < max(training.min_evidence, 1e-9):
+        hits, misses = (np.bincount(entries[at], minlength=len(names)) for at in (toxic, ~toxic))
+        evidence = _evidence(hits, misses, n_toxic / n_rows, training)
+        if evidence.max() <= training.min_evidence:
             break
         tied = np.flatnonzero(evidence == evidence.max())
         best = max(tied, key=lambda i: (names[i][-1] != "*", len(names[i]), names[i]))
         chosen.append(names[best])
-        n_rows, n_toxic = n_rows - n[best], n_toxic - hits[best]
+        n_rows, n_toxic = n_rows - hits[best] - misses[best], n_toxic - hits[best]
         unexplained = ~np.isin(examples, examples[entries == best])
         entries, examples, toxic = entries[unexplained], examples[unexplained], toxic[unexplained]
-    return chosen
+    return sorted(set(chosen))
+
+
+def _evidence(hits: np.ndarray, misses: np.ndarray, rate: float, training: Training) -> np.ndarray:
+    """Return the log-likelihood ratio of these counts of toxic and other texts against chance."""
+    # Labels are noisy, so chance is never taken to be certain.
+    rate, precision = np.clip(rate, 0.02, 0.98), (hits + 0.25) / (hits + misses + 0.5)
+    ratio = hits * np.log(precision / rate) + misses * np.log((1 - precision) / (1 - rate))
+    return np.where((precision >= training.min_precision) & (precision > rate), ratio, 0)
 
 
 def _learn_weights(examples: DataFrame, grammar: Grammar) -> Grammar:
@@ -210,10 +219,11 @@ def _locate_features(
     for rows in text_slices(batches):
         words = clause_words(rows["text"])
         owners = words.hashes.owners()
+        facts = rows.select(["example", "toxic"])
+        facts = facts.append_column("length", pc.binary_length(rows["text"]))
         for width, positions, hashes in _features(words):
             found = positions[index.value.find(hashes)[0]]
             entries = words.spell(found)
             if width:
                 entries = [word.encode()[:width].decode() + "*" for word in entries]
-            uses = rows.select(["example", "toxic"]).take(owners[found])
-            yield uses.add_column(0, "entry", pa.array(entries, pa.string()))
+            yield facts.take(owners[found]).add_column(0, "entry", pa.array(entries, pa.string()))
