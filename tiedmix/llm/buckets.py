@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tiedmix.hashing import scramble
 from tiedmix.llm.arrays import HashIndex, binary_array, repeated, run_bounds
+from tiedmix.llm.frames import broadcast
 from tiedmix.llm.words import text_bytes
 from tiedmix.plans.arrow import chunks
 
@@ -43,7 +44,7 @@ def pivot_pairs(signatures: DataFrame) -> DataFrame:
     n_members = (signatures.agg(F.sum(F.length("buckets"))).first()[0] or 0) // 8
     n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_shares = max(n_tasks, n_members // _MEMBERS_PER_SHARE)
-    large = spark.sparkContext.broadcast(_large_buckets(signatures, n_members))
+    large = broadcast(signatures, _large_buckets(signatures, n_members))
     return (
         signatures.mapInArrow(partial(_deal, n_shares, large), "share int, members binary")
         .repartitionById(n_shares, "share")

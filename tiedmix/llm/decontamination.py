@@ -34,6 +34,7 @@ from tiedmix.llm.arrays import (
     window_hashes,
 )
 from tiedmix.llm.frames import (
+    broadcast,
     look_up,
     merged_spans,
     require,
@@ -199,20 +200,19 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str |
 
 def _search(texts: DataFrame, block: list[tuple[str | None, bytes]], rule: Containment) -> Column:
     """Count a block's shingles in the corpus; return an expression that joins it to a text."""
-    context = texts.sparkSession.sparkContext
     item_ids = pa.array([item_id for item_id, _ in block], pa.string())
     items = split_words(pa.array([text for _, text in block], pa.binary()), FOLDED).hashes
     lengths = sorted(set(np.minimum(items.sizes, rule.window).tolist()) - {0})
     widths = sorted({min(rule.shingle, length) for length in lengths}) or [rule.shingle]
     known = HashIndex(np.concatenate([window_hashes(items.values, width) for width in widths]))
 
-    count = partial(_count_shingles, context.broadcast(known), widths)
+    count = partial(_count_shingles, broadcast(texts, known), widths)
     totals = texts.mapInArrow(count, "shingle long, n long").groupBy("shingle").sum("n").toArrow()
     counts = np.zeros(len(known.hashes), np.int64)
     counts[totals[0].to_numpy()] = totals[1].to_numpy()
 
     indexes = [WindowIndex(items, length, rule, known, counts) for length in lengths]
-    join = partial(_join_windows, context.broadcast((item_ids, indexes)))
+    join = partial(_join_windows, broadcast(texts, (item_ids, indexes)))
     return text_udf(join, _FOUND, "benchmark_windows")(text_of())
 
 

@@ -1,10 +1,13 @@
 """DataFrame and Arrow patterns that the text operators share."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +55,20 @@ def text_slices(
             yield batch[part]
 
 
+def broadcast(frame: DataFrame, value: object) -> Broadcast:
+    """Send a value of bounded size, with its code, to the executors that will work on a frame."""
+    return frame.sparkSession.sparkContext.broadcast(_WithCode(value))
+
+
+class _WithCode(NamedTuple):
+    """Unpickles as its value. Spark's plain pickle would need this package on the executors."""
+
+    value: object
+
+    def __reduce__(self):
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
 def unused_name(frame: DataFrame, name: str) -> str:
     """Return a name for a working column that none of the frame's columns has."""
     taken = {column.lower() for column in frame.columns}

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tiedmix.llm.arrays import binary_array, bounds_of, expand_ranges
-from tiedmix.llm.frames import require, stored, text_of, text_slices, unused_name
+from tiedmix.llm.frames import broadcast, require, stored, text_of, text_slices, unused_name
 from tiedmix.llm.vocabularies import JsonVocabulary
 from tiedmix.plans.arrow import chunks
 
@@ -42,7 +42,7 @@ def token_pieces(
     require(capacity >= 1, "capacity must be at least 1")
     texts = docs.select("doc_id", text_of().alias("text"))
     added = StructType.fromDDL("piece int, start long, length long, ids binary")
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = broadcast(docs, vocabulary)
     cut = partial(_cut_documents, shared, end_id, capacity)
     return texts.mapInArrow(cut, StructType([texts.schema["doc_id"], *added]))
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiedmix.llm.arrays import Ragged, expand_ranges, repeated, run_bounds, shingles, struct_array
-from tiedmix.llm.frames import stored, text_of, text_udf, unused_name, with_fields
+from tiedmix.llm.frames import broadcast, stored, text_of, text_udf, unused_name, with_fields
 from tiedmix.llm.vocabularies import PieceVocabulary, RankVocabulary
 from tiedmix.llm.words import AS_WRITTEN, WHITE_SPACE, split_words, text_bytes
 from tiedmix.plans.frames import broadcast_if_small
@@ -87,8 +87,8 @@ def measure_texts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     taken within windows of 128 tokens as a share of the most possible, so that it does not grow
     with length. ``script`` is that of most letters. A null or empty text measures 0 throughout.
     """
-    vocabularies = docs.sparkSession.sparkContext.broadcast(
-        (PieceVocabulary(PIECE_FILE, tokenizer_dir), RankVocabulary(RANK_FILE, tokenizer_dir))
+    vocabularies = broadcast(
+        docs, (PieceVocabulary(PIECE_FILE, tokenizer_dir), RankVocabulary(RANK_FILE, tokenizer_dir))
     )
     measure = text_udf(partial(_measure, vocabularies), _MEASURES, "fertility")
     return with_fields(docs, measure(text_of()))

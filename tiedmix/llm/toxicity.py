@@ -16,7 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiedmix.llm.arrays import HashIndex, Ragged, list_array, struct_array
-from tiedmix.llm.frames import require, stored, text_of, text_slices, text_udf, with_fields
+from tiedmix.llm.frames import (
+    broadcast,
+    require,
+    stored,
+    text_of,
+    text_slices,
+    text_udf,
+    with_fields,
+)
 from tiedmix.llm.toxic_grammar import TAGS, ClauseMatcher, Grammar, clause_words
 from tiedmix.llm.words import Words
 
@@ -51,7 +59,7 @@ def score_toxicity(docs: DataFrame, grammar: Grammar = Grammar()) -> DataFrame:
     ``worst_pattern`` lists the tags of the heaviest match, such as ``insult+aimed``. A text without
     a match, null and empty ones too, gets the background rate and no pattern. Every row is scored.
     """
-    matcher = docs.sparkSession.sparkContext.broadcast(ClauseMatcher(grammar))
+    matcher = broadcast(docs, ClauseMatcher(grammar))
     returned = "score double, n_toxic_clauses long, worst_pattern string"
     score = text_udf(partial(_score, matcher, grammar.background), returned, "toxicity")
     return with_fields(docs, score(F.make_valid_utf8(text_of())))
@@ -99,7 +107,7 @@ def _learn_insults(examples: DataFrame, n_rows: int, n_toxic: int, training: Tra
         .toArrow()
     )
     index = HashIndex(shortlist["feature"].to_numpy().view(np.uint64))
-    locate = partial(_locate_features, examples.sparkSession.sparkContext.broadcast(index))
+    locate = partial(_locate_features, broadcast(examples, index))
     uses = examples.mapInArrow(locate, "entry string, example long, toxic boolean, length int")
     return _choose_entries(uses.toArrow(), n_rows, n_toxic, training)
 
@@ -169,7 +177,7 @@ def _learn_weights(examples: DataFrame, grammar: Grammar) -> Grammar:
 
 
 def _pattern_counts(examples: DataFrame, grammar: Grammar) -> Column:
-    matcher = examples.sparkSession.sparkContext.broadcast(ClauseMatcher(grammar))
+    matcher = broadcast(examples, ClauseMatcher(grammar))
 
     def count(texts: pa.Array) -> pa.Array:
         counts = np.zeros((len(texts), len(_PATTERN_TAGS)), np.int32)
