@@ -7,8 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiedmix.llm.frames import stored, stored_lookup
+from tiedmix.llm.frames import stored_lookup, stored_narrow
 from tiedmix.plans.arrow import chunks
+from tiedmix.plans.frames import broadcast_if_small
 
 # A task unites this many bytes of edges at a time.
 _CHUNK_BYTES = 16 << 20
@@ -22,10 +23,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     parent and every path is halved, until all trees are flat.
     """
     while True:
-        forest = stored(edges.select("a", "b").mapInArrow(_unite, "node long, root long"))
+        forest, n = stored_narrow(edges.select("a", "b").mapInArrow(_unite, "node long, root long"))
         parents = stored_lookup(forest.groupBy("node").agg(F.min("root").alias("parent")))
         is_parent, above = F.col("root") == F.col("parent"), F.coalesce("grandparent", "root")
-        edges = stored(
+        edges, _ = stored_narrow(
             forest.join(parents, "node")
             .join(parents.toDF("root", "grandparent"), "root", "left")
             .select(
@@ -35,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             )
         )
         if edges.where(~F.col("settled")).count() == 0:
-            return forest
+            return broadcast_if_small(forest, n)
 
 
 def with_root(frame: DataFrame, components: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from tiedmix.sources.workspace import materialize
 # Kernels make several 8-byte numbers of each byte of text. In slices of this size those stay in the
 # processor's cache, and a task's memory does not depend on Spark's batch size.
 SLICE_BYTES = 1 << 18
+_NARROW_ROWS_PER_TASK = 100_000
 
 
 def require(condition: bool, message: str) -> None:
@@ -96,10 +97,16 @@ def stored(frame: DataFrame) -> DataFrame:
     return result
 
 
+def stored_narrow(frame: DataFrame) -> tuple[DataFrame, int]:
+    """Store rows of a few numbers, and return them with their count, in as few tasks as will do."""
+    result = stored(frame)
+    n_rows = result.coalesce(frame.sparkSession.sparkContext.defaultParallelism).count()
+    return result.coalesce(1 + n_rows // _NARROW_ROWS_PER_TASK), n_rows
+
+
 def stored_lookup(frame: DataFrame) -> DataFrame:
     """Store a narrow frame for joins: broadcast if it has few rows, and otherwise shuffled."""
-    frame = stored(frame)
-    return broadcast_if_small(frame, frame.count())
+    return broadcast_if_small(*stored_narrow(frame))
 
 
 def document_key() -> Column:
@@ -120,7 +127,8 @@ def look_up(docs: DataFrame, key: Column, findings: DataFrame, name: str) -> Dat
 
 
 def look_up_documents(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
-    """`look_up` stored findings by `document_key`, keeping one row where they say ``repeated``."""
+    """`look_up` findings by `document_key`, keeping one row where they say ``repeated``."""
+    findings, _ = stored_narrow(findings)
     docs = look_up(docs, document_key(), findings, name)
     if not findings.where("repeated").count():
         return docs

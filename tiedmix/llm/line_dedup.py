@@ -20,6 +20,7 @@ from tiedmix.llm.frames import (
     require,
     stored,
     stored_lookup,
+    stored_narrow,
     text_of,
     text_slices,
     unused_name,
@@ -96,7 +97,7 @@ def remove_duplicate_lines(docs: DataFrame, similarity: Similarity = LineJaccard
         chosen = texts.join(holders, F.col("key.fingerprint") == F.col("holder"), "semi")
         return chosen.mapInArrow(_list_lines, "node long, text string").join(nodes, "node", "semi")
 
-    dropped = stored(_later_lines(lines, similar_groups(lines, texts_of, similarity)))
+    dropped = _later_lines(lines, similar_groups(lines, texts_of, similarity))
     found = unused_name(docs, "found")
     gone = F.col(found)["lines"]
     results = {
@@ -132,7 +133,7 @@ def _later_lines(lines: DataFrame, groups: DataFrame) -> DataFrame:
     )
     grouped = groups.union(groups.select("root", "root")).union(copied)
     roots = stored_lookup(grouped.groupBy("node").agg(F.min("root").alias("root")))
-    places = stored(lines.join(roots, "node").select("root", "key", "line"))
+    places, _ = stored_narrow(lines.join(roots, "node").select("root", "key", "line"))
     firsts = places.groupBy("root").agg(
         F.min(F.struct("key", F.col("line").alias("first"))).alias("at")
     )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tiedmix.llm.buckets import pivot_pairs
 from tiedmix.llm.components import connected_components, with_root
-from tiedmix.llm.frames import stored, stored_lookup, text_udf
+from tiedmix.llm.frames import stored, stored_lookup, stored_narrow, text_udf
 from tiedmix.llm.similarity import Similarity
 from tiedmix.llm.tiles import links_within_homes
 
@@ -33,20 +33,20 @@ def similar_groups(
     `Similarity.sign`. ``texts_of`` is given the few nodes that share a bucket, and must return rows
     of ``node`` and ``text`` for them, which may repeat.
     """
-    pairs = stored(pivot_pairs(signatures))
+    pairs, _ = stored_narrow(pivot_pairs(signatures))
     wanted = stored_lookup(
         pairs.select(F.explode(F.array("pivot", "node")).alias("node")).distinct()
     )
     texts = stored(texts_of(wanted).select("node", "text").dropDuplicates(["node"]))
 
     verify = text_udf(partial(_verify, similarity), "boolean", "is_similar")
-    pairs = stored(
+    pairs, _ = stored_narrow(
         pairs.join(texts.toDF("pivot", "pivot_text"), "pivot")
         .join(texts, "node")
         .select("pivot", "node", verify("text", "pivot_text").alias("similar"))
     )
     groups = connected_components(pairs.where("similar").select("pivot", "node").toDF("a", "b"))
-    unsettled = stored(_unsettled(pairs, groups))
+    unsettled = stored_lookup(_unsettled(pairs, groups))
     if unsettled.isEmpty():
         return groups
     more_links = links_within_homes(unsettled, texts, similarity)
@@ -65,7 +65,7 @@ def _unsettled(pairs: DataFrame, groups: DataFrame) -> DataFrame:
         .where("open")
     )
     partners = pairs.join(open_pivots, "pivot", "semi").select("pivot", "node")
-    members = stored(with_root(partners.union(open_pivots.select("pivot", "pivot")), groups))
+    members = with_root(partners.union(open_pivots.select("pivot", "pivot")), groups)
     homes = stored_lookup(
         members.groupBy("pivot", "root")
         .count()

@@ -22,6 +22,7 @@ from tiedmix.llm.frames import (
     look_up_documents,
     require,
     stored,
+    stored_narrow,
     text_of,
     text_udf,
     unused_name,
@@ -106,9 +107,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = OrderMinHas
     share an id, null or not, are ordered by a hash of their text. Texts with the same 64-bit hash
     are taken to be equal.
     """
-    members = stored(_members(docs, similarity).distinct())
-    classes = members.groupBy("root").agg(F.min("key").alias("first"), F.count("*").alias("size"))
-    return members.join(stored(classes), "root").select(
+    members, _ = stored_narrow(_members(docs, similarity).distinct())
+    figures = F.min("key").alias("first"), F.count("*").alias("size")
+    classes, _ = stored_narrow(members.groupBy("root").agg(*figures))
+    return members.join(classes, "root").select(
         "key.doc_id",
         F.col("first.doc_id").alias("class_id"),
         F.col("size").alias("class_size"),
@@ -120,7 +122,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = OrderMinHash(
     """Return, unchanged, the one row of each class that `near_duplicate_classes` keeps."""
     members = _members(docs, similarity).groupBy("root", "key").count()
     first = F.min(F.struct("key", (F.col("count") > 1).alias("repeated"))).alias("first")
-    kept = stored(members.groupBy("root").agg(first).select("first.*"))
+    kept = members.groupBy("root").agg(first).select("first.*")
     found = unused_name(docs, "found")
     return look_up_documents(docs, kept, found).where(F.isnotnull(found)).drop(found)
 

@@ -191,7 +191,7 @@ def _cut_documents(
 ) -> Iterator[pa.RecordBatch]:
     for docs in text_slices(batches):
         tokens = vocabulary.value.encode_texts(docs["text"])
-        ids = np.insert(tokens.values, tokens.bounds[1:], end_id).astype("<u4", copy=False)
+        ids = np.insert(tokens.values.astype("<u4"), tokens.bounds[1:], end_id)
         sizes = tokens.sizes + 1
         n_pieces = -(-sizes // capacity)
         owners = np.repeat(np.arange(len(docs)), n_pieces)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiedmix.llm.arrays import bounds_of, list_array, run_bounds
-from tiedmix.llm.frames import stored, stored_lookup, text_udf, whole_groups
+from tiedmix.llm.frames import stored, stored_lookup, stored_narrow, text_udf, whole_groups
 from tiedmix.llm.similarity import Similarity
 
 # A slice holds about this many bytes of text, or this many short texts.
@@ -25,7 +25,7 @@ SLICE_TEXTS = 256
 _FEW_SLICES = 4
 # Tiles repeat their texts, so they are shuffled in waves of this many for each shuffle partition.
 _TILES_PER_TASK = 8
-_FEATURES_AT_ONCE = 8192
+_FEATURES_AT_ONCE = 2048
 
 
 def links_within_homes(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -48,7 +48,7 @@ def links_within_homes(members: DataFrame, texts: DataFrame, similarity: Similar
             .sortWithinPartitions("tile")
             .mapInArrow(partial(_link_tiles, similarity), "a long, b long")
         )
-        links = stored(found if links is None else links.union(found).distinct())
+        links, _ = stored_narrow(found if links is None else links.union(found).distinct())
     return links
 
 
@@ -83,7 +83,7 @@ def _without_loners(members: DataFrame, crowded: DataFrame, similarity: Similari
         .agg((F.min("root") < F.max("root")).alias("common"), F.min("size").alias("smallest"))
         .where("common")
     )
-    hopeful = stored(
+    hopeful = stored_lookup(
         features.join(common, ["home", "feature"])
         .groupBy("home", "node", "size")
         .agg(F.count("*").alias("n_common"), F.min("smallest").alias("smallest"))

@@ -32,11 +32,11 @@ _GROUP = 100
 class WordCache:
     """A direct-mapped cache from word hashes to token ids, which is emptied when it is full."""
 
-    def __init__(self, slot_bits: int = 21, max_ids: int = 1 << 23):
+    def __init__(self, slot_bits: int = 20, max_ids: int = 1 << 23):
         self._shift = np.uint64(64 - slot_bits)
         self._slots = np.zeros(1 << slot_bits, [("hash", "u8"), ("start", "u4"), ("size", "u4")])
         self._max_ids = max_ids
-        self._ids = np.empty(max_ids + max_ids // 8, np.uint32)
+        self._ids = np.empty(max_ids + max_ids // 8, np.uint16)
         self._used = 0
 
     def encode(self, words: Words, vocabulary: "Vocabulary") -> Ragged:
@@ -63,6 +63,8 @@ class WordCache:
         end = self._used + len(ids.values)
         if end > len(self._ids):
             self._ids = np.resize(self._ids, end)
+        if ids.values.max(initial=0) > np.iinfo(self._ids.dtype).max:
+            self._ids = self._ids.astype(np.uint32)
         self._ids[self._used : end] = ids.values
         entries = np.empty(len(hashes), self._slots.dtype)
         entries["hash"], entries["size"] = hashes, ids.sizes
