@@ -15,11 +15,13 @@ from tests.llm.prose import (
     folded_words,
     with_clashes,
 )
-from tiedmix.llm import buckets, linking, tiles
+from tiedmix import plans
+from tiedmix.llm import buckets, frames, linking, tiles
 from tiedmix.llm.components import connected_components
 from tiedmix.llm.line_dedup import LineJaccard, drop_duplicate_lines, remove_duplicate_lines
 from tiedmix.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from tiedmix.llm.substring_dedup import remove_repeated_strings
+from tiedmix.session import default_settings
 
 
 def windows(sequence, width: int) -> list:
@@ -41,7 +43,16 @@ def family(writer: Writer, n_words: int, size: int, most_edits: int) -> list[str
     return texts
 
 
-def test_components_of_long_paths_and_large_stars(spark):
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Take the routes of a large corpus: many tasks for every table, and no broadcasts."""
+    monkeypatch.setattr(frames, "_NARROW_ROWS_PER_TASK", 70)
+    monkeypatch.setattr(plans.frames, "MAX_BROADCAST_ROWS", -1)
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield
+
+
+def test_components_of_long_paths_and_large_stars(spark, as_if_large):
     generator = random.Random(0)
     nodes = generator.sample(range(-1000, 1000), 500)
     path, star = nodes[:150], nodes[150:]
@@ -52,7 +63,7 @@ def test_components_of_long_paths_and_large_stars(spark):
     assert sorted(found.collect()) == sorted(expected.items())
 
 
-def test_lines_match_brute_force(spark):
+def test_lines_match_brute_force(spark, as_if_large):
     writer = Writer()
     pool = [line for _ in range(5) for line in family(writer, 40, 14, 3)]
     pool += ["", "  ", "Of.", "of. \r", "OF.", *(writer.words(20) for _ in range(40))]

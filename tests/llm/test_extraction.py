@@ -41,6 +41,9 @@ LAYOUTS = {
     "sections_under_a_title": f"<div><div><h1>{BLOCKS[0]}</h1></div>"
     + "".join(f"<section><p>{html.escape(block)}</section>" for block in BLOCKS[1:])
     + f"</div><div>{writer.words(30)}</div>",
+    "data_table": f"<div>Our site</div><div><h1>{BLOCKS[0]}</h1><table>"
+    + "".join(f"<tr><td>{html.escape(block)}</tr>" for block in BLOCKS[1:-1])
+    + f"</table><p>{BLOCKS[-1]}</div>",
     "articles_as_comments": f"<main><div>{STORY}</div>"
     f"<div><article>{FILLER}</article></div></main>",
     "links_inside": f"<article><h1><a href=x>{BLOCKS[0]}</a></h1><ul>{LINKS}</ul>{PARAGRAPHS}"

@@ -89,7 +89,7 @@ def _blank_lines(before: Line, after: Line, most: int) -> int:
     """
     a, b = before.box, after.box
     alike = (a.parent, a.name, a.attributes) == (b.parent, b.name, b.attributes)
-    paragraphs = a.name == "div" and not a.has_blocks and not b.has_blocks
+    paragraphs = a.name in ("div", "td") and not a.has_blocks and not b.has_blocks
     if a is b or alike and (paragraphs or a.name == "section" or a.name == "div" and a.attributes):
         return 0
     if "article" in (a.name, b.name):

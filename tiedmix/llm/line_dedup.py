@@ -1,4 +1,9 @@
-"""Removing lines that repeat across a corpus, exactly or nearly, by MinHash."""
+"""Removing lines that repeat across a corpus, exactly or nearly, by MinHash.
+
+Each line's character shingles give a signature, whose bands are the buckets of `linking`. That
+verifies candidates by their exact Jaccard similarity and unites them. Lines travel as fingerprints;
+only those that share a bucket with a different line are read a second time.
+"""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -90,9 +95,8 @@ def remove_duplicate_lines(docs: DataFrame, similarity: Similarity = LineJaccard
     lines = stored(texts.mapInArrow(partial(_sign_lines, similarity), schema))
 
     def texts_of(nodes: DataFrame) -> DataFrame:
-        holders = lines.join(nodes, "node", "semi").groupBy("node").agg(
-            F.min("key.fingerprint").alias("holder")
-        )
+        holder = F.min("key.fingerprint").alias("holder")
+        holders = lines.join(nodes, "node", "semi").groupBy("node").agg(holder)
         holders = stored_lookup(holders.select("holder").distinct())
         chosen = texts.join(holders, F.col("key.fingerprint") == F.col("holder"), "semi")
         return chosen.mapInArrow(_list_lines, "node long, text string").join(nodes, "node", "semi")
@@ -100,10 +104,9 @@ def remove_duplicate_lines(docs: DataFrame, similarity: Similarity = LineJaccard
     dropped = _later_lines(lines, similar_groups(lines, texts_of, similarity))
     found = unused_name(docs, "found")
     gone = F.col(found)["lines"]
+    shortened = _without(F.split("text", "\n"), gone)
     results = {
-        "text": F.when(gone.isNull(), F.col("text")).otherwise(
-            _without(F.split("text", "\n"), gone)
-        ),
+        "text": F.when(gone.isNull(), F.col("text")).otherwise(shortened),
         "dropped_lines": F.coalesce(gone, F.array()),
     }
     return look_up_documents(docs, dropped, found).withColumns(results).drop(found)
@@ -128,15 +131,12 @@ def drop_duplicate_lines(docs: DataFrame, similarity: Similarity = LineJaccard()
 
 def _later_lines(lines: DataFrame, groups: DataFrame) -> DataFrame:
     """List by document ``key`` the ``lines`` that are not the first of their group."""
-    copied = lines.groupBy("node").count().where("count > 1").select(
-        "node", F.col("node").alias("root")
-    )
+    copied = lines.groupBy("node").count().where("count > 1").select("node", "node")
     grouped = groups.union(groups.select("root", "root")).union(copied)
     roots = stored_lookup(grouped.groupBy("node").agg(F.min("root").alias("root")))
     places, _ = stored_narrow(lines.join(roots, "node").select("root", "key", "line"))
-    firsts = places.groupBy("root").agg(
-        F.min(F.struct("key", F.col("line").alias("first"))).alias("at")
-    )
+    first_place = F.min(F.struct("key", F.col("line").alias("first")))
+    firsts = places.groupBy("root").agg(first_place.alias("at"))
     later = F.sort_array(F.array_except(F.collect_set("line"), F.collect_set("first")))
     return (
         places.unionByName(firsts.select("at.*"), allowMissingColumns=True)
