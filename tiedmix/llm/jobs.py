@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tiedmix.jobs.inputs import table
 from tiedmix.llm.decontamination import find_contamination
 from tiedmix.llm.extraction import extract_main_text
-from tiedmix.llm.frames import span_total, text_of
+from tiedmix.llm.frames import span_total, stored, text_of
 from tiedmix.llm.license_templates import BASE_PHRASES
 from tiedmix.llm.licenses import scan_licenses
 from tiedmix.llm.line_dedup import remove_duplicate_lines
@@ -57,7 +57,8 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     """Place every piece of every document in a training sequence, with a checksum of its ids."""
     vocabulary = JsonVocabulary(TRAINING_VOCABULARY, word_by_word=True)
     pieces = token_pieces(docs, vocabulary, END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    # Storing the small rows first spares each task a second Python worker.
+    return pack_pieces(stored(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
