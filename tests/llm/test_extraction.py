@@ -58,6 +58,32 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(f"{HEAD}<body>{LAYOUTS[layout]}") == "\n".join(BLOCKS)
 
 
+PARTS = ["Title", "Lead.", writer.words(5000), "Short.", writer.words(40)]
+INTRO = "<div class=intro><h1>{}</h1><p>{}</div>"
+REST = "<div class=story><p>{}</div><div class=quote><p>{}</div><div class=end><p>{}</div>"
+SPLIT_LAYOUTS = {
+    "in_main": f"<main>{INTRO}{REST}</main><div><p>{writer.words(30)}</div>",
+    "in_a_wrapper": f"<div class=post>{INTRO}{REST}</div><div><p>{FILLER}</div>",
+    "in_the_body": f"<div>Our site</div>{INTRO}{REST}<div>Since 1999</div>",
+    "lead_alone_in_main": f"<main>{INTRO}</main><div>{REST}</div>",
+    "lead_before_an_article": f"<main>{INTRO}<article>{'<p>{}' * 3}</article></main>",
+    "unnamed_divs": "<div><p>{}</p></div>" * 5,
+    "grid": INTRO + "<div class=row><div class=cell><p>{}</div></div>" * 3,
+}
+
+
+@pytest.mark.parametrize("layout", SPLIT_LAYOUTS)
+def test_an_article_in_several_boxes_is_kept_whole(layout):
+    page = f"<body><nav>{LINKS}</nav>{SPLIT_LAYOUTS[layout].format(*PARTS)}<footer>{FILLER}"
+    assert main_text(page).split("\n") == PARTS
+
+
+def test_an_article_goes_on_after_the_box_with_its_headline():
+    more = [writer.words(30), "Part two", writer.words(120)]
+    rest = "<div class=b><p>{}</div><div class=c><h2>{}</h2><p>{}</div>".format(*more)
+    assert main_text(f"<div class=a>{STORY}</div>{rest}").split("\n") == BLOCKS + more
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [

@@ -3,9 +3,10 @@
 With the markup stripped, a page is a column of lines, with a blank line for each edge of the layout
 between two of them. Adding up the text in a window that slides down the lines gives a curve that
 surges where an article starts and dives where it ends. The lines between the two are kept, however
-short any one of them is.
+short any one of them is. An article laid out in several boxes surges and dives several times.
 """
 
+from collections import Counter
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -18,15 +19,17 @@ from tiedmix.llm.frames import require, text_of, text_udf
 from tiedmix.llm.markup import Box, Line, text_lines
 from tiedmix.llm.words import text_bytes
 
+_WHOLE_PAGE = ("", "body")
+
 
 @dataclass(frozen=True)
 class LineBlocks:
     """How to read the curve of characters per ``window`` lines.
 
     It dives where it falls to ``dive`` characters, and that cuts the page into stretches. The main
-    one has the most text, which counts ``bonus`` times under a headline or in a main element. Other
-    stretches of the same box are kept if the curve surges to ``surge`` characters in them, as it
-    does where an article goes on after a list of links.
+    one has the most text, which counts ``bonus`` times under a headline or in a main element. The
+    rest of its main element is kept with it. Without such an element, other stretches of the box
+    around it, or of boxes like its own, are kept if the curve surges to ``surge`` characters there.
     """
 
     window: int = 2
@@ -51,7 +54,7 @@ def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> Da
 
 
 def main_text(page: str, blocks: LineBlocks = LineBlocks()) -> str:
-    """Return the lines of one page that lie between a surge and the next dive."""
+    """Return the lines of one page from its article's first surge to its last dive."""
     lines = text_lines(page)
     lengths = np.array([_text_length(line) for line in lines], np.int64)
     if not (lengths > blocks.dive).any():
@@ -68,10 +71,10 @@ def main_text(page: str, blocks: LineBlocks = LineBlocks()) -> str:
         if line.box.name == "article":
             stretches[n] = starts.setdefault(line.box, stretches[n])
 
-    in_main = stretches == _main_stretch(lines, lengths, stretches, blocks.bonus)
-    box = lines[(lengths * in_main).argmax()].box
-    in_box = np.array([line.box is box for line in lines])
-    kept = (in_main | in_box & surged) & (lengths > 0)
+    kept = np.zeros(len(lines), bool)
+    for stretch in _main_stretches(lines, lengths, stretches, surged, blocks.bonus):
+        kept |= _with_other_parts(stretch, lines, lengths, stretches, surged, blocks.surge)
+    kept &= lengths > 0
     # A line that counts for nothing, such as a lone link, stays only between two that are kept.
     kept[1:-1] |= kept[:-2] & kept[2:] & (lengths[1:-1] == 0)
     return "\n".join(line.text for line, keep in zip(lines, kept.tolist()) if keep)
@@ -92,6 +95,8 @@ def _blank_lines(before: Line, after: Line, most: int) -> int:
     paragraphs = a.name in ("div", "td") and not a.has_blocks and not b.has_blocks
     if a is b or alike and (paragraphs or a.name == "section" or a.name == "div" and a.attributes):
         return 0
+    if alike and a.name == "div" and a.has_blocks and b.has_blocks and not after.is_headline:
+        return 0
     if "article" in (a.name, b.name):
         return most - before.is_headline * (a is b.parent and a.in_main)
     up, down = _ancestors(a, most), _ancestors(b, most)
@@ -106,16 +111,90 @@ def _ancestors(box: Box, most: int) -> list[Box]:
     return chain
 
 
-def _main_stretch(
-    lines: list[Line], lengths: np.ndarray, stretches: np.ndarray, bonus: float
-) -> int:
-    """Choose the stretch with the most text, but first one with a headline in a main element."""
+def _main_stretches(
+    lines: list[Line], lengths: np.ndarray, stretches: np.ndarray, surged: np.ndarray, bonus: float
+) -> set[int]:
+    """Choose the stretch with the most text, but first one with a headline in a main element.
+
+    That may be a mere lead, so the longest is chosen too if it is far longer or stands beside it.
+    """
     headlines = np.array([line.is_headline for line in lines])
     text = np.bincount(stretches, lengths)
     body = np.bincount(stretches, lengths * ~headlines)
     headed = (np.bincount(stretches, headlines) > 0) & (body > 0)
     marked = np.bincount(stretches, [line.box.in_main for line in lines]) > 0
-    return np.lexsort((text * bonus ** (headed | marked), headed & marked))[-1]
+    weight = text * bonus ** (headed | marked)
+    first, longest = np.lexsort((weight, headed & marked))[-1], weight.argmax()
+    if not surged[stretches == longest].any():
+        return {first}
+    lead, story = (_fullest_box(lines, lengths, stretches == each) for each in (first, longest))
+    beside = lead.name != "article" and story.in_main and story.parent in (lead, lead.parent)
+    return {first, longest} if beside or weight[longest] > bonus * weight[first] else {first}
+
+
+def _with_other_parts(
+    stretch: int,
+    lines: list[Line],
+    lengths: np.ndarray,
+    stretches: np.ndarray,
+    surged: np.ndarray,
+    surge: int,
+) -> np.ndarray:
+    """Mark the lines of a stretch and of the other parts of the same article."""
+    chosen = stretches == stretch
+    box = _fullest_box(lines, lengths, chosen)
+    if box.name == "article":
+        return chosen
+    around, levels = _meeting_levels(box, lines)
+    # An article element is a text of its own, such as a teaser or a reader's comment.
+    loose = np.array([line.box.name != "article" for line in lines]) & (lengths > 0)
+    if box.in_main:
+        return chosen | loose & (levels < sum(outer.in_main for outer in around))
+
+    level = 0 if box.name in _WHOLE_PAGE else min(levels[loose & (levels > 0)], default=0)
+    inside = loose & (levels <= level)
+    alike = np.array([line.box.path == box.path for line in lines])
+    headlines = np.array([line.is_headline for line in lines])
+    earlier = np.arange(len(lines)) < chosen.argmax()
+    parts = inside & surged
+    if not (headlines & chosen).any():
+        parts |= inside & np.isin(stretches, stretches[inside & headlines & earlier][-1:])
+    elif around[level].name in _WHOLE_PAGE:
+        # Everything shares the page itself, so there a surge alone does not show what belongs.
+        parts &= (levels < level) | ~earlier & _carries_on(lines, lengths, chosen, surge)
+    parts |= chosen | loose & alike & surged
+    between = np.logical_or.accumulate(parts) & np.logical_or.accumulate(parts[::-1])[::-1]
+    return parts | between & (inside | alike)
+
+
+def _carries_on(
+    lines: list[Line], lengths: np.ndarray, chosen: np.ndarray, surge: int
+) -> np.ndarray:
+    """Mark the lines of boxes that open with running text, or hold half as much as the chosen."""
+    opening, total = {}, Counter()
+    for line, length in zip(lines, lengths.tolist()):
+        opening.setdefault(line.box, length)
+        total[line.box] += length
+    half = lengths[chosen].sum() / 2
+    return np.array([opening[line.box] >= surge or total[line.box] >= half for line in lines])
+
+
+def _fullest_box(lines: list[Line], lengths: np.ndarray, among: np.ndarray) -> Box:
+    return lines[(lengths * among).argmax()].box
+
+
+def _meeting_levels(box: Box, lines: list[Line]) -> tuple[list[Box], np.ndarray]:
+    """Return a box and those around it, and for each line the first of them that holds it."""
+    around = [box]
+    while around[-1].parent:
+        around.append(around[-1].parent)
+    level_of = {outer: level for level, outer in enumerate(around)}
+    for line in lines:
+        chain = [line.box]
+        while chain[-1] not in level_of:
+            chain.append(chain[-1].parent)
+        level_of.update(dict.fromkeys(chain, level_of[chain[-1]]))
+    return around, np.array([level_of[line.box] for line in lines])
 
 
 def _extract(blocks: LineBlocks, pages: pa.Array) -> pa.Array:

@@ -56,13 +56,20 @@ _RAW_TEXT_END = {name: re.compile(rf"</{name}(?=[\s/>])|\Z", re.IGNORECASE) for
 
 @dataclass(eq=False)
 class Box:
-    """A layout element. Everything inside an article element counts as that one box."""
+    """A layout element. Everything inside an article element counts as that one box.
+
+    Boxes have the same ``path`` if they, and the boxes around them, are written alike.
+    """
 
     name: str
     attributes: str = ""
     parent: "Box | None" = field(default=None, repr=False)
     in_main: bool = False
     has_blocks: bool = False
+    path: int = field(init=False, repr=False)
+
+    def __post_init__(self):
+        self.path = hash((self.parent and self.parent.path, self.name, self.attributes))
 
 
 class Line(NamedTuple):
