@@ -13,6 +13,7 @@ from tiedmix.llm.quality import (
     drop_low_quality,
     judge_measures,
     measure_texts,
+    usual_fertility,
 )
 from tiedmix.llm.vocabularies import PieceVocabulary, RankVocabulary
 
@@ -83,6 +84,27 @@ def test_bands_follow_the_language_and_ignore_copies(spark):
     assert [row.doc_id for row in rows if row.kept] == [*range(3, 33), *range(200, 225), 301]
 
 
+def test_a_large_family_of_short_near_copies_does_not_become_the_norm(spark):
+    writer = Writer()
+    clean = [writer.words(250) for _ in range(30)]
+    # Garbled text, made up for the test.
+    letters = [chr(ord("Ā") + n) for n in range(70)]
+    seed = " ".join("".join(writer.random.choices(letters, k=3)) for _ in range(32))
+    copies = [writer.edited(seed, 1) for _ in range(2000)]
+    measured = measure_texts(documents(spark, clean + copies))
+    assert all(row.kept for row in by_id(judge_measures(measured))[:30])
+    assert {row.n_documents for row in usual_fertility(measured, 20).collect()} == {31}
+
+
+def test_entropy_is_compared_among_texts_of_like_length(spark):
+    writer = Writer(n_words=40)
+    long = [writer.words(250) for _ in range(25)]
+    short = [" ".join(writer.random.sample(writer.vocabulary, 11)) for _ in range(100)]
+    padded = writer.words(250).replace(" ", " | | ")
+    rows = by_id(judge_measures(measure_texts(documents(spark, [padded, *long, *short]))))
+    assert [row.doc_id for row in rows if "low_entropy" in row.reasons] == [0]
+
+
 def test_the_filter_returns_good_rows_unchanged(spark):
     good = Writer().words(80)
     docs = with_clashes(

@@ -15,7 +15,16 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiedmix.llm.arrays import Ragged, expand_ranges, repeated, run_bounds, shingles, struct_array
+from tiedmix.hashing import scramble
+from tiedmix.llm.arrays import (
+    Ragged,
+    expand_ranges,
+    list_array,
+    repeated,
+    run_bounds,
+    shingles,
+    struct_array,
+)
 from tiedmix.llm.frames import broadcast, stored, text_of, text_udf, unused_name, with_fields
 from tiedmix.llm.vocabularies import PieceVocabulary, RankVocabulary
 from tiedmix.llm.words import AS_WRITTEN, WHITE_SPACE, split_words, text_bytes
@@ -29,6 +38,11 @@ MIN_WORDS = 10
 REPEAT_WINDOW = 5
 MAX_REPEAT_PERCENT = 20
 ENTROPY_WINDOW = 128
+# Entropy falls with length until a text fills a window. Classes of like length start at these.
+LENGTH_CLASSES = (0, 32, 64, ENTROPY_WINDOW)
+# Each key joins four MinHashes of word pairs. An edit changes some keys, but hardly ever all.
+FAMILY_KEYS = 16
+_MIN_HASHERS = scramble(np.arange(1, 4 * FAMILY_KEYS + 1, dtype=np.uint64)).reshape(4, -1) | 1
 
 # Scripts by the first byte of their letters in UTF-8.
 SCRIPTS = {
@@ -49,7 +63,7 @@ _STARTS_WORD_CHAR = ~np.isin(np.arange(256), [*WHITE_SPACE, *range(0x80, 0xC0)])
 _MEASURES = """
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
     base_failed boolean, script string, n_tokens long, chars_per_token double,
-    byte_fallback_share double, token_entropy double
+    byte_fallback_share double, token_entropy double, family_keys array<long>
 """
 _BANDED = ("chars_per_token", "byte_fallback_share", "token_entropy")
 
@@ -86,6 +100,7 @@ def measure_texts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     ``byte_fallback_share`` is the share of tokens that spell out an unknown character. Entropy is
     taken within windows of 128 tokens as a share of the most possible, so that it does not grow
     with length. ``script`` is that of most letters. A null or empty text measures 0 throughout.
+    ``family_keys`` are MinHash keys, of which near copies share some.
     """
     vocabularies = broadcast(
         docs, (PieceVocabulary(PIECE_FILE, tokenizer_dir), RankVocabulary(RANK_FILE, tokenizer_dir))
@@ -97,19 +112,30 @@ def measure_texts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
 def usual_fertility(measured: DataFrame, min_documents: int) -> DataFrame:
     """Return the median measures of each script and language, and (``lang`` null) of each script.
 
-    Every document that passes the base rules counts, but copies count once, so that a much-copied
-    text cannot become the norm. Medians come from histograms with steps of 0.001, which are small
-    however many documents a language has.
+    Every document that passes the base rules counts, but exact and near copies count once, so that
+    a much-copied text cannot become the norm. ``token_entropy`` has an entry for each of the
+    `LENGTH_CLASSES`. A class with too few documents is pooled with the longer ones, never with
+    shorter ones, and is null if that is not enough. Medians come from histograms with steps of
+    0.001, which are small however many documents a language has.
     """
-    distinct = (
-        measured.where(~F.col("base_failed"))
-        .select("script", _language(measured).alias("lang"), "word_chars", *_BANDED)
-        .distinct()
-    )
-    medians = [F.median(F.round(name, 3)).alias(name) for name in _BANDED]
+
+    def usual(name: str, among: Column) -> Column:
+        median = F.median(F.when(among, F.round(name, 3)))
+        return F.when(F.count_if(among) >= min_documents, median)
+
+    *any_length, entropy = _BANDED
+    by_length = [
+        F.coalesce(usual(entropy, _length_class() == n), usual(entropy, _length_class() >= n))
+        for n in range(len(LENGTH_CLASSES))
+    ]
     return (
-        distinct.groupingSets([["script", "lang"], ["script"]], "script", "lang")
-        .agg(F.count("*").alias("n_documents"), *medians)
+        _one_of_each_family(measured.where(~F.col("base_failed")))
+        .groupingSets([["script", "lang"], ["script"]], "script", "lang")
+        .agg(
+            F.count("*").alias("n_documents"),
+            *(usual(name, F.lit(True)).alias(name) for name in any_length),
+            F.array(*by_length).alias(entropy),
+        )
         .where(F.col("n_documents") >= min_documents)
     )
 
@@ -117,7 +143,7 @@ def usual_fertility(measured: DataFrame, min_documents: int) -> DataFrame:
 def judge_measures(measured: DataFrame, bands: Bands = Bands()) -> DataFrame:
     """Add ``reasons`` (the rules that a row breaks) and ``kept`` to rows from `measure_texts`.
 
-    The rows are stored once and read twice, so first drop the columns that you do not need. Every
+    The rows are stored once and read again, so first drop the columns that you do not need. Every
     row, repeated or not, gets its own verdict. A null or absent ``lang`` is one more language.
     """
     measured = stored(measured)
@@ -131,7 +157,7 @@ def judge_measures(measured: DataFrame, bands: Bands = Bands()) -> DataFrame:
             (kind["script"] == F.col("script")) & kind["lang"].eqNullSafe(language),
             "left",
         )
-    reasons = _broken_rules(F.coalesce(own, wider), bands)
+    reasons = _broken_rules(F.col(own), F.col(wider), bands)
     verdict = F.struct((F.size(reasons) == 0).alias("kept"), reasons.alias("reasons"))
     return with_fields(measured, verdict).drop(own, wider)
 
@@ -149,11 +175,35 @@ def _language(docs: DataFrame) -> Column:
     return text_of("lang") if "lang" in docs.columns else F.lit("")
 
 
-def _broken_rules(usual: Column, bands: Bands) -> Column:
-    """List the rules that a row breaks. Where ``usual`` is null, only the outer limits apply."""
+def _length_class() -> Column:
+    return sum((F.col("n_tokens") >= start).cast("int") for start in LENGTH_CLASSES[1:])
+
+
+def _one_of_each_family(measured: DataFrame) -> DataFrame:
+    """Return the measures of the texts that come first, by a hash, under all their family keys.
+
+    Every step is a partial aggregate or a join of distinct rows, so no task gets a whole family.
+    """
+    texts = measured.select(
+        "script", _language(measured).alias("lang"), "n_tokens", *_BANDED, "family_keys"
+    ).withColumn("member", F.xxhash64("*"))
+    firsts = (
+        texts.withColumn("key", F.explode("family_keys"))
+        .groupBy(F.xxhash64("script", "lang", "key"))
+        .agg(F.min("member").alias("member"))
+        .groupBy("member")
+        .count()
+        .where(F.col("count") == FAMILY_KEYS)
+    )
+    return texts.drop("family_keys").distinct().join(firsts.hint("shuffle_hash"), "member", "semi")
+
+
+def _broken_rules(own: Column, wider: Column, bands: Bands) -> Column:
+    """List the rules that a row breaks. Without usual measures, only the outer limits apply."""
     slack = F.sqrt(1 + bands.noise_tokens / F.greatest("n_tokens", F.lit(1)))
     length, fallback, entropy = map(F.col, _BANDED)
-    usual_length, usual_fallback, usual_entropy = (usual[name] for name in _BANDED)
+    usual_length, usual_fallback = (F.coalesce(own[name], wider[name]) for name in _BANDED[:2])
+    usual_entropy = F.coalesce(*(kind["token_entropy"][_length_class()] for kind in (own, wider)))
     rules = {
         "base": F.col("base_failed"),
         "short_tokens": (length < bands.min_chars_per_token)
@@ -193,9 +243,21 @@ def _measure(vocabularies: Broadcast, texts: pa.Array) -> pa.Array:
         chars_per_token=word_chars / np.maximum(n_tokens, 1),
         byte_fallback_share=n_fallbacks / np.maximum(pieces.sizes, 1),
         token_entropy=(_token_entropy(pieces) + _token_entropy(ranks)) / 2,
+        family_keys=_family_keys(words.hashes),
     )
 
 
+def _family_keys(words: Ragged) -> pa.Array:
+    pairs = shingles(words, 2)
+    filled = pairs.sizes > 0
+    starts = pairs.bounds[:-1][filled]
+    keys = np.tile(np.arange(FAMILY_KEYS, dtype=np.uint64), (len(words), 1))
+    for hashers in _MIN_HASHERS:
+        least = [np.minimum.reduceat(pairs.values * hasher, starts) for hasher in hashers]
+        keys[filled] = scramble(keys[filled] ^ np.stack(least, axis=1))
+    return list_array(keys.ravel().view(np.int64), np.arange(len(words) + 1) * FAMILY_KEYS)
+
+
 def _count_dup_lines(text: bytes) -> int:
     lines = [line for line in text.split(b"\n") if line.strip()]
     return len(lines) - len(set(lines))
