@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.prose import ODD_TEXTS, Writer, by_id, documents, with_clashes
 from tiedmix.llm.quality import (
@@ -105,6 +106,25 @@ def test_entropy_is_compared_among_texts_of_like_length(spark):
     assert [row.doc_id for row in rows if "low_entropy" in row.reasons] == [0]
 
 
+def test_the_entropy_band_follows_the_spread_of_the_language(spark):
+    writer = Writer()
+    texts = [writer.words(250) for _ in range(41)]
+    docs = documents(spark, texts, lang="even").union(documents(spark, texts, lang="varied"))
+    entropy = "double(if(doc_id = 0, 0.8, 0.85 + (doc_id - 20) * if(lang = 'even', 2e-4, 2e-3)))"
+    judged = judge_measures(measure_texts(docs).withColumn("token_entropy", F.expr(entropy)))
+    assert judged.where("NOT kept").select("doc_id", "lang").collect() == [(0, "even")]
+
+
+@pytest.mark.parametrize(("n_junk", "lang"), [(3, "en"), (40, "en"), (40, "xx")])
+def test_texts_without_letters_set_no_norm_of_their_own(spark, n_junk, lang):
+    writer = Writer()
+    clean = documents(spark, [writer.words(250) for _ in range(30)])
+    # Runs of random digits, made up for the test.
+    junk = [" ".join(map(str, writer.random.sample(range(10**6), 80))) for _ in range(n_junk)]
+    docs = clean.union(documents(spark, junk, range(100, 100 + n_junk), lang))
+    assert [row.doc_id for row in by_id(drop_low_quality(docs))] == list(range(30))
+
+
 def test_the_filter_returns_good_rows_unchanged(spark):
     good = Writer().words(80)
     docs = with_clashes(

@@ -62,7 +62,7 @@ _STARTS_WORD_CHAR = ~np.isin(np.arange(256), [*WHITE_SPACE, *range(0x80, 0xC0)])
 
 _MEASURES = """
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
-    base_failed boolean, script string, n_tokens long, chars_per_token double,
+    base_failed boolean, script string, has_letters boolean, n_tokens long, chars_per_token double,
     byte_fallback_share double, token_entropy double, family_keys array<long>
 """
 _BANDED = ("chars_per_token", "byte_fallback_share", "token_entropy")
@@ -74,7 +74,12 @@ class Bands:
 
     A language with fewer than ``min_documents`` takes the medians of its script, and a script with
     as few is held only to the three outer limits. Short documents vary more by chance, so the
-    tolerances grow by the factor ``sqrt(1 + noise_tokens / n_tokens)``.
+    tolerances grow by the factor ``sqrt(1 + noise_tokens / n_tokens)``. A text without letters is
+    held to the medians of its language in any script, or else to those of the whole corpus.
+
+    ``less_entropy`` is the widest allowed. It narrows to ``spreads`` interquartile ranges of the
+    documents compared with, by default Tukey's outer fence, but not below ``least_entropy_band``.
+    The other tolerances stay as given, since good texts lie well outside those measures' fences.
     """
 
     shorter_tokens: float = 0.2
@@ -86,6 +91,8 @@ class Bands:
     min_chars_per_token: float = 0.35
     max_byte_fallback: float = 0.95
     min_entropy: float = 0.5
+    spreads: float = 3.5
+    least_entropy_band: float = 0.035
 
 
 def measure_texts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -99,8 +106,8 @@ def measure_texts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     ``n_tokens``, ``chars_per_token`` and ``token_entropy`` are means over two vocabularies, and
     ``byte_fallback_share`` is the share of tokens that spell out an unknown character. Entropy is
     taken within windows of 128 tokens as a share of the most possible, so that it does not grow
-    with length. ``script`` is that of most letters. A null or empty text measures 0 throughout.
-    ``family_keys`` are MinHash keys, of which near copies share some.
+    with length. ``script`` is that of most letters, if the text ``has_letters``. A null or empty
+    text measures 0 throughout. ``family_keys`` are MinHash keys, of which near copies share some.
     """
     vocabularies = broadcast(
         docs, (PieceVocabulary(PIECE_FILE, tokenizer_dir), RankVocabulary(RANK_FILE, tokenizer_dir))
@@ -110,18 +117,19 @@ def measure_texts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
 
 
 def usual_fertility(measured: DataFrame, min_documents: int) -> DataFrame:
-    """Return the median measures of each script and language, and (``lang`` null) of each script.
+    """Return the measures' ``median`` and ``spread`` by script and language; null stands for all.
 
-    Every document that passes the base rules counts, but exact and near copies count once, so that
-    a much-copied text cannot become the norm. ``token_entropy`` has an entry for each of the
-    `LENGTH_CLASSES`. A class with too few documents is pooled with the longer ones, never with
-    shorter ones, and is null if that is not enough. Medians come from histograms with steps of
-    0.001, which are small however many documents a language has.
+    Every document that has letters and passes the base rules counts, but exact and near copies
+    count once, so that a much-copied text cannot become the norm. ``token_entropy`` has an entry
+    for each of the `LENGTH_CLASSES`. A class with too few documents is pooled with the longer ones,
+    never with shorter ones, and is null if that is not enough. Quartiles come from histograms with
+    steps of 0.001, which are small however many documents a language has.
     """
 
     def usual(name: str, among: Column) -> Column:
-        median = F.median(F.when(among, F.round(name, 3)))
-        return F.when(F.count_if(among) >= min_documents, median)
+        quartiles = F.percentile(F.when(among, F.round(name, 3)), [0.25, 0.5, 0.75])
+        median, spread = quartiles[1].alias("median"), (quartiles[2] - quartiles[0]).alias("spread")
+        return F.when(F.count_if(among) >= min_documents, F.struct(median, spread))
 
     *any_length, entropy = _BANDED
     by_length = [
@@ -129,8 +137,8 @@ def usual_fertility(measured: DataFrame, min_documents: int) -> DataFrame:
         for n in range(len(LENGTH_CLASSES))
     ]
     return (
-        _one_of_each_family(measured.where(~F.col("base_failed")))
-        .groupingSets([["script", "lang"], ["script"]], "script", "lang")
+        _one_of_each_family(measured.where(F.col("has_letters") & ~F.col("base_failed")))
+        .cube("script", "lang")
         .agg(
             F.count("*").alias("n_documents"),
             *(usual(name, F.lit(True)).alias(name) for name in any_length),
@@ -150,11 +158,12 @@ def judge_measures(measured: DataFrame, bands: Bands = Bands()) -> DataFrame:
     usual = stored(usual_fertility(measured, bands.min_documents))
     n_kinds = usual.count()
     own, wider = unused_name(measured, "of_language"), unused_name(measured, "of_script")
+    script = F.when(F.col("has_letters"), F.col("script"))
     for name, language in ((own, _language(measured)), (wider, F.lit(None))):
         kind = F.col(name)
         measured = measured.join(
             broadcast_if_small(usual.select(F.struct("*").alias(name)), n_kinds),
-            (kind["script"] == F.col("script")) & kind["lang"].eqNullSafe(language),
+            kind["script"].eqNullSafe(script) & kind["lang"].eqNullSafe(language),
             "left",
         )
     reasons = _broken_rules(F.col(own), F.col(wider), bands)
@@ -204,15 +213,17 @@ def _broken_rules(own: Column, wider: Column, bands: Bands) -> Column:
     length, fallback, entropy = map(F.col, _BANDED)
     usual_length, usual_fallback = (F.coalesce(own[name], wider[name]) for name in _BANDED[:2])
     usual_entropy = F.coalesce(*(kind["token_entropy"][_length_class()] for kind in (own, wider)))
+    fence = F.greatest(bands.spreads * usual_entropy["spread"], F.lit(bands.least_entropy_band))
+    less_entropy = F.least(fence, F.lit(bands.less_entropy))
     rules = {
         "base": F.col("base_failed"),
         "short_tokens": (length < bands.min_chars_per_token)
-        | (length < usual_length * (1 - bands.shorter_tokens * slack)),
-        "long_tokens": length > usual_length * (1 + bands.longer_tokens * slack),
+        | (length < usual_length["median"] * (1 - bands.shorter_tokens * slack)),
+        "long_tokens": length > usual_length["median"] * (1 + bands.longer_tokens * slack),
         "byte_fallback": (fallback > bands.max_byte_fallback)
-        | (fallback > usual_fallback + bands.more_byte_fallback * slack),
+        | (fallback > usual_fallback["median"] + bands.more_byte_fallback * slack),
         "low_entropy": (entropy < bands.min_entropy)
-        | (entropy < usual_entropy - bands.less_entropy * slack),
+        | (entropy < usual_entropy["median"] - less_entropy * slack),
     }
     return F.array_compact(F.array(*(F.when(broken, name) for name, broken in rules.items())))
 
@@ -224,6 +235,7 @@ def _measure(vocabularies: Broadcast, texts: pa.Array) -> pa.Array:
     for counts, text in zip(byte_counts, encoded):
         counts[:] = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
     word_chars = byte_counts[:, _STARTS_WORD_CHAR].sum(axis=1)
+    letters = byte_counts @ _SCRIPT_OF_BYTE
 
     words = split_words(texts, AS_WRITTEN)
     n_words, n_repeat_words = words.hashes.sizes, _count_repeat_words(words.hashes)
@@ -238,7 +250,8 @@ def _measure(vocabularies: Broadcast, texts: pa.Array) -> pa.Array:
         n_dup_lines=np.array([_count_dup_lines(text) for text in encoded], np.int64),
         n_repeat_words=n_repeat_words,
         base_failed=(n_words < MIN_WORDS) | (100 * n_repeat_words > MAX_REPEAT_PERCENT * n_words),
-        script=pa.array(list(SCRIPTS)).take((byte_counts @ _SCRIPT_OF_BYTE).argmax(axis=1)),
+        script=pa.array(list(SCRIPTS)).take(letters.argmax(axis=1)),
+        has_letters=letters.any(axis=1),
         n_tokens=np.ceil(n_tokens).astype(np.int64),
         chars_per_token=word_chars / np.maximum(n_tokens, 1),
         byte_fallback_share=n_fallbacks / np.maximum(pieces.sizes, 1),
