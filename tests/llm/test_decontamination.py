@@ -29,7 +29,13 @@ def brute_force(text, items, rule: Containment) -> tuple[set[int], list[str]]:
 
 
 @pytest.mark.parametrize(
-    "rule", [Containment(), Containment(share=0.6), Containment(block_bytes=250)]
+    "rule",
+    [
+        Containment(),
+        Containment(share=0.6),
+        Containment(block_bytes=250),
+        Containment(share=0.6, block_bytes=250),
+    ],
 )
 def test_hits_match_brute_force(spark, rule):
     writer, dull = Writer(n_words=60), Writer(5, n_words=2)
@@ -52,6 +58,19 @@ def test_hits_match_brute_force(spark, rule):
         assert row.n_words == len(folded_words(text))
 
 
+def test_a_large_benchmark_is_never_fetched(spark, monkeypatch):
+    writer = Writer()
+    items = [(n, writer.words(15)) for n in range(40)]
+    benchmark = spark.createDataFrame(items, ITEMS)
+    leak = f"{writer.words(20_000)} {items[39][1]}"
+    docs = with_clashes(documents(spark, ["clean", None, leak, leak]))
+    for method in ("toLocalIterator", "toArrow"):
+        monkeypatch.setattr(type(benchmark), method, lambda *_: pytest.fail("rows were fetched"))
+    found = by_id(find_contamination(docs, benchmark, Containment(block_bytes=1000)))
+    assert [row.hit_items for row in found] == [[], [], ["39"], ["39"]]
+    assert found[2].hit_spans == [(20_000, 20_015)] and found[2].found == "mine"
+
+
 def test_the_filter_on_odd_rows_and_at_the_end_of_a_long_text(spark):
     writer = Writer()
     item = writer.words(10)

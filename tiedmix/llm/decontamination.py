@@ -6,14 +6,15 @@ shingles must hold one of its first ``n - ceil(t n) + 1``, the *prefix*. So only
 to the documents. A match fixes where the window would lie; it is dropped if the document is too
 short or the window would stick out of it, and otherwise verified word by word.
 
-The benchmark is broadcast in blocks of bounded size. Each block costs two scans of the documents,
-one to count and one to join, and no text is shuffled unless there are several blocks.
+A benchmark that is counted to be small is indexed and broadcast. That costs two scans of the
+documents, one to count and one to join, and no shuffle of texts. The windows, counts and prefixes
+of a larger one are tables, which Spark joins to the documents' shingles.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,7 @@ from tiedmix.llm.frames import (
     merged_spans,
     require,
     stored,
+    stored_lookup,
     text_of,
     text_slices,
     text_udf,
@@ -46,6 +48,7 @@ from tiedmix.llm.frames import (
     with_fields,
 )
 from tiedmix.llm.words import FOLDED, split_words
+from tiedmix.plans.frames import distinct_values
 
 _FOUND = "n_words long, starts array<long>, ends array<long>, items array<string>"
 _CANDIDATES_AT_ONCE = 1 << 17
@@ -57,7 +60,7 @@ class Containment:
 
     A window is ``window`` consecutive words of an item, or all the words of a shorter item. It
     occurs where an equally long stretch of a document has the ``share`` of its shingles in place.
-    The index of a block takes about ten times its ``block_bytes`` of text in each task.
+    A benchmark of up to ``block_bytes`` is broadcast, and takes about ten times that in each task.
     """
 
     window: int = 10
@@ -83,30 +86,20 @@ def find_contamination(
     Items that repeat an id are one item; one with a null id makes hits but is not listed.
     """
     texts = docs.select(text_of().alias("text"))
-    searches = (_search(texts, block, rule) for block in _blocks(benchmark, rule.block_bytes))
-    first, others = unused_name(docs, "first_block"), unused_name(docs, "other_blocks")
-    docs = docs.withColumn(first, next(searches))
-    lists = {name: F.col(first)[name] for name in ("starts", "ends", "items")}
-
-    digest = F.unhex(F.md5(text_of()))
-    hits = [
-        stored(texts.select(digest.alias("key"), found.alias("hit")).where("size(hit.ends) > 0"))
-        for found in searches
-    ]
-    if hits:
-        gathered = [F.flatten(F.collect_set(f"hit.{name}")).alias(name) for name in lists]
-        findings = stored(reduce(DataFrame.union, hits).groupBy("key").agg(*gathered))
-        docs = look_up(docs, digest, findings, others)
-        lists = {
-            name: F.concat(found, F.coalesce(F.col(others)[name], F.array()))
-            for name, found in lists.items()
-        }
+    items = benchmark.select(F.col("item_id").cast("string"), text_of().alias("text"))
+    item_bytes = F.octet_length("text") + F.octet_length(text_of("item_id")) + 1
+    name = unused_name(docs, "found")
+    if (items.agg(F.sum(item_bytes)).first()[0] or 0) <= rule.block_bytes:
+        docs = docs.withColumn(name, _search_by_index(texts, items, rule))
+    else:
+        docs = look_up(docs, _digest(), _search_by_joins(texts, items, rule), name)
+    found = F.col(name)
     result = F.struct(
-        F.col(first)["n_words"].alias("n_words"),
-        merged_spans(lists["starts"], lists["ends"]).alias("hit_spans"),
-        F.sort_array(F.array_distinct(F.array_compact(lists["items"]))).alias("hit_items"),
+        found["n_words"].alias("n_words"),
+        merged_spans(found["starts"], found["ends"]).alias("hit_spans"),
+        F.sort_array(F.array_distinct(F.array_compact(found["items"]))).alias("hit_items"),
     )
-    return with_fields(docs, result).drop(first, others)
+    return with_fields(docs, result).drop(name)
 
 
 def drop_contaminated(
@@ -184,24 +177,99 @@ def _joined(lists: Ragged, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.nd
         yield positions, lists.values[expand_ranges(starts[part], sizes[part])]
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str | None, bytes]]]:
-    """Yield the items' ids and texts in blocks of bounded size; an empty table is one block."""
-    block, size = [], 0
-    items = benchmark.select(F.col("item_id").cast("string"), text_of().cast("binary"))
-    for item_id, text in items.toLocalIterator():
-        item_size = len(text) + len(item_id or "") + 1
-        if block and size + item_size > block_bytes:
-            yield block
-            block, size = [], 0
-        block.append((item_id, bytes(text)))
-        size += item_size
-    yield block
-
-
-def _search(texts: DataFrame, block: list[tuple[str | None, bytes]], rule: Containment) -> Column:
-    """Count a block's shingles in the corpus; return an expression that joins it to a text."""
-    item_ids = pa.array([item_id for item_id, _ in block], pa.string())
-    items = split_words(pa.array([text for _, text in block], pa.binary()), FOLDED).hashes
+def _digest() -> Column:
+    return F.unhex(F.md5(text_of()))
+
+
+def _search_by_joins(texts: DataFrame, items: DataFrame, rule: Containment) -> DataFrame:
+    """Return what is found in each distinct text, under its digest as ``key``."""
+    words = text_udf(_word_hashes, "array<long>", "word_hashes")("text").alias("words")
+    corpus = stored(texts.distinct().select(_digest().alias("key"), words))
+    listed = stored(
+        items.select("item_id", words)
+        .withColumn("length", F.least(F.size("words"), F.lit(rule.window)))
+        .where("length > 0")
+        .transform(_runs, "words", "length")
+        .select("item_id", "length", F.xxhash64("run").alias("id"), F.col("run").alias("expected"))
+    )
+    windows = stored(
+        listed.drop("item_id")
+        .distinct()
+        .withColumn("width", F.least("length", F.lit(rule.shingle)))
+        .withColumn("n_shingles", F.expr("length - width + 1"))
+        .withColumn("needed", F.greatest(F.ceil(rule.share * F.col("n_shingles") - 1e-9), F.lit(1)))
+    )
+    widths = F.lit(distinct_values(windows, F.col("width"))).cast("array<int>")
+    shingles = (
+        corpus.select("*", F.size("words").alias("n_words"), F.explode(widths).alias("width"))
+        .transform(_runs, "words", "width")
+        .select("key", "n_words", "at", F.xxhash64("run").alias("shingle"))
+    )
+    in_place = sum(
+        F.expr(
+            f"int({n} < n_shingles"
+            f" AND slice(words, start + {n + 1}, width) = slice(expected, {n + 1}, width))"
+        )
+        for n in range(rule.window - rule.shingle + 1)
+    )
+    hits = stored(
+        shingles.join(stored_lookup(_prefixes(windows, shingles)), "shingle")
+        .withColumn("start", F.col("at") - F.col("offset"))
+        .where("start >= 0 AND start + length <= n_words")
+        .select("key", "start", "id")
+        .join(windows, "id")
+        .join(corpus, "key")
+        .where(in_place >= F.col("needed"))
+        .selectExpr("key", "id", "bigint(start) AS starts", "bigint(start + length) AS ends")
+    )
+    # Windows of two lengths may start or end together, so starts and ends are kept in pairs.
+    spans = hits.groupBy("key").agg(F.collect_set(F.struct("starts", "ends")).alias("spans"))
+    named = hits.select("key", "id").distinct().join(listed, "id")
+    return stored(
+        corpus.selectExpr("key", "bigint(size(words)) AS n_words")
+        .join(spans, "key", "left")
+        .join(named.groupBy("key").agg(F.collect_set("item_id").alias("items")), "key", "left")
+        .withColumns({name: F.coalesce(name, F.array()) for name in ("spans", "items")})
+        .select("key", "n_words", "spans.starts", "spans.ends", "items")
+    )
+
+
+def _runs(frame: DataFrame, words: str, size: str) -> DataFrame:
+    """Return a row for each ``run`` of so many consecutive words, which begins ``at`` a word."""
+    return (
+        frame.where(F.size(words) >= F.col(size))
+        .withColumn("at", F.explode(F.sequence(F.lit(0), F.size(words) - F.col(size))))
+        .withColumn("run", F.slice(words, F.col("at") + 1, F.col(size)))
+        .drop(words)
+    )
+
+
+def _prefixes(windows: DataFrame, shingles: DataFrame) -> DataFrame:
+    """Return the shingles of each window's prefix that occur in the corpus at all."""
+    own = _runs(windows, "expected", "width").withColumn("shingle", F.xxhash64("run"))
+    known = stored_lookup(own.select("shingle").distinct())
+    counts = stored(shingles.join(known, "shingle", "semi").groupBy("shingle").count())
+    rarity = F.struct(F.zeroifnull("count").alias("n"), F.col("at").alias("offset"), "shingle")
+    return (
+        own.join(counts, "shingle", "left")
+        .groupBy("id", "length", F.expr("int(n_shingles - needed + 1)").alias("n_prefix"))
+        .agg(F.sort_array(F.collect_list(rarity)).alias("rarest_first"))
+        .select("id", "length", F.inline(F.slice("rarest_first", 1, F.col("n_prefix"))))
+        .where("n > 0")
+        .drop("n")
+    )
+
+
+def _word_hashes(texts: pa.Array) -> pa.Array:
+    words = split_words(texts, FOLDED).hashes
+    return list_array(words.values.view(np.int64), words.bounds)
+
+
+def _search_by_index(texts: DataFrame, benchmark: DataFrame, rule: Containment) -> Column:
+    """Count a small benchmark's shingles in the corpus; return an expression for a text's hits."""
+    rows = benchmark.select("item_id", F.col("text").cast("binary")).toArrow()
+    item_ids = pa.array(rows["item_id"].to_pylist(), pa.string())
+    items = split_words(rows["text"].combine_chunks(), FOLDED).hashes
     lengths = sorted(set(np.minimum(items.sizes, rule.window).tolist()) - {0})
     widths = sorted({min(rule.shingle, length) for length in lengths}) or [rule.shingle]
     known = HashIndex(np.concatenate([window_hashes(items.values, width) for width in widths]))
