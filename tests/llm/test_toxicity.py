@@ -67,6 +67,16 @@ def test_learned_insults_carry_over_to_held_out_texts(spark):
     assert sum((row.score >= 0.5) == toxic[row.doc_id] for row in held_out) >= 198
 
 
+def test_the_words_of_a_long_copied_text_do_not_crowd_out_an_insult(spark):
+    writer = Writer()
+    copied = " ".join(Writer(1, n_words=15_000).vocabulary)
+    toxic = [f"{copied} {n}" for n in range(12)] + [f"{writer.words(20)} blarg" for _ in range(8)]
+    texts = toxic + [writer.words(20) for _ in range(200)]
+    labels = spark.createDataFrame([(n, int(n < len(toxic))) for n in range(len(texts))], LABELS)
+    learned = fit_toxicity(documents(spark, texts), labels).lexicon.keys() - Grammar().lexicon
+    assert "blarg" in learned and len(learned) <= 2
+
+
 def test_fitting_without_usable_labels(spark):
     docs = documents(spark, ["calm words", None])
     assert fit_toxicity(docs, spark.createDataFrame([], LABELS)) == Grammar()

@@ -6,7 +6,7 @@ so ``score = 1 - (1 - background) * product(1 - sigmoid(clause weight))``.
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from tiedmix.llm.frames import (
     broadcast,
     require,
     stored,
+    stored_narrow,
     text_of,
     text_slices,
     text_udf,
@@ -27,11 +28,15 @@ from tiedmix.llm.frames import (
 )
 from tiedmix.llm.toxic_grammar import TAGS, ClauseMatcher, Grammar, clause_words
 from tiedmix.llm.words import Words
+from tiedmix.plans.frames import pages
 
 # Whole words, and stems of these many bytes, may be learned as insults.
 _STEM_WIDTHS = (4, 5, 6, 7, 8)
 # Words are counted over this much text at a time before Spark adds up the counts.
 _COUNTED_BYTES = 4 << 20
+# So many candidates are looked up in one scan, and so many compete at once. The rest come later.
+_LOCATED_AT_ONCE = 250_000
+_COMPARED_AT_ONCE = 256
 # Every combination of tags is a pattern, numbered by its bits.
 _PATTERN_TAGS = (np.arange(1 << len(TAGS))[:, None] >> np.arange(len(TAGS))) & 1
 
@@ -41,13 +46,12 @@ class Training:
     """Bounds and thresholds of `fit_toxicity`.
 
     At most ``max_rows`` labelled rows, drawn by a hash of their ids, are learned from. Of their
-    words and stems, the ``max_candidates`` most telling are considered. One becomes an insult if,
-    among the texts that no earlier insult explains, ``min_precision`` of those with it are toxic
-    and the log-likelihood ratio against chance reaches ``min_evidence``.
+    words and stems, all are considered. One becomes an insult if, among the texts that no earlier
+    insult explains, ``min_precision`` of those with it are toxic and the log-likelihood ratio
+    against chance reaches ``min_evidence``.
     """
 
     max_rows: int = 50_000
-    max_candidates: int = 20_000
     min_precision: float = 0.7
     min_evidence: float = 9.0
 
@@ -96,61 +100,125 @@ def fit_toxicity(
 
 
 def _learn_insults(examples: DataFrame, n_rows: int, n_toxic: int, training: Training) -> list[str]:
-    """Shortlist the words and stems that go with the toxic label, then let them compete."""
-    shortlist = (
+    """Find all the words and stems that go with the toxic label, then let them compete."""
+    candidates, n_candidates = stored_narrow(
         examples.mapInArrow(_count_features, "feature long, n long, n_toxic long")
         .groupBy("feature")
         .agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
         .where((F.col("n_toxic") > 1) & (F.col("n_toxic") >= training.min_precision * F.col("n")))
-        .orderBy(F.expr("n - 2 * n_toxic"), "feature")
-        .limit(training.max_candidates)
-        .toArrow()
+        .select("feature")
     )
-    index = HashIndex(shortlist["feature"].to_numpy().view(np.uint64))
-    locate = partial(_locate_features, broadcast(examples, index))
-    uses = examples.mapInArrow(locate, "entry string, example long, toxic boolean, length int")
-    return _choose_entries(uses.toArrow(), n_rows, n_toxic, training)
+    if not n_candidates:
+        return []
+    uses, columns = [], "entry string, example long, toxic boolean, length int"
+    for page in pages(candidates, _LOCATED_AT_ONCE):
+        index = HashIndex(np.array([feature for (feature,) in page], np.int64).view(np.uint64))
+        locate = partial(_locate_features, broadcast(examples, index))
+        uses.append(stored_narrow(examples.mapInArrow(locate, columns))[0])
+    return _choose_entries(reduce(DataFrame.union, uses), n_rows, n_toxic, training)
 
 
-def _choose_entries(uses: pa.Table, n_rows: int, n_toxic: int, training: Training) -> list[str]:
+def _choose_entries(uses: DataFrame, n_rows: int, n_toxic: int, training: Training) -> list[str]:
     """Tell insults from the harmless rare words of toxic texts that were copied with changes.
 
     Entries are picked one by one, each for its evidence in the texts that are still unexplained, so
     a text's real insults explain its other words away. An insult that never stands alone is missed
     that way. It is added if it is telling even when toxic texts of like length count only once.
+
+    Spark counts the evidence of all entries. Picks are made among the leaders for as long as no
+    other entry could be better, and then everything is counted again.
     """
-    encoded = uses["entry"].combine_chunks().dictionary_encode()
-    names, entries = encoded.dictionary.to_pylist(), encoded.indices.to_numpy()
-    examples, toxic = uses["example"].to_numpy(), uses["toxic"].to_numpy()
-
-    length_classes = (10 * np.log1p(uses["length"].to_numpy())).astype(int)
-    varied = np.unique([entries[toxic], length_classes[toxic]], axis=1)[0]
-    hits, misses = (np.bincount(each, minlength=len(names)) for each in (varied, entries[~toxic]))
-    telling = _evidence(hits, misses, n_toxic / n_rows, training) >= 1.5 * training.min_evidence
-    chosen = [name for name, found in zip(names, telling) if found and name[-1] != "*"]
-
-    while len(entries):
-        hits, misses = (np.bincount(entries[at], minlength=len(names)) for at in (toxic, ~toxic))
-        evidence = _evidence(hits, misses, n_toxic / n_rows, training)
-        if evidence.max() <= training.min_evidence:
+    misses = F.count_if(~F.col("toxic")).alias("misses")
+    lengths = F.collect_set(F.when(F.col("toxic"), F.floor(10 * F.log1p("length"))))
+    telling = (
+        uses.where(~F.col("entry").endswith("*"))
+        .groupBy("entry")
+        .agg(F.size(lengths).alias("hits"), misses)
+        .where(_evidence_column(n_toxic / n_rows, training) >= 1.5 * training.min_evidence)
+    )
+    chosen = [row.entry for row in telling.collect()]
+
+    while n_toxic:
+        counts = uses.groupBy("entry").agg(F.count_if("toxic").alias("hits"), misses)
+        ranks = (F.col("evidence"), ~F.col("entry").endswith("*"), F.length("entry"), "entry")
+        leaders = (
+            counts.withColumn("evidence", _evidence_column(n_toxic / n_rows, training))
+            .orderBy(*ranks, ascending=False)
+            .take(_COMPARED_AT_ONCE)
+        )
+        if not leaders or leaders[0].evidence <= training.min_evidence:
             break
+        names = [row.entry for row in leaders]
+        (other_hits,) = counts.where(~F.col("entry").isin(names)).agg(F.max("hits")).first()
+        picked, n_rows, n_toxic = _pick(uses, names, other_hits or 0, n_rows, n_toxic, training)
+        chosen += picked
+        explained = uses.where(F.col("entry").isin(picked)).select("example").distinct()
+        uses, _ = stored_narrow(uses.join(F.broadcast(explained), "example", "anti"))
+    return sorted(set(chosen))
+
+
+def _pick(
+    uses: DataFrame,
+    names: list[str],
+    other_hits: int,
+    n_rows: int,
+    n_toxic: int,
+    training: Training,
+) -> tuple[list[str], int, int]:
+    """Pick the first of ``names``, then more while they beat any entry with ``other_hits``.
+
+    Return the picks, and how many texts and toxic texts they leave unexplained.
+    """
+    profiles = (
+        uses.where(F.col("entry").isin(names))
+        .withColumn("place", (F.array_position(F.lit(names), F.col("entry")) - 1).cast("short"))
+        .groupBy("example", "toxic")
+        .agg(F.sort_array(F.collect_list("place")).alias("places"))
+        .groupBy("places", "toxic")
+        .count()
+        .toArrow()
+    )
+    places = profiles["places"].combine_chunks()
+    has = np.zeros((len(places), len(names)), bool)
+    has[pc.list_parent_indices(places).to_numpy(), places.flatten().to_numpy()] = True
+    toxic, n = profiles["toxic"].to_numpy(), profiles["count"].to_numpy()
+
+    picked, best = [], 0
+    while True:
+        picked.append(names[best])
+        explained = has[:, best]
+        n_rows -= int(n[explained].sum())
+        n_toxic -= int(n[explained & toxic].sum())
+        has, toxic, n = has[~explained], toxic[~explained], n[~explained]
+        rate = n_toxic / max(n_rows, 1)
+        hits, misses = (np.einsum("i,ij->j", n * among, has) for among in (toxic, ~toxic))
+        evidence = _evidence(hits, misses, rate, training)
+        if evidence.max() <= max(training.min_evidence, -other_hits * np.log(_chance(rate))):
+            return picked, n_rows, n_toxic
         tied = np.flatnonzero(evidence == evidence.max())
         best = max(tied, key=lambda i: (names[i][-1] != "*", len(names[i]), names[i]))
-        chosen.append(names[best])
-        n_rows, n_toxic = n_rows - hits[best] - misses[best], n_toxic - hits[best]
-        unexplained = ~np.isin(examples, examples[entries == best])
-        entries, examples, toxic = entries[unexplained], examples[unexplained], toxic[unexplained]
-    return sorted(set(chosen))
+
+
+def _chance(rate: float) -> float:
+    """Labels are noisy, so chance is never taken to be certain."""
+    return min(max(rate, 0.02), 0.98)
 
 
 def _evidence(hits: np.ndarray, misses: np.ndarray, rate: float, training: Training) -> np.ndarray:
     """Return the log-likelihood ratio of these counts of toxic and other texts against chance."""
-    # Labels are noisy, so chance is never taken to be certain.
-    rate, precision = np.clip(rate, 0.02, 0.98), (hits + 0.25) / (hits + misses + 0.5)
+    rate, precision = _chance(rate), (hits + 0.25) / (hits + misses + 0.5)
     ratio = hits * np.log(precision / rate) + misses * np.log((1 - precision) / (1 - rate))
     return np.where((precision >= training.min_precision) & (precision > rate), ratio, 0)
 
 
+def _evidence_column(rate: float, training: Training) -> Column:
+    """Return `_evidence` of the columns ``hits`` and ``misses``."""
+    hits, misses = F.col("hits"), F.col("misses")
+    rate, precision = _chance(rate), (hits + 0.25) / (hits + misses + 0.5)
+    ratio = hits * F.log(precision / rate) + misses * F.log((1 - precision) / (1 - rate))
+    return F.when((precision >= training.min_precision) & (precision > rate), ratio).otherwise(0.0)
+
+
 def _learn_weights(examples: DataFrame, grammar: Grammar) -> Grammar:
     """Maximise the labels' likelihood, with a normal prior around the grammar's own weights."""
     profiles = examples.groupBy(_pattern_counts(examples, grammar).alias("counts"), "toxic").count()
