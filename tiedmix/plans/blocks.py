@@ -9,6 +9,7 @@ The cache keeps its lineage: blocks on a lost executor are packed again from the
 
 import gc
 import math
+from collections import defaultdict
 from collections.abc import Callable, Generator, Hashable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -40,8 +41,10 @@ _BLOCK_SETTINGS = {
     # Caching them one by one lets a scan skip blocks by tag, and needs less heap once they spill.
     "spark.sql.inMemoryColumnarStorage.batchSize": 1,
 }
-# How much input a task sorts by tag at once; more gives fuller blocks when there are many tags.
-_SORT_BYTES = 32 << 20
+# How much input a task converts at once. The conversion makes several copies of it.
+_CHUNK_BYTES = 4 * _BLOCK_BYTES
+# How much a task holds in unfinished blocks; more gives fuller blocks when there are many tags.
+_UNFINISHED_BYTES = 32 << 20
 # Less work than this is not worth a task of its own.
 _MIN_TASK_BYTES = 2 << 20
 # About what one full input split holds once it is decoded.
@@ -108,15 +111,37 @@ def split_block(tag: Any, points: np.ndarray) -> Iterator[Block]:
 
 
 def _blocks_from_rows(batches: Iterable[pa.RecordBatch], d: int) -> Iterator[Block]:
-    for rows in chunks(batches, 4 * _BLOCK_BYTES):
+    for rows in chunks(batches, _CHUNK_BYTES):
         yield from split_block(0, to_points(rows["points"], d))
 
 
 def _blocks_from_tagged_rows(batches: Iterable[pa.RecordBatch], d: int) -> Iterator[Block]:
-    for rows in chunks(batches, _SORT_BYTES):
-        points = to_points(rows["points"], d)
+    """Keep one unfinished block per tag, and pass it on as soon as it is full.
+
+    If there are so many tags that these blocks outgrow their allowance, they go as they are.
+    """
+    unfinished = defaultdict(bytearray)
+
+    def release(tag, size):
+        content = unfinished.pop(tag)
+        if rest := content[size:]:
+            unfinished[tag] = rest
+        return Block(tag, np.frombuffer(content, count=size // 8).reshape(-1, d).T.copy())
+
+    def release_all():
+        for tag in list(unfinished):
+            yield release(tag, len(unfinished[tag]))
+
+    for rows in chunks(batches, _CHUNK_BYTES):
+        vectors = to_points(rows["points"], d).T
+        full = 8 * d * min(_BLOCK_ROWS, max(1, _BLOCK_BYTES // (8 * d)))
         for tag, positions in rows_by_key(rows["tag"]):
-            yield from split_block(tag, points.take(positions, axis=1))
+            unfinished[tag] += vectors[positions].tobytes()
+            for _ in range(len(unfinished[tag]) // full):
+                yield release(tag, full)
+        if sum(map(len, unfinished.values())) >= _UNFINISHED_BYTES:
+            yield from release_all()
+    yield from release_all()
 
 
 def _pack(points: np.ndarray) -> tuple[str, bytes]:
